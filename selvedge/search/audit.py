@@ -1,0 +1,45 @@
+"""Holding an approximate search to its promised quality."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from selvedge.sources.scratch import materialize
+
+# Up to this many entries, an exact search costs no more per query than an approximate one.
+EXACT_UP_TO = 8192
+_AUDITED_QUERIES = 256
+
+log = logging.getLogger(__name__)
+
+
+def audited_search(
+    queries: DataFrame,
+    attempts: Iterable[DataFrame],
+    exact: Callable[[DataFrame], DataFrame],
+    tolerance: Callable[[float], float],
+) -> DataFrame:
+    """The hits of the first attempt that is good enough, or of the exact search if none is.
+
+    A sample of the queries is also searched exactly. An attempt passes if its mean score on them, with a
+    missing hit counting as zero, falls short of the exact mean by no more than ``tolerance(exact mean)``.
+
+    Args:
+        queries: All queries, with the columns ``id`` and ``vector``.
+        attempts: Materialized hits for all queries, from ever wider searches. Consumed only as far as needed.
+        exact: Searches exactly for any subset of the queries.
+        tolerance: The allowed loss per hit.
+    """
+    sample = materialize(queries.orderBy(F.xxhash64("id", F.lit("audit"))).limit(_AUDITED_QUERIES))
+    best, due = exact(sample).agg(F.sum("score"), F.count("*")).first()
+    sampled = F.broadcast(sample.selectExpr("id AS query_id"))
+    for hits in attempts:
+        found = hits.join(sampled, "query_id").agg(F.sum("score")).first()[0] or 0.0
+        if not due or (best - found) / due <= tolerance(best / due):
+            return hits
+        log.info("Sampled scores add up to %.3f of a possible %.3f; widening the search.", found, best)
+    return exact(queries)
