@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from selvedge.functions.binding import let
 from selvedge.functions.payloads import json_fields, json_string
 from selvedge.functions.text import non_empty, remove_directives
 
-_EVENT_FIELDS = "result: struct<contextId: variant, status: struct<message: struct<parts: array<variant>>>>"
+_RESPONSE = "struct<content: struct<parts: array<struct<text: variant>>>>"
+_PART = f"struct<kind: string, data: struct<type: string, status_text: variant, data: {_RESPONSE}>>"
+_EVENT_FIELDS = f"result: struct<contextId: variant, status: struct<message: struct<parts: array<{_PART}>>>>"
 
 
 def parse_event(text: Column | str) -> Column:
@@ -24,25 +25,22 @@ def context_id(event: Column) -> Column:
 
 def progress_text(event: Column) -> Column:
     """The text of the event's first progress update. Later updates are not tried."""
-    status = F.try_variant_get(F.get(_data_parts(event, "agent_progress_update"), 0), "$.data.status_text", "variant")
-    return let(status, lambda value: non_empty(json_string(value)))
+    texts = F.transform(_data_of(event, "agent_progress_update")["status_text"], json_string)
+    return non_empty(F.get(texts, 0))
 
 
 def model_text(event: Column) -> Column:
     """The visible text of the first model response in the event that has any."""
-    responses = F.transform(_data_parts(event, "llm_response"), _visible_text)
-    return F.get(F.array_remove(responses, ""), 0)
+    texts = F.transform(_data_of(event, "llm_response")["data"], _visible_text)
+    return F.get(F.array_remove(F.array_compact(texts), ""), 0)
 
 
-def _data_parts(event: Column, data_type: str) -> Column:
-    def matches(part: Column) -> Column:
-        is_data = F.try_variant_get(part, "$.kind", "string") == "data"
-        return is_data & (F.try_variant_get(part, "$.data.type", "string") == data_type)
-
-    return F.filter(event["result"]["status"]["message"]["parts"], matches)
+def _data_of(event: Column, data_type: str) -> Column:
+    """The ``data`` of the event's data parts of one type, in order."""
+    parts = event["result"]["status"]["message"]["parts"]
+    return F.filter(parts, lambda part: (part["kind"] == "data") & (part["data"]["type"] == data_type))["data"]
 
 
 def _visible_text(response: Column) -> Column:
-    chunks = F.try_variant_get(response, "$.data.data.content.parts", "array<variant>")
-    texts = F.transform(chunks, lambda chunk: remove_directives(json_string(F.try_variant_get(chunk, "$.text", "variant"))))
-    return F.array_join(F.array_remove(texts, ""), "\n\n")
+    chunks = F.transform(response["content"]["parts"]["text"], lambda text: remove_directives(json_string(text)))
+    return F.array_join(F.array_remove(chunks, ""), "\n\n")

@@ -36,13 +36,16 @@ def json_fields(text: Column | str, fields: str) -> Column:
     shape = f"struct<{fields}, _seal: string>"
     sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
 
-    def first_item(parsed: Column) -> Column:
+    # The variant parser takes any shape. It is slower, so it only sees the rows that the first pass fails on.
+    any_shape = F.try_parse_json(text).try_cast(shape)
+    without_fields = F.from_json(F.lit("{}"), shape)
+
+    def document(parsed: Column) -> Column:
         items = parsed["items"]
         flawless = parsed["problem"].isNull() & (F.slice(items["_seal"], 2, 2) == F.array(seal))
-        # Spark reports an unexpected shape and broken syntax alike; only those rows are parsed again.
-        return F.when(flawless | is_json(text), F.coalesce(F.get(items, 0), F.from_json(F.lit("{}"), shape)))
+        return F.coalesce(F.when(flawless, items[0]), F.when(is_json(text), F.coalesce(any_shape, without_fields)))
 
-    return let(F.from_json(sealed, f"items array<{shape}>, problem string", _STRICT), first_item)
+    return let(F.from_json(sealed, f"items array<{shape}>, problem string", _STRICT), document)
 
 
 def json_string(value: Column) -> Column:

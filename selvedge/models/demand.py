@@ -3,6 +3,8 @@
 Its features take few values, so any number of orders falls into a few thousand cells of equal features. A
 regression tree needs only each cell's size and mean. The sales are therefore summed up once, the forest is
 fitted to the weighted cells, and scoring is a join with the scored cells.
+
+``sales`` are silver sales throughout, and ``seasons`` is the result of ``season_strength``.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from dataclasses import asdict, dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from selvedge.models.holdout import SEED, TEST_SHARE, split_rows, split_tallies
@@ -23,8 +25,10 @@ MODEL_NAME = "demand_forecast_model"
 WARM_SEASON, COLD_SEASON = "Spring/Summer", "Fall/Winter"
 # The first and last month of the warm season.
 WARM_MONTHS = (3, 8)
-NUMERIC_FEATURES = ("sale_month", "sale_weekday", "season_signals", "season_trends")
+NUMERIC_FEATURES = ("sale_month", "sale_weekday", "season_signals")
 FEATURES = ("market", *NUMERIC_FEATURES)
+# The cells are few, so more tasks would only add copies of the trees to send around.
+_TRAINING_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -33,8 +37,11 @@ class ForestSettings:
     max_depth: int = 8
     seed: int = SEED
     test_share: float = TEST_SHARE
-    # Keeps a single bulk order from getting a leaf of its own.
-    min_leaf_orders: int = 20
+    # The least share of the orders in a leaf, which keeps a few bulk orders from getting one of their own.
+    min_leaf_share: float = 0.01
+
+
+DEFAULT_SETTINGS = ForestSettings()
 
 
 def season_strength(trends: DataFrame) -> DataFrame:
@@ -47,7 +54,7 @@ def season_strength(trends: DataFrame) -> DataFrame:
 
 
 def with_features(sales: DataFrame, seasons: DataFrame) -> DataFrame:
-    """Add each sale's month, weekday (1 is Monday), fashion season and that season's row of ``season_strength``."""
+    """Add each sale's month, weekday (1 is Monday) and fashion season, and that season's trend strength."""
     is_warm = F.month("sale_date").between(*WARM_MONTHS)
     dated = sales.withColumns(
         {
@@ -61,15 +68,20 @@ def with_features(sales: DataFrame, seasons: DataFrame) -> DataFrame:
     return joined.select(*dated.columns, "season_signals", "season_trends")
 
 
-def train(features: DataFrame, registry: ModelRegistry, settings: ForestSettings = ForestSettings()) -> int | None:
-    """Fit the forest, test it on held-out orders and register it. Returns the version, or None without orders."""
-    cells = materialize(_cells(split_tallies(features, settings.test_share, settings.seed)))
-    training = cells.where("split = 'train'")
+def train(
+    sales: DataFrame, seasons: DataFrame, registry: ModelRegistry, settings: ForestSettings = DEFAULT_SETTINGS
+) -> int | None:
+    """Fit the forest, test it on held-out orders and register it. Returns its version; None without orders."""
+    tallies = split_tallies(sales, settings.test_share, settings.seed)
+    cells = _model_inputs(materialize(_cells(with_features(tallies, seasons))))
+    training = cells.where("split = 'train'").withColumn("label", F.expr("units / orders"))
     orders, units, markets = training.agg(F.sum("orders"), F.sum("units"), F.count_distinct("market")).first()
     if not orders:
         return None
-    model = _estimator(settings, orders, markets).fit(_model_inputs(training).withColumn("label", F.expr("units / orders")))
-    metrics = _evaluate(cells, model, overall_mean=units / orders)
+    # A fixed layout makes the bootstrap samples, and so the forest, the same on any cluster.
+    laid_out = training.repartition(_TRAINING_TASKS, *FEATURES).sortWithinPartitions(*FEATURES)
+    model = _estimator(settings, markets).fit(laid_out)
+    metrics = _evaluate(model.transform(cells), overall_mean=units / orders)
     return registry.register(MODEL_NAME, model, asdict(settings), metrics)
 
 
@@ -78,29 +90,6 @@ def load_newest(registry: ModelRegistry) -> PipelineModel | None:
     return PipelineModel.load(path) if path else None
 
 
-def with_predictions(features: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add the model's ``prediction``, which is null if there is no model."""
-    return _join_cells(features, _scored_cells(features, model))
-
-
-def scored_split(features: DataFrame, model: PipelineModel | None, settings: ForestSettings = ForestSettings()) -> DataFrame:
-    """Add the ``prediction``, and the ``split`` that each row had in a training run with these settings."""
-    return _join_cells(split_rows(features, settings.test_share, settings.seed), _scored_cells(features, model))
-
-
-def forecast(features: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Units per SKU and season, taking past orders as the pattern of coming ones."""
-    return (
-        with_predictions(features, model)
-        .groupBy("sku", "season")
-        .agg(
-            F.count("*").alias("order_lines"),
-            F.sum("units_sold").alias("actual_units"),
-            F.sum("prediction").alias("forecast_units"),
-        )
-    )
-
-
 def training_runs(registry: ModelRegistry) -> DataFrame:
     """The logged runs of the demand model, with their settings and scores as columns."""
     return registry.runs(MODEL_NAME).selectExpr(
@@ -113,16 +102,29 @@ def training_runs(registry: ModelRegistry) -> DataFrame:
     )
 
 
-def _scored_cells(features: DataFrame, model: PipelineModel | None) -> DataFrame:
-    cells = features.select(*FEATURES).distinct()
-    scored = model.transform(_model_inputs(cells)) if model else cells.selectExpr("*", "double(NULL) AS prediction")
-    # Once the cells are written, Spark knows their size and broadcasts them if they are few enough.
-    return materialize(scored.select(F.struct(*FEATURES).alias("_cell"), "prediction"))
+def scored_sales(
+    sales: DataFrame,
+    seasons: DataFrame,
+    model: PipelineModel | None,
+    settings: ForestSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Each sale with its ``prediction``, and the ``split`` it had in a training run with these settings."""
+    marked = with_features(split_rows(sales, settings.test_share, settings.seed), seasons)
+    return _with_predictions(marked, _scored_cells(with_features(sales, seasons), model))
 
 
-def _join_cells(rows: DataFrame, scored_cells: DataFrame) -> DataFrame:
-    # Joining on a struct lets null features match each other.
-    return rows.withColumn("_cell", F.struct(*FEATURES)).join(scored_cells, "_cell").drop("_cell")
+def forecast(sales: DataFrame, seasons: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Units per SKU and season, taking past orders as the pattern of coming ones."""
+    features = with_features(sales, seasons)
+    return (
+        _with_predictions(features, _scored_cells(features, model))
+        .groupBy("sku", "season")
+        .agg(
+            F.count("*").alias("order_lines"),
+            F.sum("units_sold").alias("actual_units"),
+            F.sum("prediction").alias("forecast_units"),
+        )
+    )
 
 
 def _cells(tallies: DataFrame) -> DataFrame:
@@ -139,20 +141,21 @@ def _cells(tallies: DataFrame) -> DataFrame:
 def _model_inputs(cells: DataFrame) -> DataFrame:
     """Trees take no nulls, so an unknown feature gets a value of its own."""
     numbers = (f"nvl({feature}, -1) AS {feature}_input" for feature in NUMERIC_FEATURES)
-    return cells.selectExpr("*", "nvl('=' || market, 'unknown') AS market_input", *numbers)
+    return cells.selectExpr("*", "nvl('market ' || market, 'unknown') AS market_input", *numbers)
 
 
-def _estimator(settings: ForestSettings, orders: int, markets: int) -> Pipeline:
+def _estimator(settings: ForestSettings, markets: int) -> Pipeline:
     inputs = ["market_index", *(f"{feature}_input" for feature in NUMERIC_FEATURES)]
     forest = RandomForestRegressor(
         weightCol="orders",
         numTrees=settings.n_estimators,
         maxDepth=settings.max_depth,
         seed=settings.seed,
+        minWeightFractionPerNode=settings.min_leaf_share,
         featureSubsetStrategy="all",
-        minWeightFractionPerNode=min(0.25, settings.min_leaf_orders / orders),
         # A bin per market, plus one for no market and one for markets not seen in training.
         maxBins=max(16, markets + 2),
+        cacheNodeIds=True,
     )
     return Pipeline(
         stages=[
@@ -163,26 +166,39 @@ def _estimator(settings: ForestSettings, orders: int, markets: int) -> Pipeline:
     )
 
 
-def _evaluate(cells: DataFrame, model: PipelineModel, overall_mean: float) -> dict[str, float | None]:
-    """R² on the held-out orders, of the model and of the training mean per market and month."""
-    in_training, in_test = F.col("split") == "train", F.col("split") == "test"
-    group = Window.partitionBy("market", "sale_month")
-    group_units, group_orders = (F.sum(F.when(in_training, F.col(name))).over(group) for name in ("units", "orders"))
-    held_out = (
-        model.transform(_model_inputs(cells))
-        .withColumn("baseline", F.coalesce(group_units / group_orders, F.lit(overall_mean)))
-        .select("orders", F.when(in_test, F.struct("*")).alias("test"))
-    )
+def _evaluate(scored_cells: DataFrame, overall_mean: float) -> dict[str, float | None]:
+    """R² on the held-out orders, of the model and of a baseline: the training mean per market and month."""
+
+    def in_training(figure: str) -> str:
+        return f"sum(IF(split = 'train', {figure}, NULL)) OVER (PARTITION BY market, sale_month)"
+
+    def held_out(aggregate: str) -> str:
+        return f"{aggregate} FILTER (WHERE split = 'test')"
 
     def r2(guess: str) -> str:
-        error = f"sum(test.squares - 2 * test.{guess} * test.units + test.orders * pow(test.{guess}, 2))"
-        spread = "sum(test.squares) - pow(sum(test.units), 2) / sum(test.orders)"
-        return f"IF(min(test.fewest) < max(test.most), 1 - try_divide({error}, {spread}), NULL)"
+        error = held_out(f"sum(squares - 2 * {guess} * units + orders * {guess} * {guess})")
+        spread = f"{held_out('sum(squares)')} - pow({held_out('sum(units)')}, 2) / {held_out('sum(orders)')}"
+        varies = f"{held_out('min(fewest)')} < {held_out('max(most)')}"
+        return f"IF({varies}, 1 - try_divide({error}, {spread}), NULL)"
 
-    scores = held_out.selectExpr(
+    group_mean = F.expr(f"{in_training('units')} / {in_training('orders')}")
+    scores = scored_cells.withColumn("baseline", F.coalesce(group_mean, F.lit(overall_mean))).selectExpr(
         "sum(orders) AS total_rows",
-        "nvl(sum(test.orders), 0) AS test_rows",
+        f"nvl({held_out('sum(orders)')}, 0) AS test_rows",
         f"{r2('prediction')} AS r2_score",
         f"{r2('baseline')} AS baseline_r2",
     )
     return scores.first().asDict()
+
+
+def _scored_cells(features: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """The prediction for each cell that occurs; null if there is no model."""
+    cells = _model_inputs(features.select(*FEATURES).distinct())
+    scored = model.transform(cells) if model else cells.selectExpr("*", "double(NULL) AS prediction")
+    # Once the cells are written, Spark knows their size and broadcasts them if they are few enough.
+    return materialize(scored.select(F.struct(*FEATURES).alias("_cell"), "prediction"))
+
+
+def _with_predictions(features: DataFrame, scored_cells: DataFrame) -> DataFrame:
+    # Joining on a struct lets null features match each other.
+    return features.withColumn("_cell", F.struct(*FEATURES)).join(scored_cells, "_cell").drop("_cell")

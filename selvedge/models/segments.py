@@ -25,29 +25,32 @@ def seasonal_profiles(sales: DataFrame) -> DataFrame:
 
 
 def train(profiles: DataFrame, registry: ModelRegistry, segments: int = 4, seed: int = SEED) -> KMeansModel | None:
-    """Fit k-means to the profiles and register it. Returns None if there are none.
+    """Fit k-means to the profiles and register it. Returns None if there are no two to tell apart.
 
     Equal profiles enter once, weighted, so a profile that many SKUs share cannot take several centres.
     """
     points = _with_features(profiles.groupBy(*SHARES).count())
     wanted = points.limit(segments).count()
-    if not wanted:
+    if wanted < 2:
         return None
     # An unlucky start can leave a segment empty; another seed then gives another start.
     for attempt_seed in range(seed, seed + _ATTEMPTS):
-        estimator = KMeans(k=segments, seed=attempt_seed, weightCol="count", predictionCol="segment", maxIter=300)
+        estimator = KMeans(k=wanted, seed=attempt_seed, weightCol="count", predictionCol="segment", maxIter=300)
         model = estimator.fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             break
     metrics = {"cost": model.summary.trainingCost, "iterations": model.summary.numIter}
-    registry.register(MODEL_NAME, model, {"k": segments, "seed": attempt_seed}, metrics)
+    registry.register(MODEL_NAME, model, {"k": wanted, "seed": attempt_seed}, metrics)
     return model
 
 
 def with_segments(profiles: DataFrame, model: KMeansModel | None) -> DataFrame:
-    """Add each profile's ``segment`` and its squared ``distance`` from that segment's mean profile."""
+    """Add each profile's ``segment`` and its squared ``distance`` from that segment's mean profile.
+
+    Without a model the profiles are all alike and form one segment.
+    """
     if model is None:
-        return profiles.selectExpr("*", "int(NULL) AS segment", "double(NULL) AS distance")
+        return profiles.selectExpr("*", "0 AS segment", "0D AS distance")
     assigned = model.transform(_with_features(profiles))
     means = assigned.groupBy("segment").agg(*(F.avg(share).alias(f"mean_{share}") for share in SHARES))
     distance = " + ".join(f"pow({share} - mean_{share}, 2)" for share in SHARES)

@@ -119,4 +119,4 @@ def _texts(*names: str) -> pa.StructType:
 def _model_udf(run: Callable, *outputs: str) -> Callable[[Column | str], Column]:
     # Declared non-deterministic so that the optimizer never repeats a model call.
     returns = ", ".join(f"{name} string" for name in outputs)
-    return F.arrow_udf(run, returns, F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    return F.arrow_udf(run, returns).asNondeterministic()

@@ -13,7 +13,7 @@ from selvedge.sources.scratch import materialize
 
 # Session setting: the number of rows from which a key is spread over several tasks.
 HOT_KEY_ROWS = "spark.selvedge.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 50_000
+_DEFAULT_HOT_KEY_ROWS = 250_000
 _SAMPLES_PER_HOT_KEY = 50
 
 

@@ -119,11 +119,11 @@ def demand_rollup(sales: DataFrame) -> DataFrame:
     The sales must still have their payload.
     """
     dimensions = ("market", "channel", "month")
-    finest = sales.groupBy(
-        "market", string_field("payload", "channel").alias("channel"), F.trunc("sale_date", "month").alias("month")
-    ).agg(F.count("*").alias("order_lines"), F.sum("units_sold").alias("units"))
-    # Rolling up the finest groups, not the sales, spares copying every sale once per level.
-    levels = finest.rollup(*dimensions).agg(
+    # Payloads repeat, so summing by their text first leaves few to parse and few rows to copy per level.
+    summed = sales.groupBy("market", "payload", F.trunc("sale_date", "month").alias("month")).agg(
+        F.count("*").alias("order_lines"), F.sum("units_sold").alias("units")
+    )
+    levels = summed.withColumn("channel", string_field("payload", "channel")).rollup(*dimensions).agg(
         (len(dimensions) - F.bit_count(F.grouping_id())).alias("level"),
         F.sum("order_lines").alias("order_lines"),
         F.sum("units").alias("units"),

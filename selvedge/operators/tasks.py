@@ -7,13 +7,12 @@ itself before the shuffle, so only the fields that are asked for travel, not the
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from selvedge.functions import events
 from selvedge.functions.dates import seconds_between, utc_date
+from selvedge.functions.payloads import is_json
 from selvedge.functions.text import or_empty, remove_guillemets, strip
 from selvedge.operators.skew import Timelines, running_max, running_sum
 
@@ -23,9 +22,8 @@ FALLBACK_ANSWER = (
     "The orchestrator completed the task but returned no visible text. "
     "It may have produced an artifact instead; check below."
 )
-# The fields that can be asked of an event, each as a function of the parsed event.
-EVENT_FIELDS: dict[str, Callable[[Column], Column]] = {
-    "data": lambda event: F.when(event.isNotNull(), F.col("data")),
+# What can be read from an event's JSON.
+EVENT_FIELDS = {
     "context_id": events.context_id,
     "progress_text": events.progress_text,
     "model_text": events.model_text,
@@ -33,27 +31,33 @@ EVENT_FIELDS: dict[str, Callable[[Column], Column]] = {
 
 
 def interpret_lines(lines: DataFrame, *fields: str) -> DataFrame:
-    """What each line says by itself, with the named ``EVENT_FIELDS``.
+    """What each line says by itself, with the named ``EVENT_FIELDS``, or else with its JSON as ``data``.
 
     ``sets_name`` marks the lines that set or clear the event name, and ``is_event`` those that carry JSON.
     """
     name = _value_of("event")
-    parsed = lines.withColumn("data", _value_of("data")).withColumn("event", events.parse_event("data"))
-    return parsed.select(
+    interpreted = lines.select(
         "task_id",
         "line_no",
         "logged_at",
         (name.isNotNull() | (or_empty("line") == "")).alias("sets_name"),
         name.alias("name"),
-        F.col("event").isNotNull().alias("is_event"),
-        *(EVENT_FIELDS[field](F.col("event")).alias(field) for field in fields),
+        _value_of("data").alias("data"),
+    )
+    if not fields:
+        return interpreted.withColumn("is_event", is_json("data"))
+    event = F.col("event")
+    return (
+        interpreted.withColumn("event", events.parse_event("data"))
+        .withColumns({"is_event": event.isNotNull(), **{field: EVENT_FIELDS[field](event) for field in fields}})
+        .drop("data", "event")
     )
 
 
 def task_events(lines: DataFrame, *fields: str) -> DataFrame:
-    """One row per event, up to each task's final response, with its name and the named fields."""
+    """One row per event, up to each task's final response, with its name and the named fields or its JSON."""
     counted = _in_context(interpret_lines(lines, *fields)).where("counts")
-    return counted.select("task_id", "line_no", "event_name", *fields)
+    return counted.select("task_id", "line_no", "event_name", *(fields or ["data"]))
 
 
 def events_with(lines: DataFrame, field: str) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import nullcontext
+from functools import partial
 
 from selvedge.operators.feeds import FEEDS, Feed
 from selvedge.session import concurrently
+from selvedge.sources.files import spread
 from selvedge.sources.lakehouse import Lakehouse, Table
 from selvedge.sources.scratch import cached
 
@@ -17,12 +19,15 @@ def rejected_table(lakehouse: Lakehouse, feed: Feed) -> Table:
 
 def refresh(lakehouse: Lakehouse, feeds: Sequence[Feed] = FEEDS) -> None:
     """Rebuild silver from the stored bronze tables. A row that is not superseded ends up in one of two tables."""
-
-    def refresh_feed(feed: Feed) -> None:
-        latest = feed.latest(lakehouse.table("bronze", feed.raw_name).read())
-        # Deduplication is worth keeping for the second write. A plain scan is cheaper to repeat.
-        with cached(latest) if feed.key else nullcontext():
-            lakehouse.table("silver", feed.name).overwrite(feed.accepted(latest))
-            rejected_table(lakehouse, feed).overwrite(feed.rejected(latest))
-
-    concurrently(lakehouse.spark, refresh_feed, feeds)
+    concurrently(lakehouse.spark, partial(_refresh_feed, lakehouse), feeds)
+
+
+def _refresh_feed(lakehouse: Lakehouse, feed: Feed) -> None:
+    latest = feed.latest(lakehouse.table("bronze", feed.raw_name).read())
+    # Deduplication is worth sharing between the two writes. A plain scan is cheaper to repeat.
+    with cached(latest) if feed.key else nullcontext():
+        outputs = {
+            lakehouse.table("silver", feed.name): feed.accepted(spread(latest) if feed.unpack else latest),
+            rejected_table(lakehouse, feed): feed.rejected(latest),
+        }
+        concurrently(lakehouse.spark, lambda table: table.overwrite(outputs[table]), outputs)

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from selvedge.operators import sessions, tasks
 from selvedge.plans.artifacts import deliver_new_artifacts, seen_table
 from selvedge.queries import sql
-from selvedge.sources.files import read_table
+from selvedge.sources.files import read_table, spread
 from selvedge.sources.lakehouse import Lakehouse
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "task_event_lines")
+    return spread(read_table(spark, data_dir, "task_event_lines"))
 
 
 def _outcomes(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
@@ -21,7 +21,7 @@ def _outcomes(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
 
 def event_log_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each task's named JSON events, framed from its captured lines, up to its final response."""
-    return tasks.task_events(_lines(spark, data_dir), "data")
+    return tasks.task_events(_lines(spark, data_dir))
 
 
 EVENT_LOG_FRAMES_SQL = f"""

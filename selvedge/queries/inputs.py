@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from selvedge.operators.feeds import FEEDS, TREND_SIGNALS, Feed
 from selvedge.operators.trends import trend_strength
 from selvedge.plans import silver
-from selvedge.sources.files import read_table, table_path
+from selvedge.sources.files import read_table, spread, table_path
 from selvedge.sources.lakehouse import Lakehouse
 from selvedge.sources.schemas import SCHEMAS
 
 
 def read_silver(spark: SparkSession, data_dir: str, feed: Feed, *keep: str) -> DataFrame:
-    return feed.conform(read_table(spark, data_dir, feed.raw_name), *keep)
+    raw = read_table(spark, data_dir, feed.raw_name)
+    return feed.conform(spread(raw) if feed.unpack else raw, *keep)
 
 
 def read_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,12 +16,13 @@ from selvedge.sources.lakehouse import Lakehouse
 from selvedge.sources.scratch import materialize
 
 
-def _trained(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ModelRegistry]:
-    """The training table, and a new registry that holds the model trained on it."""
-    features = materialize(demand_features(spark, data_dir))
+def _trained(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, ModelRegistry]:
+    """The sales, the seasons' trend strength, and a new registry that holds the model trained on them."""
+    sales = read_silver(spark, data_dir, SALES_HISTORY)
+    seasons = materialize(demand.season_strength(read_trends(spark, data_dir)))
     registry = ModelRegistry(Lakehouse.temporary(spark))
-    demand.train(features, registry)
-    return features, registry
+    demand.train(sales, seasons, registry)
+    return sales, seasons, registry
 
 
 def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,21 +51,21 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and register the demand model, and return the logged run with its held-out score and a baseline's."""
-    _, registry = _trained(spark, data_dir)
+    *_, registry = _trained(spark, data_dir)
     return demand.training_runs(registry)
 
 
 def demand_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training and held-out sale with the saved demand model's prediction."""
-    features, registry = _trained(spark, data_dir)
-    scored = demand.scored_split(features, demand.load_newest(registry))
+    sales, seasons, registry = _trained(spark, data_dir)
+    scored = demand.scored_sales(sales, seasons, demand.load_newest(registry))
     return scored.select("order_id", "sku", "market", "sale_date", "units_sold", "split", "prediction")
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast units per SKU and fashion season, from the newest registered demand model."""
-    features, registry = _trained(spark, data_dir)
-    return demand.forecast(features, demand.load_newest(registry))
+    sales, seasons, registry = _trained(spark, data_dir)
+    return demand.forecast(sales, seasons, demand.load_newest(registry))
 
 
 def forecast_supply_risk(spark: SparkSession, data_dir: str) -> DataFrame:

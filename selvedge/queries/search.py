@@ -13,7 +13,7 @@ from selvedge.search import texts, vectors
 from selvedge.search.encoding import EncoderLoader, load_hashing_encoder
 from selvedge.search.exact import search_few_queries
 from selvedge.search.index import latest_changes
-from selvedge.sources.files import read_table
+from selvedge.sources.files import read_table, spread
 from selvedge.sources.lakehouse import Lakehouse
 from selvedge.sources.scratch import materialize
 
@@ -28,7 +28,7 @@ def _index_signals(lakehouse: Lakehouse, signals: DataFrame, load_encoder: Encod
 
 
 def _briefs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_requests(spark, data_dir).selectExpr("request_id AS id", "brief AS text")
+    return spread(read_requests(spark, data_dir)).selectExpr("request_id AS id", "brief AS text")
 
 
 def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from selvedge.queries.requests import (
     SUPPLY_RISK_SQL,
 )
 from selvedge.queries.search import RETRIEVE_SIGNALS_SQL, retrieve_signals
+from selvedge.sources.files import spread
 
 _ANSWERS = tuple(specialist.output for specialist in prompts.SPECIALISTS)
 
@@ -129,7 +130,8 @@ STORY_PROMPTS_SQL = _with_prompt(
 
 def batch_infer(spark: SparkSession, data_dir: str, load_model: ModelLoader = load_echo_model) -> DataFrame:
     """Apply a text model to every brief, and report failures row by row. The default model echoes."""
-    return infer(read_requests(spark, data_dir).select("request_id", "brief"), "brief", load_model).drop("brief")
+    briefs = spread(read_requests(spark, data_dir)).select("request_id", "brief")
+    return infer(briefs, "brief", load_model).drop("brief")
 
 
 BATCH_INFER_SQL = """
@@ -167,5 +169,5 @@ JOIN ({SUPPLY_RISK_SQL}) USING (request_id) JOIN ({STORY_CHECK_SQL}) s USING (re
 
 def specialist_answers(spark: SparkSession, data_dir: str, load_model: ModelLoader = load_placeholder_writer) -> DataFrame:
     """All four specialists' answers to every request, grounded in retrieved trends and merged into one reply."""
-    consulted = consult(read_requests(spark, data_dir), load_model, retrieve_signals(spark, data_dir))
+    consulted = consult(spread(read_requests(spark, data_dir)), load_model, retrieve_signals(spark, data_dir))
     return with_merged_reply(consulted).select("request_id", "collection_id", *_ANSWERS, "reply", "model_errors")

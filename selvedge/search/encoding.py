@@ -47,7 +47,7 @@ def embed(text: Column | str, load_encoder: EncoderLoader) -> Column:
             yield _embed_batch(texts, encode)
 
     # Declared non-deterministic so that the optimizer never repeats an encoder call.
-    return F.arrow_udf(run, "array<float>", F.ArrowUDFType.SCALAR_ITER).asNondeterministic()(text)
+    return F.arrow_udf(run, "array<float>").asNondeterministic()(text)
 
 
 def _embed_batch(texts: pa.Array, encode: Encoder) -> pa.Array:

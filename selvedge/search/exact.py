@@ -21,6 +21,8 @@ from selvedge.session import shuffle_partitions
 # Session setting: the most bytes of vectors that are broadcast, or that one side of a block may hold.
 BLOCK_BYTES = "spark.selvedge.searchBlockBytes"
 _DEFAULT_BLOCK_BYTES = 32 << 20
+# Bounds the time that a block takes, as the bytes bound its memory.
+_BLOCK_ROWS = 1 << 14
 HIT_COLUMNS = ("query_id", "rank", "entry_id", "score")
 
 
@@ -84,7 +86,7 @@ def _broadcast_if_small(vectors: DataFrame) -> Broadcast | None:
 
 def _cuts(vectors: DataFrame) -> DataFrame:
     """The cells that exceed one block, each with the number of slices it needs."""
-    slices = F.ceil(_total_bytes() / _block_bytes(vectors))
+    slices = F.ceil(F.greatest(_total_bytes() / _block_bytes(vectors), F.count("*") / _BLOCK_ROWS))
     return vectors.groupBy("cell").agg(slices.alias("slices")).where("slices > 1")
 
 

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from selvedge.functions.text import words
 from selvedge.operators.ranking import top_per_group
-from selvedge.operators.skew import lookup_join
 from selvedge.search.audit import EXACT_UP_TO, audited_search
-from selvedge.search.exact import rank_hits, search_few_queries, search_small_index
+from selvedge.search.exact import search_cells, search_few_queries, search_small_index
 from selvedge.sources.scratch import materialize
 
 # Ever wider searches: how many of a query's heaviest words are followed, to how many documents each.
 _SEARCH_WIDTHS = ((3, 16), (6, 64), (12, 256))
+_DOCUMENTS_PER_CELL = 256
 
 
 def search_by_word_counts(queries: DataFrame, documents: DataFrame, k: int = 5) -> DataFrame:
@@ -41,7 +41,7 @@ def search_by_rare_words(
         return search_small_index(query_vectors, document_vectors, k).where("score > 0")
     return audited_search(
         query_vectors,
-        _widening_searches(query_vectors, document_vectors, k),
+        _widening_searches(query_vectors, document_vectors, count, k),
         lambda some: search_few_queries(some, document_vectors, k).where("score > 0"),
         lambda best: best * tolerance,
     )
@@ -87,24 +87,14 @@ def _tf_idf(queries: DataFrame, documents: DataFrame, count: int) -> tuple[DataF
     )
 
 
-def _widening_searches(queries: DataFrame, documents: DataFrame, k: int) -> Iterator[DataFrame]:
-    for breadth, depth in _SEARCH_WIDTHS:
-        heaviest = f"slice(sort_array(transform(vector, x -> struct(x.weight, x.term)), false), 1, {breadth}).term"
-        leads = queries.selectExpr("id AS query_id", "vector", f"explode({heaviest}) AS term")
-        candidates = lookup_join(leads, _champions(documents, leads, depth), ["term"])
-        cosine = "aggregate(vector, 0D, (total, x) -> total + x.weight * nvl(weights[x.term], 0))"
-        scored = (
-            candidates.select("query_id", "vector", F.inline("champions"))
-            .groupBy("query_id", "entry_id")
-            .agg(F.expr(f"round(max({cosine}), 6) AS score"))
-        )
-        yield materialize(rank_hits(scored.where("score > 0"), k))
-
-
-def _champions(documents: DataFrame, leads: DataFrame, depth: int) -> DataFrame:
-    """For each term that some query follows, the ``depth`` documents in which it weighs most."""
+def _widening_searches(queries: DataFrame, documents: DataFrame, count: int, k: int) -> Iterator[DataFrame]:
+    """Words are hashed into cells, where the queries that follow them meet the documents that lead in them."""
+    cell = F.pmod("term", F.lit(count // _DOCUMENTS_PER_CELL + 1)).alias("cell")
     postings = documents.select("id", F.inline("vector"))
-    leading = top_per_group(postings, ["term"], [F.desc("weight"), "id"], depth)
-    wanted = leading.join(leads.select("term").distinct(), "term").select("term", "id")
-    champion = F.expr("struct(id AS entry_id, map_from_entries(vector) AS weights)")
-    return wanted.join(documents, "id").groupBy("term").agg(F.collect_list(champion).alias("champions"))
+    by_weight = F.expr("sort_array(transform(vector, item -> struct(item.weight, item.term)), false).term")
+    for breadth, depth in _SEARCH_WIDTHS:
+        followed = queries.withColumn("term", F.explode(F.slice(by_weight, 1, breadth)))
+        leaders = top_per_group(postings, ["term"], [F.desc("weight"), "id"], depth)
+        wanted = leaders.join(followed.select("term").distinct(), "term").select("id", cell).distinct()
+        hits = search_cells(followed.select("id", "vector", cell), materialize(wanted.join(documents, "id")), k)
+        yield materialize(hits.where("score > 0"))

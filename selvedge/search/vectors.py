@@ -75,7 +75,7 @@ def _assign_cells(entries: DataFrame, cells: int, memberships: int) -> DataFrame
     sample = entries.orderBy(F.xxhash64("id")).limit(cells).toArrow()
     pivots = entries.sparkSession.sparkContext.broadcast(unit_rows(sample["vector"]))
 
-    @F.arrow_udf("array<int>", F.ArrowUDFType.SCALAR)
+    @F.arrow_udf("array<int>")
     def cells_of(vectors: pa.Array) -> pa.Array:
         return nearest_pivots(vectors, pivots.value, memberships)
 

@@ -26,6 +26,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan's rows out to all cores if it has too few splits, ahead of work that is slow per row.
+
+    A table of any real size has splits enough and is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def read_arrivals(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` as they arrive in a folder."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")

@@ -49,13 +49,13 @@ class KeyedTable:
         bucket = self.bucket_column
         buckets = int(bucket.removeprefix(_BUCKET_PREFIX))
         placed = changes.withColumn(bucket, F.pmod(F.xxhash64(*self._bucket_by), F.lit(buckets)).cast("int"))
+        if not self.table.exists():
+            return self.table.replace_partitions(placed.repartitionById(buckets, bucket), bucket).read()
         with cached(placed):
-            touched = [row[0] for row in placed.select(bucket).distinct().collect()]
-            in_touched = F.col(bucket).isin(touched)
-            versions = placed.withColumn("_incoming", F.lit(True))
-            if self.table.exists():
-                versions = self.table.read().where(in_touched).unionByName(versions, allowMissingColumns=True)
-            by_bucket = versions.repartition(max(1, len(touched)), bucket)
+            touched = F.col(bucket).isin(placed.agg(F.collect_set(bucket)).first()[0])
+            incoming = placed.withColumn("_incoming", F.lit(True))
+            versions = self.table.read().where(touched).unionByName(incoming, allowMissingColumns=True)
+            by_bucket = versions.repartitionById(buckets, bucket)
             merged = latest_per_key(by_bucket, [bucket, *self.key], [*newest_by, "_incoming"])
             self.table.replace_partitions(merged.drop("_incoming"), bucket)
-        return self.table.read().where(in_touched)
+        return self.table.read().where(touched)

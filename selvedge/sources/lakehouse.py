@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,10 +32,9 @@ class Lakehouse:
         return cls(spark, scratch_folder(spark))
 
     def table(self, layer: str, name: str) -> Table:
-        return Table(self.spark, f"{self.name}_{layer}", f"{self.root}/{layer}", name)
+        return Table(self, layer, name)
 
 
-@dataclass(frozen=True)
 class Table:
     """A Parquet table that is created by its first write and gains columns as its input does.
 
@@ -44,22 +42,18 @@ class Table:
     null there. A table has one writer at a time.
     """
 
-    spark: SparkSession
-    namespace: str
-    namespace_location: str
-    name: str
-
-    @property
-    def identifier(self) -> str:
-        return f"{self.namespace}.{self.name}"
-
-    @property
-    def location(self) -> str:
-        return f"{self.namespace_location}/{self.name}"
+    def __init__(self, lakehouse: Lakehouse, layer: str, name: str):
+        self.spark = lakehouse.spark
+        self._namespace = f"{lakehouse.name}_{layer}"
+        self._namespace_location = f"{lakehouse.root}/{layer}"
+        self.identifier = f"{self._namespace}.{name}"
+        self.location = f"{self._namespace_location}/{name}"
+        self._is_defined = False
 
     def exists(self) -> bool:
         """Whether there is such a table. Files left by a session without a metastore are registered again."""
-        if self.spark.catalog.tableExists(self.identifier):
+        self._is_defined = self._is_defined or self.spark.catalog.tableExists(self.identifier)
+        if self._is_defined:
             return True
         entries = self._visible_entries()
         if not entries:
@@ -104,14 +98,12 @@ class Table:
         return self._insert(rows, overwrite=True, partition_by=[partition_by])
 
     def _insert(self, rows: DataFrame, overwrite: bool, partition_by: Sequence[str] = ()) -> Table:
-        if self.exists():
-            self._add_new_columns(rows.schema)
-        else:
+        if not self.exists():
             self._define(rows.schema, self.location, partition_by)
         given = {column.lower() for column in rows.columns}
         in_stored_order = [
             quoted(column) if column.lower() in given else f"NULL AS {quoted(column)}"
-            for column in self.spark.table(self.identifier).columns
+            for column in self._widen_to(rows.schema)
         ]
         rows.selectExpr(*in_stored_order).write.insertInto(self.identifier, overwrite)
         if rows.sparkSession is not self.spark:
@@ -119,14 +111,18 @@ class Table:
             self.spark.catalog.refreshTable(self.identifier)
         return self
 
-    def _add_new_columns(self, schema: StructType) -> None:
-        stored = {column.lower() for column in self.spark.table(self.identifier).columns}
-        new = StructType([field for field in schema if field.name.lower() not in stored])
-        if new:
-            self.spark.sql(f"ALTER TABLE {self.identifier} ADD COLUMNS ({_column_list(new)})")
+    def _widen_to(self, schema: StructType) -> list[str]:
+        """Add the columns that the table lacks, and return all of its columns in their stored order."""
+        columns = self.read().columns
+        known = {column.lower() for column in columns}
+        new = StructType([field for field in schema if field.name.lower() not in known])
+        if not new:
+            return columns
+        self.spark.sql(f"ALTER TABLE {self.identifier} ADD COLUMNS ({_column_list(new)})")
+        return self.read().columns
 
     def _define(self, schema: StructType | str, location: str, partition_by: Sequence[str] = ()) -> None:
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace} LOCATION {_text(self.namespace_location)}")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._namespace} LOCATION {_text(self._namespace_location)}")
         layout = ""
         if partition_by:
             layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(partition_by)})"
@@ -134,6 +130,7 @@ class Table:
             f"CREATE TABLE IF NOT EXISTS {self.identifier} ({_column_list(schema)}) "
             f"USING parquet {layout} LOCATION {_text(location)}"
         )
+        self._is_defined = True
 
     def _visible_entries(self) -> list[str]:
         """Names of the data files or partition folders at the table's location."""
