@@ -15,7 +15,9 @@ def spark(tmp_path_factory):
     os.environ["TZ"] = "UTC"
     time.tzset()
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        # Many short jobs run sooner without the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC, to show that no result depends on the session's zone.
@@ -28,9 +30,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    """The folder that holds the sample data sets."""
-    return os.environ["TEST_DATA_DIR"]
+def data_dir():
+    """A sample data set under TEST_DATA_DIR: the smallest, unless TEST_DATA_SET names another."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_DATA_SET", "sf0.001"))
 
 
 @pytest.fixture
