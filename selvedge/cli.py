@@ -5,16 +5,22 @@ from __future__ import annotations
 import argparse
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
 from selvedge.functions.casts import as_double
 from selvedge.models import demand, pricing, segments
 from selvedge.models.registry import ModelRegistry
+from selvedge.operators.inference import load_placeholder_writer
+from selvedge.operators.requests import latest_requests
+from selvedge.operators.specialists import consult, with_merged_reply
 from selvedge.operators.supply import forecast_position
-from selvedge.plans import artifacts, audit, gold, indexing, merge
+from selvedge.plans import artifacts, audit, entities, gold, indexing, merge
 from selvedge.plans.refresh import LAYERS, refresh
 from selvedge.queries import catalogue
+from selvedge.search.encoding import load_hashing_encoder
 from selvedge.session import build_session
 from selvedge.sources.files import FEED_FORMATS, read_table, table_path
 from selvedge.sources.lakehouse import Lakehouse
@@ -39,13 +45,6 @@ STREAM_JOBS = {
         TaskAnswers,
     )
 }
-# What a delivery of each table does to the lakehouse.
-DELIVERIES: dict[str, Callable[[Lakehouse, DataFrame], DataFrame | None]] = {
-    "decisions_raw": gold.record_decisions,
-    "trend_signals_raw": merge.merge_trend_signals,
-    "document_changes": lambda lakehouse, changes: indexing.archive_index(lakehouse).apply_changes(changes),
-    "session_artifacts": artifacts.deliver_new_artifacts,
-}
 _SHOWN_ROWS = 25
 
 
@@ -71,8 +70,27 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _apply(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
-    """Apply one delivery of decisions, trend signals, archive changes or chat files."""
-    return DELIVERIES[args.table](_lakehouse(spark, args), read_table(spark, args.data, args.table))
+    """Log a delivery of decisions, merge one of trend signals or archive changes, or hand out new chat files."""
+    lakehouse = _lakehouse(spark, args)
+    jobs = {
+        "decisions_raw": partial(gold.record_decisions, lakehouse),
+        "trend_signals_raw": partial(merge.merge_trend_signals, lakehouse),
+        "document_changes": indexing.archive_index(lakehouse, args.encoder).apply_changes,
+        "session_artifacts": partial(artifacts.deliver_new_artifacts, lakehouse),
+    }
+    return jobs[args.table](read_table(spark, args.data, args.table))
+
+
+def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the gold collections, materials and garments, given the folder that holds the requests."""
+    entities.refresh(_lakehouse(spark, args), read_table(spark, args.data, "collection_requests"))
+
+
+def _review(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Consult the four specialists about each collection's latest request, and store the reviews in gold."""
+    reviews = consult(latest_requests(read_table(spark, args.data, "collection_requests")), args.model)
+    stored = _lakehouse(spark, args).table("gold", "collection_reviews").overwrite(with_merged_reply(reviews))
+    return stored.read().select("collection_id", "reply")
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,7 +101,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _index(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Create or update the vector index of the gold trend documents."""
-    return indexing.sync_trend_index(_lakehouse(spark, args)).groupBy("change_type").count()
+    return indexing.sync_trend_index(_lakehouse(spark, args), args.encoder).groupBy("change_type").count()
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -130,10 +148,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="selvedge", description=__doc__)
     parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
     commands = parser.add_subparsers(required=True, metavar="command")
-    data, storage = argparse.ArgumentParser(add_help=False), argparse.ArgumentParser(add_help=False)
+    data, storage, encoding = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     data.add_argument("--data", required=True, help="folder of input files")
     storage.add_argument("--root", required=True, help="storage location of the lakehouse")
     storage.add_argument("--name", help="prefix of its catalog namespaces")
+    encoding.add_argument("--encoder", type=resolve_name, default=load_hashing_encoder, help="module:loader")
 
     def command(run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, parents=parents)
@@ -146,12 +165,18 @@ def _parser() -> argparse.ArgumentParser:
     batch = command(_refresh, data, storage)
     batch.add_argument("--format", choices=FEED_FORMATS, default="parquet")
     batch.add_argument("--until", choices=LAYERS, default="gold")
-    command(_apply, data, storage).add_argument("table", choices=DELIVERIES)
+    command(_apply, data, storage, encoding).add_argument(
+        "table", choices=("decisions_raw", "trend_signals_raw", "document_changes", "session_artifacts")
+    )
+    command(_curate, data, storage)
+    command(_review, data, storage).add_argument(
+        "--model", type=resolve_name, default=load_placeholder_writer, help="module:loader"
+    )
     stream = command(_stream, data, storage)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
-    command(_index, storage)
+    command(_index, storage, encoding)
     command(_train, storage).add_argument("model", choices=("demand", "segments", "price"))
     command(_forecast, storage)
     query = command(_query, data)

@@ -14,7 +14,7 @@ from dataclasses import asdict, dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from selvedge.models.holdout import SEED, TEST_SHARE, split_rows, split_tallies
@@ -29,6 +29,8 @@ NUMERIC_FEATURES = ("sale_month", "sale_weekday", "season_signals")
 FEATURES = ("market", *NUMERIC_FEATURES)
 # The cells are few, so more tasks would only add copies of the trees to send around.
 _TRAINING_TASKS = 8
+# The largest share of the orders that one training point stands for.
+_MAX_POINT_SHARE = 0.002
 
 
 @dataclass(frozen=True)
@@ -37,8 +39,10 @@ class ForestSettings:
     max_depth: int = 8
     seed: int = SEED
     test_share: float = TEST_SHARE
-    # The least share of the orders in a leaf, which keeps a few bulk orders from getting one of their own.
-    min_leaf_share: float = 0.01
+    # Keeps a bulk order from getting a leaf of its own.
+    min_leaf_orders: int = 20
+    # A split must lower its node's variance by this share of the variance within cells, which no split removes.
+    min_gain_share: float = 0.025
 
 
 DEFAULT_SETTINGS = ForestSettings()
@@ -74,14 +78,17 @@ def train(
     """Fit the forest, test it on held-out orders and register it. Returns its version; None without orders."""
     tallies = split_tallies(sales, settings.test_share, settings.seed)
     cells = _model_inputs(materialize(_cells(with_features(tallies, seasons))))
-    training = cells.where("split = 'train'").withColumn("label", F.expr("units / orders"))
-    orders, units, markets = training.agg(F.sum("orders"), F.sum("units"), F.count_distinct("market")).first()
-    if not orders:
+    training = cells.where("split = 'train'")
+    totals = training.selectExpr(
+        "sum(orders) AS orders",
+        "sum(units) / sum(orders) AS mean",
+        "greatest(sum(squares - units * units / orders) / sum(orders), 0) AS noise",
+        "count(DISTINCT market) AS markets",
+    ).first()
+    if not totals.orders:
         return None
-    # A fixed layout makes the bootstrap samples, and so the forest, the same on any cluster.
-    laid_out = training.repartition(_TRAINING_TASKS, *FEATURES).sortWithinPartitions(*FEATURES)
-    model = _estimator(settings, markets).fit(laid_out)
-    metrics = _evaluate(model.transform(cells), overall_mean=units / orders)
+    model = _estimator(settings, totals).fit(_training_points(training, totals.orders))
+    metrics = _evaluate(model.transform(cells), totals.mean)
     return registry.register(MODEL_NAME, model, asdict(settings), metrics)
 
 
@@ -144,17 +151,34 @@ def _model_inputs(cells: DataFrame) -> DataFrame:
     return cells.selectExpr("*", "nvl('market ' || market, 'unknown') AS market_input", *numbers)
 
 
-def _estimator(settings: ForestSettings, markets: int) -> Pipeline:
+def _training_points(cells: DataFrame, all_orders: int) -> DataFrame:
+    """The cells as weighted points.
+
+    A tree's bootstrap sample misses a third of the points. A heavy cell becomes many points, so that every
+    tree sees it, as it would if the orders themselves were sampled.
+    """
+    pieces = F.least(F.ceil(F.col("orders") / (all_orders * _MAX_POINT_SHARE)), F.col("orders"))
+    points = cells.select(
+        "*",
+        (F.col("units") / F.col("orders")).alias("label"),
+        F.explode(F.array_repeat(F.col("orders") / pieces, pieces.cast("int"))).alias("weight"),
+    )
+    # A fixed layout makes the bootstrap samples, and so the forest, the same on any cluster.
+    return points.repartition(_TRAINING_TASKS, *FEATURES).sortWithinPartitions(*FEATURES)
+
+
+def _estimator(settings: ForestSettings, totals: Row) -> Pipeline:
     inputs = ["market_index", *(f"{feature}_input" for feature in NUMERIC_FEATURES)]
     forest = RandomForestRegressor(
-        weightCol="orders",
+        weightCol="weight",
         numTrees=settings.n_estimators,
         maxDepth=settings.max_depth,
         seed=settings.seed,
-        minWeightFractionPerNode=settings.min_leaf_share,
+        minWeightFractionPerNode=min(0.01, settings.min_leaf_orders / totals.orders),
+        minInfoGain=settings.min_gain_share * totals.noise,
         featureSubsetStrategy="all",
         # A bin per market, plus one for no market and one for markets not seen in training.
-        maxBins=max(16, markets + 2),
+        maxBins=max(16, totals.markets + 2),
         cacheNodeIds=True,
     )
     return Pipeline(

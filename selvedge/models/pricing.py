@@ -58,4 +58,5 @@ def with_elasticity(responses: DataFrame, common: float | None, prior_spread: fl
     """Add ``elasticity``: the SKU's own slope, drawn towards the common one the less its price has varied."""
     weight = F.col("price_spread") / (F.col("price_spread") + prior_spread)
     shared = F.lit(common).cast("double")
-    return responses.withColumn("elasticity", shared + F.coalesce(weight * (F.col("own_elasticity") - shared), F.lit(0)))
+    pull = F.coalesce(weight * (F.col("own_elasticity") - shared), F.lit(0))
+    return responses.withColumn("elasticity", shared + pull)

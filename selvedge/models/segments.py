@@ -55,7 +55,8 @@ def with_segments(profiles: DataFrame, model: KMeansModel | None) -> DataFrame:
     means = assigned.groupBy("segment").agg(*(F.avg(share).alias(f"mean_{share}") for share in SHARES))
     distance = " + ".join(f"pow({share} - mean_{share}, 2)" for share in SHARES)
     # The broadcast holds one row per segment.
-    return assigned.join(F.broadcast(means), "segment").selectExpr(*profiles.columns, "segment", f"{distance} AS distance")
+    with_means = assigned.join(F.broadcast(means), "segment")
+    return with_means.selectExpr(*profiles.columns, "segment", f"{distance} AS distance")
 
 
 def _with_features(profiles: DataFrame) -> DataFrame:

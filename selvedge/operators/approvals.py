@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from selvedge.functions.dates import seconds_between
+from selvedge.functions.dates import seconds_between, utc_week
 from selvedge.functions.text import clean_comment
 from selvedge.operators.ranking import exact_median
 from selvedge.operators.skew import Timelines, running_max, running_sum
@@ -28,6 +28,7 @@ EXPORT = "export"
 STAGES = (*STAGE_OWNERS, EXPORT)
 # Decisions take effect in this order, whenever they arrive.
 DECISION_ORDER = ("decided_at", "decision_id", "decision_type")
+MILESTONES_TYPE = "array<struct<week: date, stage: string, decisions: bigint, exported_at: timestamp>>"
 
 _EXPORTED = STAGES.index(EXPORT)
 
@@ -58,15 +59,42 @@ def approval_state(decisions: DataFrame) -> DataFrame:
         _replay(decisions)
         .groupBy("collection_id")
         .agg(
-            _pick(STAGES, F.max_by("after", "step")).alias("stage"),
+            _last_stage(),
             F.count("*").alias("decision_count"),
             F.max_by("decision_type", "step").alias("last_decision_type"),
             F.max("decided_at").alias("last_decided_at"),
-            F.min(F.when(F.col("after") == _EXPORTED, F.col("decided_at"))).alias("exported_at"),
+            _exported_at(),
         )
     )
 
 
+def weekly_milestones(decisions: DataFrame) -> DataFrame:
+    """Per collection, ``weeks``: for each week with decisions, their number and where they left the collection.
+
+    The decisions may be the end of a history. Their column ``from_stage`` then names the stage that the
+    collection had before them; it is null for a whole history.
+    """
+    start = F.coalesce(F.array_position(F.lit(list(STAGES)), F.col("from_stage")) - 1, F.lit(0))
+    weekly = (
+        _replay(decisions, "from_stage", start=start)
+        .groupBy("collection_id", utc_week("decided_at").alias("week"))
+        .agg(_last_stage(), F.count("*").alias("decisions"), _exported_at())
+    )
+    milestone = F.struct("week", "stage", "decisions", "exported_at")
+    return weekly.groupBy("collection_id").agg(F.sort_array(F.collect_list(milestone)).alias("weeks"))
+
+
+def state_from_milestones(milestones: DataFrame) -> DataFrame:
+    """Add the ``stage``, ``decision_count`` and ``exported_at`` that follow from all of a collection's weeks."""
+    return milestones.withColumns(
+        {
+            "stage": F.element_at("weeks.stage", -1),
+            "decision_count": F.expr("aggregate(weeks.decisions, 0L, (total, decisions) -> total + decisions)"),
+            "exported_at": F.array_min("weeks.exported_at"),
+        }
+    )
+
+
 def approvals_out_of_turn(decisions: DataFrame) -> DataFrame:
     """Approvals given by someone other than the stage's owner. The workflow accepts them all the same."""
     approvals = _replay(decisions, "persona").where(_is("approve") & (F.col("before") < _EXPORTED))
@@ -101,10 +129,13 @@ def approval_funnel(history: DataFrame) -> DataFrame:
     return funnel.withColumns(waits).drop("median", "longest")
 
 
-def _replay(decisions: DataFrame, *tie_break: str) -> DataFrame:
-    """Add each decision's ``step``, the time of the previous one, and the stage numbers around it."""
-    order = (*DECISION_ORDER, *tie_break)
-    streak_before = F.expr("approvals - coalesce(forfeited, 0)")
+def _replay(decisions: DataFrame, *keep: str, start: Column | int = 0) -> DataFrame:
+    """Add each decision's ``step``, the time of the previous one, and the stage numbers ``before`` and ``after``.
+
+    Columns named in ``keep`` are carried along, and break the last ties.
+    """
+    order = (*DECISION_ORDER, *keep)
+    streak_before = F.coalesce(F.expr("approvals - forfeited"), F.col("approvals") + start)
     streak_after = F.when(_is("escalate"), 0).when(_is("approve"), streak_before + 1).otherwise(streak_before)
     steps = (
         Timelines.of(decisions.select("collection_id", *order), ["collection_id"], order)
@@ -117,7 +148,7 @@ def _replay(decisions: DataFrame, *tie_break: str) -> DataFrame:
         .before_each_row(best_streak=running_max(streak_after))
         .rows()
     )
-    exported = F.when(F.col("best_streak") >= _EXPORTED, _EXPORTED)
+    exported = F.when(F.greatest("best_streak", F.lit(start)) >= _EXPORTED, _EXPORTED)
     return steps.withColumns(
         {
             "step": F.col("earlier") + 1,
@@ -127,6 +158,14 @@ def _replay(decisions: DataFrame, *tie_break: str) -> DataFrame:
     )
 
 
+def _last_stage() -> Column:
+    return _pick(STAGES, F.max_by("after", "step")).alias("stage")
+
+
+def _exported_at() -> Column:
+    return F.min(F.when(F.col("after") == _EXPORTED, F.col("decided_at"))).alias("exported_at")
+
+
 def _is(decision_type: str) -> Column:
     return F.col("decision_type") == decision_type
 

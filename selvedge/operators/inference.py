@@ -64,8 +64,11 @@ def infer(rows: DataFrame, text: Column | str, load_model: ModelLoader) -> DataF
         for texts in batches:
             yield pa.array([_attempt(model, text) for text in texts.to_pylist()], _texts("output", "error"))
 
-    inferred = rows.withColumn("_reply", _model_udf(run, "output", "error")(text))
-    return inferred.selectExpr("*", "_reply.output", "_reply.error IS NOT NULL AS failed", "_reply.error").drop("_reply")
+    return (
+        rows.withColumn("_reply", _model_udf(run, "output", "error")(text))
+        .selectExpr("*", "_reply.output", "_reply.error IS NOT NULL AS failed", "_reply.error")
+        .drop("_reply")
+    )
 
 
 def infer_in_steps(rows: DataFrame, facts: Mapping[Step, Column], load_model: ModelLoader) -> DataFrame:

@@ -17,7 +17,7 @@ TREND_SPECIALIST = Step(
 )
 SUSTAINABILITY_SPECIALIST = Step(
     "sustainability_assessment",
-    "Judge the circularity and regulatory fit of this concept, and offer material substitutions.",
+    "Rate the circularity and regulatory fit of this concept, and offer material substitutions.",
     builds_on=(TREND_SPECIALIST,),
 )
 BUYER_SPECIALIST = Step(

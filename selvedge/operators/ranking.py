@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from selvedge.operators.skew import Timelines, running_sum
 
+_DRAWS = 1 << 52
+
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank`` from 1.
@@ -19,6 +21,14 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def fixed_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
+    """A repeatable random sample of ``size`` rows, or all rows if there are fewer."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(_DRAWS))
+    # Thinning first keeps every task from sending ``size`` rows of its own to the final cut.
+    share = min(1.0, (2 * size + 100) / max(1, rows.count()))
+    return rows.where(draw < share * _DRAWS).orderBy(draw, key).limit(size)
+
+
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Number all rows from 1 in the given order, in a leading column ``position``."""
     timeline = Timelines.of(rows.withColumn("_all", F.lit(0)), ["_all"], order)

@@ -28,7 +28,9 @@ _SOURCE_ROW_COUNTS = {"trends": "signal_count", "social_sentiment": "post_count"
 def row_counts(lakehouse: Lakehouse, layers: Iterable[str] = tuple(LAYER_TABLES)) -> DataFrame:
     """The number of rows in every table of the given layers."""
     return _union(
-        lakehouse.table(layer, name).read().selectExpr(f"'{layer}' AS layer", f"'{name}' AS table_name", "count(*) AS row_count")
+        lakehouse.table(layer, name)
+        .read()
+        .selectExpr(f"'{layer}' AS layer", f"'{name}' AS table_name", "count(*) AS row_count")
         for layer in layers
         for name in LAYER_TABLES[layer]
     )

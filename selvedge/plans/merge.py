@@ -52,7 +52,8 @@ def merge_trend_signals(lakehouse: Lakehouse, deliveries: DataFrame) -> None:
     bucket = signals.rows.bucket_column
     # Deleted signals are tallied as zero, so that a bucket without live signals is overwritten too.
     tallies = changed.groupBy(*TREND, bucket).agg(
-        F.expr("count_if(NOT deleted) AS signals"), F.expr("max(captured_at) FILTER (WHERE NOT deleted) AS last_seen_at")
+        F.expr("count_if(NOT deleted) AS signals"),
+        F.expr("max(captured_at) FILTER (WHERE NOT deleted) AS last_seen_at")
     )
     stored = lakehouse.table("silver", "trend_tallies").replace_partitions(tallies.hint("rebalance", bucket), bucket)
     gold.publish(lakehouse, "trends", combine_tallies(stored.read().where("signals > 0")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from selvedge.functions.text import clean_comment
 from selvedge.operators import approvals, collections
+from selvedge.plans.entities import publish_collections
 from selvedge.queries.inputs import read_requests
 from selvedge.queries.requests import LATEST_REQUESTS_SQL, MATERIAL_MIX_SQL, SUPPLY_RISK_SQL
 from selvedge.sources.files import read_table
@@ -103,9 +104,7 @@ WHERE decision_type = 'approve' AND stage_before <> 'export' AND lower(persona)
 
 def gold_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection entity: the latest brief and concept, the approval stage and the last decision."""
-    states = approvals.approval_state(_decisions(spark, data_dir))
-    profiles = collections.collection_profiles(read_requests(spark, data_dir), states)
-    return Lakehouse.temporary(spark).table("gold", "collections").overwrite(profiles).read()
+    return publish_collections(Lakehouse.temporary(spark), read_requests(spark, data_dir), _decisions(spark, data_dir))
 
 
 GOLD_COLLECTIONS_SQL = f"""

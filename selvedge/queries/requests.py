@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from selvedge.material_list import MATERIAL_LIST
 from selvedge.operators import materials, requests
+from selvedge.plans.entities import publish_materials
 from selvedge.queries import sql
 from selvedge.queries.inputs import read_requests
 from selvedge.sources.lakehouse import Lakehouse
@@ -110,8 +111,7 @@ FROM collection_requests LEFT JOIN ({MATERIAL_CLASSIFY_SQL}) USING (request_id)
 
 def gold_materials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The material entity: every material in use with its class and reach, which shows the gaps in the list."""
-    usage = materials.material_usage(read_requests(spark, data_dir))
-    return Lakehouse.temporary(spark).table("gold", "materials").overwrite(usage).read()
+    return publish_materials(Lakehouse.temporary(spark), read_requests(spark, data_dir))
 
 
 GOLD_MATERIALS_SQL = f"""

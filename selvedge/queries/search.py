@@ -36,7 +36,9 @@ def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.usable_vectors(rows, DIMENSIONS)
 
 
-def vector_index_build(spark: SparkSession, data_dir: str, load_encoder: EncoderLoader = load_hashing_encoder) -> DataFrame:
+def vector_index_build(
+    spark: SparkSession, data_dir: str, load_encoder: EncoderLoader = load_hashing_encoder
+) -> DataFrame:
     """Embed the trend documents, store them as an index by document id, and return the index."""
     lakehouse = Lakehouse.temporary(spark)
     _index_signals(lakehouse, read_table(spark, data_dir, TREND_SIGNALS.raw_name), load_encoder)
@@ -49,7 +51,9 @@ SELECT document_id, max(document_text) AS document_text FROM ({GOLD_TREND_DOCUME
 """
 
 
-def trend_index_sync(spark: SparkSession, data_dir: str, load_encoder: EncoderLoader = load_hashing_encoder) -> DataFrame:
+def trend_index_sync(
+    spark: SparkSession, data_dir: str, load_encoder: EncoderLoader = load_hashing_encoder
+) -> DataFrame:
     """Bring the trend index of a week before the last load up to date, and report the documents that changed."""
     lakehouse = Lakehouse.temporary(spark)
     signals = read_table(spark, data_dir, TREND_SIGNALS.raw_name)

@@ -141,7 +141,9 @@ FROM collection_requests
 """
 
 
-def collection_review(spark: SparkSession, data_dir: str, load_model: ModelLoader = load_placeholder_writer) -> DataFrame:
+def collection_review(
+    spark: SparkSession, data_dir: str, load_model: ModelLoader = load_placeholder_writer
+) -> DataFrame:
     """One review per collection, of its latest request: the checked facts and all four specialists' texts."""
     return consult(latest_requests(read_requests(spark, data_dir)), load_model).select(
         "collection_id",
@@ -167,7 +169,9 @@ JOIN ({SUPPLY_RISK_SQL}) USING (request_id) JOIN ({STORY_CHECK_SQL}) s USING (re
 """
 
 
-def specialist_answers(spark: SparkSession, data_dir: str, load_model: ModelLoader = load_placeholder_writer) -> DataFrame:
+def specialist_answers(
+    spark: SparkSession, data_dir: str, load_model: ModelLoader = load_placeholder_writer
+) -> DataFrame:
     """All four specialists' answers to every request, grounded in retrieved trends and merged into one reply."""
     consulted = consult(spread(read_requests(spark, data_dir)), load_model, retrieve_signals(spark, data_dir))
     return with_merged_reply(consulted).select("request_id", "collection_id", *_ANSWERS, "reply", "model_errors")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from selvedge.operators import supply
 from selvedge.operators.feeds import INVENTORY, SALES_HISTORY
+from selvedge.plans.entities import publish_garments
 from selvedge.queries import sql
 from selvedge.queries.inputs import read_silver
 from selvedge.queries.silver import VALID_COUNTS_SQL, VALID_SALES_SQL
@@ -103,8 +104,7 @@ FROM ({VALID_COUNTS_SQL}) GROUP BY ALL
 
 def gold_garments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The garment entity: per SKU, how and where it sells, where it is stocked, and its supply risk."""
-    garments = supply.garment_profiles(*_sales_and_stock(spark, data_dir))
-    return Lakehouse.temporary(spark).table("gold", "garments").overwrite(garments).read()
+    return publish_garments(Lakehouse.temporary(spark), *_sales_and_stock(spark, data_dir))
 
 
 GOLD_GARMENTS_SQL = sql.with_risk(f"""

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from selvedge.operators.ranking import fixed_sample
 from selvedge.sources.scratch import materialize
 
 # Up to this many entries, an exact search costs no more per query than an approximate one.
@@ -34,7 +35,7 @@ def audited_search(
         exact: Searches exactly for any subset of the queries.
         tolerance: The allowed loss per hit.
     """
-    sample = materialize(queries.orderBy(F.xxhash64("id", F.lit("audit"))).limit(_AUDITED_QUERIES))
+    sample = materialize(fixed_sample(queries, "id", _AUDITED_QUERIES, seed=1))
     best, due = exact(sample).agg(F.sum("score"), F.count("*")).first()
     sampled = F.broadcast(sample.selectExpr("id AS query_id"))
     for hits in attempts:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from selvedge.operators.ranking import top_per_group
+from selvedge.operators.ranking import fixed_sample, top_per_group
 from selvedge.operators.skew import lookup_join
 from selvedge.search.audit import EXACT_UP_TO, audited_search
 from selvedge.search.exact import rank_hits, search_cells, search_few_queries, search_small_index
@@ -72,7 +72,7 @@ def _widening_searches(entries: DataFrame, count: int, dimensions: int, k: int)
 
 
 def _assign_cells(entries: DataFrame, cells: int, memberships: int) -> DataFrame:
-    sample = entries.orderBy(F.xxhash64("id")).limit(cells).toArrow()
+    sample = fixed_sample(entries, "id", cells, seed=0).toArrow()
     pivots = entries.sparkSession.sparkContext.broadcast(unit_rows(sample["vector"]))
 
     @F.arrow_udf("array<int>")

@@ -7,30 +7,40 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, cloudpickle, inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 R = TypeVar("R")
 
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Split a skewed join even when the next operator then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# Settings that can only be given when the session starts.
+_STARTUP_SETTINGS = {
     # Recording a Python call site per column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets micro-batches reuse generated code; otherwise each copy of the session compiles its own.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+_DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split a skewed join even when the next operator then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The streams keep every key for good, so their state belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Results never depend on these settings; they only affect speed and display."""
-    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.appName("selvedge").config(conf=conf).getOrCreate()
+    """Start or join a session. No result depends on the settings made here, so any other session will do."""
+    builder = SparkSession.builder.appName("selvedge").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -11,6 +11,8 @@ from selvedge.operators.latest import latest_per_key
 from selvedge.sources.lakehouse import Table
 from selvedge.sources.scratch import cached
 
+# Session setting: how many buckets a new table gets, by default one per core. One task rewrites a bucket.
+TABLE_BUCKETS = "spark.selvedge.tableBuckets"
 _BUCKET_PREFIX = "bucket_of_"
 
 
@@ -24,23 +26,29 @@ class KeyedTable:
         table: Where the rows are stored.
         key: The columns that identify a row. Null is a value like any other.
         bucket_by: The key columns to hash, all by default. Naming only a date keeps recent changes together.
-        buckets: How many buckets a new table gets, by default one per core. One task rewrites a bucket. The
-            number is part of the partition column's name, so an existing table always keeps its own.
     """
 
-    def __init__(self, table: Table, key: Sequence[str], bucket_by: Sequence[str] = (), buckets: int | None = None):
+    def __init__(self, table: Table, key: Sequence[str], bucket_by: Sequence[str] = ()):
         self.table = table
         self.key = list(key)
         self._bucket_by = list(bucket_by or key)
-        self._initial_buckets = buckets or table.spark.sparkContext.defaultParallelism
 
     @property
     def bucket_column(self) -> str:
-        return self.table.read().columns[-1] if self.table.exists() else f"{_BUCKET_PREFIX}{self._initial_buckets}"
+        """The partition column. Its name holds the number of buckets, so an existing table keeps its own."""
+        if self.table.exists():
+            return self.table.read().columns[-1]
+        spark = self.table.spark
+        return _BUCKET_PREFIX + spark.conf.get(TABLE_BUCKETS, str(spark.sparkContext.defaultParallelism))
 
     def read(self) -> DataFrame:
         return self.table.read().drop(self.bucket_column)
 
+    def read_or_empty(self, schema: str) -> DataFrame:
+        """The columns that the schema lists; no rows before the first upsert."""
+        empty = self.table.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
+        return self.table.read().select(*empty.columns) if self.table.exists() else empty
+
     def upsert(self, changes: DataFrame, newest_by: Sequence[str] = ()) -> DataFrame:
         """Store changes that have one row per key, and return all rows of the buckets that they fell in.
 

@@ -80,6 +80,12 @@ class Table:
             raise LookupError(f"Nothing has been stored at {self.location} yet.")
         return self.spark.table(self.identifier)
 
+    def refresh(self) -> Table:
+        """Forget the cached file listing, in order to see what another session has written."""
+        if self.exists():
+            self.spark.catalog.refreshTable(self.identifier)
+        return self
+
     def overwrite(self, rows: DataFrame) -> Table:
         return self._insert(rows, overwrite=True)
 
@@ -108,7 +114,7 @@ class Table:
         rows.selectExpr(*in_stored_order).write.insertInto(self.identifier, overwrite)
         if rows.sparkSession is not self.spark:
             # Micro-batches write through a copy of the session, which caches file listings separately.
-            self.spark.catalog.refreshTable(self.identifier)
+            self.refresh()
         return self
 
     def _widen_to(self, schema: StructType) -> list[str]:

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from selvedge.operators.approvals import DECISION_ORDER, approval_state
+from selvedge.functions.dates import utc_week
+from selvedge.operators.approvals import DECISION_ORDER, MILESTONES_TYPE, state_from_milestones, weekly_milestones
 from selvedge.operators.requests import triage
+from selvedge.operators.skew import lookup_join
 from selvedge.sources.keyed_table import KeyedTable
 from selvedge.sources.lakehouse import Lakehouse
+from selvedge.sources.scratch import materialize
 from selvedge.streaming.job import BATCH_ID, StreamJob, append_once
 
+_SECONDS_PER_WEEK = 7 * 86_400
+
 
 class RequestChecks(StreamJob):
     """Checks each request as it arrives, and flags those that need more detail."""
@@ -34,9 +40,10 @@ class RequestChecks(StreamJob):
 class ApprovalStages(StreamJob):
     """Keeps each collection's approval stage, and corrects it when an earlier decision arrives late.
 
-    A late escalation can undo any approval, so the history is needed for good. It is kept in a narrow
-    journal table, where no collection has to fit in one state value. Each batch replays only the
-    collections that it mentions.
+    A late escalation can undo any approval, so the decisions are kept for good, in a narrow journal table
+    where no collection has to fit in one state value. A collection's row notes its stage at the end of each
+    week. A batch replays the collections that it mentions from the week of their earliest new decision, so
+    its cost depends on how late decisions are, not on how long the histories have grown.
     """
 
     name = "approval_stages"
@@ -52,9 +59,27 @@ class ApprovalStages(StreamJob):
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         journal = append_once(self._journal, batch, batch_id).read()
-        mentioned = journal.where(f"{BATCH_ID} = {batch_id}").select("collection_id").distinct()
-        states = approval_state(journal.join(mentioned, "collection_id", "left_semi"))
-        self._stages.upsert(states.select("collection_id", "stage", "decision_count", "exported_at"))
+        reopened = materialize(self._reopened_by(journal.where(F.col(BATCH_ID) == batch_id)))
+        # A constant bound lets the scan skip older files by their statistics.
+        earliest = reopened.agg(F.min("earliest").cast("long")).first()[0] or 0
+        recent = journal.where(F.col("decided_at") >= F.timestamp_seconds(F.lit(earliest - _SECONDS_PER_WEEK)))
+        resumption = reopened.selectExpr("collection_id", "since", "try_element_at(settled.stage, -1) AS from_stage")
+        unsettled = lookup_join(recent, resumption, ["collection_id"]).where(utc_week("decided_at") >= F.col("since"))
+        milestones = weekly_milestones(unsettled).join(reopened, "collection_id")
+        whole = milestones.select("collection_id", F.concat("settled", "weeks").alias("weeks"))
+        self._stages.upsert(state_from_milestones(whole))
 
     def current(self) -> DataFrame:
-        return self._stages.read()
+        return self._stages.read().drop("weeks")
+
+    def _reopened_by(self, arrived: DataFrame) -> DataFrame:
+        """Per collection with new decisions: the week to replay it ``since``, and the ``settled`` weeks before."""
+        stored = self._stages.read_or_empty(f"collection_id string, weeks {MILESTONES_TYPE}")
+        return (
+            arrived.groupBy("collection_id")
+            .agg(F.min("decided_at").alias("earliest"))
+            .withColumn("since", utc_week("earliest"))
+            .join(stored, "collection_id", "left")
+            .withColumn("settled", F.expr("filter(nvl(weeks, array()), milestone -> milestone.week < since)"))
+            .drop("weeks")
+        )

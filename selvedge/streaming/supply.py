@@ -45,7 +45,8 @@ class SupplyPosition(StreamJob):
         return demand_per_sku(SALES_HISTORY.conform(rows))
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        self._positions.upsert(with_risk(batch.join(stock_per_sku(self._inventory.read()), "sku", "left")))
+        stock = stock_per_sku(self._inventory.refresh().read())
+        self._positions.upsert(with_risk(batch.join(stock, "sku", "left")))
 
     def current(self) -> DataFrame:
         return self._positions.read()

@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from selvedge.operators.tasks import FINAL_EVENT, interpret_lines, task_outcomes
 from selvedge.sources.keyed_table import KeyedTable
 from selvedge.sources.lakehouse import Lakehouse
+from selvedge.sources.scratch import materialize
 from selvedge.streaming.job import BATCH_ID, StreamJob, append_once
 
+_ANSWER_COLUMNS = ("task_id", "final_line_no", "context_id", "answer", "used_fallback")
+_PROGRESS_SCHEMA = "task_id string, first_batch bigint, announced boolean, final_line_no bigint"
+
 
 class TaskAnswers(StreamJob):
     """Publishes each task's answer when its final response arrives; late lines correct or withdraw it.
 
-    A line's JSON is parsed once, on arrival, and what it says goes to a journal table. Each batch replays
-    the tasks that it mentions and that have announced a final response, so a stuck task is never replayed.
+    A line's JSON is parsed once, on arrival, and what it says goes to a journal table. A batch replays the
+    tasks that it mentions, reading the journal only as far back as their first lines. A task is left alone
+    until it announces a final response, so a stuck one costs nothing, and lines after its end are ignored.
     """
 
     name = "task_answers"
@@ -24,22 +29,34 @@ class TaskAnswers(StreamJob):
     def __init__(self, lakehouse: Lakehouse):
         super().__init__(lakehouse)
         self._journal = lakehouse.table("chat", "line_journal")
-        self._answers = KeyedTable(lakehouse.table("chat", "task_answers_live"), ["task_id"])
+        self._tasks = KeyedTable(lakehouse.table("chat", "task_answers_live"), ["task_id"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return interpret_lines(rows, "context_id", "model_text")
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         journal = append_once(self._journal, batch, batch_id).read()
-        is_new, announces_end = F.col(BATCH_ID) == batch_id, F.col("name") == FINAL_EVENT
-        due = (
-            journal.where(is_new | announces_end)
-            .groupBy("task_id")
-            .agg((F.bool_or(is_new) & F.bool_or(announces_end)).alias("is_due"))
-            .where("is_due")
-        )
-        outcomes = task_outcomes(journal.join(due, "task_id", "left_semi"))
-        self._answers.upsert(outcomes.select("task_id", "final_line_no", "context_id", "answer", "used_fallback"))
+        affected = materialize(self._affected_by(journal.where(F.col(BATCH_ID) == batch_id)))
+        due = affected.where("announced")
+        since = due.agg(F.coalesce(F.min("first_batch"), F.lit(batch_id))).first()[0]
+        outcomes = task_outcomes(journal.where(F.col(BATCH_ID) >= since).join(due, "task_id", "left_semi"))
+        self._tasks.upsert(affected.join(outcomes.select(*_ANSWER_COLUMNS), "task_id", "left"))
 
     def current(self) -> DataFrame:
-        return self._answers.read().where("final_line_no IS NOT NULL")
+        return self._tasks.read().where("final_line_no IS NOT NULL").select(*_ANSWER_COLUMNS)
+
+    def _affected_by(self, arrived: DataFrame) -> DataFrame:
+        """The tasks that new lines may change: their first batch, and whether they have announced their end."""
+        stored = self._tasks.read_or_empty(_PROGRESS_SCHEMA)
+        news = arrived.groupBy("task_id", BATCH_ID).agg(
+            F.min("line_no").alias("first_new_line"), F.bool_or(F.col("name") == FINAL_EVENT).alias("announces")
+        )
+        return (
+            news.join(stored, "task_id", "left")
+            .where("final_line_no IS NULL OR first_new_line < final_line_no")
+            .select(
+                "task_id",
+                F.coalesce("first_batch", BATCH_ID).alias("first_batch"),
+                F.expr("(announced OR announces) IS TRUE AS announced"),
+            )
+        )

@@ -10,7 +10,12 @@ from pyspark.sql.types import StructType
 
 from selvedge.sources.schemas import SCHEMAS
 
-_SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "VARCHAR[]": "array<string>", "TIMESTAMP WITH TIME ZONE": "timestamp"}
+_SPARK_TYPES = {
+    "INTEGER": "int",
+    "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
+    "TIMESTAMP WITH TIME ZONE": "timestamp",
+}
 
 
 def at(hours):
@@ -21,7 +26,8 @@ def at(hours):
 def table(spark, name, *records, **shared):
     """An input table from dicts. Columns that neither a record nor ``shared`` gives are null."""
     schema = StructType.fromDDL(SCHEMAS[name])
-    return spark.createDataFrame([[{**shared, **record}.get(column) for column in schema.names] for record in records], schema)
+    rows = [[{**shared, **record}.get(column) for column in schema.names] for record in records]
+    return spark.createDataFrame(rows, schema)
 
 
 def evaluate(spark, function, values, data_type="string"):

@@ -53,7 +53,8 @@ def test_personas_are_compared_in_lower_case_but_not_stripped(spark):
     personas = ["Designer", " buyer", None, "marketing", "intern"]
     records = ({"persona": persona, "decided_at": at(hour)} for hour, persona in enumerate(personas))
     log = table(spark, "decisions_raw", *records, collection_id="c", decision_id="d", decision_type="approve")
-    assert rows_of(approvals.approvals_out_of_turn(log), "step", "expected_persona") == [(2, "buyer"), (3, "sustainability")]
+    flagged = approvals.approvals_out_of_turn(log)
+    assert rows_of(flagged, "step", "expected_persona") == [(2, "buyer"), (3, "sustainability")]
 
 
 def test_the_request_in_force_is_the_last_one_up_to_sign_off(spark):

@@ -30,13 +30,13 @@ def test_framing_of_random_lines(spark, setting, hot_key_rows):
     draw = random.Random(3)
     by_task = {f"t{number}": draw.choices(choices, k=12) for number in range(150)}
     by_task["stuck"] = ["event:a\t", *["data: {}"] * 300, FINAL, *[": ping"] * 200, *draw.choices(choices, k=200)]
+
+    def name_after(lines):
+        return next((names[line] for line in reversed(lines) if line in names), None)
+
     expected = []
     for task, lines in by_task.items():
-        named = [
-            (task, 10 * number, next((names[line] for line in reversed(lines[:number]) if line in names), None), data[text])
-            for number, text in enumerate(lines)
-            if text in data
-        ]
+        named = [(task, 10 * n, name_after(lines[:n]), data[line]) for n, line in enumerate(lines) if line in data]
         last = min((row[1] for row in named if row[2] == "final_response"), default=10 * len(lines))
         expected += [row for row in named if row[1] <= last]
     once = lines_of(spark, **by_task)

@@ -74,7 +74,8 @@ def test_directives_go_and_unmatched_guillemets_stay(spark):
 def test_json_is_exactly_one_strict_value(spark):
     # The damaged documents are made up for the test.
     valid = ["{}", "[]", "null", "5", '"x"', ' {"a": [1, {"b": null}]} ', '{"a": 1, "a": 2}']
-    damaged = [None, "", "1 2", "1,2", "{} x", "{}{}", "{}]", '1,"0"]', "{'a': 1}", "NaN", "[1,]", "01", '{"a":', "[DONE]"]
+    damaged = [None, "", "1 2", "1,2", "{} x", "{}{}", "{}]", '1,"0"]', '{"a":']
+    damaged += ["{'a': 1}", "NaN", "[1,]", "01", "[DONE]", '{"a": [tru]}']
     check(spark, payloads.is_json, {**dict.fromkeys(valid, True), **dict.fromkeys(damaged, False)})
     parsed = evaluate(spark, lambda value: payloads.json_fields(value, "a: array<string>"), valid + damaged)
     assert [fields is not None for fields in parsed] == [True] * len(valid) + [False] * len(damaged)
@@ -82,15 +83,19 @@ def test_json_is_exactly_one_strict_value(spark):
 
 def test_a_field_of_another_shape_leaves_the_others_intact(spark):
     documents = [json.dumps({"tags": tags, "language": "en"}) for tags in ("x", "", 5, {"language": "fr"}, None)]
-    parsed = evaluate(spark, lambda value: payloads.json_fields(value, "tags: array<string>, language: string"), documents)
+    shape = "tags: array<string>, language: string"
+    parsed = evaluate(spark, lambda value: payloads.json_fields(value, shape), documents)
     assert {(fields.tags, fields.language) for fields in parsed} == {(None, "en")}
 
 
 def test_json_types_are_told_apart(spark):
+    def number_field(document):
+        return payloads.json_number(payloads.json_fields(document, "a: variant")["a"])
+
     values = ['"0.5"', "0.5", "1", "1e-1", "true", "null", "[1]", '"null"']
     documents = [f'{{"a": {value}}}' for value in values]
     strings = evaluate(spark, lambda value: payloads.string_field(value, "a"), documents)
-    figures = evaluate(spark, lambda value: payloads.json_number(payloads.json_fields(value, "a: variant")["a"]), documents)
+    figures = evaluate(spark, number_field, documents)
     assert strings == ["0.5", None, None, None, None, None, None, "null"]
     assert figures == [None, 0.5, 1.0, 0.1, None, None, None, None]
 

@@ -73,6 +73,12 @@ def test_the_logged_scores_are_those_of_the_reloaded_model_on_held_out_rows(sale
     assert run.r2_score > max(0.9, run.baseline_r2 - 0.05)
 
 
+def test_every_tree_sees_a_cell_that_holds_a_third_of_the_orders(sales, seasons, registry):
+    copies = sales.limit(3000).selectExpr("'US' AS market", "500 AS units_sold")
+    demand.train(sales.unionByName(copies, allowMissingColumns=True), seasons, registry, SMALL_FOREST)
+    assert demand.training_runs(registry).first().r2_score > 0.99
+
+
 def test_forecasts_come_from_the_newest_version(spark, sales, seasons, registry):
     demand.train(sales, seasons, registry, SMALL_FOREST)
     flat = sales.drop("units_sold").selectExpr("*", "3 AS units_sold")
@@ -80,11 +86,15 @@ def test_forecasts_come_from_the_newest_version(spark, sales, seasons, registry)
     scores = rows_of(demand.training_runs(registry), "version", "r2_score")
     assert scores[0][0] == 1 and scores[1] == (2, None)
 
-    unseen = spark.createDataFrame([("o", "a", "new market", 1, date(2030, 4, 1)), ("o", "a", None, 1, None)], sales.schema.toNullable())
+    orders = [("o", "a", "new market", 1, date(2030, 4, 1)), ("o", "a", None, 1, None)]
+    unseen = spark.createDataFrame(orders, sales.schema.toNullable())
     forecast = demand.forecast(unseen, seasons, demand.load_newest(registry))
     assert rows_of(forecast) == [("a", None, 1, 1, 3.0), ("a", "Spring/Summer", 1, 1, 3.0)]
     stock = spark.createDataFrame([("a", 4), ("b", 1)], "sku string, quantity_on_hand int")
-    assert rows_of(forecast_position(forecast, stock)) == [("a", 2, 4, 6.0, 1.5, "moderate"), ("b", 0, 1, None, None, "unknown")]
+    assert rows_of(forecast_position(forecast, stock)) == [
+        ("a", 2, 4, 6.0, 1.5, "moderate"),
+        ("b", 0, 1, None, None, "unknown"),
+    ]
 
 
 def test_nothing_is_trained_without_rows(sales, seasons, registry):
@@ -101,7 +111,8 @@ def test_nothing_is_trained_without_rows(sales, seasons, registry):
 def test_segments_are_a_k_means_solution(spark, registry, distinct):
     shares = np.random.default_rng(distinct).dirichlet([1] * 4, distinct)
     shares = np.concatenate([shares, shares[[0] * 150]])
-    profiles = spark.createDataFrame([(str(sku), *row) for sku, row in enumerate(shares.tolist())], ["sku", *segments.SHARES])
+    rows = [(str(sku), *row) for sku, row in enumerate(shares.tolist())]
+    profiles = spark.createDataFrame(rows, ["sku", *segments.SHARES])
     result = segments.with_segments(profiles, segments.train(profiles, registry)).toPandas()
     points = result[list(segments.SHARES)]
     means = points.groupby(result.segment).mean()
@@ -124,7 +135,7 @@ def test_price_sensitivity_is_measured_within_skus(spark, registry):
         for factor in (0.7, 0.9, 1.0, 1.2)
     ]
     orders += [("one price", 4.0, 20.0), ("one price", 6.0, 20.0), ("1.0", -1.0, 1.0), ("1.0", 1.0, None)]
-    responses = pricing.price_responses(spark.createDataFrame(orders, "sku string, units_sold double, unit_price double"))
+    responses = pricing.price_responses(spark.createDataFrame(orders, ["sku", "units_sold", "unit_price"]))
     common = pricing.train(responses, registry)
     assert common == pytest.approx(-1.5) == registry.runs(pricing.MODEL_NAME).first().metrics["elasticity"]
     assert [row.elasticity for row in pricing.with_elasticity(responses, common).collect()] == pytest.approx([-1.5] * 4)

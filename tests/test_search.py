@@ -127,7 +127,8 @@ def test_archive_search_finds_most_of_the_best_scores(spark, exact_up_to, share)
     holders = (held > 0).sum(axis=0)
     rarity = np.where(holders > 0, np.log(len(documents) / np.maximum(holders, 1)), 0)
     scores = cosines(asked * rarity, held * rarity)
-    hits = texts.search_by_rare_words(as_texts(spark, queries), as_texts(spark, documents), exact_up_to=exact_up_to).collect()
+    sides = as_texts(spark, queries), as_texts(spark, documents)
+    hits = texts.search_by_rare_words(*sides, exact_up_to=exact_up_to).collect()
     assert_true_ranked_scores(hits, scores)
     assert {hit.query_id for hit in hits} == set(range(400))
     assert sum(hit.score for hit in hits) >= share * np.sort(scores)[:, -5:].sum()
@@ -167,7 +168,11 @@ def test_a_snapshot_sync_embeds_only_what_changed_and_reports_clashes(spark, lak
     sync(("kept", "k"), ("edited", "e"), ("edited", "a"), ("gone", "g"))
     assert rows_of(lakehouse.table("gold", "trend_index_clashes").read()) == [("edited", "a")]
     later = [("kept", "k"), ("edited", "ee"), ("new", "nnn")]
-    assert sync(*later) == [("edited", "update", "e", "ee"), ("gone", "delete", "g", None), ("new", "insert", None, "nnn")]
+    assert sync(*later) == [
+        ("edited", "update", "e", "ee"),
+        ("gone", "delete", "g", None),
+        ("new", "insert", None, "nnn"),
+    ]
     assert sync(*later) == []
     assert rows_of(indexing.trend_index(lakehouse).read()) == sorted((name, text, [len(text)]) for name, text in later)
     assert encoded.value == 5

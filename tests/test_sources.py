@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from selvedge.sources.files import read_feed, spread
-from selvedge.sources.keyed_table import KeyedTable
+from selvedge.sources.keyed_table import TABLE_BUCKETS, KeyedTable
 from selvedge.sources.lakehouse import Lakehouse
 from selvedge.sources.schemas import FEED_COLUMNS
 from selvedge.sources.scratch import materialize
@@ -56,11 +56,13 @@ def test_a_root_may_hold_unusual_characters(spark, tmp_path):
         lakehouse.table("gold", "others").read()
 
 
-def test_an_upsert_rewrites_only_the_buckets_it_hits(spark, lakehouse):
-    keyed = KeyedTable(lakehouse.table("gold", "things"), ["id"], buckets=5)
+def test_an_upsert_rewrites_only_the_buckets_it_hits(spark, lakehouse, setting):
+    setting(TABLE_BUCKETS, 5)
+    keyed = KeyedTable(lakehouse.table("gold", "things"), ["id"])
     keyed.upsert(spark.range(100).selectExpr("nullif(id, 0) AS id", "'old' AS state"))
     before = stored_files(keyed.table)
-    keyed = KeyedTable(reopened(lakehouse).table("gold", "things"), ["id"], buckets=64)
+    setting(TABLE_BUCKETS, 64)
+    keyed = KeyedTable(reopened(lakehouse).table("gold", "things"), ["id"])
     keyed.upsert(spark.sql("SELECT bigint(NULL) AS id, 'new' AS state"))
     assert (len(before), len(before - stored_files(keyed.table))) == (5, 1)
     assert rows_of(keyed.read().groupBy("state").count()) == [("new", 1), ("old", 99)]

@@ -95,12 +95,14 @@ def test_each_request_is_checked_once(lakehouse, deliver):
 def test_a_late_escalation_takes_an_export_back(lakehouse, deliver):
     def decide(collection, kind, *days, **options):
         records = ({"decided_at": at(24 * day), "decision_id": "d"} for day in days)
-        return rows_of(deliver(ApprovalStages(lakehouse), *records, collection_id=collection, decision_type=kind, **options))
+        job = ApprovalStages(lakehouse)
+        return rows_of(deliver(job, *records, collection_id=collection, decision_type=kind, **options))
 
     assert decide("a", "approve", 0, 40, 80, 80) == [("a", "export", 4, at(24 * 80))]
     assert decide("b", "approve", 300) == [("a", "export", 4, at(24 * 80)), ("b", "buyer_review", 1, None)]
     assert decide("a", "escalate", 20, crash=True)[0] == ("a", "marketing_review", 5, None)
     assert decide("a", "approve", 30)[0] == ("a", "export", 6, at(24 * 80))
+    assert decide("a", "escalate", 200)[0] == ("a", "export", 7, at(24 * 80))
 
 
 def test_late_lines_correct_and_withdraw_an_answer(lakehouse, deliver):
