@@ -1,8 +1,8 @@
 """Strict reading of JSON text.
 
 Spark's JSON functions accept single quotes and ignore whatever follows the first value, so a damaged
-line can pass for a whole one. To see where the text ends, it is parsed inside an array and followed by a
-seal, its own hash: the text is exactly one value only if the seal comes back as the second and last item.
+line can pass for a whole one. To see where the value ends, a seal, the text's own hash, is put at the end of
+the text: it comes back from the parser, in its proper place, only if the value reaches that far.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from selvedge.functions.binding import let
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "problem",
+    "columnNameOfCorruptRecord": "_problem",
 }
 
 
@@ -33,19 +33,17 @@ def json_fields(text: Column | str, fields: str) -> Column:
     ``variant`` and read it with ``json_string`` or ``json_number`` where its JSON type matters.
     """
     seal = _seal(text)
-    shape = f"struct<{fields}, _seal: string>"
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
-
-    # The variant parser takes any shape. It is slower, so it only sees the rows that the first pass fails on.
-    any_shape = F.try_parse_json(text).try_cast(shape)
-    without_fields = F.from_json(F.lit("{}"), shape)
+    shape = f"struct<{fields}, _seal: string, _problem: string>"
+    # The seal becomes the last field of the object.
+    sealed = F.concat(F.left(text, F.length(text) - 1), F.lit(',"_seal":"'), seal, F.lit('"}'))
+    # The variant parser takes any shape. It only sees the rows that the quick pass cannot vouch for.
+    any_shape = F.coalesce(F.try_parse_json(text).try_cast(shape), F.from_json(F.lit("{}"), shape))
 
     def document(parsed: Column) -> Column:
-        items = parsed["items"]
-        flawless = parsed["problem"].isNull() & (F.slice(items["_seal"], 2, 2) == F.array(seal))
-        return F.coalesce(F.when(flawless, items[0]), F.when(is_json(text), F.coalesce(any_shape, without_fields)))
+        flawless = F.endswith(text, F.lit("}")) & parsed["_problem"].isNull() & (parsed["_seal"] == seal)
+        return F.when(flawless, parsed).when(is_json(text), any_shape)
 
-    return let(F.from_json(sealed, f"items array<{shape}>, problem string", _STRICT), document)
+    return let(F.from_json(sealed, shape, _STRICT), document)
 
 
 def json_string(value: Column) -> Column:

@@ -28,14 +28,9 @@ def best_matches(queries: pa.Table, entries: pa.Table, k: int) -> Iterator[pa.Re
         return
     entries = entries.sort_by("id")
     count, k = len(entries), min(k, len(entries))
-    preference = np.arange(count - 1, -1, -1, dtype=np.float64)
     is_sparse = pa.types.is_struct(entries["vector"].type.value_type)
-    best = []
-    for cosines in (_sparse_cosines if is_sparse else _dense_cosines)(queries["vector"], entries["vector"]):
-        # Score and tie-break are packed into one whole number, so that one selection applies both.
-        packed = np.floor(cosines * _SCALE + 0.5) * count + preference
-        packed.partition(count - k)
-        best.append(np.sort(packed[:, count - k :])[:, ::-1])
+    strips = (_sparse_cosines if is_sparse else _dense_cosines)(queries["vector"], entries["vector"])
+    best = [_best_packed(cosines, k) for cosines in strips]
     scores, preferences = np.divmod(np.concatenate(best).ravel(), count)
     yield pa.record_batch(
         {
@@ -63,10 +58,26 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _best_packed(cosines: np.ndarray, k: int) -> np.ndarray:
+    """Each row's ``k`` best, from the best down. Works in place.
+
+    The score and a preference for earlier columns are packed into one whole number, so that one selection
+    applies both.
+    """
+    count = cosines.shape[1]
+    cosines *= _SCALE
+    cosines += 0.5
+    packed = np.floor(cosines, out=cosines)
+    packed *= count
+    packed += np.arange(count - 1.0, -1, -1)
+    packed.partition(count - k)
+    return np.sort(packed[:, count - k :])[:, ::-1]
+
+
 def _dense_cosines(queries: pa.ChunkedArray, entries: pa.ChunkedArray) -> Iterator[np.ndarray]:
-    left, right = unit_rows(queries), unit_rows(entries)
-    for strip in _strips(len(left), len(right)):
-        yield left[strip] @ right.T
+    left, right = unit_rows(queries), np.ascontiguousarray(unit_rows(entries).T)
+    for strip in _strips(len(queries), len(entries)):
+        yield left[strip] @ right
 
 
 def _sparse_cosines(queries: pa.ChunkedArray, entries: pa.ChunkedArray) -> Iterator[np.ndarray]:
@@ -100,5 +111,5 @@ def _triples(vectors: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def _strips(rows: int, columns: int) -> Iterator[slice]:
-    height = max(16, _SCORES_PER_STRIP // columns)
+    height = max(32, _SCORES_PER_STRIP // columns)
     return (slice(start, min(start + height, rows)) for start in range(0, rows, height))

@@ -75,7 +75,7 @@ def test_json_is_exactly_one_strict_value(spark):
     # The damaged documents are made up for the test.
     valid = ["{}", "[]", "null", "5", '"x"', ' {"a": [1, {"b": null}]} ', '{"a": 1, "a": 2}']
     damaged = [None, "", "1 2", "1,2", "{} x", "{}{}", "{}]", '1,"0"]', '{"a":']
-    damaged += ["{'a': 1}", "NaN", "[1,]", "01", "[DONE]", '{"a": [tru]}']
+    damaged += ["{'a': 1}", "NaN", "[1,]", "01", "[DONE]", '{"a": [tru]}', '{"a": "x}', '{"a": 12', '{"a": 1}}']
     check(spark, payloads.is_json, {**dict.fromkeys(valid, True), **dict.fromkeys(damaged, False)})
     parsed = evaluate(spark, lambda value: payloads.json_fields(value, "a: array<string>"), valid + damaged)
     assert [fields is not None for fields in parsed] == [True] * len(valid) + [False] * len(damaged)
