@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -27,6 +27,8 @@ WARM_SEASON, COLD_SEASON = "Spring/Summer", "Fall/Winter"
 WARM_MONTHS = (3, 8)
 NUMERIC_FEATURES = ("sale_month", "sale_weekday", "season_signals")
 FEATURES = ("market", *NUMERIC_FEATURES)
+# More than there are countries.
+_MARKET_CATEGORIES = 255
 # The cells are few, so more tasks would only add copies of the trees to send around.
 _TRAINING_TASKS = 8
 # The largest share of the orders that one training point stands for.
@@ -83,11 +85,10 @@ def train(
         "sum(orders) AS orders",
         "sum(units) / sum(orders) AS mean",
         "greatest(sum(squares - units * units / orders) / sum(orders), 0) AS noise",
-        "count(DISTINCT market) AS markets",
     ).first()
     if not totals.orders:
         return None
-    model = _estimator(settings, totals).fit(_training_points(training, totals.orders))
+    model = _estimator(settings, totals, _main_markets(training)).fit(_training_points(training, totals.orders))
     metrics = _evaluate(model.transform(cells), totals.mean)
     return registry.register(MODEL_NAME, model, asdict(settings), metrics)
 
@@ -151,6 +152,12 @@ def _model_inputs(cells: DataFrame) -> DataFrame:
     return cells.selectExpr("*", "nvl('market ' || market, 'unknown') AS market_input", *numbers)
 
 
+def _main_markets(cells: DataFrame) -> list[str]:
+    """The markets that get a category of their own. Any smaller or unseen ones share one more."""
+    sizes = cells.groupBy("market_input").agg(F.sum("orders").alias("orders"))
+    return [row.market_input for row in sizes.orderBy(F.desc("orders"), "market_input").take(_MARKET_CATEGORIES)]
+
+
 def _training_points(cells: DataFrame, all_orders: int) -> DataFrame:
     """The cells as weighted points.
 
@@ -167,7 +174,7 @@ def _training_points(cells: DataFrame, all_orders: int) -> DataFrame:
     return points.repartition(_TRAINING_TASKS, *FEATURES).sortWithinPartitions(*FEATURES)
 
 
-def _estimator(settings: ForestSettings, totals: Row) -> Pipeline:
+def _estimator(settings: ForestSettings, totals: Row, markets: list[str]) -> Pipeline:
     inputs = ["market_index", *(f"{feature}_input" for feature in NUMERIC_FEATURES)]
     forest = RandomForestRegressor(
         weightCol="weight",
@@ -177,17 +184,11 @@ def _estimator(settings: ForestSettings, totals: Row) -> Pipeline:
         minWeightFractionPerNode=min(0.01, settings.min_leaf_orders / totals.orders),
         minInfoGain=settings.min_gain_share * totals.noise,
         featureSubsetStrategy="all",
-        # A bin per market, plus one for no market and one for markets not seen in training.
-        maxBins=max(16, totals.markets + 2),
+        maxBins=max(16, len(markets) + 1),
         cacheNodeIds=True,
     )
-    return Pipeline(
-        stages=[
-            StringIndexer(inputCol="market_input", outputCol="market_index", handleInvalid="keep"),
-            VectorAssembler(inputCols=inputs, outputCol="features"),
-            forest,
-        ]
-    )
+    indexer = StringIndexerModel.from_labels(markets, "market_input", "market_index", handleInvalid="keep")
+    return Pipeline(stages=[indexer, VectorAssembler(inputCols=inputs, outputCol="features"), forest])
 
 
 def _evaluate(scored_cells: DataFrame, overall_mean: float) -> dict[str, float | None]:

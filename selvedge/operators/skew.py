@@ -15,6 +15,7 @@ from selvedge.sources.scratch import materialize
 HOT_KEY_ROWS = "spark.selvedge.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 250_000
 _SAMPLES_PER_HOT_KEY = 50
+_MIN_ROW_BYTES = 8
 
 
 def hot_key_rows(rows: DataFrame) -> int:
@@ -29,6 +30,8 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     never what the result is.
     """
     threshold = hot_key_rows(rows)
+    if _estimated_bytes(rows) < threshold * _MIN_ROW_BYTES:
+        return None
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / threshold)
     fingerprint = F.xxhash64(*key)
     sizes = rows.select(fingerprint.alias("key")).sample(fraction, seed=0).groupBy("key").count()
@@ -140,6 +143,11 @@ class Timelines:
         return self.chunked.join(offsets, "_chunk").withColumns(combined).drop("_offset")
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which is very large where it knows nothing."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _earlier(key: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

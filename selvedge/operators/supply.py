@@ -99,6 +99,7 @@ def market_volume_split(sales: DataFrame, inventory: DataFrame) -> DataFrame:
         .agg(F.sum("units_sold").alias("demand"))
         .where("demand > 0")
     )
+    # A SKU has one row per market by now, however much it sells.
     markets = Window.partitionBy("sku")
     # Whole numbers keep the remainders exact, and decimals keep the product from overflowing.
     shares = (

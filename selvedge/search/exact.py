@@ -11,19 +11,21 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from selvedge.operators.ranking import top_per_group
 from selvedge.search.scoring import best_matches
 from selvedge.session import shuffle_partitions
+from selvedge.sources.scratch import materialize
 
 # Session setting: the most bytes of vectors that are broadcast, or that one side of a block may hold.
 BLOCK_BYTES = "spark.selvedge.searchBlockBytes"
 _DEFAULT_BLOCK_BYTES = 32 << 20
 # Bounds the time that a block takes, as the bytes bound its memory.
 _BLOCK_ROWS = 1 << 14
-HIT_COLUMNS = ("query_id", "rank", "entry_id", "score")
+_BLOCK = ("cell", "query_slice", "entry_slice")
+_HIT_COLUMNS = ("query_id", "rank", "entry_id", "score")
 
 
 def search_small_index(queries: DataFrame, entries: DataFrame, k: int) -> DataFrame:
@@ -62,20 +64,16 @@ def search_cells(queries: DataFrame, entries: DataFrame, k: int) -> DataFrame:
         hits = list(best_matches(own_queries, own_entries, k))
         return pa.Table.from_batches(hits) if hits else pa.table({})
 
-    block = ("cell", "query_slice", "entry_slice")
-    query_cuts, entry_cuts = _cuts(queries), _cuts(entries)
-    tasks = shuffle_partitions(queries.sparkSession)
-    left = _to_blocks(queries, query_cuts, entry_cuts).toDF("id", "vector", "cell", "query_slice", "entry_slice")
-    right = _to_blocks(entries, entry_cuts, query_cuts).toDF("id", "vector", "cell", "entry_slice", "query_slice")
-    # An explicit task count keeps Spark from merging blocks that are small in bytes but slow to score.
-    blocks = left.repartition(tasks, *block).groupBy(*block).cogroup(right.repartition(tasks, *block).groupBy(*block))
+    # Once written, the cuts have a known size, and Spark broadcasts them if that is small.
+    cuts = materialize(_cuts(queries, "query").join(_cuts(entries, "entry"), "cell", "full"))
+    blocks = _in_blocks(queries, cuts, "query", "entry").cogroup(_in_blocks(entries, cuts, "entry", "query"))
     hits = blocks.applyInArrow(search, _hit_schema(queries, entries))
     return rank_hits(hits.groupBy("query_id", "entry_id").agg(F.max("score").alias("score")), k)
 
 
 def rank_hits(scored: DataFrame, k: int) -> DataFrame:
     """Each query's ``k`` best among distinct scored entries."""
-    return top_per_group(scored, ["query_id"], [F.desc("score"), "entry_id"], k).select(*HIT_COLUMNS)
+    return top_per_group(scored, ["query_id"], [F.desc("score"), "entry_id"], k).select(*_HIT_COLUMNS)
 
 
 def _broadcast_if_small(vectors: DataFrame) -> Broadcast | None:
@@ -84,24 +82,22 @@ def _broadcast_if_small(vectors: DataFrame) -> Broadcast | None:
     return vectors.sparkSession.sparkContext.broadcast(vectors.select("id", "vector").toArrow())
 
 
-def _cuts(vectors: DataFrame) -> DataFrame:
-    """The cells that exceed one block, each with the number of slices it needs."""
+def _cuts(vectors: DataFrame, side: str) -> DataFrame:
+    """The cells in which this side exceeds one block, each with the number of slices it needs."""
     slices = F.ceil(F.greatest(_total_bytes() / _block_bytes(vectors), F.count("*") / _BLOCK_ROWS))
-    return vectors.groupBy("cell").agg(slices.alias("slices")).where("slices > 1")
+    return vectors.groupBy("cell").agg(slices.alias(f"{side}_slices")).where(f"{side}_slices > 1")
 
 
-def _to_blocks(vectors: DataFrame, own_cuts: DataFrame, other_cuts: DataFrame) -> DataFrame:
+def _in_blocks(vectors: DataFrame, cuts: DataFrame, side: str, other_side: str) -> GroupedData:
     """Put each vector in one slice of its own side, once for every slice of the other side."""
-    # Each row of these broadcasts stands for more than a block of data, so there are few.
-    own = F.broadcast(own_cuts.withColumnRenamed("slices", "own"))
-    other = F.broadcast(other_cuts.withColumnRenamed("slices", "other"))
-    return (
-        vectors.join(own, "cell", "left")
-        .join(other, "cell", "left")
-        .selectExpr(
-            "id", "vector", "cell", "pmod(xxhash64(id), nvl(own, 1))", "explode(sequence(0L, nvl(other, 1) - 1))"
-        )
+    placed = vectors.join(cuts, "cell", "left").selectExpr(
+        # New aliases let Spark tell the two sides apart when a table is searched with itself.
+        *(f"{column} AS {column}" for column in ("id", "vector", "cell")),
+        f"pmod(xxhash64(id), nvl({side}_slices, 1)) AS {side}_slice",
+        f"explode(sequence(0L, nvl({other_side}_slices, 1) - 1)) AS {other_side}_slice",
     )
+    # An explicit task count keeps Spark from merging blocks that are small in bytes but slow to score.
+    return placed.repartition(shuffle_partitions(vectors.sparkSession), *_BLOCK).groupBy(*_BLOCK)
 
 
 def _total_bytes() -> Column:

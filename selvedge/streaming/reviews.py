@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from selvedge.functions.dates import utc_week
 from selvedge.operators.approvals import DECISION_ORDER, MILESTONES_TYPE, state_from_milestones, weekly_milestones
 from selvedge.operators.requests import triage
-from selvedge.operators.skew import lookup_join
 from selvedge.sources.keyed_table import KeyedTable
 from selvedge.sources.lakehouse import Lakehouse
 from selvedge.sources.scratch import materialize
@@ -60,11 +59,8 @@ class ApprovalStages(StreamJob):
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         journal = append_once(self._journal, batch, batch_id).read()
         reopened = materialize(self._reopened_by(journal.where(F.col(BATCH_ID) == batch_id)))
-        # A constant bound lets the scan skip older files by their statistics.
-        earliest = reopened.agg(F.min("earliest").cast("long")).first()[0] or 0
-        recent = journal.where(F.col("decided_at") >= F.timestamp_seconds(F.lit(earliest - _SECONDS_PER_WEEK)))
-        resumption = reopened.selectExpr("collection_id", "since", "try_element_at(settled.stage, -1) AS from_stage")
-        unsettled = lookup_join(recent, resumption, ["collection_id"]).where(utc_week("decided_at") >= F.col("since"))
+        # With only a write after it, Spark is free to split this join where one collection is hot.
+        unsettled = materialize(self._unsettled(journal, reopened))
         milestones = weekly_milestones(unsettled).join(reopened, "collection_id")
         whole = milestones.select("collection_id", F.concat("settled", "weeks").alias("weeks"))
         self._stages.upsert(state_from_milestones(whole))
@@ -83,3 +79,12 @@ class ApprovalStages(StreamJob):
             .withColumn("settled", F.expr("filter(nvl(weeks, array()), milestone -> milestone.week < since)"))
             .drop("weeks")
         )
+
+    @staticmethod
+    def _unsettled(journal: DataFrame, reopened: DataFrame) -> DataFrame:
+        """The decisions to replay, each with the stage that its collection's settled weeks ended in."""
+        # A constant bound lets the scan skip older files by their statistics.
+        earliest = reopened.agg(F.min("earliest").cast("long")).first()[0] or 0
+        recent = journal.where(F.col("decided_at") >= F.timestamp_seconds(F.lit(earliest - _SECONDS_PER_WEEK)))
+        resumption = reopened.selectExpr("collection_id", "since", "try_element_at(settled.stage, -1) AS from_stage")
+        return recent.join(resumption, "collection_id").where(utc_week("decided_at") >= F.col("since"))

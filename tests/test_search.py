@@ -98,6 +98,16 @@ def test_approximate_neighbours_stay_within_tolerance_despite_a_third_being_copi
     assert 0 < np.sort(scores)[:, -5:].mean() - np.mean([hit.score for hit in hits]) <= 0.03
 
 
+def test_vectors_in_cells_that_are_too_small_are_searched_exactly(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "_assign_cells", lambda entries, *_: entries.selectExpr("*", "least(id, 3) AS cell"))
+    matrix = np.random.default_rng(2).normal(size=(1100, 4)).astype("f4")
+    scores = cosines(matrix, matrix)
+    np.fill_diagonal(scores, -2)
+    hits = rows_of(vectors.nearest_neighbours(as_vectors(spark, matrix), 4, exact_up_to=0))
+    assert len(hits) == 5 * len(matrix)
+    assert_same_rows(hits[:15], best_five(scores[:3]))
+
+
 def test_an_audit_widens_a_poor_search_and_ends_in_an_exact_one(spark):
     queries = spark.range(10)
 

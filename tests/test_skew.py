@@ -28,10 +28,21 @@ def test_only_large_keys_are_hot(skewed, setting):
         ("copies",),
         ("hot",),
     ]
-    setting(skew.HOT_KEY_ROWS, 100_000)
+    setting(skew.HOT_KEY_ROWS, 700)
     assert skew.find_hot_keys(skewed, ["key"]) is None
 
 
+def test_hot_keys_are_found_in_a_join_of_unknown_size(spark, setting):
+    setting(skew.HOT_KEY_ROWS, 40)
+    rows = spark.createDataFrame([(number,) for number in range(100)], "id bigint")
+    assert skew.find_hot_keys(rows.join(rows, "id").selectExpr("'hot' AS key"), ["key"]) is not None
+
+
+def test_a_fixed_sample_does_not_depend_on_partitioning(spark):
+    narrow, wide = (ranking.fixed_sample(spark.range(5000, numPartitions=n), "id", 20, seed=3) for n in (1, 7))
+    assert len(rows_of(narrow)) == 20 and rows_of(narrow) == rows_of(wide)
+
+
 def test_timelines_equal_a_window_but_cut_hot_keys_into_chunks(skewed):
     timelines = skew.Timelines.of(skewed, ["key"], ["moment"])
     actual = timelines.before_each_row(total=skew.running_sum(F.col("amount"))).before_each_row(
