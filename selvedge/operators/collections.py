@@ -9,6 +9,7 @@ from selvedge.operators.approvals import STAGES
 from selvedge.operators.materials import with_material_mix
 from selvedge.operators.requests import SUBMISSION_ORDER, latest_requests, with_supply_risk
 from selvedge.operators.skew import lookup_join
+from selvedge.sources.scratch import materialize
 
 
 def collection_profiles(requests: DataFrame, states: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def collection_profiles(requests: DataFrame, states: DataFrame) -> DataFrame:
 
 def signed_off_collections(requests: DataFrame, states: DataFrame) -> DataFrame:
     """Exported collections with the facts of the request in force at sign-off, and the resubmissions since."""
-    exports = states.where("exported_at IS NOT NULL").select("collection_id", "exported_at")
+    exports = materialize(states.where("exported_at IS NOT NULL").select("collection_id", "exported_at"))
     details = (*SUBMISSION_ORDER, "concept", "materials", "forecast_summary", "inventory_summary")
     submissions = lookup_join(requests.select("collection_id", *details), exports, ["collection_id"])
     in_time = F.col("submitted_at") <= F.col("exported_at")

@@ -67,7 +67,8 @@ def _tf_idf(queries: DataFrame, documents: DataFrame, count: int) -> tuple[DataF
         documents.selectExpr("id AS entry_id", "text"), allowMissingColumns=True
     )
     terms = word_counts(texts).select("query_id", "entry_id", F.inline_outer("vector"))
-    rarities = (
+    # Against a written table, Spark can broadcast the rarities or else split the join on common words.
+    rarities = materialize(
         terms.where("entry_id IS NOT NULL")
         .groupBy("term")
         .agg(F.log(count / F.count("*")).alias("rarity"))

@@ -1 +1 @@
-"""Reading and writing: input files, lakehouse tables, scratch space and the model registry."""
+"""Reading and writing: input files, lakehouse tables, scratch space and invented feeds."""

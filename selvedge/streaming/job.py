@@ -42,6 +42,10 @@ class StreamJob(ABC):
     def current(self) -> DataFrame:
         """What has been published so far."""
 
+    def set_aside(self, name: str, rows: DataFrame) -> DataFrame:
+        """Compute an intermediate result once, into a work table that the next micro-batch overwrites."""
+        return self.lakehouse.table("work", f"{self.name}_{name}").overwrite(rows).read()
+
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process any stream of the ``source`` table's rows: at an interval, or else what is there and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -10,11 +10,8 @@ from selvedge.operators.approvals import DECISION_ORDER, MILESTONES_TYPE, state_
 from selvedge.operators.requests import triage
 from selvedge.sources.keyed_table import KeyedTable
 from selvedge.sources.lakehouse import Lakehouse
-from selvedge.sources.scratch import materialize
 from selvedge.streaming.job import BATCH_ID, StreamJob, append_once
 
-_SECONDS_PER_WEEK = 7 * 86_400
-
 
 class RequestChecks(StreamJob):
     """Checks each request as it arrives, and flags those that need more detail."""
@@ -54,13 +51,13 @@ class ApprovalStages(StreamJob):
         self._stages = KeyedTable(lakehouse.table("gold", "approval_state_live"), ["collection_id"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return rows.select("collection_id", *DECISION_ORDER)
+        return rows.select("collection_id", *DECISION_ORDER, utc_week("decided_at").alias("week"))
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         journal = append_once(self._journal, batch, batch_id).read()
-        reopened = materialize(self._reopened_by(journal.where(F.col(BATCH_ID) == batch_id)))
+        reopened = self.set_aside("reopened", self._reopened_by(journal.where(F.col(BATCH_ID) == batch_id)))
         # With only a write after it, Spark is free to split this join where one collection is hot.
-        unsettled = materialize(self._unsettled(journal, reopened))
+        unsettled = self.set_aside("unsettled", self._unsettled(journal, reopened))
         milestones = weekly_milestones(unsettled).join(reopened, "collection_id")
         whole = milestones.select("collection_id", F.concat("settled", "weeks").alias("weeks"))
         self._stages.upsert(state_from_milestones(whole))
@@ -73,8 +70,7 @@ class ApprovalStages(StreamJob):
         stored = self._stages.read_or_empty(f"collection_id string, weeks {MILESTONES_TYPE}")
         return (
             arrived.groupBy("collection_id")
-            .agg(F.min("decided_at").alias("earliest"))
-            .withColumn("since", utc_week("earliest"))
+            .agg(F.min("week").alias("since"))
             .join(stored, "collection_id", "left")
             .withColumn("settled", F.expr("filter(nvl(weeks, array()), milestone -> milestone.week < since)"))
             .drop("weeks")
@@ -83,8 +79,8 @@ class ApprovalStages(StreamJob):
     @staticmethod
     def _unsettled(journal: DataFrame, reopened: DataFrame) -> DataFrame:
         """The decisions to replay, each with the stage that its collection's settled weeks ended in."""
-        # A constant bound lets the scan skip older files by their statistics.
-        earliest = reopened.agg(F.min("earliest").cast("long")).first()[0] or 0
-        recent = journal.where(F.col("decided_at") >= F.timestamp_seconds(F.lit(earliest - _SECONDS_PER_WEEK)))
+        # A constant date lets the scan skip older files by their statistics, which timestamps do not have.
+        earliest = reopened.agg(F.min("since")).first()[0]
+        recent = journal.where(F.col("week") >= F.lit(earliest))
         resumption = reopened.selectExpr("collection_id", "since", "try_element_at(settled.stage, -1) AS from_stage")
-        return recent.join(resumption, "collection_id").where(utc_week("decided_at") >= F.col("since"))
+        return recent.join(resumption, "collection_id").where("week >= since")

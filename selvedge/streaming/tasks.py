@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from selvedge.operators.tasks import FINAL_EVENT, interpret_lines, task_outcomes
 from selvedge.sources.keyed_table import KeyedTable
 from selvedge.sources.lakehouse import Lakehouse
-from selvedge.sources.scratch import materialize
 from selvedge.streaming.job import BATCH_ID, StreamJob, append_once
 
 _ANSWER_COLUMNS = ("task_id", "final_line_no", "context_id", "answer", "used_fallback")
@@ -36,7 +35,7 @@ class TaskAnswers(StreamJob):
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         journal = append_once(self._journal, batch, batch_id).read()
-        affected = materialize(self._affected_by(journal.where(F.col(BATCH_ID) == batch_id)))
+        affected = self.set_aside("affected", self._affected_by(journal.where(F.col(BATCH_ID) == batch_id)))
         due = affected.where("announced")
         since = due.agg(F.coalesce(F.min("first_batch"), F.lit(batch_id))).first()[0]
         outcomes = task_outcomes(journal.where(F.col(BATCH_ID) >= since).join(due, "task_id", "left_semi"))

@@ -1,10 +1,13 @@
 """Streaming jobs across restarts, repeated micro-batches and late rows."""
 
+import random
 from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from selvedge.operators.approvals import approval_state
+from selvedge.operators.skew import HOT_KEY_ROWS
 from selvedge.streaming.reviews import ApprovalStages, RequestChecks
 from selvedge.streaming.social import DailySentiment, SocialIngest
 from selvedge.streaming.supply import CurrentStock, SupplyPosition
@@ -105,6 +108,23 @@ def test_a_late_escalation_takes_an_export_back(lakehouse, deliver):
     assert decide("a", "escalate", 200)[0] == ("a", "export", 7, at(24 * 80))
 
 
+def test_shuffled_deliveries_end_in_the_same_stages_as_a_batch_replay(spark, lakehouse, deliver, setting):
+    setting(HOT_KEY_ROWS, 60)
+    draw = random.Random(5)
+    decisions = [
+        {
+            "collection_id": draw.choice(["hot", str(draw.randrange(40)), str(draw.randrange(40))]),
+            "decision_id": str(draw.randrange(3)),
+            "decision_type": draw.choice(["approve", "approve", "approve", "escalate", None]),
+            "decided_at": at(24 * draw.randrange(40)),
+        }
+        for _ in range(450)
+    ]
+    for part in (decisions[:300], decisions[300:320], decisions[320:]):
+        stages = deliver(ApprovalStages(lakehouse), *part)
+    assert rows_of(stages) == rows_of(approval_state(table(spark, "decisions_raw", *decisions)), *stages.columns)
+
+
 def test_late_lines_correct_and_withdraw_an_answer(lakehouse, deliver):
     # The chat turns are made up for the test.
     draft, revised, naming, blank, closing = captured(
