@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from selvedge.operators.skew import Timelines, running_sum
+from selvedge.sources.scratch import materialize
 
 _DRAWS = 1 << 52
 
@@ -44,7 +45,8 @@ def exact_median(rows: DataFrame, group: str, value: str) -> DataFrame:
     """
     known = rows.where(F.col(value).isNotNull()).select(F.struct(group).alias("_group"), value)
     tally = known.groupBy("_group", value).count()
-    sizes = known.groupBy("_group").agg(F.count("*").alias("size"))
+    # Written first, so that Spark sees how few they are and does not shuffle the values by group to join them.
+    sizes = materialize(known.groupBy("_group").agg(F.count("*").alias("size")))
     walked = Timelines.of(tally, ["_group"], [value]).before_each_row(below=running_sum(F.col("count"))).rows()
     # One value spans the midpoint, or two meet at it.
     middle = walked.join(sizes, "_group").where("2 * below <= size AND size <= 2 * (below + count)")

@@ -1,4 +1,4 @@
-"""The declared schema of every input table. Nothing is inferred from the data."""
+"""The declared schema of every input table."""
 
 from __future__ import annotations
 

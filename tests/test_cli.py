@@ -8,7 +8,7 @@ from selvedge.streaming.supply import CurrentStock
 from tests.helpers import at, table
 
 
-def test_a_lakehouse_is_built_indexed_and_streamed_from(lakehouse, tmp_path, capsys):
+def test_a_lakehouse_is_built_and_put_to_use(spark, lakehouse, tmp_path, capsys):
     feeds, root = ["--data", str(tmp_path / "feeds")], ["--root", lakehouse.root]
     main(["generate", *feeds])
     main(["refresh", *feeds, *root])
@@ -20,6 +20,14 @@ def test_a_lakehouse_is_built_indexed_and_streamed_from(lakehouse, tmp_path, cap
     main(["stream", "current_stock", "--data", lakehouse.table("bronze", "inventory_raw").location, *root])
     assert CurrentStock(lakehouse).current().count() == 200
 
+    request = {"request_id": 1, "collection_id": "c", "brief": "Coats", "materials": ["Silk"], "submitted_at": at(0)}
+    table(spark, "collection_requests", request).write.parquet(f"{feeds[1]}/collection_requests.parquet")
+    main(["curate", *feeds, *root])
+    entities = ("collections", "materials", "garments")
+    assert [lakehouse.table("gold", name).read().count() for name in entities] == [1, 1, 200]
+    main(["review", *feeds, *root, "--model", "selvedge.operators.inference:load_echo_model"])
+    assert lakehouse.table("gold", "collection_reviews").read().first().trend_proposal.startswith("Brief: Coats")
+
     main(["train", "segments", *root])
     assert "sku_segments_model" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="No demand model"):

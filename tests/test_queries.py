@@ -2,12 +2,15 @@
 
 import math
 import uuid
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from selvedge.models import demand
 from selvedge.queries import catalogue, models, search, social, specialists
-from selvedge.queries.silver import SILVER_SALES_HISTORY_SQL
+from selvedge.queries.silver import SILVER_SALES_HISTORY_SQL, SILVER_SOCIAL_LISTENING_SQL
+from selvedge.queries.supply import SUPPLY_POSITION_SQL
 from tests.helpers import assert_matches_sql, duckdb_over, sql_of
 
 QUERIES = catalogue()
@@ -75,3 +78,29 @@ def test_the_forecast_is_unbiased_and_no_worse_than_the_mean(spark, data_dir):
     assert forecast.forecast_units.sum() == pytest.approx(forecast.actual_units.sum(), rel=0.05)
     gap = (forecast.forecast_units - forecast.actual_units).abs().sum()
     assert gap <= 1.05 * (by_mean - forecast.actual_units).abs().sum()
+
+
+def test_every_sale_is_scored_and_every_sku_banded(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(demand, "train", partial(demand.train, settings=demand.ForestSettings(n_estimators=3)))
+    scores = models.demand_model_scores(spark, data_dir).where("prediction IS NOT NULL")
+    sales = f"SELECT order_id, sku, market, sale_date, units_sold FROM ({SILVER_SALES_HISTORY_SQL})"
+    assert_matches_sql(scores, sales, data_dir, ["split", "prediction"])
+
+    known = ("sku", "stock", "risk_band = 'unknown' AS is_unknown")
+    positions = f"SELECT {', '.join(known)} FROM ({SUPPLY_POSITION_SQL})"
+    assert_matches_sql(models.forecast_supply_risk(spark, data_dir).selectExpr(*known), positions, data_dir)
+
+
+def test_every_sku_that_sells_gets_a_segment(spark, data_dir):
+    profiles = f"""
+    SELECT sku, sum(if(quarter(sale_date) = 4, units_sold, 0)) / sum(units_sold) AS q4_share
+    FROM ({SILVER_SALES_HISTORY_SQL}) WHERE sku IS NOT NULL AND sale_date IS NOT NULL AND units_sold > 0 GROUP BY sku
+    """
+    segmented = models.sku_segments(spark, data_dir).where("segment BETWEEN 0 AND 3")
+    assert_matches_sql(segmented.select("sku", "q4_share"), profiles, data_dir)
+
+
+def test_reach_counts_its_rows_exactly(spark, data_dir):
+    counts = f"SELECT platform, hashtag, count(*) AS post_rows FROM ({SILVER_SOCIAL_LISTENING_SQL}) GROUP BY ALL"
+    estimates = ["distinct_posts", "p10", "p50", "p90"]
+    assert_matches_sql(social.social_reach_approx(spark, data_dir), counts, data_dir, estimates)
