@@ -16,6 +16,8 @@ HOT_KEY_ROWS = "spark.selvedge.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 250_000
 _SAMPLES_PER_HOT_KEY = 50
 _MIN_ROW_BYTES = 8
+# Chunks reach their tasks by hash, which evens out only if each task gets several.
+_CHUNKS_PER_TASK = 4
 
 
 def hot_key_rows(rows: DataFrame) -> int:
@@ -105,11 +107,12 @@ class Timelines:
         is_hot = find_hot_keys(rows, key)
         if is_hot is None:
             return cls(key, order, rows, None)
+        ranges = _CHUNKS_PER_TASK * shuffle_partitions(rows.sparkSession)
         chunked = (
             rows.where(is_hot)
             # Lets a run of identical rows be cut too. Unlike a random salt, it is the same on a retry.
             .withColumn("_chunk", F.spark_partition_id())
-            .repartitionByRange(shuffle_partitions(rows.sparkSession), *key, *order, "_chunk")
+            .repartitionByRange(ranges, *key, *order, "_chunk")
             .withColumn("_chunk", F.struct(F.struct(*key).alias("key"), F.spark_partition_id().alias("number")))
         )
         # Range boundaries are sampled anew on each evaluation, so the chunks must be written down.
@@ -133,7 +136,7 @@ class Timelines:
         )
         earlier_chunks = _earlier(["_chunk.key"], ["_chunk.number"])
         offset = F.struct(*(_over(total, F.col(name), earlier_chunks).alias(name) for name, total in totals.items()))
-        # One row per chunk: fewer than twice the number of shuffle partitions.
+        # One row per chunk: at most the ranges plus the hot keys, both bounded by the shuffle partitions.
         offsets = F.broadcast(per_chunk.select("_chunk", offset.alias("_offset")))
         own_chunk = _earlier(["_chunk"], self.order)
         combined = {
