@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from selvedge.llm.corpus import read_corpus_table
+from selvedge.llm.decontamination import flag_contamination
+from selvedge.llm.extraction import with_main_text
+from selvedge.llm.language import train_language_model, with_language
+from selvedge.llm.licenses import scan_licenses
 from selvedge.llm.lines import drop_shared_lines
 from selvedge.llm.packing import pack_documents
 from selvedge.llm.quality import judge_quality, learn_quality_rules
 from selvedge.llm.simhash import near_duplicate_groups
 from selvedge.llm.substrings import drop_repeated_spans
 from selvedge.llm.tokens import read_tokenizer
+from selvedge.llm.toxicity import train_toxicity_model, with_toxicity
 from selvedge.sources.files import spread
 
 _WORDS_SQL = r"""
@@ -25,6 +30,39 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    extracted = with_main_text(spread(read_corpus_table(spark, data_dir, "pages")))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as it is or with other numbers, names or units."""
+    flagged = flag_contamination(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+    return flagged.select("doc_id", "contaminated", "n_items", "item_id", "coverage", "reparameterised")
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, from a model that has not seen the held-out fifth."""
+    docs = _documents(spark, data_dir)
+    predicted = with_language(docs, train_language_model(docs.where(~_held_out())))
+    return predicted.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and how restrictive the strictest of them is."""
+    scanned = scan_licenses(_documents(spark, data_dir))
+    return scanned.select("doc_id", "license", "category", "licenses", "license_sentences")
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, from a model that has not seen the labels of the held-out fifth."""
+    docs = _documents(spark, data_dir)
+    model = train_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~_held_out()))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return with_toxicity(docs, model).select("doc_id", _held_out().alias("held_out"), "score", predicted)
+
+
 SUBSTRING_DEDUP_SQL = f"""
 WITH split AS ({_WORDS_SQL}),
 placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
@@ -103,3 +141,8 @@ def harmonic_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents"))
+
+
+def _held_out() -> Column:
+    """The fifth of the ids that no model learns from, so that its accuracy can be measured on them."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
