@@ -15,12 +15,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from selvedge.llm.batches import concatenated_ranges, per_batch, per_text, running_offsets, utf8
 from selvedge.llm.fm_index import SEPARATOR, FMIndex
-from selvedge.llm.frames import row_key, with_findings
+from selvedge.llm.frames import broadcast_limit, row_key, with_findings
 from selvedge.operators.skew import lookup_join
 from selvedge.session import shuffle_partitions
 from selvedge.sources.scratch import materialize
@@ -28,6 +28,9 @@ from selvedge.sources.scratch import materialize
 _WORD = r"[^\x20\x09-\x0D]+"
 _PASSAGE_FIELDS = {"anchor": "long", "digest": "long", "start": "int", "words": "int", "recurs": "boolean"}
 _RESULT = "kept_text string, removed_spans array<struct<start:long,end:long>>, n_words long, n_removed long"
+# The most of a shard that the passages of one anchor may fill.
+_MAX_ANCHOR_SHARE = 1 / 16
+_WANTED_PASSAGE_BYTES = 128
 
 
 def drop_repeated_spans(docs: DataFrame, window: int = 35, shard_words: int = 500_000) -> DataFrame:
@@ -41,7 +44,8 @@ def drop_repeated_spans(docs: DataFrame, window: int = 35, shard_words: int = 50
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    passages = _split_crowded(_shared_passages(docs, window), docs, window, max(1, shard_words // (2 * window)))
+    max_passages = max(1, int(_MAX_ANCHOR_SHARE * shard_words / (2 * window)))
+    passages = _split_crowded(_shared_passages(docs, window), docs, window, max_passages)
     # Copies of a passage enter the index once, with a mark, however many there are.
     first = F.min(F.struct("key", "start", "words"))
     folded = passages.groupBy("anchor", "digest").agg((F.count("*") > 1).alias("doubled"), first.alias("first"))
@@ -53,11 +57,13 @@ def drop_repeated_spans(docs: DataFrame, window: int = 35, shard_words: int = 50
         return _repeated_intervals(shard, window)
 
     shard = F.pmod(F.xxhash64("anchor"), F.lit(shards)).cast("int").alias("shard")
-    sharded = _with_text(distinct, docs).select(shard, "anchor", "digest", "doubled", "text")
+    read = _beside_words(_per_document(distinct), docs)
+    sharded = read.select(shard, "anchor", "digest", "doubled", _text().alias("text"))
     by_shard = sharded.repartitionById(shards, "shard").groupBy("shard")
     intervals = by_shard.applyInArrow(search, "anchor long, digest long, first int, end int")
     span = F.array(F.col("start") + F.col("first"), F.col("start") + F.col("end"))
-    located = lookup_join(passages, intervals, ["anchor", "digest"])
+    # What follows does not need this join's partitioning, so adaptive execution splits a passage with many copies.
+    located = passages.join(intervals, ["anchor", "digest"])
     spans = located.groupBy("key").agg(F.collect_set(span).alias("spans"))
     return with_findings(docs, spans, lambda found: per_text(_without_spans, _RESULT)("text", found["spans"]))
 
@@ -104,30 +110,41 @@ def _cut_passages(words: list[bytes], window: int) -> tuple[np.ndarray, ...]:
 
 
 def _split_crowded(passages: DataFrame, docs: DataFrame, window: int, max_passages: int) -> DataFrame:
-    """Where an anchor has more distinct passages than a shard should hold, let each window be its own anchor."""
+    """Where an anchor has too many distinct passages for one shard, let each window be its own anchor."""
     variety = passages.groupBy("anchor").agg(F.count_distinct("digest").alias("variety"))
     crowded = materialize(variety.where(F.col("variety") > max_passages))
     if crowded.isEmpty():
         return passages
     marked = lookup_join(passages, crowded, ["anchor"], "left")
+    # The passages of a repeated row are read once, and two of them stand for all.
+    times = F.least(F.count("*"), F.lit(2)).alias("times")
+    counted = materialize(marked.where("variety IS NOT NULL").groupBy("key", "start", "words").agg(times))
+    wanted = _per_document(counted)
+    if counted.count() * _WANTED_PASSAGE_BYTES <= broadcast_limit(docs.sparkSession):
+        wanted = F.broadcast(wanted)
     starts = F.explode(F.sequence("start", F.col("start") + F.col("words") - window))
-    windows = marked.where("variety IS NOT NULL").select("key", starts.alias("start"), F.lit(window).alias("words"))
-    # Windows of a repeated row are read once, and two of them stand for all.
-    counted = windows.groupBy(*windows.columns).agg(F.least(F.count("*"), F.lit(2)).alias("times"))
-    read = _with_text(counted, docs).withColumn("times", F.explode(F.sequence(F.lit(1), "times")))
-    anchored = read.withColumns({"anchor": F.xxhash64("text"), "digest": F.xxhash64(F.lit(1), "text")})
+    windows = _beside_words(wanted, docs).withColumn("start", starts).withColumn("words", F.lit(window))
+    anchored = windows.withColumns({"anchor": F.xxhash64(_text()), "digest": F.xxhash64(F.lit(1), _text())})
+    restored = anchored.withColumn("times", F.explode(F.sequence(F.lit(1), "times")))
     whole = marked.where("variety IS NULL")
-    return materialize(whole.select(*passages.columns).unionByName(anchored.select(*passages.columns)))
+    return materialize(whole.select(*passages.columns).unionByName(restored.select(*passages.columns)))
 
 
-def _with_text(passages: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add each passage's ``text``: its words, joined by spaces."""
+def _per_document(passages: DataFrame) -> DataFrame:
     fields = [column for column in passages.columns if column != "key"]
-    wanted = passages.groupBy("key").agg(F.collect_list(F.struct(*fields)).alias("passages"))
+    return passages.groupBy("key").agg(F.collect_list(F.struct(*fields)).alias("passages"))
+
+
+def _beside_words(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """One row for each of the ``passages`` of a document, with ``all_words`` of that document."""
     holders = docs.select("doc_id", "text").join(wanted, row_key() == F.col("key")).dropDuplicates(["key"])
     split = holders.select("key", "passages", F.regexp_extract_all("text", F.lit(_WORD), 0).alias("all_words"))
-    text = F.array_join(F.slice("all_words", F.col("start") + 1, F.col("words")), " ")
-    return split.select("key", "all_words", F.inline("passages")).select("key", *fields, text.alias("text"))
+    return split.select("key", "all_words", F.inline("passages"))
+
+
+def _text() -> Column:
+    """A passage's words, joined by spaces."""
+    return F.array_join(F.slice("all_words", F.col("start") + 1, F.col("words")), " ")
 
 
 def _repeated_intervals(shard: pa.Table, window: int) -> pa.Table:
