@@ -37,7 +37,7 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
     # On a log scale, one very long paragraph does not make all others look sparse.
     smoothed = _smooth(np.log1p(ratios), smoothing) * (ratios > 0)
     dense = smoothed >= _cluster_threshold(smoothed)
-    region = _content_region(list(compress(lines, dense)))
+    region = _content_region(lines, list(compress(lines, dense)))
     return "\n".join(lines[number].text for number in region if _is_content(lines[number], dense[number]))
 
 
@@ -62,15 +62,15 @@ def _cluster_threshold(values: np.ndarray) -> float:
     return threshold
 
 
-def _content_region(dense: list[Line]) -> range:
+def _content_region(lines: list[Line], dense: list[Line]) -> range:
     """The lines of the article or container with the most dense text. Containers that are marked up alike are one."""
     homes = [line.element.article or line.element.container for line in dense]
     weights: Counter[int] = Counter()
     for home, line in zip(homes, dense):
         weights[home.path] += len(line.text) - line.link_chars
     # An article with the page's title is the one to take, even if it is shorter than the talk below it.
-    titled = [home.path for home, line in zip(homes, dense) if home.tag == "article" and line.element.block == "h1"]
-    best = max(titled or weights, key=weights.get)
+    titled = {line.element.article.path for line in lines if line.element.article and line.element.block == "h1"}
+    best = max(weights, key=lambda path: (path in titled, weights[path]))
     chosen = [home for home in homes if home.path == best]
     return range(chosen[0].first, chosen[-1].end)
 

@@ -83,7 +83,7 @@ WORDED_SENTENCES = {
     "ZlibOrigin": r"origin of this software must not be misrepresented",
     "ZlibAltered": r"altered source versions must be plainly marked",
     "ZlibNotice": r"this notice may not be removed or altered from any source distribution",
-    "UnlicenseRelease": r"free and unencumbered software released into the public domain",
+    "UnlicenseRelease": r"free and unencumbered software released",
     "ApacheCompliance": r"may not use this file except in compliance with the license",
     "ApacheCopy": r"may obtain a copy of the license at",
     "ApacheAsIs": r"distributed on an as is basis without warranties",

@@ -31,6 +31,7 @@ _FURNITURE_WORDS = set(
 _DESCRIPTIVE_LABEL = re.compile(r"(?<!\S)(?:has|with|no|category|tag)-\S+")
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_NUMERIC_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _CHARACTERS_PER_FEED = 1 << 16
 
 
@@ -67,8 +68,8 @@ class Line:
 def page_lines(html: str) -> list[Line]:
     """The visible lines of a page, with character references decoded and white space collapsed."""
     reader = _LineReader()
-    # Browsers read a marked section as a comment, while the parser raises on those it does not know.
-    html = html.replace("<![", "<!-[")
+    # The parser raises on marked sections, which browsers read as comments, and on references with endless digits.
+    html = _NUMERIC_REFERENCE.sub(r"&#\1", html.replace("<![", "<!-["))
     for start in range(0, len(html), _CHARACTERS_PER_FEED):
         reader.feed(html[start : start + _CHARACTERS_PER_FEED])
     reader.close()

@@ -8,15 +8,17 @@ of a document's sentences into its score.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from selvedge.llm.batches import byte_ranges, per_batch
+from selvedge.llm.batches import byte_ranges, per_batch, per_text
 from selvedge.llm.frames import labelled_sample
 from selvedge.llm.linear import fit_logistic, fit_svm
 from selvedge.llm.sentences import Sentences, closed_up
@@ -26,11 +28,19 @@ from selvedge.sources.scratch import materialize
 _BYTES_PER_STEP = 4 << 20
 _TRAINING_BYTES_PER_STEP = 1 << 19
 _MAX_CACHED_WORDS = 400_000
+_SHINGLE_WORDS = 5
+_SKETCH_SIZE = 3
 _CANDIDATES_PER_LANDMARK = 20
 _SENTENCES_PER_EXAMPLE = 3
+# The log likelihood ratio from which a word's counts are beyond chance, even among a hundred thousand words.
+_MIN_SURPRISE = 10
 # What is left of a toxic example's weight each time a landmark is chosen from it, and the least weight for a choice.
-_DISCOUNT = 0.7
+_DISCOUNT = 0.3
 _MIN_EVIDENCE = 1.2
+# The least kernel value, summed over landmarks and toxic examples, that makes a rare word a landmark too.
+_MIN_KINSHIP = 0.25
+# Margins up to here count as nothing, so that noise does not add up over a long text.
+_CLEAN_MARGIN = -0.75
 _SVM_PENALTY = 0.5
 _CALIBRATION_PENALTY = 0.05
 
@@ -54,7 +64,7 @@ def train_toxicity_model(
     decay: float = 0.75,
     power: int = 3,
 ) -> ToxicityModel:
-    """Fit on at most ``max_examples`` labelled texts, single sentences or whole documents. Copies count once.
+    """Fit on at most ``max_examples`` labelled texts, single sentences or whole documents. Near copies count once.
 
     Every sentence of a clean text is clean; those that look most toxic are trained on. In a toxic text, the label
     goes to the sentences with the words that set toxic texts apart. These words are also half of the landmarks, and
@@ -62,12 +72,15 @@ def train_toxicity_model(
     """
     chosen = labelled_sample(docs, labels, label, max_examples).withColumn("text", closed_up(F.col("text")))
     bounded = chosen.distinct().orderBy(F.xxhash64("text"), "label").limit(max_examples)
-    examples = materialize(bounded.repartition(docs.sparkSession.sparkContext.defaultParallelism))
+    examples = _without_near_copies(materialize(bounded.repartition(docs.sparkSession.sparkContext.defaultParallelism)))
     total, toxic = examples.agg(F.count("*"), F.count_if("label")).first()
     words = materialize(_word_counts(examples))
-    suspects = _telling_words(words, toxic / max(total, 1), max_landmarks // 2)
+    toxic_share = (toxic + 0.5) / (total + 1.5)
+    mostly_toxic = words.where(F.col("precision") > (1 + toxic_share) / 2)
+    suspects = _telling_words(mostly_toxic, toxic_share, max_landmarks // 2)
     if not suspects:
-        return ToxicityModel(None, np.zeros(0), 0.0, np.array([np.log((toxic + 0.5) / (total - toxic + 1))]))
+        return ToxicityModel(None, np.zeros(0), 0.0, np.array([np.log(toxic_share / (1 - toxic_share))]))
+    suspects += _relatives(mostly_toxic, SubsequenceKernel(suspects, decay, power), max_landmarks // 2 - len(suspects))
     harmless = _look_alikes(words, SubsequenceKernel(suspects, decay, power), max_landmarks // 2)
     kernel = SubsequenceKernel(suspects + harmless, decay, power)
     projection = kernel.nystrom_projection()
@@ -93,7 +106,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _summary(model: ToxicityModel, text: Column) -> Column:
-    """What the calibration sees of a text: its greatest margin, how much of it is toxic, and its length."""
+    """What the calibration sees of a text: its greatest margin, and its toxic sentences per hundred words."""
     known: dict[str, float] = {}
 
     def contributions(words: list[str]) -> np.ndarray:
@@ -107,16 +120,35 @@ def _summary(model: ToxicityModel, text: Column) -> Column:
         strongest, amount, words = np.full(len(texts), -1.0), np.zeros(len(texts)), np.zeros(len(texts))
         for step in byte_ranges(texts, _BYTES_PER_STEP):
             split = Sentences.of(texts[step])
-            margins = np.clip(split.sums(contributions(split.vocabulary)) + model.intercept, -1, 3)
-            np.maximum.at(strongest[step], split.text, np.minimum(margins, 1))
-            np.add.at(amount[step], split.text, (margins + 1) ** 2 / 4)
+            margins = np.minimum(split.sums(contributions(split.vocabulary)) + model.intercept, 1)
+            np.maximum.at(strongest[step], split.text, margins)
+            np.add.at(amount[step], split.text, (np.maximum(margins - _CLEAN_MARGIN, 0) / (1 - _CLEAN_MARGIN)) ** 2)
             np.add.at(words[step], split.text, np.bincount(split.sentence))
-        features = np.column_stack([strongest, np.log1p(amount), np.sqrt(100 * amount / (words + 50))])
-        return _as_lists(features)
+        # Fifty more words keep a faint margin in a very short text from looking dense.
+        return _as_lists(np.column_stack([strongest, np.sqrt(100 * amount / (words + 50))]))
 
     return per_batch(summarise, "array<double>")(text)
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """Number the examples, and drop those that share one of their least shingles with an earlier one of their label.
+
+    Every word of a toxic text would otherwise look telling, if that text had many near copies.
+    """
+
+    def least_shingles(text: bytes) -> list[bytes]:
+        words = text.split()
+        shingles = map(b" ".join, zip(*(words[skip:] for skip in range(_SHINGLE_WORDS))))
+        return heapq.nsmallest(_SKETCH_SIZE, set(map(xxhash.xxh3_64_digest, shingles)))
+
+    numbered = examples.withColumn("example", F.xxhash64("text", "label"))
+    sketched = numbered.select("example", "label", F.explode(per_text(least_shingles, "array<binary>")("text")))
+    first = F.min("example").over(Window.partitionBy("label", "col"))
+    followers = materialize(sketched.withColumn("first", first).where("example > first").select("example"))
+    # There are no more followers than the bounded examples have shingles in their sketches.
+    return numbered.join(F.broadcast(followers), "example", "left_anti")
+
+
 def _word_counts(examples: DataFrame) -> DataFrame:
     """Each word with the ``toxic`` examples that have it, and the number of ``clean`` ones."""
 
@@ -127,26 +159,27 @@ def _word_counts(examples: DataFrame) -> DataFrame:
         return pa.ListArray.from_arrays(offsets, pa.array(split.vocabulary, pa.string()).take(pairs & 0xFFFFFFFF))
 
     word = F.explode(per_batch(distinct_words, "array<string>")("text")).alias("word")
-    held = examples.withColumn("example", F.xxhash64("text")).select("example", "label", word).where("word != ''")
+    held = examples.select("example", "label", word).where("word != ''")
     toxic = F.collect_list(F.when(F.col("label"), F.col("example"))).alias("toxic")
-    return held.groupBy("word").agg(toxic, F.count_if(~F.col("label")).alias("clean"))
-
-
-def _telling_words(words: DataFrame, toxic_share: float, count: int) -> list[str]:
-    """Words that mostly occur in toxic examples, chosen one by one to explain the examples least explained so far.
-
-    The discount keeps a group of near copies from making landmarks of all its words.
-    """
-    rated = words.withColumn("precision", F.size("toxic") / (F.size("toxic") + F.col("clean")))
-    telling = rated.where((F.size("toxic") > 1) & (F.col("precision") > (1 + toxic_share) / 2))
-    strongest = telling.orderBy(F.desc(F.size("toxic") * F.col("precision") ** 2), "word")
-    candidates = strongest.limit(_CANDIDATES_PER_LANDMARK * count).toArrow()
+    counted = held.groupBy("word").agg(toxic, F.count_if(~F.col("label")).alias("clean"))
+    return counted.withColumn("precision", F.size("toxic") / (F.size("toxic") + F.col("clean")))
+
+
+def _telling_words(mostly_toxic: DataFrame, toxic_share: float, count: int) -> list[str]:
+    """The words whose counts are beyond chance, and then rarer ones, as long as they explain further toxic examples."""
+    precision = F.col("precision")
+    surprise = F.size("toxic") * F.log(precision / toxic_share) + F.coalesce(
+        F.col("clean") * F.log((1 - precision) / (1 - toxic_share)), F.lit(0)
+    )
+    repeated = mostly_toxic.where(F.size("toxic") > 1).withColumn("surprise", surprise)
+    candidates = repeated.orderBy(F.desc("surprise"), "word").limit(_CANDIDATES_PER_LANDMARK * count).toArrow()
     holders = candidates["toxic"].combine_chunks()
     word, example = holders.value_parent_indices().to_numpy(), holders.flatten().dictionary_encode().indices.to_numpy()
+    is_certain = candidates["surprise"].to_numpy()[word] >= _MIN_SURPRISE
     trust, unexplained = candidates["precision"].to_numpy() ** 2, np.ones(len(example))
     chosen = []
     while len(chosen) < min(count, len(candidates)):
-        evidence = trust * np.bincount(word, unexplained[example])
+        evidence = trust * np.bincount(word, np.where(is_certain, 1, unexplained[example]))
         best = evidence.round(9).argmax()
         if evidence[best] < _MIN_EVIDENCE:
             break
@@ -156,6 +189,14 @@ def _telling_words(words: DataFrame, toxic_share: float, count: int) -> list[str
     return chosen
 
 
+def _relatives(mostly_toxic: DataFrame, suspects: SubsequenceKernel, count: int) -> list[str]:
+    """Words of toxic examples that are too rare to tell by themselves, but resemble suspects, as inflections do."""
+    likeness = per_batch(lambda batch: pa.array(suspects(batch.to_pylist()).sum(axis=1)), "float")("word")
+    others = mostly_toxic.where(~F.col("word").isin(suspects.landmarks))
+    related = others.withColumn("kinship", F.round(likeness, 3) * F.size("toxic")).where(f"kinship >= {_MIN_KINSHIP}")
+    return [row.word for row in related.orderBy(F.desc("kinship"), "word").take(count)]
+
+
 def _look_alikes(words: DataFrame, suspects: SubsequenceKernel, count: int) -> list[str]:
     """The words of clean examples that would most often be mistaken for a suspect."""
     likeness = per_batch(lambda batch: pa.array(suspects(batch.to_pylist()).max(axis=1)), "float")("word")
