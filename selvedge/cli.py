@@ -10,17 +10,15 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
-from selvedge.functions.casts import as_double
 from selvedge.models import demand, pricing, segments
 from selvedge.models.registry import ModelRegistry
 from selvedge.operators.inference import load_placeholder_writer
-from selvedge.operators.requests import latest_requests
-from selvedge.operators.specialists import consult, with_merged_reply
 from selvedge.operators.supply import forecast_position
-from selvedge.plans import artifacts, audit, entities, gold, indexing, merge
+from selvedge.plans import advice, artifacts, audit, entities, gold, indexing, merge
 from selvedge.plans.refresh import LAYERS, refresh
 from selvedge.queries import catalogue
 from selvedge.search.encoding import load_hashing_encoder
+from selvedge.search.retrieval import index_hits
 from selvedge.session import build_session
 from selvedge.sources.files import FEED_FORMATS, read_table, table_path
 from selvedge.sources.lakehouse import Lakehouse
@@ -82,15 +80,30 @@ def _apply(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
 
 
 def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild the gold collections, materials and garments, given the folder that holds the requests."""
-    entities.refresh(_lakehouse(spark, args), read_table(spark, args.data, "collection_requests"))
+    """Rebuild the gold collections, materials and garments, given the folder with the requests and their SKUs."""
+    requests, links = (read_table(spark, args.data, name) for name in ("collection_requests", "collection_skus"))
+    entities.refresh(_lakehouse(spark, args), requests, links)
 
 
 def _review(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Consult the four specialists about each collection's latest request, and store the reviews in gold."""
-    reviews = consult(latest_requests(read_table(spark, args.data, "collection_requests")), args.model)
-    stored = _lakehouse(spark, args).table("gold", "collection_reviews").overwrite(with_merged_reply(reviews))
-    return stored.read().select("collection_id", "reply")
+    """Consult the specialists about the requests, and store their answers and any model errors in gold."""
+    lakehouse, read = _lakehouse(spark, args), partial(read_table, spark, args.data)
+    requests = read("collection_requests")
+    if args.about == "sustainability":
+        return advice.assess_sustainability(lakehouse, requests, read("document_changes"), args.model)
+    if args.about == "forecast":
+        positions = lakehouse.table("gold", "forecast_risk").read()
+        return advice.comment_on_forecast(lakehouse, requests, read("collection_skus"), positions, args.model)
+    if args.about == "modifications":
+        return advice.rework_modifications(lakehouse, requests, read("decisions_raw"), args.model)
+    return advice.review_collections(lakehouse, requests, args.model).select("collection_id", "reply")
+
+
+def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Search the stored trend index for the brief of every request, and store the hits in gold."""
+    lakehouse = _lakehouse(spark, args)
+    hits = index_hits(read_table(spark, args.data, "collection_requests"), indexing.trend_index(lakehouse, args.encoder))
+    return lakehouse.table("gold", "trend_hits").overwrite(hits).read()
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -105,16 +118,17 @@ def _index(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Train a model on the stored sales and register it. The price model needs a unit_price column."""
+    """Train and register a model: on the stored sales, or for prices on the priced sales in the folder --data."""
     lakehouse = _lakehouse(spark, args)
-    registry, sales = ModelRegistry(lakehouse), lakehouse.table("silver", "sales_history").read()
+    registry, sales = ModelRegistry(lakehouse), lakehouse.table("silver", "sales_history")
     if args.model == "demand":
-        demand.train(sales, _seasons(lakehouse), registry)
+        demand.train(sales.read(), _seasons(lakehouse), registry)
     elif args.model == "segments":
-        segments.train(materialize(segments.seasonal_profiles(sales)), registry)
+        segments.train(materialize(segments.seasonal_profiles(sales.read())), registry)
+    elif args.data:
+        pricing.train(pricing.usable_orders(read_table(spark, args.data, "priced_sales_raw")), registry)
     else:
-        priced = sales.withColumn("unit_price", as_double("unit_price"))
-        pricing.train(materialize(pricing.price_responses(priced)), registry)
+        raise SystemExit("The price model needs --data, the folder that holds priced_sales_raw.")
     return registry.runs().orderBy("registered_at", ascending=False)
 
 
@@ -169,15 +183,18 @@ def _parser() -> argparse.ArgumentParser:
         "table", choices=("decisions_raw", "trend_signals_raw", "document_changes", "session_artifacts")
     )
     command(_curate, data, storage)
-    command(_review, data, storage).add_argument(
-        "--model", type=resolve_name, default=load_placeholder_writer, help="module:loader"
-    )
+    review = command(_review, data, storage)
+    review.add_argument("--about", choices=("collections", "sustainability", "forecast", "modifications"))
+    review.add_argument("--model", type=resolve_name, default=load_placeholder_writer, help="module:loader")
+    command(_search, data, storage, encoding)
     stream = command(_stream, data, storage)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
     command(_index, storage, encoding)
-    command(_train, storage).add_argument("model", choices=("demand", "segments", "price"))
+    train = command(_train, storage)
+    train.add_argument("model", choices=("demand", "segments", "price"))
+    train.add_argument("--data", help="folder of input files")
     command(_forecast, storage)
     query = command(_query, data)
     query.add_argument("query", choices=catalogue(), metavar="query", help="one of: %(choices)s")

@@ -41,12 +41,12 @@ def steady_mean(value: Column | str) -> Column:
 
 
 def plain_decimal(value: Column) -> Column:
-    """The shortest decimal that identifies a double of zero or more, without an exponent: ``4200.0``."""
+    """The shortest decimal that identifies a double, without an exponent: ``4200.0``."""
     printed = value.cast("string")
     return (
         F.when(value == float("inf"), "inf")
         .when(~printed.contains("E"), printed)
-        .otherwise(let(_shortest_scientific(value), _without_exponent))
+        .otherwise(F.concat_ws("", F.when(value < 0, "-"), let(_shortest_scientific(F.abs(value)), _without_exponent)))
     )
 
 

@@ -17,6 +17,8 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_problem",
 }
+# A string, with its colon if it is a key; a brace; or whatever lies between these.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"(?:\s*+:)?|[{}]|[^"{}]++'
 
 
 def is_json(text: Column | str) -> Column:
@@ -30,14 +32,16 @@ def json_fields(text: Column | str, fields: str) -> Column:
     """Parse the listed fields, such as ``"region: variant"``, into a struct; null if the text is not JSON.
 
     A field that is missing or has another shape is null and leaves the others intact. Declare a field as
-    ``variant`` and read it with ``json_string`` or ``json_number`` where its JSON type matters.
+    ``variant`` and read it with ``json_string`` or ``json_number`` where its JSON type matters. Of a key that
+    is repeated in an object, the last value counts.
     """
     seal = _seal(text)
     shape = f"struct<{fields}, _seal: string, _problem: string>"
     # The seal becomes the last field of the object.
     sealed = F.concat(F.left(text, F.length(text) - 1), F.lit(',"_seal":"'), seal, F.lit('"}'))
     # The variant parser takes any shape. It only sees the rows that the quick pass cannot vouch for.
-    any_shape = F.coalesce(F.try_parse_json(text).try_cast(shape), F.from_json(F.lit("{}"), shape))
+    variant = F.coalesce(F.try_parse_json(text), F.try_parse_json(_with_distinct_keys(text)))
+    any_shape = F.coalesce(variant.try_cast(shape), F.from_json(F.lit("{}"), shape))
 
     def document(parsed: Column) -> Column:
         flawless = F.endswith(text, F.lit("}")) & parsed["_problem"].isNull() & (parsed["_seal"] == seal)
@@ -61,5 +65,31 @@ def string_field(text: Column | str, name: str) -> Column:
     return let(json_fields(text, f"`{name}`: variant")[name], json_string)
 
 
+def _with_distinct_keys(text: Column | str) -> Column:
+    """Valid JSON with every key renamed that occurs again later in its object, which the variant parser refuses.
+
+    The tokens are walked from the end, with the keys seen so far in each of the objects that are open.
+    """
+
+    def step(state: Column, token: Column) -> Column:
+        keys, rest = state["keys"], state["rest"]
+        own, outer = F.get(keys, 0), F.slice(keys, 2, F.size(keys))
+        is_key = token.startswith('"') & token.endswith(":")
+        name = F.get(F.json_object_keys(F.concat(F.lit("{"), token, F.lit("0}"))), 0)
+        renamed = F.format_string('"_repeated_%d":', F.octet_length(rest))
+        seen = (
+            F.when(token == "}", F.array_prepend(keys, F.array().cast("array<string>")))
+            .when(token == "{", outer)
+            .when(is_key, F.array_prepend(outer, F.array_append(own, name)))
+            .otherwise(keys)
+        )
+        written = F.when(is_key & F.array_contains(own, name), renamed).otherwise(token)
+        return F.struct(seen.alias("keys"), F.concat(written, rest).alias("rest"))
+
+    tokens = F.reverse(F.regexp_extract_all(text, F.lit(_TOKEN), 0))
+    start = F.struct(F.array().cast("array<array<string>>").alias("keys"), F.lit("").alias("rest"))
+    return F.aggregate(tokens, start, step)["rest"]
+
+
 def _seal(text: Column | str) -> Column:
     return F.xxhash64(text).cast("string")

@@ -1,23 +1,24 @@
 """The demand model: a random forest that predicts the units of an order.
 
-Its features take few values, so any number of orders falls into a few thousand cells of equal features. A
-regression tree needs only each cell's size and mean. The sales are therefore summed up once, the forest is
-fitted to the weighted cells, and scoring is a join with the scored cells.
+Its features take few values, so any number of orders falls into few cells of equal features. A regression tree
+needs only each cell's size and mean. The sales are therefore summed up in one scan, the forest is fitted to the
+weighted cells, and scoring is a join with the scored cells. A market enters as its mean units in training, overall
+and in the month of the sale, so there may be any number of markets.
 
 ``sales`` are silver sales throughout, and ``seasons`` is the result of ``season_strength``.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, Row
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from selvedge.models.holdout import SEED, TEST_SHARE, split_rows, split_tallies
+from selvedge.models.holdout import SEED, TEST_SHARE, split_in_scan
 from selvedge.models.registry import ModelRegistry
 from selvedge.sources.scratch import materialize
 
@@ -27,10 +28,8 @@ WARM_SEASON, COLD_SEASON = "Spring/Summer", "Fall/Winter"
 WARM_MONTHS = (3, 8)
 NUMERIC_FEATURES = ("sale_month", "sale_weekday", "season_signals")
 FEATURES = ("market", *NUMERIC_FEATURES)
-# More than there are countries.
-_MARKET_CATEGORIES = 255
-# The cells are few, so more tasks would only add copies of the trees to send around.
-_TRAINING_TASKS = 8
+# Each task sends statistics for every open node of every tree, so a task should have many cells to make that pay.
+_CELLS_PER_TASK = 1000
 # The largest share of the orders that one training point stands for.
 _MAX_POINT_SHARE = 0.002
 
@@ -41,15 +40,33 @@ class ForestSettings:
     max_depth: int = 8
     seed: int = SEED
     test_share: float = TEST_SHARE
-    # Keeps a bulk order from getting a leaf of its own.
-    min_leaf_orders: int = 20
-    # A split must lower its node's variance by this share of the variance within cells, which no split removes.
-    min_gain_share: float = 0.025
+    # The least share of the training orders in a leaf. It keeps a bulk order from getting a leaf of its own.
+    min_leaf_share: float = 0.01
 
 
 DEFAULT_SETTINGS = ForestSettings()
 
 
+@dataclass(frozen=True)
+class DemandModel:
+    """The forest, and the cells that it has met with their training ``orders``, ``units`` and ``prediction``."""
+
+    forest: RandomForestRegressionModel
+    cells: DataFrame
+
+    def save(self, path: str) -> None:
+        self.forest.save(f"{path}/forest")
+        self.cells.write.parquet(f"{path}/cells")
+
+    def predict(self, features: DataFrame) -> DataFrame:
+        """Add ``prediction``. The trees are only walked for a row of a cell that the model has not met."""
+        # Joining on a struct lets null features match each other.
+        known = self.cells.select(F.struct(*FEATURES).alias("_cell"), F.col("prediction").alias("_known"))
+        joined = features.withColumn("_cell", F.struct(*FEATURES)).join(known, "_cell", "left")
+        scored = _scored(self.forest, _with_inputs(joined, self.cells))
+        return scored.select(*features.columns, F.coalesce("_known", "prediction").alias("prediction"))
+
+
 def season_strength(trends: DataFrame) -> DataFrame:
     """Signals and trends of the two seasons that sales fall in."""
     return (
@@ -78,24 +95,22 @@ def train(
     sales: DataFrame, seasons: DataFrame, registry: ModelRegistry, settings: ForestSettings = DEFAULT_SETTINGS
 ) -> int | None:
     """Fit the forest, test it on held-out orders and register it. Returns its version; None without orders."""
-    tallies = split_tallies(sales, settings.test_share, settings.seed)
-    cells = _model_inputs(materialize(_cells(with_features(tallies, seasons))))
-    training = cells.where("split = 'train'")
-    totals = training.selectExpr(
-        "sum(orders) AS orders",
-        "sum(units) / sum(orders) AS mean",
-        "greatest(sum(squares - units * units / orders) / sum(orders), 0) AS noise",
-    ).first()
-    if not totals.orders:
+    cells = materialize(_cells(with_features(split_in_scan(sales, settings.test_share, settings.seed), seasons)))
+    orders, count = cells.agg(F.sum("orders"), F.count("*")).first()
+    if not orders:
         return None
-    model = _estimator(settings, totals, _main_markets(training)).fit(_training_points(training, totals.orders))
-    metrics = _evaluate(model.transform(cells), totals.mean)
-    return registry.register(MODEL_NAME, model, asdict(settings), metrics)
+    inputs = materialize(_with_inputs(cells, cells))
+    forest = _estimator(settings).fit(_training_points(inputs, orders, math.ceil(count / _CELLS_PER_TASK)))
+    scored = materialize(_scored(forest, inputs))
+    model = DemandModel(forest, scored.select(*FEATURES, "orders", "units", "prediction"))
+    return registry.register(MODEL_NAME, model, asdict(settings), _evaluate(scored))
 
 
-def load_newest(registry: ModelRegistry) -> PipelineModel | None:
+def load_newest(registry: ModelRegistry) -> DemandModel | None:
     path = registry.newest_path(MODEL_NAME)
-    return PipelineModel.load(path) if path else None
+    if path is None:
+        return None
+    return DemandModel(RandomForestRegressionModel.load(f"{path}/forest"), registry.spark.read.parquet(f"{path}/cells"))
 
 
 def training_runs(registry: ModelRegistry) -> DataFrame:
@@ -111,21 +126,16 @@ def training_runs(registry: ModelRegistry) -> DataFrame:
 
 
 def scored_sales(
-    sales: DataFrame,
-    seasons: DataFrame,
-    model: PipelineModel | None,
-    settings: ForestSettings = DEFAULT_SETTINGS,
+    sales: DataFrame, seasons: DataFrame, model: DemandModel | None, settings: ForestSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Each sale with its ``prediction``, and the ``split`` it had in a training run with these settings."""
-    marked = with_features(split_rows(sales, settings.test_share, settings.seed), seasons)
-    return _with_predictions(marked, _scored_cells(with_features(sales, seasons), model))
+    """Each sale with its ``prediction``, and the ``split`` it had in a training run on this scan with these settings."""
+    return _predicted(with_features(split_in_scan(sales, settings.test_share, settings.seed), seasons), model)
 
 
-def forecast(sales: DataFrame, seasons: DataFrame, model: PipelineModel | None) -> DataFrame:
+def forecast(sales: DataFrame, seasons: DataFrame, model: DemandModel | None) -> DataFrame:
     """Units per SKU and season, taking past orders as the pattern of coming ones."""
-    features = with_features(sales, seasons)
     return (
-        _with_predictions(features, _scored_cells(features, model))
+        _predicted(with_features(sales, seasons), model)
         .groupBy("sku", "season")
         .agg(
             F.count("*").alias("order_lines"),
@@ -135,95 +145,84 @@ def forecast(sales: DataFrame, seasons: DataFrame, model: PipelineModel | None)
     )
 
 
-def _cells(tallies: DataFrame) -> DataFrame:
-    """Per split and cell, the sums from which both the fit and its squared errors follow."""
-    return tallies.groupBy("split", *FEATURES).agg(
-        F.expr("sum(copies) AS orders"),
-        F.expr("sum(double(units_sold) * copies) AS units"),
-        F.expr("sum(double(units_sold) * units_sold * copies) AS squares"),
-        F.expr("min(units_sold) AS fewest"),
-        F.expr("max(units_sold) AS most"),
+def _predicted(features: DataFrame, model: DemandModel | None) -> DataFrame:
+    return model.predict(features) if model else features.selectExpr("*", "double(NULL) AS prediction")
+
+
+def _cells(marked: DataFrame) -> DataFrame:
+    """Per cell, the training sums that the fit needs, and the held-out sums from which its errors follow."""
+    training, held_out = (F.when(F.col("split") == side, F.col("units_sold").cast("double")) for side in ("train", "test"))
+    return marked.groupBy(*FEATURES).agg(
+        F.count(training).alias("orders"),
+        F.sum(training).alias("units"),
+        F.count(held_out).alias("test_orders"),
+        F.sum(held_out).alias("test_units"),
+        F.sum(held_out * held_out).alias("test_squares"),
+        F.min(held_out).alias("test_fewest"),
+        F.max(held_out).alias("test_most"),
     )
 
 
-def _model_inputs(cells: DataFrame) -> DataFrame:
-    """Trees take no nulls, so an unknown feature gets a value of its own."""
-    numbers = (f"nvl({feature}, -1) AS {feature}_input" for feature in NUMERIC_FEATURES)
-    return cells.selectExpr("*", "nvl('market ' || market, 'unknown') AS market_input", *numbers)
+def _with_inputs(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add the training means of each row's market, and the vector ``features``.
+
+    An unseen market or month falls back to the wider mean. Trees take no nulls, so other unknowns become -1.
+    """
+    mean = F.try_divide(F.sum("units"), F.sum("orders"))
+    for name, group in {"market_mean": ["market"], "month_mean": ["market", "sale_month"]}.items():
+        means = cells.groupBy(F.struct(*group).alias("_group")).agg(mean.alias(name))
+        rows = rows.withColumn("_group", F.struct(*group)).join(means, "_group", "left").drop("_group")
+    market = F.coalesce("market_mean", "overall_mean")
+    inputs = F.array(market, F.coalesce("month_mean", market), *(F.coalesce(name, F.lit(-1)) for name in NUMERIC_FEATURES))
+    return rows.withColumn("overall_mean", cells.agg(mean).scalar()).withColumn("features", array_to_vector(inputs))
 
 
-def _main_markets(cells: DataFrame) -> list[str]:
-    """The markets that get a category of their own. Any smaller or unseen ones share one more."""
-    sizes = cells.groupBy("market_input").agg(F.sum("orders").alias("orders"))
-    return [row.market_input for row in sizes.orderBy(F.desc("orders"), "market_input").take(_MARKET_CATEGORIES)]
+def _scored(forest: RandomForestRegressionModel, inputs: DataFrame) -> DataFrame:
+    # Rounding keeps the mean of equal labels from lying just outside their range.
+    return forest.transform(inputs).withColumn("prediction", F.round("prediction", 9)).drop("features")
 
 
-def _training_points(cells: DataFrame, all_orders: int) -> DataFrame:
+def _training_points(cells: DataFrame, all_orders: int, tasks: int) -> DataFrame:
     """The cells as weighted points.
 
     A tree's bootstrap sample misses a third of the points. A heavy cell becomes many points, so that every
     tree sees it, as it would if the orders themselves were sampled.
     """
     pieces = F.least(F.ceil(F.col("orders") / (all_orders * _MAX_POINT_SHARE)), F.col("orders"))
-    points = cells.select(
-        "*",
+    points = cells.where("orders > 0").select(
+        *FEATURES,
+        "features",
         (F.col("units") / F.col("orders")).alias("label"),
-        F.explode(F.array_repeat(F.col("orders") / pieces, pieces.cast("int"))).alias("weight"),
+        F.explode(F.array_repeat(F.try_divide("orders", pieces), pieces.cast("int"))).alias("weight"),
     )
-    # A fixed layout makes the bootstrap samples, and so the forest, the same on any cluster.
-    return points.repartition(_TRAINING_TASKS, *FEATURES).sortWithinPartitions(*FEATURES)
+    # A fixed layout makes the bootstrap samples, and so the forest, the same for the same cells.
+    return points.repartition(tasks, *FEATURES).sortWithinPartitions(*FEATURES)
 
 
-def _estimator(settings: ForestSettings, totals: Row, markets: list[str]) -> Pipeline:
-    inputs = ["market_index", *(f"{feature}_input" for feature in NUMERIC_FEATURES)]
-    forest = RandomForestRegressor(
+def _estimator(settings: ForestSettings) -> RandomForestRegressor:
+    return RandomForestRegressor(
         weightCol="weight",
         numTrees=settings.n_estimators,
         maxDepth=settings.max_depth,
         seed=settings.seed,
-        minWeightFractionPerNode=min(0.01, settings.min_leaf_orders / totals.orders),
-        minInfoGain=settings.min_gain_share * totals.noise,
+        minWeightFractionPerNode=settings.min_leaf_share,
         featureSubsetStrategy="all",
-        maxBins=max(16, len(markets) + 1),
         cacheNodeIds=True,
     )
-    indexer = StringIndexerModel.from_labels(markets, "market_input", "market_index", handleInvalid="keep")
-    return Pipeline(stages=[indexer, VectorAssembler(inputCols=inputs, outputCol="features"), forest])
 
 
-def _evaluate(scored_cells: DataFrame, overall_mean: float) -> dict[str, float | None]:
+def _evaluate(scored_cells: DataFrame) -> dict[str, float | None]:
     """R² on the held-out orders, of the model and of a baseline: the training mean per market and month."""
 
-    def in_training(figure: str) -> str:
-        return f"sum(IF(split = 'train', {figure}, NULL)) OVER (PARTITION BY market, sale_month)"
-
-    def held_out(aggregate: str) -> str:
-        return f"{aggregate} FILTER (WHERE split = 'test')"
-
-    def r2(guess: str) -> str:
-        error = held_out(f"sum(squares - 2 * {guess} * units + orders * {guess} * {guess})")
-        spread = f"{held_out('sum(squares)')} - pow({held_out('sum(units)')}, 2) / {held_out('sum(orders)')}"
-        varies = f"{held_out('min(fewest)')} < {held_out('max(most)')}"
-        return f"IF({varies}, 1 - try_divide({error}, {spread}), NULL)"
+    def r2(guess: str) -> Column:
+        error = f"sum(test_squares - 2 * {guess} * test_units + test_orders * {guess} * {guess})"
+        spread = "sum(test_squares) - pow(sum(test_units), 2) / sum(test_orders)"
+        return F.expr(f"IF(min(test_fewest) < max(test_most), 1 - try_divide({error}, {spread}), NULL)")
 
-    group_mean = F.expr(f"{in_training('units')} / {in_training('orders')}")
-    scores = scored_cells.withColumn("baseline", F.coalesce(group_mean, F.lit(overall_mean))).selectExpr(
-        "sum(orders) AS total_rows",
-        f"nvl({held_out('sum(orders)')}, 0) AS test_rows",
-        f"{r2('prediction')} AS r2_score",
-        f"{r2('baseline')} AS baseline_r2",
+    scores = scored_cells.agg(
+        F.expr("sum(orders + test_orders) AS total_rows"),
+        F.sum("test_orders").alias("test_rows"),
+        r2("prediction").alias("r2_score"),
+        r2("nvl(month_mean, overall_mean)").alias("baseline_r2"),
     )
     return scores.first().asDict()
-
-
-def _scored_cells(features: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """The prediction for each cell that occurs; null if there is no model."""
-    cells = _model_inputs(features.select(*FEATURES).distinct())
-    scored = model.transform(cells) if model else cells.selectExpr("*", "double(NULL) AS prediction")
-    # Once the cells are written, Spark knows their size and broadcasts them if they are few enough.
-    return materialize(scored.select(F.struct(*FEATURES).alias("_cell"), "prediction"))
-
-
-def _with_predictions(features: DataFrame, scored_cells: DataFrame) -> DataFrame:
-    # Joining on a struct lets null features match each other.
-    return features.withColumn("_cell", F.struct(*FEATURES)).join(scored_cells, "_cell").drop("_cell")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from selvedge.operators.skew import repeat_rows
@@ -12,19 +12,26 @@ SEED = 42
 _DRAWS = 1 << 32
 
 
-def split_tallies(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """Each distinct row with a ``split``, train or test, and the number of its ``copies`` that go there.
+def split_rows(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+    """Every row with its ``split``, train or test, whatever the order and layout of the rows. Costs one shuffle.
 
-    The draw is a hash of the row, so it does not depend on order, partitioning or retries, as
-    ``randomSplit`` does. Copies share a draw, so they are divided in proportion instead of going to one side.
+    The draw is a hash of the row. Copies share a draw, so they are divided in proportion instead of going to one side.
     """
-    draw = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(_DRAWS)) / _DRAWS
     tallies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_all"))
-    divided = tallies.withColumn("_test", F.floor(F.col("_all") * test_share + draw))
+    divided = tallies.withColumn("_test", F.floor(F.col("_all") * test_share + _draw(seed, *rows.columns)))
     sides = F.expr("stack(2, 'train', _all - _test, 'test', _test) AS (split, copies)")
-    return divided.select(*rows.columns, sides).where("copies > 0")
+    return repeat_rows(divided.select(*rows.columns, sides), "copies")
 
 
-def split_rows(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """Every row with its ``split``."""
-    return repeat_rows(split_tallies(rows, test_share, seed), "copies")
+def split_in_scan(scan: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+    """Every row with its ``split``, without a shuffle.
+
+    The draw is a hash of the row's position in its file split. A retried task, or another scan of the same files in
+    the same session, therefore divides the rows alike.
+    """
+    held_out = _draw(seed, F.monotonically_increasing_id()) < test_share
+    return scan.withColumn("split", F.when(held_out, "test").otherwise("train"))
+
+
+def _draw(seed: int, *values: Column | str) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), *values), F.lit(_DRAWS)) / _DRAWS

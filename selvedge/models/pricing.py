@@ -1,62 +1,102 @@
-"""Price sensitivity: by how many percent the units of an order change when the price rises by one percent."""
+"""Price sensitivity: by how many percent the units of an order change when the price rises by one percent.
+
+Each SKU gets a least-squares line of log units on log price, with one intercept per market. Prices are thus only
+compared within a market, where they have one currency, and a costly garment is never compared with a cheap one.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from selvedge.functions.casts import as_double, as_int
 from selvedge.models.registry import ModelRegistry
+from selvedge.operators.skew import lookup_join
+from selvedge.sources.scratch import materialize
 
 MODEL_NAME = "price_sensitivity_model"
-# Prices that differ by less than about a hundredth of a percent say nothing about sensitivity.
-_MIN_PRICE_VARIANCE = 1e-8
-
-
-def price_responses(priced_sales: DataFrame) -> DataFrame:
-    """Per SKU, the slope of log units on log ``unit_price``, and the spread of prices that it rests on.
-
-    Comparing a SKU only with itself keeps differences between cheap and costly garments out of the slope.
-    ``own_elasticity`` is null for a SKU that was always sold at one price.
-    """
-    variance = "var_pop(ln(unit_price))"
-    slope = f"IF({variance} > {_MIN_PRICE_VARIANCE}, regr_slope(ln(units_sold), ln(unit_price)), NULL)"
-    return (
-        priced_sales.where("sku IS NOT NULL AND units_sold > 0 AND unit_price > 0 AND unit_price < double('inf')")
-        .groupBy("sku")
-        .agg(
-            F.count("*").alias("order_lines"),
-            F.avg("unit_price").alias("avg_price"),
-            F.expr(f"{variance} * count(*) AS price_spread"),
-            F.expr(f"{slope} AS own_elasticity"),
-        )
+
+
+@dataclass(frozen=True)
+class PriceModel:
+    """``slopes`` has each SKU's ``elasticity`` and fit, and ``centres`` the mean logs per SKU and market."""
+
+    slopes: DataFrame
+    centres: DataFrame
+
+    def save(self, path: str) -> None:
+        self.slopes.write.parquet(f"{path}/slopes")
+        self.centres.write.parquet(f"{path}/centres")
+
+    def by_sku(self) -> DataFrame:
+        """The slopes to six places. A SKU that was never repriced has none; one whose units never vary has no fit."""
+        return self.slopes.withColumns({name: F.round(name, 6) for name in ("elasticity", "r2_score")})
+
+    def predict(self, offers: DataFrame) -> DataFrame:
+        """Add the typical ``predicted_units`` for each ``sku``, ``market`` and ``unit_price``.
+
+        It is null where the SKU has not sold in that market, and ignores the price where it was never repriced.
+        """
+        placed = lookup_join(offers, self.centres, ["sku", "market"], "left")
+        sloped = lookup_join(placed, self.slopes.select("sku", "elasticity").fillna(0), ["sku"], "left")
+        units = F.exp(F.col("log_units") + F.col("elasticity") * (F.log("unit_price") - F.col("log_price")))
+        return sloped.select(*offers.columns, units.alias("predicted_units"))
+
+
+def usable_orders(priced_sales: DataFrame) -> DataFrame:
+    """The raw order lines that name a SKU and a market, with positive units and a positive, finite price, typed."""
+    typed = priced_sales.select("sku", "market", as_double("unit_price"), as_int("units_sold"))
+    named = typed.toDF("sku", "market", "unit_price", "units_sold").where("sku IS NOT NULL AND market IS NOT NULL")
+    return named.where("units_sold > 0 AND unit_price > 0 AND unit_price < double('inf')")
+
+
+def fit(orders: DataFrame) -> PriceModel:
+    """One aggregation over the orders; the rest works on a row per SKU and market."""
+    price, units = F.log("unit_price"), F.log("units_sold")
+
+    def if_varying(moment: Column, *columns: str) -> Column:
+        """Null for a constant column, whose deviations would only be rounding errors."""
+        return F.when(F.least(F.lit(True), *(F.min(column) < F.max(column) for column in columns)), moment)
+
+    moments = orders.groupBy("sku", "market").agg(
+        F.count("*").alias("order_lines"),
+        F.avg(price).alias("log_price"),
+        F.avg(units).alias("log_units"),
+        if_varying(F.regr_sxx(units, price), "unit_price").alias("xx"),
+        if_varying(F.regr_syy(units, price), "units_sold").alias("yy"),
+        if_varying(F.regr_sxy(units, price), "unit_price", "units_sold").alias("xy"),
     )
+    moments = materialize(moments)
+    together = F.coalesce(F.sum("xy"), F.lit(0))
+    elasticity = F.try_divide(together, F.sum("xx"))
+    slopes = moments.groupBy("sku").agg(
+        F.sum("order_lines").alias("order_lines"),
+        F.count("*").alias("markets"),
+        elasticity.alias("elasticity"),
+        F.try_divide(elasticity * together, F.sum("yy")).alias("r2_score"),
+    )
+    return PriceModel(slopes, moments.select("sku", "market", "log_price", "log_units"))
+
 
+def train(orders: DataFrame, registry: ModelRegistry) -> int | None:
+    """Fit the model to ``usable_orders`` and register it. Returns its version; None without orders."""
+    model = fit(orders)
+    summary = model.slopes.agg(
+        F.sum("order_lines").alias("order_lines"),
+        F.count("*").alias("skus"),
+        F.count("elasticity").alias("repriced_skus"),
+        F.avg("elasticity").alias("mean_elasticity"),
+        F.avg("r2_score").alias("mean_r2_score"),
+    ).first()
+    if not summary.skus:
+        return None
+    return registry.register(MODEL_NAME, model, {"form": "log-log", "intercepts": "per market"}, summary.asDict())
 
-def train(responses: DataFrame, registry: ModelRegistry) -> float | None:
-    """Fit and register the elasticity that all SKUs have in common, and return it; None if no price varies.
 
-    The model maps a change in log price to a change in log units. Two points per SKU, on either side of its
-    mean price and with its spread, give the same least-squares line as all of its orders.
-    """
-    informative = responses.where("own_elasticity IS NOT NULL")
-    skus = informative.count()
-    if not skus:
+def load_newest(registry: ModelRegistry) -> PriceModel | None:
+    path = registry.newest_path(MODEL_NAME)
+    if path is None:
         return None
-    reach = F.sqrt(F.col("price_spread") / 2)
-    points = informative.withColumn("change", F.explode(F.array(-reach, reach))).select(
-        array_to_vector(F.array("change")).alias("features"), F.expr("change * own_elasticity AS label")
-    )
-    model = LinearRegression(fitIntercept=False, solver="normal").fit(points)
-    elasticity = float(model.coefficients[0])
-    registry.register(MODEL_NAME, model, {"form": "log-log within SKU"}, {"elasticity": elasticity, "skus": skus})
-    return elasticity
-
-
-def with_elasticity(responses: DataFrame, common: float | None, prior_spread: float = 1.0) -> DataFrame:
-    """Add ``elasticity``: the SKU's own slope, drawn towards the common one the less its price has varied."""
-    weight = F.col("price_spread") / (F.col("price_spread") + prior_spread)
-    shared = F.lit(common).cast("double")
-    pull = F.coalesce(weight * (F.col("own_elasticity") - shared), F.lit(0))
-    return responses.withColumn("elasticity", shared + pull)
+    return PriceModel(*(registry.spark.read.parquet(f"{path}/{part}") for part in ("slopes", "centres")))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from typing import Protocol
 
-from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +17,16 @@ _RUN_SCHEMA = (
 )
 
 
+class Savable(Protocol):
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
+
+
 class ModelRegistry:
     """Models are saved under ``<root>/models``, and each has one row in the table ``gold.model_runs``."""
 
     def __init__(self, lakehouse: Lakehouse):
+        self.spark = lakehouse.spark
         self._lakehouse = lakehouse
         self._runs = lakehouse.table("gold", "model_runs").create(_RUN_SCHEMA)
 
@@ -37,7 +43,7 @@ class ModelRegistry:
         return f"{self._lakehouse.root}/models/{run_name}"
 
     def register(
-        self, model_name: str, model: MLWritable, parameters: Mapping[str, object], metrics: Mapping[str, float | None]
+        self, model_name: str, model: Savable, parameters: Mapping[str, object], metrics: Mapping[str, float | None]
     ) -> int:
         """Save a model as the next version, which is returned. Earlier versions stay.
 

@@ -39,6 +39,8 @@ def train(profiles: DataFrame, registry: ModelRegistry, segments: int = 4, seed:
         model = estimator.fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             break
+    else:
+        raise RuntimeError(f"{_ATTEMPTS} starts of k-means each left a segment empty. Try another seed.")
     metrics = {"cost": model.summary.trainingCost, "iterations": model.summary.numIter}
     registry.register(MODEL_NAME, model, {"k": wanted, "seed": attempt_seed}, metrics)
     return model

@@ -109,6 +109,13 @@ def approvals_out_of_turn(decisions: DataFrame) -> DataFrame:
     ).where("lower(persona) IS DISTINCT FROM expected_persona")
 
 
+def modification_requests(decisions: DataFrame) -> DataFrame:
+    """The ``modify`` decisions before export, each with the ``stage`` that it was made in and its cleaned comment."""
+    modifications = _replay(decisions, "comment").where(_is("modify") & (F.col("before") < _EXPORTED))
+    stage, comment = _pick(STAGES, "before").alias("stage"), clean_comment("comment").alias("comment")
+    return modifications.select("collection_id", "step", "decision_id", "decided_at", stage, comment)
+
+
 def approval_funnel(history: DataFrame) -> DataFrame:
     """Per stage before export, the decisions made there and how long they took."""
     steps = materialize(

@@ -55,8 +55,12 @@ class Feed:
 
     def accepted(self, latest: DataFrame, *keep: str) -> DataFrame:
         """The valid rows, typed. The payload and the ingestion stamps stay only if named in ``keep``."""
-        typed = quality.passing(latest, self.rules).withColumns(self.typed_columns)
-        unpacked = self.unpack(typed) if self.unpack else typed
+        typed = latest
+        for column, value in self.typed_columns.items():
+            # A filter cannot be pushed below a generator, where it would read the value a second time.
+            typed = typed.withColumn(column, F.explode(F.array(value)) if column in self.required.values() else value)
+        valid = quality.passing(typed, {rule: F.col(column).isNotNull() for rule, column in self.required.items()})
+        unpacked = self.unpack(valid) if self.unpack else valid
         return unpacked.drop(*(column for column in _BRONZE_ONLY if column not in keep))
 
     def rejected(self, latest: DataFrame) -> DataFrame:

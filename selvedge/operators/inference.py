@@ -1,7 +1,7 @@
 """Applying a caller-supplied text model to a column.
 
-A model is any function from text to text. Callers pass a loader, a function that returns the model, so that
-weights and connections are set up on the executors, once per task.
+A model is any function from text to text, or a ``BatchModel``. Callers pass a loader, a function that returns the
+model, so that weights and connections are set up on the executors, once per task.
 """
 
 from __future__ import annotations
@@ -17,8 +17,24 @@ from selvedge.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-TextModel = Callable[[str | None], str]
+# Session setting: how many tasks call a model or an encoder side by side, by default one per core.
+MODEL_TASKS = "spark.selvedge.modelTasks"
+# Stands in for the answer to a step that failed.
+UNAVAILABLE = "This specialist could not answer. Please try again."
+
+
+@dataclass(frozen=True)
+class BatchModel:
+    """A model that answers a list of at most ``size`` prompts in one call."""
+
+    complete: Callable[[list[str | None]], Sequence[str]]
+    size: int = 64
+
+
+TextModel = Callable[[str | None], str] | BatchModel
 ModelLoader = Callable[[], TextModel]
+# The model's output and no error, or no output and the error.
+_Outcome = tuple[str | None, str | None]
 
 
 @dataclass(frozen=True)
@@ -56,16 +72,23 @@ def load_placeholder_writer() -> TextModel:
     return write
 
 
+def over_model_tasks(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly ahead of a model. Spark sizes tasks by bytes, which say nothing about a model's time."""
+    spark = rows.sparkSession
+    return rows.repartition(int(spark.conf.get(MODEL_TASKS, str(spark.sparkContext.defaultParallelism))))
+
+
 def infer(rows: DataFrame, text: Column | str, load_model: ModelLoader) -> DataFrame:
     """Add the model's ``output`` for every row, or ``failed`` and the ``error``. A failure stays in its row."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = load_model()
         for texts in batches:
-            yield pa.array([_attempt(model, text) for text in texts.to_pylist()], _texts("output", "error"))
+            yield pa.array(_ask(model, texts.to_pylist()), _texts("output", "error"))
 
     return (
-        rows.withColumn("_reply", _model_udf(run, "output", "error")(text))
+        over_model_tasks(rows)
+        .withColumn("_reply", _model_udf(run, "output", "error")(text))
         .selectExpr("*", "_reply.output", "_reply.error IS NOT NULL AS failed", "_reply.error")
         .drop("_reply")
     )
@@ -74,8 +97,9 @@ def infer(rows: DataFrame, text: Column | str, load_model: ModelLoader) -> DataF
 def infer_in_steps(rows: DataFrame, facts: Mapping[Step, Column], load_model: ModelLoader) -> DataFrame:
     """Ask the model several questions per row, in the order given, and add a column for each answer.
 
-    A step's prompt is its facts, the answers of the steps it builds on, and its instruction. A step whose
-    facts are null is skipped. ``model_errors`` names the steps that failed and is otherwise null.
+    A step's prompt is its facts, the answers of the steps it builds on, and its instruction. An answer is null
+    exactly if its facts are. An error or a blank reply is tried once more; if it fails again, the answer is
+    ``UNAVAILABLE`` and ``model_errors``, which is otherwise null, says why.
     """
     steps = list(facts)
     outputs = [*(step.output for step in steps), "model_errors"]
@@ -83,36 +107,59 @@ def infer_in_steps(rows: DataFrame, facts: Mapping[Step, Column], load_model: Mo
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = load_model()
         for batch in batches:
-            yield pa.array([_converse(model, steps, known) for known in batch.to_pylist()], _texts(*outputs))
+            yield pa.array(_converse(model, steps, batch.to_pylist()), _texts(*outputs))
 
     stated = F.struct(*(column.alias(step.output) for step, column in facts.items()))
-    answered = rows.withColumn("_answers", _model_udf(run, *outputs)(stated))
+    answered = over_model_tasks(rows).withColumn("_answers", _model_udf(run, *outputs)(stated))
     return answered.select("*", "_answers.*").drop("_answers")
 
 
-def _converse(model: TextModel, steps: Sequence[Step], facts: dict[str, str | None]) -> dict[str, str | None]:
-    answers, errors = {}, []
-    for step in steps:
-        if facts[step.output] is None:
-            continue
-        context = [f"{other.title}: {answers[other.output]}" for other in step.builds_on if answers.get(other.output)]
-        answers[step.output], error = _attempt(model, "\n".join([facts[step.output], *context, step.instruction]))
-        if error:
-            errors.append(f"{step.output}: {error}")
-    return {**answers, "model_errors": "; ".join(errors) or None}
+def _converse(model: TextModel, steps: Sequence[Step], facts: list[dict]) -> list[dict]:
+    """Each row's answers. All rows take a step together, so that a model gets their prompts in batches."""
+    answers, errors = [{} for _ in facts], [{} for _ in facts]
 
+    def prompt(step: Step, row: int) -> str:
+        known = answers[row]
+        context = [f"{other.title}: {known[other.output]}" for other in step.builds_on if other.output in known]
+        return "\n".join([facts[row][step.output], *context, step.instruction])
 
-def _attempt(model: TextModel, text: str | None) -> tuple[str | None, str | None]:
-    """The model's output and no error, or no output and the error."""
+    for step in steps:
+        for _attempt in range(2):
+            due = [row for row, own in enumerate(facts) if own[step.output] is not None]
+            waiting = [row for row in due if step.output not in answers[row]]
+            for row, (output, error) in zip(waiting, _ask(model, [prompt(step, row) for row in waiting])):
+                if output and output.strip():
+                    answers[row][step.output] = output
+                    errors[row].pop(step.output, None)
+                else:
+                    errors[row][step.output] = f"{step.output}: {error or 'the reply was empty'}"
+    return [
+        {**known, **dict.fromkeys(failed, UNAVAILABLE), "model_errors": "; ".join(failed.values()) or None}
+        for known, failed in zip(answers, errors)
+    ]
+
+
+def _ask(model: TextModel, texts: list[str | None]) -> list[_Outcome]:
+    complete, size = (lambda one: [model(*one)], 1) if callable(model) else (model.complete, model.size)
+    return [outcome for start in range(0, len(texts), size) for outcome in _call(complete, texts[start : start + size])]
+
+
+def _call(complete: Callable[[list[str | None]], Sequence[str]], texts: list[str | None]) -> list[_Outcome]:
+    """One call for all texts. If it fails, each is sent alone, so that a bad one does not take others along."""
     try:
-        output = model(text)
-        if not isinstance(output, str):
-            raise TypeError(f"the model returned {type(output).__name__}, not text")
-        # Text that cannot be stored, such as half a surrogate pair, must fail here and not in Arrow.
-        output.encode()
-        return output, None
+        return [(_checked(output), None) for output, _ in zip(complete(texts), texts, strict=True)]
     except Exception as error:
-        return None, repr(error)
+        if len(texts) == 1:
+            return [(None, repr(error))]
+        return [outcome for text in texts for outcome in _call(complete, [text])]
+
+
+def _checked(output: object) -> str:
+    if not isinstance(output, str):
+        raise TypeError(f"the model returned {type(output).__name__}, not text")
+    # Text that cannot be stored, such as half a surrogate pair, must fail here and not in Arrow.
+    output.encode()
+    return output
 
 
 def _texts(*names: str) -> pa.StructType:

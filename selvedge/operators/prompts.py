@@ -96,11 +96,15 @@ def supply_sheet() -> Column:
         labelled("Inventory summary", "inventory_summary"),
         F.lit("Ratio: could not be calculated"),
     )
-    with_figures = F.format_string(
+    body = F.when(F.col("risk_band") == UNKNOWN_RISK, without_figures).otherwise(supply_figures())
+    return lines(labelled("Concept", "concept"), body)
+
+
+def supply_figures() -> Column:
+    """The doubles ``demand``, ``inventory`` and ``ratio``, and the ``risk_band``, as labelled lines."""
+    return F.format_string(
         "Forecast demand: %s units\nCommitted inventory: %s units\n"
         "Demand-to-inventory ratio: %s\nRisk band: %s supply risk",
         *(plain_decimal(F.col(figure)) for figure in ("demand", "inventory", "ratio")),
         "risk_band",
     )
-    body = F.when(F.col("risk_band") == UNKNOWN_RISK, without_figures).otherwise(with_figures)
-    return lines(labelled("Concept", "concept"), body)

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from selvedge.functions.risk import UNKNOWN_RISK
-from selvedge.functions.text import labelled, lines, non_empty
+from selvedge.functions.text import labelled, lines
 from selvedge.operators import prompts
 from selvedge.operators.inference import ModelLoader, Step, infer_in_steps, load_placeholder_writer
-from selvedge.operators.materials import NO_MATERIALS
+from selvedge.operators.materials import NO_MATERIALS, with_material_mix
 from selvedge.operators.prompts import (
     BUYER_SPECIALIST,
     SPECIALISTS,
@@ -26,7 +26,6 @@ FOLLOW_UPS = {
     BUYER_SPECIALIST: "Please give the forecast and the stock in units.",
     STORY_SPECIALIST: "Please describe the concept and its audience.",
 }
-UNAVAILABLE = "This specialist could not answer. Please try again."
 
 
 def consult(
@@ -52,6 +51,29 @@ def consult(
     return infer_in_steps(checked, {step: F.when(answerable[step], facts[step]) for step in SPECIALISTS}, load_model)
 
 
+def assess_with_archive(requests: DataFrame, hits: DataFrame, load_model: ModelLoader) -> DataFrame:
+    """Each request's sustainability ``assessment``, from ``facts``: its material classes and its archive ``hits``."""
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "document_id", "score", "document_text")))
+    found = hits.groupBy("request_id").agg(in_order.alias("hits"))
+    texts = F.coalesce("hits.document_text", F.lit(["No documents retrieved."]))
+    grounded = with_material_mix(requests).join(found, "request_id", "left").select(
+        "request_id",
+        "material_status",
+        F.coalesce("hits.document_id", F.array()).alias("document_ids"),
+        F.coalesce("hits.score", F.array()).alias("scores"),
+        lines(prompts.material_sheet(), F.lit("Relevant archive documents:"), texts).alias("facts"),
+    )
+    return _ask_one(grounded, SUSTAINABILITY_SPECIALIST, "facts", "assessment", load_model).drop("material_status")
+
+
+def comment_on_outlook(outlook: DataFrame, load_model: ModelLoader) -> DataFrame:
+    """Add to each row of ``collection_outlook`` its fact ``sheet`` and the buyer's ``commentary``, if it has a band."""
+    figures = {"demand": F.col("forecast_units").cast("double"), "inventory": F.col("stock").cast("double")}
+    sheet = F.when(_answerable()[BUYER_SPECIALIST], lines(labelled("Concept", "concept"), prompts.supply_figures()))
+    stated = outlook.withColumns(figures).withColumn("sheet", sheet).drop("concept", *figures)
+    return _ask_one(stated, BUYER_SPECIALIST, "sheet", "commentary", load_model)
+
+
 def with_merged_reply(consulted: DataFrame) -> DataFrame:
     """Add ``reply``: a Markdown summary, then each specialist's answer or the detail that it needs."""
     summary = F.format_string(
@@ -59,12 +81,16 @@ def with_merged_reply(consulted: DataFrame) -> DataFrame:
         *("brief_status", "synthetic_count", "natural_count", "unclassified_count", "risk_band"),
     )
     sections = []
-    for step, answerable in _answerable().items():
-        excuse = F.when(answerable, UNAVAILABLE).otherwise(FOLLOW_UPS[step])
-        sections += [F.lit(f"## {step.title}"), F.coalesce(non_empty(step.output), excuse)]
+    for step, follow_up in FOLLOW_UPS.items():
+        sections += [F.lit(f"## {step.title}"), F.coalesce(step.output, F.lit(follow_up))]
     return consulted.withColumn("reply", F.concat_ws("\n\n", summary, *sections))
 
 
+def _ask_one(rows: DataFrame, specialist: Step, facts: str, answer: str, load_model: ModelLoader) -> DataFrame:
+    asked = infer_in_steps(rows, {specialist: F.when(_answerable()[specialist], F.col(facts))}, load_model)
+    return asked.withColumnRenamed(specialist.output, answer)
+
+
 def _answerable() -> dict[Step, Column]:
     return {
         TREND_SPECIALIST: F.col("brief_status") != MISSING,

@@ -120,11 +120,12 @@ def demand_rollup(sales: DataFrame) -> DataFrame:
     The sales must still have their payload.
     """
     dimensions = ("market", "channel", "month")
-    # Payloads repeat, so summing by their text first leaves few to parse and few rows to copy per level.
-    summed = sales.groupBy("market", "payload", F.trunc("sale_date", "month").alias("month")).agg(
+    # Summing first leaves few rows to copy for each level.
+    channel, month = string_field("payload", "channel").alias("channel"), F.trunc("sale_date", "month").alias("month")
+    summed = sales.select("market", channel, month, "units_sold").groupBy(*dimensions).agg(
         F.count("*").alias("order_lines"), F.sum("units_sold").alias("units")
     )
-    levels = summed.withColumn("channel", string_field("payload", "channel")).rollup(*dimensions).agg(
+    levels = summed.rollup(*dimensions).agg(
         (len(dimensions) - F.bit_count(F.grouping_id())).alias("level"),
         F.sum("order_lines").alias("order_lines"),
         F.sum("units").alias("units"),
@@ -140,36 +141,3 @@ def stock_by_batch(inventory: DataFrame) -> DataFrame:
         F.count_if(F.col("quantity_on_hand") <= 0).alias("stockouts"),
         F.min("as_of_date").alias("oldest_count"),
     )
-
-
-def garment_profiles(sales: DataFrame, inventory: DataFrame) -> DataFrame:
-    """One row per SKU: how and where it sells, where it is stocked, and its supply risk."""
-    per_market = (
-        sales.where("sku IS NOT NULL")
-        .groupBy("sku", "market")
-        .agg(
-            F.count("*").alias("order_lines"),
-            F.sum("units_sold").alias("demand"),
-            F.count_if(F.col("units_sold") < 0).alias("return_lines"),
-            F.min("sale_date").alias("first_sold_on"),
-            F.max("sale_date").alias("last_sold_on"),
-        )
-    )
-    standing = F.when(F.col("market").isNotNull(), F.struct(-F.col("demand"), "market"))
-    sold = per_market.groupBy("sku").agg(
-        *(F.sum(column).alias(column) for column in ("order_lines", "return_lines", "demand")),
-        F.count("market").alias("markets"),
-        F.min(standing)["market"].alias("top_market"),
-        F.min("first_sold_on").alias("first_sold_on"),
-        F.max("last_sold_on").alias("last_sold_on"),
-    )
-    stocked = (
-        inventory.where("sku IS NOT NULL")
-        .groupBy("sku")
-        .agg(
-            F.sum("quantity_on_hand").alias("stock"),
-            F.count_if(F.col("quantity_on_hand") > 0).alias("stocked_warehouses"),
-        )
-    )
-    counts = ["order_lines", "return_lines", "markets", "stocked_warehouses"]
-    return with_risk(sold.join(stocked, "sku", "full").fillna(0, counts))

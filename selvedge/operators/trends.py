@@ -15,16 +15,9 @@ TREND = ("season", "colour", "silhouette")
 
 
 def trend_strength(signals: DataFrame) -> DataFrame:
-    """Signals and the latest sighting per trend."""
-    return combine_tallies(signals.withColumns({"signals": F.lit(1), "last_seen_at": F.col("captured_at")}))
-
-
-def combine_tallies(tallies: DataFrame) -> DataFrame:
-    """Add partial ``signals`` and ``last_seen_at`` figures up to one row per trend, with its readable id."""
+    """Signals and the latest sighting per trend, with its readable id."""
     trend_id = F.concat_ws("-", "season", "colour", F.coalesce("silhouette", F.lit("na")))
-    totals = tallies.groupBy(*TREND).agg(
-        F.sum("signals").cast("int").alias("signal_count"), F.max("last_seen_at").alias("last_seen_at")
-    )
+    totals = signals.groupBy(*TREND).agg(F.count("*").alias("signal_count"), F.max("captured_at").alias("last_seen_at"))
     return totals.select(trend_id.alias("trend_id"), "*")
 
 
@@ -47,7 +40,7 @@ def one_document_per_id(documents: DataFrame) -> DataFrame:
 
 def top_trends_by_season(trends: DataFrame, k: int = 10) -> DataFrame:
     """Each season's strongest trends, with their share of all its signals."""
-    counts = trends.select(*TREND, F.col("signal_count").cast("long"))
+    counts = trends.select(*TREND, "signal_count")
     totals = counts.groupBy("season").agg(F.sum("signal_count").alias("season_signals"))
     best = top_per_group(counts, ["season"], [F.desc("signal_count"), "colour", "silhouette"], k)
     return best.join(totals, "season").selectExpr(

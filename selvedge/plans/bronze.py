@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,20 +16,27 @@ from selvedge.sources.lakehouse import Lakehouse
 from selvedge.sources.schemas import FEED_COLUMNS
 
 
-def ingest(lakehouse: Lakehouse, feed_dir: str, file_format: str = "parquet") -> str:
-    """Replace the five bronze tables with the feeds in a folder, and return the id of this run.
+class Ingestion(NamedTuple):
+    """The stamps of a run, which an empty feed has no row to carry."""
 
-    Values are stored as they came. Every row is stamped with the run id and its table's write time.
+    ingestion_run_id: str
+    ingested_at: datetime
+
+
+def ingest(lakehouse: Lakehouse, feed_dir: str, file_format: str = "parquet") -> Ingestion:
+    """Replace the five bronze tables with the feeds in a folder.
+
+    Values are stored as they came. Every row is stamped with the id and the write time of this run.
     """
-    run_id = str(uuid.uuid4())
-    stamps = {"ingestion_run_id": F.lit(run_id), "ingested_at": F.current_timestamp()}
+    run = Ingestion(str(uuid.uuid4()), datetime.now(timezone.utc))
+    stamps = {column: F.lit(value) for column, value in run._asdict().items()}
 
     def land(name: str) -> None:
         feed = read_feed(lakehouse.spark, feed_dir, name, file_format)
         lakehouse.table("bronze", name).overwrite(feed.withColumns(stamps))
 
     concurrently(lakehouse.spark, land, FEED_COLUMNS)
-    return run_id
+    return run
 
 
 def load(lakehouse: Lakehouse, feeds: Mapping[str, DataFrame]) -> None:

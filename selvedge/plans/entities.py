@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame
 
 from selvedge.operators.approvals import approval_state
 from selvedge.operators.collections import collection_profiles
+from selvedge.operators.garments import garment_profiles
 from selvedge.operators.materials import material_usage
-from selvedge.operators.supply import garment_profiles
 from selvedge.plans import gold
 from selvedge.sources.lakehouse import Lakehouse
 
 
-def refresh(lakehouse: Lakehouse, requests: DataFrame) -> None:
-    """Rebuild all three entities from every request so far, the stored decision log and the silver tables."""
+def refresh(lakehouse: Lakehouse, requests: DataFrame, links: DataFrame) -> None:
+    """Rebuild all three entities from all requests and SKU links, the stored decision log and the silver tables."""
     publish_collections(lakehouse, requests, gold.table(lakehouse, "decisions").read())
     publish_materials(lakehouse, requests)
-    publish_garments(lakehouse, *(lakehouse.table("silver", name).read() for name in ("sales_history", "inventory")))
+    sales, inventory = (lakehouse.table("silver", name).read() for name in ("sales_history", "inventory"))
+    publish_garments(lakehouse, sales, inventory, links, requests)
 
 
 def publish_collections(lakehouse: Lakehouse, requests: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -28,5 +29,7 @@ def publish_materials(lakehouse: Lakehouse, requests: DataFrame) -> DataFrame:
     return lakehouse.table("gold", "materials").overwrite(material_usage(requests)).read()
 
 
-def publish_garments(lakehouse: Lakehouse, sales: DataFrame, inventory: DataFrame) -> DataFrame:
-    return lakehouse.table("gold", "garments").overwrite(garment_profiles(sales, inventory)).read()
+def publish_garments(
+    lakehouse: Lakehouse, sales: DataFrame, inventory: DataFrame, links: DataFrame, requests: DataFrame
+) -> DataFrame:
+    return lakehouse.table("gold", "garments").overwrite(garment_profiles(sales, inventory, links, requests)).read()

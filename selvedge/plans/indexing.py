@@ -15,12 +15,12 @@ log = logging.getLogger(__name__)
 
 
 def trend_index(lakehouse: Lakehouse, load_encoder: EncoderLoader = load_hashing_encoder) -> VectorIndex:
-    return VectorIndex(lakehouse.table("gold", "trend_index"), load_encoder)
+    return VectorIndex(lakehouse, "trend_index", load_encoder)
 
 
 def archive_index(lakehouse: Lakehouse, load_encoder: EncoderLoader = load_hashing_encoder) -> VectorIndex:
     """The index of past collections, trend notes and sourcing memos, which follows a change feed."""
-    return VectorIndex(lakehouse.table("gold", "archive_index"), load_encoder)
+    return VectorIndex(lakehouse, "archive_index", load_encoder)
 
 
 def sync_trend_index(lakehouse: Lakehouse, load_encoder: EncoderLoader = load_hashing_encoder) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from selvedge.operators.feeds import TREND_SIGNALS, Feed
 from selvedge.operators.quality import failed_rules
-from selvedge.operators.trends import TREND, combine_tallies
+from selvedge.operators.trends import TREND, trend_strength
 from selvedge.plans import gold
 from selvedge.sources.keyed_table import KeyedTable
 from selvedge.sources.lakehouse import Lakehouse
+from selvedge.sources.scratch import materialize
 
 
 class MergedFeed:
@@ -22,13 +23,14 @@ class MergedFeed:
 
     def __init__(self, lakehouse: Lakehouse, feed: Feed):
         self._feed = feed
-        self.rows = KeyedTable(lakehouse.table("silver", f"{feed.name}_live"), feed.key)
+        self.rows = KeyedTable(lakehouse, "silver", f"{feed.name}_live", feed.key, newest_by=["recency"])
 
-    def read(self) -> DataFrame:
-        return self.rows.read().where("NOT deleted").drop("recency", "deleted")
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The valid records, or only those whose key is among ``keys``."""
+        return self.rows.read(keys).where("NOT deleted").drop("recency", "deleted")
 
-    def merge(self, deliveries: DataFrame) -> DataFrame:
-        """Insert, update and delete records, and return the stored rows of the buckets that were hit."""
+    def merge(self, deliveries: DataFrame) -> None:
+        """Insert, update and delete records."""
         feed = self._feed
         changes = feed.latest(deliveries.drop("payload", "ingestion_run_id")).withColumns(
             {
@@ -38,22 +40,40 @@ class MergedFeed:
                 **feed.typed_columns,
             }
         )
-        return self.rows.upsert(changes, newest_by=["recency"])
+        self.rows.upsert(changes)
 
 
 def merge_trend_signals(lakehouse: Lakehouse, deliveries: DataFrame) -> None:
     """Merge trend deliveries into silver and bring ``gold.trends`` in step.
 
-    A latest sighting cannot be subtracted when its signal is revised. So trends are tallied per bucket of the
-    silver table: only the buckets that changed are tallied again, and gold is the sum of the tallies.
+    The stored tallies are corrected by what the delivered signals counted for before the merge and after it. They
+    note the state of silver that they belong to, so after an interrupted merge everything is counted once more.
     """
-    signals = MergedFeed(lakehouse, TREND_SIGNALS)
-    changed = signals.merge(deliveries)
-    bucket = signals.rows.bucket_column
-    # Deleted signals are tallied as zero, so that a bucket without live signals is overwritten too.
-    tallies = changed.groupBy(*TREND, bucket).agg(
-        F.expr("count_if(NOT deleted) AS signals"),
-        F.expr("max(captured_at) FILTER (WHERE NOT deleted) AS last_seen_at")
+    signals, tallies = MergedFeed(lakehouse, TREND_SIGNALS), lakehouse.table("silver", "trend_tallies")
+    if tallies.exists() and not tallies.read().where(F.col("silver_state") == signals.rows.state()).isEmpty():
+        before = materialize(trend_strength(signals.read(deliveries)))
+        signals.merge(deliveries)
+        totals = _corrected(tallies.read(), before, trend_strength(signals.read(deliveries)), signals)
+    else:
+        signals.merge(deliveries)
+        totals = trend_strength(signals.read())
+    tallies.overwrite(totals.withColumn("silver_state", F.lit(signals.rows.state())))
+    gold.publish(lakehouse, "trends", tallies.read())
+
+
+def _corrected(stored: DataFrame, before: DataFrame, after: DataFrame, signals: MergedFeed) -> DataFrame:
+    """``stored`` less ``before`` plus ``after``. Only a trend that lost its latest sighting is counted anew."""
+    withdrawn = before.withColumnRenamed("last_seen_at", "withdrawn_at").withColumn("signal_count", -F.col("signal_count"))
+    added = after.withColumn("added_at", F.col("last_seen_at"))
+    parts = stored.unionByName(withdrawn, allowMissingColumns=True).unionByName(added, allowMissingColumns=True)
+    summed = parts.groupBy("trend_id", *TREND).agg(
+        F.sum("signal_count").alias("signal_count"),
+        F.max("last_seen_at").alias("last_seen_at"),
+        F.expr("max(withdrawn_at) = max(last_seen_at) AND max(added_at) IS DISTINCT FROM max(last_seen_at) AS stale"),
     )
-    stored = lakehouse.table("silver", "trend_tallies").replace_partitions(tallies.hint("rebalance", bucket), bucket)
-    gold.publish(lakehouse, "trends", combine_tallies(stored.read().where("signals > 0")))
+    totals = materialize(summed.where("signal_count > 0"))
+    settled = totals.where("stale IS NOT TRUE").drop("stale")
+    stale = totals.where("stale").select(F.struct(*TREND).alias("trend"))
+    if stale.isEmpty():
+        return settled
+    return settled.unionByName(trend_strength(signals.read().join(stale, F.struct(*TREND) == stale.trend, "left_semi")))

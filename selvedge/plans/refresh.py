@@ -5,26 +5,29 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from selvedge.plans import bronze, gold, silver
+from selvedge.sources import storage
 from selvedge.sources.lakehouse import Lakehouse
 
 LAYERS = ("bronze", "silver", "gold")
-_LOG_SCHEMA = "entry bigint, ingestion_run_id string, layer string, finished_at timestamp"
+_LOG_SCHEMA = "entry bigint, ingestion_run_id string, feed_dir string, layer string, finished_at timestamp"
 
 
 def refresh(lakehouse: Lakehouse, feed_dir: str, file_format: str = "parquet", until: str = "gold") -> str:
     """Build each layer from the stored tables of the one before, up to ``until``, and return the run id.
 
-    Each finished layer is noted in ``ops.refresh_log``. If the last run did not reach gold, this call
-    continues it instead of landing the feeds again. A layer only overwrites, so one that was interrupted is
+    Each finished layer is noted in ``ops.refresh_log``. If the last run did not reach gold and read the same
+    folder, this call continues it instead of landing the feeds again. Another folder starts a new run, which
+    replaces all that the unfinished one would have built. A layer only overwrites, so one that was interrupted is
     simply built again.
     """
     log = lakehouse.table("ops", "refresh_log").create(_LOG_SCHEMA)
+    feed_dir = storage.qualified(lakehouse.spark, feed_dir)
     last = log.read().orderBy(F.desc("entry")).first()
-    entry, run_id, finished = (last.entry, last.ingestion_run_id, last.layer) if last else (0, None, "gold")
-    resume_at = (LAYERS.index(finished) + 1) % len(LAYERS)
+    entry, run_id = (last.entry, last.ingestion_run_id) if last else (0, None)
+    resume_at = (LAYERS.index(last.layer) + 1) % len(LAYERS) if last and last.feed_dir == feed_dir else 0
     for layer in LAYERS[resume_at : LAYERS.index(until) + 1]:
         if layer == "bronze":
-            run_id = bronze.ingest(lakehouse, feed_dir, file_format)
+            run_id = bronze.ingest(lakehouse, feed_dir, file_format).ingestion_run_id
         elif layer == "silver":
             silver.refresh(lakehouse)
         else:
@@ -34,6 +37,7 @@ def refresh(lakehouse: Lakehouse, feed_dir: str, file_format: str = "parquet", u
             {
                 "entry": F.lit(entry),
                 "ingestion_run_id": F.lit(run_id),
+                "feed_dir": F.lit(feed_dir),
                 "layer": F.lit(layer),
                 "finished_at": F.current_timestamp(),
             }

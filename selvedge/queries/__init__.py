@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_TOPICS = "layers silver trends social supply requests specialists approvals chat search models".split()
+_TOPICS = "layers silver trends social supply requests specialists approvals chat search models advice".split()
 
 
 def catalogue() -> dict[str, Query]:

@@ -21,9 +21,9 @@ from selvedge.sources.scratch import materialize
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the five feeds as bronze snapshots under one run id, and profile what was stored."""
     lakehouse = Lakehouse.temporary(spark)
-    run_id = bronze.ingest(lakehouse, data_dir)
-    # An empty feed has no row to carry the id.
-    return audit.bronze_report(lakehouse).fillna({"ingestion_run_id": run_id})
+    run = bronze.ingest(lakehouse, data_dir)
+    stamps = {column: F.coalesce(column, F.lit(value)) for column, value in run._asdict().items()}
+    return audit.bronze_report(lakehouse).withColumns(stamps)
 
 
 BRONZE_INGEST_SQL = sql.union_all(

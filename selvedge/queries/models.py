@@ -1,17 +1,19 @@
-"""The demand model, its forecasts, and SKU segments."""
+"""The demand model and its forecasts, SKU segments, and price sensitivity."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from selvedge.models import demand, segments
+from selvedge.models import demand, pricing, segments
 from selvedge.models.holdout import split_rows
 from selvedge.models.registry import ModelRegistry
 from selvedge.operators.feeds import INVENTORY, SALES_HISTORY
 from selvedge.operators.supply import forecast_position
+from selvedge.queries import sql
 from selvedge.queries.inputs import read_silver, read_trends
 from selvedge.queries.silver import SILVER_SALES_HISTORY_SQL
 from selvedge.queries.trends import GOLD_TRENDS_SQL
+from selvedge.sources.files import read_table
 from selvedge.sources.lakehouse import Lakehouse
 from selvedge.sources.scratch import materialize
 
@@ -77,3 +79,28 @@ def sku_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """SKUs in four segments by when in the year they sell. The segmentation model is registered."""
     profiles = materialize(segments.seasonal_profiles(read_silver(spark, data_dir, SALES_HISTORY)))
     return segments.with_segments(profiles, segments.train(profiles, ModelRegistry(Lakehouse.temporary(spark))))
+
+
+def price_sensitivity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and register the price model, and read each SKU's elasticity and fit back from it."""
+    registry = ModelRegistry(Lakehouse.temporary(spark))
+    orders = pricing.usable_orders(read_table(spark, data_dir, "priced_sales_raw"))
+    pricing.train(orders, registry)
+    return (pricing.load_newest(registry) or pricing.fit(orders.limit(0))).by_sku()
+
+
+PRICE_SENSITIVITY_MODEL_SQL = f"""
+WITH usable AS (
+    SELECT sku, market, {sql.as_double("unit_price")} AS price, {sql.as_int("units_sold")} AS units
+    FROM priced_sales_raw WHERE sku IS NOT NULL AND market IS NOT NULL AND units > 0 AND price > 0 AND isfinite(price)
+), centred AS (
+    SELECT sku, market, ln(price) - avg(ln(price)) OVER own AS x, ln(units) - avg(ln(units)) OVER own AS y,
+        price > min(price) OVER own AS repriced, units > min(units) OVER own AS moved
+    FROM usable WINDOW own AS (PARTITION BY sku, market)
+)
+SELECT sku, count(*) AS order_lines, count(DISTINCT market) AS markets,
+    CASE WHEN bool_or(repriced) THEN if(bool_or(moved), round(sum(x * y) / sum(x * x), 6), 0) END AS elasticity,
+    CASE WHEN bool_or(repriced) AND bool_or(moved) THEN round(sum(x * y) ^ 2 / sum(x * x) / sum(y * y), 6) END
+        AS r2_score
+FROM centred GROUP BY sku
+"""

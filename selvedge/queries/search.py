@@ -9,15 +9,15 @@ from selvedge.operators.trends import one_document_per_id, trend_documents, tren
 from selvedge.plans import bronze, gold, indexing
 from selvedge.queries.inputs import read_requests, read_trends
 from selvedge.queries.trends import GOLD_TREND_DOCUMENTS_SQL
-from selvedge.search import texts, vectors
-from selvedge.search.encoding import EncoderLoader, load_hashing_encoder
+from selvedge.search import retrieval, texts, vectors
+from selvedge.search.encoding import EncoderLoader, load_hashing_encoder, load_trigram_encoder
 from selvedge.search.exact import search_few_queries
-from selvedge.search.index import latest_changes
+from selvedge.search.index import current_documents
+from selvedge.search.retrieval import HITS
 from selvedge.sources.files import read_table, spread
 from selvedge.sources.lakehouse import Lakehouse
 from selvedge.sources.scratch import materialize
 
-HITS = 5
 DIMENSIONS = 64
 _HOURS_PER_WEEK = 168
 
@@ -27,10 +27,6 @@ def _index_signals(lakehouse: Lakehouse, signals: DataFrame, load_encoder: Encod
     return indexing.sync_trend_index(lakehouse, load_encoder)
 
 
-def _briefs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_requests(spark, data_dir)).selectExpr("request_id AS id", "brief AS text")
-
-
 def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table(spark, data_dir, "embeddings").selectExpr("vec_id AS id", "embedding AS vector", "label")
     return vectors.usable_vectors(rows, DIMENSIONS)
@@ -74,12 +70,19 @@ WHERE old_text IS DISTINCT FROM new_text
 """
 
 
+def vector_index_search(
+    spark: SparkSession, data_dir: str, load_encoder: EncoderLoader = load_trigram_encoder
+) -> DataFrame:
+    """Store the trend index, reopen it, and find the five documents nearest to each brief under its encoder."""
+    lakehouse = Lakehouse.temporary(spark)
+    _index_signals(lakehouse, read_table(spark, data_dir, TREND_SIGNALS.raw_name), load_encoder)
+    return retrieval.index_hits(read_requests(spark, data_dir), indexing.trend_index(lakehouse, load_encoder))
+
+
 def retrieve_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five trend documents that are most like each brief, by the cosine of their word counts."""
-    documents = materialize(one_document_per_id(trend_documents(read_trends(spark, data_dir))))
-    hits = texts.search_by_word_counts(_briefs(spark, data_dir), documents.toDF("id", "text"), HITS)
-    with_texts = hits.toDF("request_id", "rank", "document_id", "score").join(documents, "document_id")
-    return with_texts.select("request_id", "rank", "document_id", "document_text", "score")
+    documents = trend_documents(read_trends(spark, data_dir))
+    return retrieval.trend_hits(spread(read_requests(spark, data_dir)), documents)
 
 
 RETRIEVE_SIGNALS_SQL = rf"""
@@ -104,9 +107,9 @@ FROM scored JOIN indexed USING (document_id) WHERE score > 0 QUALIFY rank <= 5
 
 def archive_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the five past collections, trend notes and sourcing memos that are most relevant to each brief."""
-    archive = latest_changes(read_table(spark, data_dir, "document_changes"))
-    documents = archive.selectExpr("document_id AS id", "document_text AS text").where("text IS NOT NULL")
-    hits = texts.search_by_rare_words(_briefs(spark, data_dir), materialize(documents), HITS)
+    documents = materialize(current_documents(read_table(spark, data_dir, "document_changes")))
+    briefs = spread(read_requests(spark, data_dir)).selectExpr("request_id AS id", "brief AS text")
+    hits = texts.search_by_rare_words(briefs, documents.toDF("id", "text"), HITS)
     return hits.toDF("request_id", "rank", "document_id", "score")
 
 
@@ -138,5 +141,5 @@ QUALIFY rank <= 5
 
 def vector_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five near neighbours for every embedding, for an index too large to compare all pairs."""
-    hits = vectors.nearest_neighbours(_embeddings(spark, data_dir), DIMENSIONS, HITS)
+    hits = vectors.nearest_neighbours(_embeddings(spark, data_dir), HITS)
     return hits.toDF("vec_id", "rank", "neighbour_id", "score")

@@ -130,7 +130,7 @@ STORY_PROMPTS_SQL = _with_prompt(
 
 def batch_infer(spark: SparkSession, data_dir: str, load_model: ModelLoader = load_echo_model) -> DataFrame:
     """Apply a text model to every brief, and report failures row by row. The default model echoes."""
-    briefs = spread(read_requests(spark, data_dir)).select("request_id", "brief")
+    briefs = read_requests(spark, data_dir).select("request_id", "brief")
     return infer(briefs, "brief", load_model).drop("brief")
 
 

@@ -8,7 +8,7 @@ from selvedge.operators import supply
 from selvedge.operators.feeds import INVENTORY, SALES_HISTORY
 from selvedge.plans.entities import publish_garments
 from selvedge.queries import sql
-from selvedge.queries.inputs import read_silver
+from selvedge.queries.inputs import read_requests, read_silver
 from selvedge.queries.silver import VALID_COUNTS_SQL, VALID_SALES_SQL
 from selvedge.sources.files import read_table
 from selvedge.sources.lakehouse import Lakehouse
@@ -103,25 +103,25 @@ FROM ({VALID_COUNTS_SQL}) GROUP BY ALL
 
 
 def gold_garments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The garment entity: per SKU, how and where it sells, where it is stocked, and its supply risk."""
-    return publish_garments(Lakehouse.temporary(spark), *_sales_and_stock(spark, data_dir))
-
-
-GOLD_GARMENTS_SQL = sql.with_risk(f"""
-WITH sales AS ({VALID_SALES_SQL}), sold AS (
-    SELECT sku, count(*) AS order_lines, count(*) FILTER (units_sold < 0) AS return_lines,
-        sum(units_sold)::BIGINT AS demand, count(DISTINCT market) AS markets,
-        min(sale_date) AS first_sold_on, max(sale_date) AS last_sold_on
-    FROM sales GROUP BY sku
-), best AS (
-    SELECT sku, market AS top_market FROM sales WHERE market IS NOT NULL GROUP BY sku, market
-    QUALIFY 1 = row_number() OVER (PARTITION BY sku ORDER BY sum(units_sold) DESC, market)
-), stocked AS (
-    SELECT sku, sum(quantity_on_hand)::BIGINT AS stock, count(*) FILTER (quantity_on_hand > 0) AS warehouses
-    FROM ({VALID_COUNTS_SQL}) GROUP BY sku
+    """The garment entity: per SKU, how and where it sells, its supply risk, and the newest concept that uses it."""
+    links, requests = read_table(spark, data_dir, "collection_skus"), read_requests(spark, data_dir)
+    return publish_garments(Lakehouse.temporary(spark), *_sales_and_stock(spark, data_dir), links, requests)
+
+
+GOLD_GARMENTS_SQL = f"""
+WITH sold AS (
+    SELECT sku, count(*) AS order_lines, count(DISTINCT market) AS markets,
+        min(sale_date) AS first_sale_date, max(sale_date) AS last_sale_date
+    FROM ({VALID_SALES_SQL}) GROUP BY sku
+), planned AS (
+    SELECT sku, count(DISTINCT collection_id) AS collections FROM collection_skus WHERE sku IS NOT NULL GROUP BY sku
+), newest AS (
+    SELECT sku, collection_id, request_id, concept, materials
+    FROM collection_skus JOIN collection_requests USING (collection_id)
+    QUALIFY 1 = row_number() OVER (PARTITION BY sku ORDER BY submitted_at DESC, request_id DESC)
 )
-SELECT sku, coalesce(order_lines, 0) AS order_lines, coalesce(return_lines, 0) AS return_lines, demand,
-    coalesce(markets, 0) AS markets, top_market, first_sold_on, last_sold_on, stock,
-    coalesce(warehouses, 0) AS stocked_warehouses
-FROM sold LEFT JOIN best USING (sku) FULL JOIN stocked USING (sku) WHERE sku IS NOT NULL
-""")
+SELECT sku, coalesce(order_lines, 0) AS order_lines, coalesce(markets, 0) AS markets, first_sale_date, last_sale_date,
+    demand, stock, ratio, coalesce(risk_band, 'unknown') AS risk_band, coalesce(collections, 0) AS collections,
+    collection_id, request_id, concept, materials
+FROM ({SUPPLY_POSITION_SQL}) FULL JOIN planned USING (sku) LEFT JOIN sold USING (sku) LEFT JOIN newest USING (sku)
+"""

@@ -38,6 +38,16 @@ def load_hashing_encoder(dimensions: int = 128) -> Encoder:
     return lambda texts: [encode_one(text) for text in texts]
 
 
+def load_trigram_encoder(dimensions: int = 512) -> Encoder:
+    """An offline encoder that tolerates misspellings: counts of the lower-cased text's character triples, hashed."""
+
+    def encode_one(text: str) -> np.ndarray:
+        positions = [zlib.crc32(text[start : start + 3].encode()) % dimensions for start in range(len(text) - 2)]
+        return np.bincount(np.array(positions, np.int64), minlength=dimensions)
+
+    return lambda texts: [encode_one(text.lower()) for text in texts]
+
+
 def embed(text: Column | str, load_encoder: EncoderLoader) -> Column:
     """The text's embedding. Null text gives null and never reaches the encoder."""
 

@@ -67,7 +67,11 @@ def search_cells(queries: DataFrame, entries: DataFrame, k: int) -> DataFrame:
     # Once written, the cuts have a known size, and Spark broadcasts them if that is small.
     cuts = materialize(_cuts(queries, "query").join(_cuts(entries, "entry"), "cell", "full"))
     blocks = _in_blocks(queries, cuts, "query", "entry").cogroup(_in_blocks(entries, cuts, "entry", "query"))
-    hits = blocks.applyInArrow(search, _hit_schema(queries, entries))
+    return merge_hits(blocks.applyInArrow(search, _hit_schema(queries, entries)), k)
+
+
+def merge_hits(hits: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` best among hits that may name an entry more than once."""
     return rank_hits(hits.groupBy("query_id", "entry_id").agg(F.max("score").alias("score")), k)
 
 

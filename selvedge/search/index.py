@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from selvedge.functions.text import non_empty
+from selvedge.operators.inference import over_model_tasks
 from selvedge.operators.latest import latest_per_key
+from selvedge.operators.skew import lookup_join
 from selvedge.search.encoding import EncoderLoader, embed, load_hashing_encoder
+from selvedge.search.exact import search_small_index
 from selvedge.sources.keyed_table import KeyedTable
-from selvedge.sources.lakehouse import Table
+from selvedge.sources.lakehouse import Lakehouse
 from selvedge.sources.scratch import materialize
 
+# An encoder is recognised by its embedding of this text, up to the noise of a model that runs on other hardware.
+PROBE_TEXT = "Season: Resort. Quiet écru linen coats, boxy denim jackets and 12 pleated silk skirts for wet cities."
+_PROBE_TOLERANCE = 1e-2
+
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Each document's newest state in a change feed. Its text is null if it is deleted or has none."""
@@ -20,28 +28,47 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return latest_per_key(states, ["document_id"], ["commit_version"])
 
 
+def current_documents(changes: DataFrame) -> DataFrame:
+    """The id and text of the documents that a whole change feed leaves."""
+    return latest_changes(changes).where("document_text IS NOT NULL").select("document_id", "document_text")
+
+
+def with_document_texts(hits: DataFrame, documents: DataFrame) -> DataFrame:
+    """Hits as ``query_id``, ``rank``, ``document_id``, ``document_text`` and ``score``."""
+    named = materialize(hits.withColumnRenamed("entry_id", "document_id"))
+    joined = lookup_join(named, documents.select("document_id", "document_text"), ["document_id"])
+    return joined.select("query_id", "rank", "document_id", "document_text", "score")
+
+
 class VectorIndex:
-    """Texts and their embeddings by ``document_id``. The first sync creates the table.
+    """Texts and their embeddings by ``document_id``, in the gold table ``name``. The first sync creates it.
 
-    A removed document leaves only its id behind, without text or embedding. Both kinds of sync can be
-    repeated safely after an interruption.
+    The table ``<name>_encoder`` records the encoder, and any other is refused, because its vectors would not compare.
+    A removed document leaves only its id behind. Both kinds of sync can be repeated safely after an interruption.
     """
 
-    def __init__(self, table: Table, load_encoder: EncoderLoader = load_hashing_encoder):
-        self._rows = KeyedTable(table, ["document_id"])
+    def __init__(self, lakehouse: Lakehouse, name: str, load_encoder: EncoderLoader = load_hashing_encoder):
+        self._rows = KeyedTable(lakehouse, "gold", name, ["document_id"])
+        self._encoder_record = lakehouse.table("gold", f"{name}_encoder")
         self._load_encoder = load_encoder
+        self._encoder_checked = False
 
     def read(self) -> DataFrame:
         return self._rows.read().where("document_text IS NOT NULL")
 
+    def search(self, queries: DataFrame, k: int = 5) -> DataFrame:
+        """For each ``id`` and ``text``, the ``k`` stored documents with the greatest cosine above zero, exactly."""
+        entries = self.read().selectExpr("document_id AS id", "embedding AS vector")
+        embedded = materialize(over_model_tasks(queries).select("id", self._embedding("text").alias("vector")))
+        has_direction = "array_max(vector) <> 0 OR array_min(vector) <> 0"
+        hits = search_small_index(embedded.where(has_direction), entries.where(has_direction), k)
+        return with_document_texts(hits.where("score > 0"), self.read())
+
     def sync_snapshot(self, documents: DataFrame) -> DataFrame:
         """Make the index hold exactly these documents, one per id, and return how it differed from them."""
-        compared = documents.selectExpr("document_id", "document_text AS new_text")
-        if self._rows.table.exists():
-            indexed = self.read().selectExpr("document_id", "document_text AS old_text")
-            compared = compared.join(indexed, "document_id", "full")
-        else:
-            compared = compared.withColumn("old_text", F.lit(None).cast("string"))
+        embedding = self._embedding("document_text")
+        indexed = self._rows.read_or_empty("document_id string, document_text string").toDF("document_id", "old_text")
+        compared = documents.selectExpr("document_id", "document_text AS new_text").join(indexed, "document_id", "full")
         change_type = "CASE WHEN old_text IS NULL THEN 'insert' WHEN new_text IS NULL THEN 'delete' ELSE 'update' END"
         differences = materialize(
             compared.where("old_text IS DISTINCT FROM new_text").selectExpr(
@@ -49,22 +76,39 @@ class VectorIndex:
             )
         )
         changed = differences.selectExpr("document_id", "new_text AS document_text")
-        self._rows.upsert(changed.withColumn("embedding", embed("document_text", self._load_encoder)))
+        self._rows.upsert(over_model_tasks(changed).withColumn("embedding", embedding))
         return differences
 
     def apply_changes(self, changes: DataFrame) -> None:
         """Apply part of a change feed. Changes may come in any order and more than once."""
-        latest = latest_changes(changes)
-        if not self._rows.table.exists():
-            self._rows.upsert(latest.withColumn("embedding", embed("document_text", self._load_encoder)))
-            return
-        stored = self._rows.read().selectExpr(
-            "document_id", "commit_version AS stored_version", "document_text AS stored_text", "embedding"
-        )
-        newer = latest.join(stored, "document_id", "left").where(
-            "stored_version IS NULL OR stored_version < commit_version"
-        )
         same_text = F.col("document_text").eqNullSafe(F.col("stored_text"))
-        fresh = embed(F.when(~same_text, F.col("document_text")), self._load_encoder)
-        embedding = F.when(same_text, F.col("embedding")).otherwise(fresh)
-        self._rows.upsert(newer.select(*latest.columns, embedding.alias("embedding")))
+        fresh = self._embedding(F.when(~same_text, F.col("document_text")))
+        latest = materialize(latest_changes(changes))
+        columns = "document_id string, commit_version bigint, document_text string, embedding array<float>"
+        stored = self._rows.read_or_empty(columns, latest).toDF("document_id", "stored_version", "stored_text", "kept")
+        newer = latest.join(stored, "document_id", "left").where("(stored_version >= commit_version) IS NOT TRUE")
+        embedding = F.when(same_text, F.col("kept")).otherwise(fresh).alias("embedding")
+        self._rows.upsert(over_model_tasks(newer).select(*latest.columns, embedding))
+
+    def _embedding(self, text: Column | str) -> Column:
+        if not self._encoder_checked:
+            self._check_encoder()
+            self._encoder_checked = True
+        return embed(text, self._load_encoder)
+
+    def _check_encoder(self) -> None:
+        """Record the encoder of a new index, or compare it with the record."""
+        name = getattr(self._load_encoder, "__qualname__", repr(self._load_encoder))
+        probe = self._encoder_record.spark.range(1, numPartitions=1).select(
+            F.lit(name).alias("encoder"), embed(F.lit(PROBE_TEXT), self._load_encoder).alias("probe")
+        )
+        if not self._rows.exists():
+            self._encoder_record.overwrite(probe.withColumn("dimensions", F.size("probe")))
+            return
+        recorded, offered = self._encoder_record.read().first(), np.array(probe.first().probe)
+        allowed = _PROBE_TOLERANCE * np.linalg.norm(offered)
+        if recorded.dimensions != len(offered) or np.linalg.norm(offered - recorded.probe) > allowed:
+            raise ValueError(
+                f"This index was built with another encoder: {recorded.encoder}, of {recorded.dimensions} dimensions. "
+                "Use that one, or build an index under another name."
+            )

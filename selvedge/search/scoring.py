@@ -42,18 +42,7 @@ def best_matches(queries: pa.Table, entries: pa.Table, k: int) -> Iterator[pa.Re
     )
 
 
-def nearest_pivots(vectors: pa.Array, pivots: np.ndarray, count: int) -> pa.Array:
-    """For each dense vector, the positions of the ``count`` unit-length pivots at the smallest angle."""
-    units = unit_rows(vectors)
-    nearest = [
-        np.argpartition(units[strip] @ pivots.T, -count)[:, -count:].astype(np.int32)
-        for strip in _strips(len(units), len(pivots))
-    ]
-    offsets = np.arange(len(units) + 1, dtype=np.int32) * count
-    return pa.ListArray.from_arrays(offsets, np.concatenate(nearest).ravel())
-
-
-def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
@@ -75,7 +64,7 @@ def _best_packed(cosines: np.ndarray, k: int) -> np.ndarray:
 
 
 def _dense_cosines(queries: pa.ChunkedArray, entries: pa.ChunkedArray) -> Iterator[np.ndarray]:
-    left, right = unit_rows(queries), np.ascontiguousarray(unit_rows(entries).T)
+    left, right = _unit_rows(queries), np.ascontiguousarray(_unit_rows(entries).T)
     for strip in _strips(len(queries), len(entries)):
         yield left[strip] @ right
 

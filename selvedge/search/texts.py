@@ -5,20 +5,15 @@ Queries and documents have the columns ``id`` and ``text``. Only hits that score
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from selvedge.functions.text import words
-from selvedge.operators.ranking import top_per_group
-from selvedge.search.audit import EXACT_UP_TO, audited_search
-from selvedge.search.exact import search_cells, search_few_queries, search_small_index
+from selvedge.operators.skew import lookup_join
+from selvedge.search.exact import merge_hits, search_cells, search_small_index
 from selvedge.sources.scratch import materialize
 
-# Ever wider searches: how many of a query's heaviest words are followed, to how many documents each.
-_SEARCH_WIDTHS = ((3, 16), (6, 64), (12, 256))
-_DOCUMENTS_PER_CELL = 256
+_DOCUMENTS_PER_CELL = 32
 
 
 def search_by_word_counts(queries: DataFrame, documents: DataFrame, k: int = 5) -> DataFrame:
@@ -26,25 +21,22 @@ def search_by_word_counts(queries: DataFrame, documents: DataFrame, k: int = 5)
     return search_small_index(word_counts(queries), word_counts(documents), k).where("score > 0")
 
 
-def search_by_rare_words(
-    queries: DataFrame, documents: DataFrame, k: int = 5, tolerance: float = 0.05, exact_up_to: int = EXACT_UP_TO
-) -> DataFrame:
-    """About each query's ``k`` best documents by TF-IDF cosine, losing at most a share ``tolerance`` of the score.
+def search_by_rare_words(queries: DataFrame, documents: DataFrame, k: int = 5, tolerance: float = 0.1) -> DataFrame:
+    """Each query's ``k`` best documents by TF-IDF cosine, where no hit falls short of the exact one by over a share
+    ``tolerance`` of its score. Scores are true cosines over the whole texts.
 
-    A few rare words carry most of such a cosine. So in a large archive a query follows its heaviest words to
-    the documents in which those words weigh most, and the work per query does not grow with the archive.
-    Scores are always true cosines over the whole texts.
+    A query first meets the documents that have its heaviest word, which gives it a score to beat. It then follows
+    further words until the weight of those that remain could not lift any other document above that score by more
+    than the tolerance (Turtle and Flood, 1995). Common words weigh little, so they are rarely followed.
     """
     count = documents.count()
-    query_vectors, document_vectors = _tf_idf(queries, documents, count)
-    if count <= exact_up_to:
-        return search_small_index(query_vectors, document_vectors, k).where("score > 0")
-    return audited_search(
-        query_vectors,
-        _widening_searches(query_vectors, document_vectors, count, k),
-        lambda some: search_few_queries(some, document_vectors, k).where("score > 0"),
-        lambda best: best * tolerance,
-    )
+    asked, held = _tf_idf(queries, documents, count)
+    cells = count // _DOCUMENTS_PER_CELL + 1
+    first = materialize(_follow(asked, F.slice("vector.term", 1, 1), held, cells, k))
+    to_beat = first.where(F.col("rank") == k).select("query_id", (F.col("score") / (1 - tolerance)).alias("to_beat"))
+    unsettled = asked.join(to_beat.withColumnRenamed("query_id", "id"), "id", "left").fillna({"to_beat": 0})
+    further = _follow(unsettled, F.slice("vector.term", 2, F.greatest(_needed_words() - 1, F.lit(0))), held, cells, k)
+    return merge_hits(first.unionByName(further), k).where("score > 0")
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -62,40 +54,46 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 
 def _tf_idf(queries: DataFrame, documents: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
-    """Unit-length vectors of both sides. Words that are in no document, or in all, carry no weight."""
+    """Unit-length vectors of both sides, heaviest word first. Words in no document, or in all, carry no weight."""
     texts = queries.selectExpr("id AS query_id", "text").unionByName(
         documents.selectExpr("id AS entry_id", "text"), allowMissingColumns=True
     )
-    terms = word_counts(texts).select("query_id", "entry_id", F.inline_outer("vector"))
-    # Against a written table, Spark can broadcast the rarities or else split the join on common words.
-    rarities = materialize(
-        terms.where("entry_id IS NOT NULL")
-        .groupBy("term")
-        .agg(F.log(count / F.count("*")).alias("rarity"))
-        .where("rarity > 0")
-    )
+    terms = materialize(word_counts(texts).select("query_id", "entry_id", F.inline_outer("vector")))
+    holders = terms.where("entry_id IS NOT NULL").groupBy("term")
+    rarities = materialize(holders.agg(F.log(count / F.count("*")).alias("rarity")).where("rarity > 0"))
+    unit_vector = "transform(sort_array(items, false), item -> struct(item.term, item.weight / norm AS weight))"
     vectors = materialize(
-        terms.join(rarities, "term")
+        lookup_join(terms, rarities, ["term"])
         .withColumn("weight", F.expr("weight * rarity"))
         .groupBy("query_id", "entry_id")
-        .agg(F.expr("collect_list(struct(term, weight)) AS items"), F.expr("sqrt(sum(weight * weight)) AS norm"))
-        .selectExpr(
-            "query_id", "entry_id", "transform(items, x -> struct(x.term, x.weight / norm AS weight)) AS vector"
-        )
+        .agg(F.expr("collect_list(struct(weight, term)) AS items"), F.expr("sqrt(sum(weight * weight)) AS norm"))
+        .selectExpr("query_id", "entry_id", f"{unit_vector} AS vector")
     )
     return tuple(
         vectors.selectExpr(f"{side} AS id", "vector").where("id IS NOT NULL") for side in ("query_id", "entry_id")
     )
 
 
-def _widening_searches(queries: DataFrame, documents: DataFrame, count: int, k: int) -> Iterator[DataFrame]:
-    """Words are hashed into cells, where the queries that follow them meet the documents that lead in them."""
-    cell = F.pmod("term", F.lit(count // _DOCUMENTS_PER_CELL + 1)).alias("cell")
-    postings = documents.select("id", F.inline("vector"))
-    by_weight = F.expr("sort_array(transform(vector, item -> struct(item.weight, item.term)), false).term")
-    for breadth, depth in _SEARCH_WIDTHS:
-        followed = queries.withColumn("term", F.explode(F.slice(by_weight, 1, breadth)))
-        leaders = top_per_group(postings, ["term"], [F.desc("weight"), "id"], depth)
-        wanted = leaders.join(followed.select("term").distinct(), "term").select("id", cell).distinct()
-        hits = search_cells(followed.select("id", "vector", cell), materialize(wanted.join(documents, "id")), k)
-        yield materialize(hits.where("score > 0"))
+def _needed_words() -> Column:
+    """How many of a query's words to follow, so that the length of the rest of its vector is at most ``to_beat``.
+
+    That length bounds the cosine of every document that has none of the followed words.
+    """
+    return F.expr("""
+        aggregate(
+            reverse(vector.weight),
+            struct(0D AS squares, 0 AS needed),
+            (rest, weight) -> struct(
+                rest.squares + weight * weight AS squares,
+                rest.needed + int(rest.squares + weight * weight > to_beat * to_beat) AS needed),
+            rest -> rest.needed)
+    """)
+
+
+def _follow(queries: DataFrame, terms: Column, documents: DataFrame, cells: int, k: int) -> DataFrame:
+    """Each query's best among the documents that have one of its ``terms``. They meet in the cell of that term."""
+    cell = F.pmod("term", F.lit(cells)).alias("cell")
+    followed = materialize(queries.select("id", "vector", F.explode(terms).alias("term")))
+    postings = documents.select("id", F.explode("vector.term").alias("term"))
+    wanted = lookup_join(postings, followed.select("term").distinct(), ["term"]).select("id", cell).distinct()
+    return search_cells(followed.select("id", "vector", cell), materialize(wanted.join(documents, "id")), k)

@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from selvedge.operators.ranking import fixed_sample, top_per_group
 from selvedge.operators.skew import lookup_join
-from selvedge.search.audit import EXACT_UP_TO, audited_search
-from selvedge.search.exact import rank_hits, search_cells, search_few_queries, search_small_index
-from selvedge.search.scoring import nearest_pivots, unit_rows
+from selvedge.search.exact import merge_hits, rank_hits, search_cells, search_few_queries
 from selvedge.sources.scratch import materialize
 
-# Below this many vectors per cell, moving the vectors costs more than comparing them.
-_MIN_CELL_SIZE = 1024
-# Bounds the pivot broadcast at 128 MB.
-_MAX_PIVOT_VALUES = 1 << 24
+# About how many pivots a cell is split by at most. Cells that are still too large are split again.
+_PIVOTS_PER_CELL = 2048
+_AUDITED_QUERIES = 256
+_DRAWS = 1 << 52
+
+log = logging.getLogger(__name__)
 
 
 def usable_vectors(rows: DataFrame, dimensions: int) -> DataFrame:
@@ -38,70 +37,74 @@ def group_means(vectors: DataFrame, group: str, dimensions: int) -> DataFrame:
     return means.where("id IS NOT NULL AND exists(vector, value -> value <> 0)")
 
 
-def nearest_neighbours(
-    vectors: DataFrame, dimensions: int, k: int = 5, tolerance: float = 0.025, exact_up_to: int = EXACT_UP_TO
-) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, k: int = 5, tolerance: float = 0.025) -> DataFrame:
     """For every vector, ``k`` others whose mean cosine is within ``tolerance`` of the best possible.
 
-    Sampled pivots divide the space into cells. Each vector joins the cells of its nearest pivots and is
-    compared with their members only. Dense regions receive more pivots, which keeps the cells even. Scores
-    are always true cosines.
+    Sampled pivots divide the space into cells. Each vector joins the cells of its nearest pivots and is compared
+    with their members only. Dense regions receive more pivots, which keeps the cells even. The loss is measured on
+    a sample that is searched exactly. While it is too large, the vectors that fall short are searched again with
+    twice as many cells each, and keep their best hits of all rounds. Scores are always true cosines.
     """
-    vectors = vectors.select("id", "vector")
+    vectors = vectors.select("id", "vector", F.xxhash64("vector").alias("hash"))
     # Beyond k + 1 copies of a vector, no further copy can improve anyone's neighbours.
-    entries = materialize(top_per_group(vectors, ["vector"], ["id"], k + 1))
+    entries = materialize(top_per_group(vectors, ["hash", "vector"], ["id"], k + 1))
     count, most_copies = entries.agg(F.count("*"), F.max("rank")).first()
-    if count <= exact_up_to:
-        hits = _without_self(search_small_index(entries, entries, k + 1), k)
-    else:
-        attempts = _widening_searches(entries, count, dimensions, k)
-        hits = audited_search(entries, attempts, lambda some: _exact(some, entries, k), lambda _: tolerance)
-    return hits.unionByName(_hits_of_spare_copies(vectors, entries, k)) if most_copies == k + 1 else hits
-
-
-def _widening_searches(entries: DataFrame, count: int, dimensions: int, k: int) -> Iterator[DataFrame]:
-    cell_size = max(_MIN_CELL_SIZE, math.isqrt(count))
+    due = min(k, count - 1)
+    audited = materialize(fixed_sample(entries, "id", _AUDITED_QUERIES, seed=1))
+    exact = materialize(rank_hits(search_few_queries(audited, entries, k + 1).where("query_id <> entry_id"), k))
+    # Balances the pivots that a vector is compared with against the members of its cells.
+    cell_size = 4 * math.isqrt(count) + 32
     # About what vectors without any cluster structure need, which are the hardest case.
-    memberships = max(1, math.ceil(0.8 * math.log2(count / cell_size)))
-    most_pivots = _MAX_PIVOT_VALUES // dimensions
-    while memberships * cell_size < count and memberships < most_pivots:
-        members = _assign_cells(entries, min(count * memberships // cell_size, most_pivots), memberships)
-        hits = materialize(_without_self(search_cells(members, members, k + 1), k))
-        yield hits if hits.count() == count * k else _completed(hits, entries, k)
+    memberships = max(1, math.ceil(math.log2(1 + count / cell_size)))
+    hits, queries = exact.limit(0), entries
+    while not queries.isEmpty():
+        log.info("Searching with %d cells per vector.", memberships)
+        members = _assign_cells(entries, count, count * memberships // cell_size, memberships)
+        found = search_cells(members.join(queries.select("id"), "id", "left_semi"), members, k + 1)
+        hits = materialize(merge_hits(hits.unionByName(found.where("query_id <> entry_id")), k))
+        queries = materialize(_falling_short(entries, hits, exact, due, tolerance))
         memberships *= 2
+    return hits.unionByName(_hits_of_spare_copies(vectors, entries, k)) if most_copies == k + 1 else hits
 
 
-def _assign_cells(entries: DataFrame, cells: int, memberships: int) -> DataFrame:
-    sample = fixed_sample(entries, "id", cells, seed=0).toArrow()
-    pivots = entries.sparkSession.sparkContext.broadcast(unit_rows(sample["vector"]))
+def _assign_cells(entries: DataFrame, count: int, cells: int, memberships: int) -> DataFrame:
+    """Each vector once for each of its cells, of which there are about ``cells`` in all.
 
-    @F.arrow_udf("array<int>")
-    def cells_of(vectors: pa.Array) -> pa.Array:
-        return nearest_pivots(vectors, pivots.value, memberships)
+    All vectors start in one cell. In each step more of them are pivots, and a vector moves to the cells of the
+    nearest pivots among those with which it shares a cell. Pivots are joined by cell, so there may be any number.
+    """
+    vectors = entries.select("id", "vector")
+    members = vectors.withColumn("cell", F.lit(0))
+    draw = F.pmod(F.xxhash64(F.lit(-memberships), "id"), F.lit(_DRAWS)) / _DRAWS
+    pivots = memberships
+    while pivots < cells:
+        pivots = min(cells, pivots * max(2, _PIVOTS_PER_CELL // memberships))
+        nearest = search_cells(members, members.where(draw < pivots / count), memberships)
+        homes = nearest.groupBy(F.col("query_id").alias("id")).agg(F.collect_list("entry_id").alias("cells"))
+        members = materialize(vectors.join(homes, "id")).select("id", "vector", F.explode("cells").alias("cell"))
+    return members
 
-    assigned = materialize(entries.select("id", "vector", cells_of("vector").alias("cells")))
-    return assigned.select("id", "vector", F.explode("cells").alias("cell"))
 
+def _falling_short(entries: DataFrame, hits: DataFrame, exact: DataFrame, due: int, tolerance: float) -> DataFrame:
+    """The ids to search again: those that lack hits, and, if the audited vectors lose too much on average, all that
+    score no better than one of these which lost too much."""
 
-def _completed(hits: DataFrame, entries: DataFrame, k: int) -> DataFrame:
-    """Search exactly for the outliers whose cells hold fewer than ``k`` other vectors."""
-    served = hits.where(F.col("rank") == k).select("query_id")
-    outliers = materialize(entries.join(served.toDF("id"), "id", "left_anti"))
-    return materialize(hits.join(served, "query_id", "left_semi").unionByName(_exact(outliers, entries, k)))
+    def totals(some: DataFrame, name: str) -> DataFrame:
+        return some.groupBy(F.col("query_id").alias("id")).agg(F.sum("score").alias(name), F.count("*").alias("hits"))
+
+    found = entries.select("id").join(totals(hits, "found"), "id", "left").fillna(0)
+    loss = F.col("best") - F.col("found")
+    audit = found.join(F.broadcast(totals(exact, "best").drop("hits")), "id")
+    worst_allowed = due * tolerance
+    cut = F.when(F.avg(loss) > worst_allowed, F.max(F.when(loss > worst_allowed, F.round("found", 6))))
+    return found.where((F.col("hits") < due) | (F.round("found", 6) <= F.lit(audit.agg(cut).first()[0]))).select("id")
 
 
 def _hits_of_spare_copies(vectors: DataFrame, entries: DataFrame, k: int) -> DataFrame:
     """A copy that was left out of the search has the first ``k`` copies of its vector as neighbours."""
-    searched = entries.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("copies"))
-    spare = lookup_join(vectors, searched.where(F.size("copies") > k), ["vector"]).where(f"id > get(copies, {k})")
+    searched = entries.groupBy("hash", "vector").agg(F.sort_array(F.collect_list("id")).alias("copies"))
+    crowded = searched.where(F.size("copies") > k)
+    spare = lookup_join(vectors, crowded, ["hash", "vector"]).where(f"id > get(copies, {k})")
     return spare.select("id", F.posexplode(F.slice("copies", 1, k))).selectExpr(
         "id AS query_id", "pos + 1 AS rank", "col AS entry_id", "1D AS score"
     )
-
-
-def _exact(queries: DataFrame, entries: DataFrame, k: int) -> DataFrame:
-    return _without_self(search_few_queries(queries, entries, k + 1), k)
-
-
-def _without_self(hits: DataFrame, k: int) -> DataFrame:
-    return rank_hits(hits.where("query_id <> entry_id"), k)

@@ -2,68 +2,89 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from selvedge.operators.latest import latest_per_key
-from selvedge.sources.lakehouse import Table
-from selvedge.sources.scratch import cached
+from selvedge.sources.lakehouse import Lakehouse, Table
 
-# Session setting: how many buckets a new table gets, by default one per core. One task rewrites a bucket.
-TABLE_BUCKETS = "spark.selvedge.tableBuckets"
-_BUCKET_PREFIX = "bucket_of_"
+# Session setting: changes are folded into the base once they exceed both these bytes and half of the base.
+COMPACTION_BYTES = "spark.selvedge.compactionBytes"
+_DEFAULT_COMPACTION_BYTES = 64 << 20
+_UPSERT = "_upsert"
 
 
 class KeyedTable:
-    """A table with one row per key, partitioned by a hash so that an upsert rewrites only the buckets it hits.
+    """One row per key, kept as a base table and a table ``<name>_changes`` of the rows that were upserted since.
 
-    Repeating an upsert changes nothing, so one that was interrupted is simply run again. To delete a key,
-    upsert a row that marks it as deleted: the mark is what keeps a late, older row from bringing it back.
+    An upsert only appends its own rows, and reading takes the newest row of each key. Repeating an upsert changes
+    nothing, so one that was interrupted is simply run again. To delete a key, upsert a row that marks it as deleted:
+    the mark is what keeps a late, older row from bringing it back.
 
     Args:
-        table: Where the rows are stored.
+        lakehouse, layer, name: Where the rows are stored.
         key: The columns that identify a row. Null is a value like any other.
-        bucket_by: The key columns to hash, all by default. Naming only a date keeps recent changes together.
+        newest_by: A stored row stays if it is greater in these columns than the one that is upserted.
     """
 
-    def __init__(self, table: Table, key: Sequence[str], bucket_by: Sequence[str] = ()):
-        self.table = table
-        self.key = list(key)
-        self._bucket_by = list(bucket_by or key)
-
-    @property
-    def bucket_column(self) -> str:
-        """The partition column. Its name holds the number of buckets, so an existing table keeps its own."""
-        if self.table.exists():
-            return self.table.read().columns[-1]
-        spark = self.table.spark
-        return _BUCKET_PREFIX + spark.conf.get(TABLE_BUCKETS, str(spark.sparkContext.defaultParallelism))
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop(self.bucket_column)
-
-    def read_or_empty(self, schema: str) -> DataFrame:
-        """The columns that the schema lists; no rows before the first upsert."""
-        empty = self.table.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
-        return self.table.read().select(*empty.columns) if self.table.exists() else empty
-
-    def upsert(self, changes: DataFrame, newest_by: Sequence[str] = ()) -> DataFrame:
-        """Store changes that have one row per key, and return all rows of the buckets that they fell in.
-
-        A change replaces the stored row, unless that row is greater in the columns ``newest_by``.
-        """
-        bucket = self.bucket_column
-        buckets = int(bucket.removeprefix(_BUCKET_PREFIX))
-        placed = changes.withColumn(bucket, F.pmod(F.xxhash64(*self._bucket_by), F.lit(buckets)).cast("int"))
-        if not self.table.exists():
-            return self.table.replace_partitions(placed.repartitionById(buckets, bucket), bucket).read()
-        with cached(placed):
-            touched = F.col(bucket).isin(placed.agg(F.collect_set(bucket)).first()[0])
-            incoming = placed.withColumn("_incoming", F.lit(True))
-            versions = self.table.read().where(touched).unionByName(incoming, allowMissingColumns=True)
-            by_bucket = versions.repartitionById(buckets, bucket)
-            merged = latest_per_key(by_bucket, [bucket, *self.key], [*newest_by, "_incoming"])
-            self.table.replace_partitions(merged.drop("_incoming"), bucket)
-        return self.table.read().where(touched)
+    def __init__(self, lakehouse: Lakehouse, layer: str, name: str, key: Sequence[str], newest_by: Sequence[str] = ()):
+        self.base = lakehouse.table(layer, name)
+        self.changes = lakehouse.table(layer, f"{name}_changes")
+        self._key = list(key)
+        self._newest_by = list(newest_by)
+
+    def exists(self) -> bool:
+        return self.base.exists()
+
+    def state(self) -> str:
+        """A value that changes with every write."""
+        return hashlib.sha256(repr(sorted(self.base.files() + self.changes.files())).encode()).hexdigest()
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``keys``, only those whose key is among them, which are picked before any shuffle."""
+
+        def stored(table: Table) -> DataFrame:
+            return table.read() if keys is None else self._compared(table.read(), keys, "left_semi")
+
+        if not self.changes.files():
+            return stored(self.base)
+        base, changes, order = stored(self.base), stored(self.changes), [*self._newest_by, _UPSERT]
+        if self._newest_by:
+            return latest_per_key(base.unionByName(changes, allowMissingColumns=True), self._key, order).drop(_UPSERT)
+        newest = latest_per_key(changes, self._key, order).drop(_UPSERT)
+        return self._compared(base, self.changes.read(), "left_anti").unionByName(newest, allowMissingColumns=True)
+
+    def read_or_empty(self, schema: str, keys: DataFrame | None = None) -> DataFrame:
+        """Like ``read``, for the columns that the schema lists; no rows before the first upsert."""
+        empty = self.base.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
+        return self.read(keys).select(*empty.columns) if self.exists() else empty
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Store rows that have distinct keys."""
+        if not self.exists():
+            self.base.overwrite(rows)
+            return
+        # Every upsert that has rows adds files, so their number orders the upserts.
+        self.changes.append(rows.withColumn(_UPSERT, F.lit(len(self.changes.files()))))
+        least = int(self.base.spark.conf.get(COMPACTION_BYTES, str(_DEFAULT_COMPACTION_BYTES)))
+        if self.changes.size_in_bytes() > max(least, self.base.size_in_bytes() // 2):
+            self.compact()
+        elif self.changes.is_fragmented():
+            newest = latest_per_key(self.changes.read(), self._key, [*self._newest_by, _UPSERT])
+            self.changes.overwrite(newest.withColumn(_UPSERT, F.lit(0)))
+
+    def compact(self) -> None:
+        """Fold the changes into the base. A stop between the two writes only leaves them to be applied again."""
+        self.base.overwrite(self.read().hint("rebalance").sortWithinPartitions(*self._key))
+        if self.changes.exists():
+            self.changes.overwrite(self.changes.read().limit(0))
+
+    def _compared(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return rows.join(keys.select(self._whole_key().alias("_key")), self._whole_key() == F.col("_key"), how)
+
+    def _whole_key(self) -> Column:
+        # Inside a struct, nulls equal each other.
+        return F.struct(*self._key)

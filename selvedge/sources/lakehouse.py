@@ -3,16 +3,23 @@
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 from collections.abc import Mapping, Sequence
-from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from selvedge.sources import storage
 from selvedge.sources.schemas import quoted
 from selvedge.sources.scratch import scratch_folder
 
+# An empty file with this prefix and a number marks a folder as the complete result of that overwrite.
+_GENERATION = "_generation_"
+_SMALL_FILE_BYTES = 8 << 20
+# Session setting: how many files a table may have before their being small is a reason to merge them.
+MAX_SMALL_FILES = "spark.selvedge.maxSmallFiles"
+_DEFAULT_MAX_SMALL_FILES = 256
+
 
 class Lakehouse:
     """Namespaces named ``<name>_<layer>``, whose tables are stored at ``<root>/<layer>/<table>``.
@@ -23,8 +30,9 @@ class Lakehouse:
 
     def __init__(self, spark: SparkSession, root: str, name: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/") if urlparse(root).scheme else os.path.abspath(root)
+        self.root = storage.qualified(spark, root)
         self.name = name or f"selvedge_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        self._tables: dict[tuple[str, str], Table] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Lakehouse:
@@ -32,7 +40,7 @@ class Lakehouse:
         return cls(spark, scratch_folder(spark))
 
     def table(self, layer: str, name: str) -> Table:
-        return Table(self, layer, name)
+        return self._tables.setdefault((layer, name), Table(self, layer, name))
 
 
 class Table:
@@ -40,6 +48,9 @@ class Table:
 
     Columns are matched by name. Stored columns keep their type and never disappear; rows that lack one are
     null there. A table has one writer at a time.
+
+    Its files lie in one of two folders, ``a`` and ``b``. An overwrite fills the other one and switches to it only
+    after it has succeeded, so a failure leaves the old rows in place.
     """
 
     def __init__(self, lakehouse: Lakehouse, layer: str, name: str):
@@ -50,29 +61,34 @@ class Table:
         self.location = f"{self._namespace_location}/{name}"
         self._is_defined = False
 
+    @property
+    def folder(self) -> str:
+        """Where the table's current files are."""
+        return self._folder_of(self._generation())
+
     def exists(self) -> bool:
-        """Whether there is such a table. Files left by a session without a metastore are registered again."""
-        self._is_defined = self._is_defined or self.spark.catalog.tableExists(self.identifier)
+        """Whether there is such a table. The files decide: a catalog that lacks them or lags behind is corrected."""
         if self._is_defined:
             return True
-        entries = self._visible_entries()
-        if not entries:
-            return False
-        partition_by = [entries[0].partition("=")[0]] if "=" in entries[0] else []
-        self._define(self.spark.read.parquet(self.location, mergeSchema=True).schema, self.location, partition_by)
-        if partition_by:
-            self.spark.catalog.recoverPartitions(self.identifier)
-        return True
+        generation = self._generation()
+        folder = self._folder_of(generation)
+        if self.spark.catalog.tableExists(self.identifier):
+            self._is_defined = True
+            if generation and self._described()["location"][-1] != folder[-1]:
+                self._switch_to(folder, self._partitioning(folder))
+        elif storage.matching(self.spark, f"{folder}/[^_.]*"):
+            self._define(self.spark.read.parquet(folder, mergeSchema=True).schema, folder, self._partitioning(folder))
+        return self._is_defined
 
     def create(self, schema: StructType | str) -> Table:
         """Create the table, empty, unless it exists."""
         if not self.exists():
-            self._define(schema, self.location)
+            self._define(schema, self.folder)
         return self
 
     def link(self, path: str, schema: str) -> Table:
         """Give this name to files that another process maintains, in order to read them without a copy."""
-        self._define(schema, path if urlparse(path).scheme else os.path.abspath(path))
+        self._define(schema, storage.qualified(self.spark, path))
         return self
 
     def read(self) -> DataFrame:
@@ -80,14 +96,37 @@ class Table:
             raise LookupError(f"Nothing has been stored at {self.location} yet.")
         return self.spark.table(self.identifier)
 
+    def files(self) -> list[str]:
+        return self.read().inputFiles() if self.exists() else []
+
+    def size_in_bytes(self) -> int:
+        return storage.size_in_bytes(self.spark, self.folder)
+
+    def is_fragmented(self) -> bool:
+        """Whether the table has many files that are small on average, so that rewriting it pays."""
+        most = int(self.spark.conf.get(MAX_SMALL_FILES, str(_DEFAULT_MAX_SMALL_FILES)))
+        files = len(self.files())
+        return files > most and self.size_in_bytes() < files * _SMALL_FILE_BYTES
+
     def refresh(self) -> Table:
-        """Forget the cached file listing, in order to see what another session has written."""
+        """Look at the storage again, in order to see what another session has written."""
+        self._is_defined = False
         if self.exists():
             self.spark.catalog.refreshTable(self.identifier)
         return self
 
-    def overwrite(self, rows: DataFrame) -> Table:
-        return self._insert(rows, overwrite=True)
+    def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Table:
+        """Replace all rows, or none if the write fails. ``rows`` may be derived from this table."""
+        generation = self._generation() + 1
+        folder = self._folder_of(generation)
+        stored = self._as_stored(rows) if self.exists() else rows
+        stored.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", partition_by or None)
+        storage.touch(self.spark, f"{folder}/{_GENERATION}{generation}")
+        if self._is_defined:
+            self._switch_to(folder, partition_by)
+        else:
+            self._define(rows.schema, folder, partition_by)
+        return self
 
     def append(self, rows: DataFrame) -> Table:
         return self._insert(rows, overwrite=False)
@@ -97,53 +136,67 @@ class Table:
         return self.append(self.spark.range(1, numPartitions=1).withColumns(dict(values)).select(*values))
 
     def replace_partitions(self, rows: DataFrame, partition_by: str) -> Table:
-        """Overwrite only the partitions that occur in ``rows``, which may be derived from this table.
-
-        The new files are staged and take the place of the old ones after every task has succeeded.
-        """
+        """Overwrite only the partitions that occur in ``rows``. After a failure, repeat it with the same rows."""
         return self._insert(rows, overwrite=True, partition_by=[partition_by])
 
     def _insert(self, rows: DataFrame, overwrite: bool, partition_by: Sequence[str] = ()) -> Table:
         if not self.exists():
-            self._define(rows.schema, self.location, partition_by)
-        given = {column.lower() for column in rows.columns}
-        in_stored_order = [
-            quoted(column) if column.lower() in given else f"NULL AS {quoted(column)}"
-            for column in self._widen_to(rows.schema)
-        ]
-        rows.selectExpr(*in_stored_order).write.insertInto(self.identifier, overwrite)
+            self._define(rows.schema, self.folder, partition_by)
+        self._as_stored(rows).write.insertInto(self.identifier, overwrite)
         if rows.sparkSession is not self.spark:
-            # Micro-batches write through a copy of the session, which caches file listings separately.
-            self.refresh()
+            # Micro-batches write through a copy of the session, and each session caches what it knows of a table.
+            self.spark.catalog.refreshTable(self.identifier)
+            rows.sparkSession.catalog.refreshTable(self.identifier)
         return self
 
-    def _widen_to(self, schema: StructType) -> list[str]:
-        """Add the columns that the table lacks, and return all of its columns in their stored order."""
-        columns = self.read().columns
-        known = {column.lower() for column in columns}
-        new = StructType([field for field in schema if field.name.lower() not in known])
-        if not new:
-            return columns
-        self.spark.sql(f"ALTER TABLE {self.identifier} ADD COLUMNS ({_column_list(new)})")
-        return self.read().columns
-
-    def _define(self, schema: StructType | str, location: str, partition_by: Sequence[str] = ()) -> None:
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        """The rows in the table's order of columns and in its types, after adding the columns that it lacks."""
+        known = {column.lower() for column in self.read().columns}
+        if new := StructType([field for field in rows.schema if field.name.lower() not in known]):
+            self.spark.sql(f"ALTER TABLE {self.identifier} ADD COLUMNS ({_column_list(new)})")
+        schema = self.read().schema
+        given = {column.lower() for column in rows.columns}
+        absent = (f"NULL AS {quoted(column)}" for column in schema.names if column.lower() not in given)
+        return rows.selectExpr("*", *absent).to(schema)
+
+    def _generation(self) -> int:
+        marks = storage.matching(self.spark, f"{self.location}/[ab]/{_GENERATION}*")
+        return max((int(mark.removeprefix(_GENERATION)) for mark in marks), default=0)
+
+    def _folder_of(self, generation: int) -> str:
+        return f"{self.location}/{'ab'[generation % 2]}"
+
+    def _partitioning(self, folder: str) -> list[str]:
+        return [name.partition("=")[0] for name in storage.matching(self.spark, f"{folder}/*=*")[:1]]
+
+    def _described(self) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier} AS JSON").first()[0])
+
+    def _switch_to(self, folder: str, partition_by: Sequence[str]) -> None:
+        # Should the switch fail, the next use of the table tries it again.
+        self._is_defined = False
+        if partition_by:
+            # The catalog keeps a location for each partition. Dropping the entry leaves the files alone.
+            schema = self.spark.table(self.identifier).schema
+            self.spark.sql(f"DROP TABLE {self.identifier}")
+            self._define(schema, folder, partition_by)
+        else:
+            self.spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION {_text(folder)}")
+            self._is_defined = True
+
+    def _define(self, schema: StructType | str, folder: str, partition_by: Sequence[str] = ()) -> None:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._namespace} LOCATION {_text(self._namespace_location)}")
         layout = ""
         if partition_by:
             layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(partition_by)})"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.identifier} ({_column_list(schema)}) "
-            f"USING parquet {layout} LOCATION {_text(location)}"
+            f"USING parquet {layout} LOCATION {_text(folder)}"
         )
+        if partition_by and self._partitioning(folder):
+            self.spark.catalog.recoverPartitions(self.identifier)
         self._is_defined = True
 
-    def _visible_entries(self) -> list[str]:
-        """Names of the data files or partition folders at the table's location."""
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.location}/[^_.]*")
-        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
-        return [status.getPath().getName() for status in found or ()]
-
 
 def _column_list(schema: StructType | str) -> str:
     return schema if isinstance(schema, str) else schema.toNullable().toDDL()

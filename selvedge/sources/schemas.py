@@ -37,6 +37,11 @@ SCHEMAS = {
         "document_id string, document_text string, season string, change_type string, "
         "commit_version bigint, committed_at timestamp"
     ),
+    "priced_sales_raw": (
+        "sale_id bigint, sku string, market string, unit_price string, units_sold string, sale_date string, "
+        "ingestion_run_id string, ingested_at timestamp"
+    ),
+    "collection_skus": "collection_id string, sku string, linked_at timestamp",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 

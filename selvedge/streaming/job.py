@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from selvedge.sources.files import read_arrivals
 from selvedge.sources.lakehouse import Lakehouse, Table
 
 BATCH_ID = "batch_id"
+_MERGED_FILE_BYTES = 128 << 20
 
 
 class StreamJob(ABC):
@@ -63,6 +65,15 @@ class StreamJob(ABC):
         return self.start(read_arrivals(self.lakehouse.spark, folder, self.source, files_per_batch), every)
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> Table:
-    """Append a micro-batch as a partition of its own, so that running it again replaces it."""
+def append_once(table: Table, rows: DataFrame, batch_id: int, cluster_by: Sequence[str] = ()) -> Table:
+    """Append a micro-batch as a partition of its own, so that running it again replaces it.
+
+    When the table has come to consist of many small files, the earlier batches, which Spark never runs again, are
+    first merged into the partition of the last of them. Ordering them by ``cluster_by`` lets scans skip files.
+    """
+    if table.is_fragmented():
+        earlier = table.read().where(F.col(BATCH_ID) < batch_id).withColumn(BATCH_ID, F.lit(batch_id - 1))
+        files = 1 + table.size_in_bytes() // _MERGED_FILE_BYTES
+        merged = earlier.repartitionByRange(files, *cluster_by) if cluster_by else earlier.repartition(files)
+        table.overwrite(merged.sortWithinPartitions(BATCH_ID, *cluster_by), [BATCH_ID])
     return table.replace_partitions(rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long")), BATCH_ID)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from selvedge.functions.dates import utc_week
 from selvedge.operators.approvals import DECISION_ORDER, MILESTONES_TYPE, state_from_milestones, weekly_milestones
 from selvedge.operators.requests import triage
+from selvedge.operators.skew import lookup_join
 from selvedge.sources.keyed_table import KeyedTable
 from selvedge.sources.lakehouse import Lakehouse
 from selvedge.streaming.job import BATCH_ID, StreamJob, append_once
@@ -48,15 +49,14 @@ class ApprovalStages(StreamJob):
     def __init__(self, lakehouse: Lakehouse):
         super().__init__(lakehouse)
         self._journal = lakehouse.table("silver", "decision_journal")
-        self._stages = KeyedTable(lakehouse.table("gold", "approval_state_live"), ["collection_id"])
+        self._stages = KeyedTable(lakehouse, "gold", "approval_state_live", ["collection_id"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.select("collection_id", *DECISION_ORDER, utc_week("decided_at").alias("week"))
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        journal = append_once(self._journal, batch, batch_id).read()
+        journal = append_once(self._journal, batch, batch_id, cluster_by=["week", "collection_id"]).read()
         reopened = self.set_aside("reopened", self._reopened_by(journal.where(F.col(BATCH_ID) == batch_id)))
-        # With only a write after it, Spark is free to split this join where one collection is hot.
         unsettled = self.set_aside("unsettled", self._unsettled(journal, reopened))
         milestones = weekly_milestones(unsettled).join(reopened, "collection_id")
         whole = milestones.select("collection_id", F.concat("settled", "weeks").alias("weeks"))
@@ -83,4 +83,4 @@ class ApprovalStages(StreamJob):
         earliest = reopened.agg(F.min("since")).first()[0]
         recent = journal.where(F.col("week") >= F.lit(earliest))
         resumption = reopened.selectExpr("collection_id", "since", "try_element_at(settled.stage, -1) AS from_stage")
-        return recent.join(resumption, "collection_id").where("week >= since")
+        return lookup_join(recent, resumption, ["collection_id"]).where("week >= since")

@@ -45,8 +45,7 @@ class DailySentiment(StreamJob):
 
     def __init__(self, lakehouse: Lakehouse):
         super().__init__(lakehouse)
-        table = lakehouse.table("gold", "daily_sentiment_live")
-        self._days = KeyedTable(table, ["day", "platform", "hashtag"], bucket_by=["day"])
+        self._days = KeyedTable(lakehouse, "gold", "daily_sentiment_live", ["day", "platform", "hashtag"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return daily_sentiment(SOCIAL_LISTENING.conform(rows))

@@ -39,14 +39,15 @@ class SupplyPosition(StreamJob):
     def __init__(self, lakehouse: Lakehouse):
         super().__init__(lakehouse)
         self._inventory = lakehouse.table("silver", INVENTORY.name)
-        self._positions = KeyedTable(lakehouse.table("gold", "supply_position_live"), ["sku"])
+        self._positions = KeyedTable(lakehouse, "gold", "supply_position_live", ["sku"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return demand_per_sku(SALES_HISTORY.conform(rows))
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        stock = stock_per_sku(self._inventory.refresh().read())
-        self._positions.upsert(with_risk(batch.join(stock, "sku", "left")))
+        sold = self.set_aside("sold", batch)
+        stock = stock_per_sku(self._inventory.refresh().read().join(sold, "sku", "left_semi"))
+        self._positions.upsert(with_risk(sold.join(stock, "sku", "left")))
 
     def current(self) -> DataFrame:
         return self._positions.read()

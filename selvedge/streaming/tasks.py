@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from selvedge.operators.skew import lookup_join
 from selvedge.operators.tasks import FINAL_EVENT, interpret_lines, task_outcomes
 from selvedge.sources.keyed_table import KeyedTable
 from selvedge.sources.lakehouse import Lakehouse
@@ -28,17 +29,20 @@ class TaskAnswers(StreamJob):
     def __init__(self, lakehouse: Lakehouse):
         super().__init__(lakehouse)
         self._journal = lakehouse.table("chat", "line_journal")
-        self._tasks = KeyedTable(lakehouse.table("chat", "task_answers_live"), ["task_id"])
+        self._tasks = KeyedTable(lakehouse, "chat", "task_answers_live", ["task_id"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return interpret_lines(rows, "context_id", "model_text")
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        journal = append_once(self._journal, batch, batch_id).read()
+        # Unlike its partition, a line keeps this number when old batches are merged.
+        numbered = batch.withColumn("arrived_in", F.lit(batch_id).cast("long"))
+        journal = append_once(self._journal, numbered, batch_id, cluster_by=["arrived_in", "task_id"]).read()
         affected = self.set_aside("affected", self._affected_by(journal.where(F.col(BATCH_ID) == batch_id)))
         due = affected.where("announced")
         since = due.agg(F.coalesce(F.min("first_batch"), F.lit(batch_id))).first()[0]
-        outcomes = task_outcomes(journal.where(F.col(BATCH_ID) >= since).join(due, "task_id", "left_semi"))
+        recent = journal.where((F.col(BATCH_ID) >= since) & (F.col("arrived_in") >= since))
+        outcomes = task_outcomes(lookup_join(recent, due.select("task_id"), ["task_id"], "left_semi"))
         self._tasks.upsert(affected.join(outcomes.select(*_ANSWER_COLUMNS), "task_id", "left"))
 
     def current(self) -> DataFrame:

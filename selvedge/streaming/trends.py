@@ -27,7 +27,7 @@ class TrendCounts(StreamJob):
     def __init__(self, lakehouse: Lakehouse, expectations: Rules = EXPECTATIONS):
         super().__init__(lakehouse)
         self._expectations = expectations
-        self._counts = KeyedTable(lakehouse.table("flow", "trend_counts_live"), [*TREND, "failed_rules"])
+        self._counts = KeyedTable(lakehouse, "flow", "trend_counts_live", [*TREND, "failed_rules"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*TREND, failed_rules(self._expectations).alias("failed_rules")).agg(

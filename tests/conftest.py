@@ -34,6 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     """A sample data set under TEST_DATA_DIR: the smallest, unless TEST_DATA_SET names another."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample data sets.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_DATA_SET", "sf0.001"))
 
 

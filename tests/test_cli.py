@@ -17,16 +17,21 @@ def test_a_lakehouse_is_built_and_put_to_use(spark, lakehouse, tmp_path, capsys)
     main(["index", *root])
     assert indexing.trend_index(lakehouse).read().count() == gold.table(lakehouse, "trends").read().count() > 0
 
-    main(["stream", "current_stock", "--data", lakehouse.table("bronze", "inventory_raw").location, *root])
+    main(["stream", "current_stock", "--data", lakehouse.table("bronze", "inventory_raw").folder, *root])
     assert CurrentStock(lakehouse).current().count() == 200
 
-    request = {"request_id": 1, "collection_id": "c", "brief": "Coats", "materials": ["Silk"], "submitted_at": at(0)}
+    request = {"request_id": 1, "collection_id": "c", "brief": "Boxy", "materials": ["Silk"], "submitted_at": at(0)}
     table(spark, "collection_requests", request).write.parquet(f"{feeds[1]}/collection_requests.parquet")
+    link = {"collection_id": "c", "sku": "planned"}
+    table(spark, "collection_skus", link).write.parquet(f"{feeds[1]}/collection_skus.parquet")
     main(["curate", *feeds, *root])
     entities = ("collections", "materials", "garments")
-    assert [lakehouse.table("gold", name).read().count() for name in entities] == [1, 1, 200]
+    assert [lakehouse.table("gold", name).read().count() for name in entities] == [1, 1, 201]
     main(["review", *feeds, *root, "--model", "selvedge.operators.inference:load_echo_model"])
-    assert lakehouse.table("gold", "collection_reviews").read().first().trend_proposal.startswith("Brief: Coats")
+    proposal = lakehouse.table("gold", "collection_reviews").read().first().trend_proposal
+    assert proposal.startswith("Brief: Boxy") and "Silhouette: Boxy" in proposal
+    main(["search", *feeds, *root])
+    assert lakehouse.table("gold", "trend_hits").read().count() == 5
 
     main(["train", "segments", *root])
     assert "sku_segments_model" in capsys.readouterr().out

@@ -138,3 +138,13 @@ def test_risk_follows_the_ratio_at_two_places(spark):
         (5, None): (None, "unknown"),
     }
     check(spark, assess, cases, "array<bigint>")
+
+
+def test_the_last_of_a_repeated_key_counts_on_both_paths_of_the_parser(spark):
+    documents = [
+        '{"a": "first", "k": 1, "k": {"a": 1, "a": "{\\"a\\":"}, "\\u0061": "last", "b": {"c": 1, "c": 2}}',
+        '{"id": 1, "id": 1, "a": "last", "b": "another shape"}',
+    ]
+    padded = [document + padding for document in documents for padding in ("", " ")]
+    parsed = evaluate(spark, lambda value: payloads.json_fields(value, "a: string, b: struct<c: int>"), padded)
+    assert [(fields.a, fields.b and fields.b.c) for fields in parsed] == [("last", 2)] * 2 + [("last", None)] * 2

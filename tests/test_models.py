@@ -12,7 +12,8 @@ from selvedge.models import demand, pricing, segments
 from selvedge.models.holdout import split_rows
 from selvedge.models.registry import ModelRegistry
 from selvedge.operators.supply import forecast_position
-from tests.helpers import rows_of
+from selvedge.queries import models
+from tests.helpers import physical_plan, rows_of, table
 
 SMALL_FOREST = demand.ForestSettings(n_estimators=10)
 
@@ -73,6 +74,29 @@ def test_the_logged_scores_are_those_of_the_reloaded_model_on_held_out_rows(sale
     assert run.r2_score > max(0.9, run.baseline_r2 - 0.05)
 
 
+@pytest.mark.parametrize(
+    ("markets", "level"),
+    [(2, "IF((month(sale_date) BETWEEN 3 AND 8) = (market = 0), 20, 10)"), (400, "pmod(hash(market), 40)")],
+    ids=["opposite seasons", "400 markets"],
+)
+def test_the_forest_keeps_up_with_the_means_per_market_and_month(spark, seasons, registry, markets, level):
+    dated = spark.range(60_000).selectExpr(
+        "id", f"id % {markets} AS market", "date_add(DATE'2025-07-01', pmod(hash(id, 1), 365)) AS sale_date"
+    )
+    sales = dated.selectExpr("string(market)", "sale_date", f"{level} + pmod(hash(id, 2), 10) AS units_sold")
+    demand.train(sales, seasons, registry, SMALL_FOREST)
+    run = demand.training_runs(registry).first()
+    assert run.baseline_r2 > 0.7 and run.r2_score >= run.baseline_r2 - 0.05
+    assert 1 - run.r2_score <= 1.1 * (1 - run.baseline_r2)
+
+
+def test_scoring_reads_the_sales_once_and_does_not_shuffle_them(sales, seasons, registry):
+    demand.train(sales, seasons, registry, demand.ForestSettings(n_estimators=1))
+    scored = demand.scored_sales(sales, seasons, demand.load_newest(registry))
+    plan = physical_plan(scored)
+    assert plan.count("Range (") == 1 and "SortMergeJoin" not in plan and "hashpartitioning(order_id" not in plan
+
+
 def test_every_tree_sees_a_cell_that_holds_a_third_of_the_orders(sales, seasons, registry):
     copies = sales.limit(3000).selectExpr("'US' AS market", "500 AS units_sold")
     demand.train(sales.unionByName(copies, allowMissingColumns=True), seasons, registry, SMALL_FOREST)
@@ -103,7 +127,7 @@ def test_nothing_is_trained_without_rows(sales, seasons, registry):
     assert demand.forecast(nothing, seasons, demand.load_newest(registry)).isEmpty()
     profiles = segments.seasonal_profiles(nothing)
     assert segments.with_segments(profiles, segments.train(profiles, registry)).isEmpty()
-    assert pricing.train(pricing.price_responses(sales.selectExpr("*", "9.5D AS unit_price")), registry) is None
+    assert pricing.train(nothing.selectExpr("*", "9.5D AS unit_price"), registry) is None
     assert registry.runs().isEmpty()
 
 
@@ -127,15 +151,26 @@ def test_segments_are_a_k_means_solution(spark, registry, distinct):
         assert len(KMeansModel.load(saved).clusterCenters()) == len(means)
 
 
-def test_price_sensitivity_is_measured_within_skus(spark, registry):
-    # Costly SKUs sell more here, so a line through all orders would slope the wrong way.
-    orders = [
-        (str(level), level**2 * factor**-1.5, level * factor)
-        for level in (1.0, 10.0, 100.0)
-        for factor in (0.7, 0.9, 1.0, 1.2)
-    ]
-    orders += [("one price", 4.0, 20.0), ("one price", 6.0, 20.0), ("1.0", -1.0, 1.0), ("1.0", 1.0, None)]
-    responses = pricing.price_responses(spark.createDataFrame(orders, ["sku", "units_sold", "unit_price"]))
-    common = pricing.train(responses, registry)
-    assert common == pytest.approx(-1.5) == registry.runs(pricing.MODEL_NAME).first().metrics["elasticity"]
-    assert [row.elasticity for row in pricing.with_elasticity(responses, common).collect()] == pytest.approx([-1.5] * 4)
+def priced_sales(spark):
+    """Units are 3600 over the price in ES, and twice that in JP, whose currency is a hundredth."""
+    orders = [("a", "ES", price, 3600 // price) for price in (10, 20, 20, 45)]
+    orders += [("a", "JP", 100 * price, 7200 // price) for price in (30, 60)]
+    orders += [("a", "ES", price, 5) for price in ("0", "-1", "NaN", "Infinity", "45,00", None)]
+    orders += [("a", "ES", 9, -1), ("a", None, 9, 1), (None, "ES", 9, 1)]
+    orders += [("one price", "ES", 0.1, 4), ("one price", "ES", "1e-1", 6), ("one price", "JP", 7, 1)]
+    orders += [("steady", "ES", 3, 7), ("steady", "ES", 4, 7), ("steady", "JP", 5, 9)]
+    fields = ("sku", "market", "unit_price", "units_sold")
+    return table(spark, "priced_sales_raw", *(dict(zip(fields, order)) for order in orders))
+
+
+def test_the_price_query_recovers_a_planted_elasticity(spark, tmp_path):
+    priced_sales(spark).write.parquet(str(tmp_path / "priced_sales_raw.parquet"))
+    by_sku = sorted(map(tuple, models.price_sensitivity_model(spark, str(tmp_path)).collect()))
+    assert by_sku == [("a", 6, 2, -1.0, 1.0), ("one price", 3, 2, None, None), ("steady", 3, 2, 0.0, None)]
+
+
+def test_the_reloaded_price_model_predicts_units(spark, registry):
+    assert [pricing.train(pricing.usable_orders(priced_sales(spark)), registry) for _ in range(2)] == [1, 2]
+    offers = [("a", "JP", 900.0), ("a", "US", 9.0), ("one price", "JP", 70.0)]
+    predicted = pricing.load_newest(registry).predict(spark.createDataFrame(offers, ["sku", "market", "unit_price"]))
+    assert [row.predicted_units for row in sorted(predicted.collect())] == [pytest.approx(800), None, pytest.approx(1)]

@@ -52,3 +52,11 @@ def test_versions_of_a_key_are_reduced_before_the_shuffle(plan_of):
 def test_sales_are_not_shuffled_to_get_their_features(plan_of):
     plan = plan_of("demand_features")
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_a_required_value_is_read_once(plan_of):
+    assert plan_of("supply_position").count("RLIKE(units_sold") == 1
+
+
+def test_the_rollup_does_not_shuffle_payloads(plan_of):
+    assert not re.search(r"Exchange hashpartitioning\([^)]*payload", plan_of("market_demand_rollup"))

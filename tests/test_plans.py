@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from selvedge.operators.feeds import TREND_SIGNALS
 from selvedge.operators.trends import trend_strength
-from selvedge.plans import audit, flow, gold, merge
+from selvedge.plans import audit, bronze, flow, gold, merge
 from selvedge.plans.refresh import refresh
 from selvedge.sources.files import table_path
 from selvedge.sources.synthetic import generate_feeds
@@ -50,12 +50,19 @@ def test_a_refresh_that_failed_is_continued_under_its_run_id(spark, lakehouse, t
         refresh(lakehouse, write_feeds(spark, tmp_path / "feeds"))
     landed = rows_of(audit.bronze_report(lakehouse))
 
-    run_id = refresh(lakehouse, str(tmp_path / "feeds are no longer needed"))
+    monkeypatch.setattr(bronze, "ingest", fail)
+    run_id = refresh(lakehouse, str(tmp_path / "feeds"))
     assert rows_of(audit.bronze_report(lakehouse)) == landed and landed[0][4] == run_id
     counts = sizes(lakehouse)
     assert len(counts) == 20 and counts["trend_documents"] == counts["trends"] > 0
 
 
+def test_a_new_delivery_is_landed_although_the_last_run_is_unfinished(spark, lakehouse, tmp_path):
+    first_run = refresh(lakehouse, write_feeds(spark, tmp_path / "first"), until="bronze")
+    second_run = refresh(lakehouse, write_feeds(spark, tmp_path / "second", scale=2), until="silver")
+    assert first_run != second_run and lakehouse.table("silver", "inventory").read().count() == 400
+
+
 def test_the_flow_stores_each_dataset_and_takes_other_expectations(spark, lakehouse):
     signals = table(spark, "trend_signals_raw", {"colour": "Neon"}, {"colour": "Neon"}, {"colour": ""})
     posts = table(spark, "social_listening_raw", {"post_id": "p"})
@@ -87,3 +94,18 @@ def test_merging_batches_in_any_order_equals_a_rebuild_after_each(spark, lakehou
         assert rows_of(merge.MergedFeed(lakehouse, TREND_SIGNALS).read()) == rows_of(rebuilt)
         assert rows_of(gold.table(lakehouse, "trends").read()) == rows_of(trend_strength(rebuilt))
     assert rebuilt.isEmpty()
+
+
+def test_gold_is_corrected_from_the_batch_and_recounted_only_after_a_stop(spark, lakehouse, monkeypatch):
+    def deliveries(*names):
+        records = ({"signal_id": name, "captured_at": f"2026-01-0{name}"} for name in names)
+        return table(spark, "trend_signals_raw", *records, season="Resort", colour="Ink", ingested_at=at(0))
+
+    whole_reads, read = [], merge.MergedFeed.read
+    monkeypatch.setattr(merge.MergedFeed, "read", lambda feed, keys=None: whole_reads.append(keys is None) or read(feed, keys))
+    merge.merge_trend_signals(lakehouse, deliveries("1", "2"))
+    merge.merge_trend_signals(lakehouse, deliveries("2", "3"))
+    assert sum(whole_reads) == 1 and rows_of(gold.table(lakehouse, "trends").read(), "signal_count") == [(3,)]
+    merge.MergedFeed(lakehouse, TREND_SIGNALS).merge(deliveries("4"))
+    merge.merge_trend_signals(lakehouse, deliveries("4"))
+    assert rows_of(gold.table(lakehouse, "trends").read(), "signal_count", "last_seen_at") == [(4, at(72))]

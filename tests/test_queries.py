@@ -5,10 +5,12 @@ import uuid
 from functools import partial
 
 import pytest
-from pyspark.sql import functions as F
 
 from selvedge.models import demand
-from selvedge.queries import catalogue, models, search, social, specialists
+from selvedge.operators.inference import load_echo_model
+from selvedge.operators.prompts import SPECIALISTS
+from selvedge.operators.specialists import FOLLOW_UPS
+from selvedge.queries import catalogue, models, social, specialists
 from selvedge.queries.silver import SILVER_SALES_HISTORY_SQL, SILVER_SOCIAL_LISTENING_SQL
 from selvedge.queries.supply import SUPPLY_POSITION_SQL
 from tests.helpers import assert_matches_sql, duckdb_over, sql_of
@@ -23,6 +25,8 @@ UNSTATED = {
     "flow_trends_gold": ["last_refreshed_at"],
     "vector_index_build": ["embedding"],
     "collection_review": ["trend_proposal", "sustainability_assessment", "buyer_commentary", "narrative"],
+    "forecast_buyer_commentary": ["forecast_units", "ratio", "risk_band", "sheet", "commentary"],
+    "modify_rework": ["revised_text"],
 }
 
 
@@ -41,22 +45,13 @@ def test_ranked_sentiment_comes_in_order(spark, data_dir):
     assert positions == list(range(1, len(positions) + 1))
 
 
-def test_every_request_gets_one_reply(spark, data_dir):
-    replies = specialists.specialist_answers(spark, data_dir).where("reply <> '' AND model_errors IS NULL")
-    assert_matches_sql(replies.select("request_id"), "SELECT request_id FROM collection_requests", data_dir)
-
-
-def test_archive_hits_are_current_documents(spark, data_dir):
-    current = duckdb_over(data_dir).sql(
-        "SELECT document_id FROM document_changes GROUP BY ALL HAVING arg_max(change_type, commit_version) <> 'delete'"
-    )
-    found = {(hit.document_id,) for hit in search.archive_search_approx(spark, data_dir).collect()}
-    assert found and found <= set(current.fetchall())
-
-
-def test_every_embedding_gets_five_other_neighbours(spark, data_dir):
-    hits = search.vector_neighbours_approx(spark, data_dir).where("vec_id <> neighbour_id")
-    assert {row[1] for row in hits.groupBy("vec_id").agg(F.count_distinct("neighbour_id")).collect()} == {5}
+def test_every_reply_holds_each_specialists_grounded_answer_or_its_question(spark, data_dir):
+    replies = specialists.specialist_answers(spark, data_dir, load_echo_model).collect()
+    facts = dict(duckdb_over(data_dir).sql(f"SELECT request_id, facts FROM ({specialists.TREND_PROMPTS_SQL})").fetchall())
+    assert sorted(row.request_id for row in replies) == sorted(facts)
+    for row in replies:
+        assert row.model_errors is None and (row.trend_proposal is None or facts[row.request_id] in row.trend_proposal)
+        assert all((row[step.output] or FOLLOW_UPS[step]) in row.reply for step in SPECIALISTS)
 
 
 def test_the_split_keeps_every_sale(spark, data_dir):

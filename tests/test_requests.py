@@ -1,10 +1,12 @@
 """Request checks, fact sheets, and the calls to a text model."""
 
+import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from selvedge.operators import materials, prompts, requests
-from selvedge.operators.inference import infer
-from selvedge.operators.specialists import FOLLOW_UPS, UNAVAILABLE, consult, with_merged_reply
+from selvedge.operators.inference import UNAVAILABLE, BatchModel, infer
+from selvedge.operators.specialists import FOLLOW_UPS, consult, with_merged_reply
 from tests.helpers import at, rows_of, table
 
 COMPLETE = {
@@ -89,7 +91,7 @@ def test_a_model_is_loaded_once_per_task_and_called_once_per_row(spark, setting)
 
         return model
 
-    results = infer(spark.range(60, numPartitions=3), F.col("id").cast("string"), load_model).collect()
+    results = sorted(infer(spark.range(60, numPartitions=3), F.col("id").cast("string"), load_model).collect())
     assert (loads.value, calls.value) == (3, 60)
     assert [row.output for row in results] == [None] * 3 + [str(100 // number) for number in range(3, 60)]
     assert all(row.failed == bool(row.error) == (row.id < 3) for row in results)
@@ -121,6 +123,35 @@ def test_a_failing_specialist_does_not_stop_the_others(spark):
         return "fine"
 
     reply = with_merged_reply(consult(submitted(spark, {}), lambda: model)).first()
-    assert (reply.buyer_commentary, reply.narrative) == (None, "fine")
+    assert (reply.buyer_commentary, reply.narrative) == (UNAVAILABLE, "fine")
     assert reply.model_errors == "buyer_commentary: TimeoutError('no reply')"
     assert UNAVAILABLE in reply.reply
+
+
+@pytest.mark.parametrize(("replies", "answer"), [(["", "fine"], "fine"), ([None, " \n"], UNAVAILABLE)])
+def test_an_empty_reply_is_tried_once_more_and_never_passes_for_an_answer(spark, replies, answer):
+    def load_model():
+        pending = iter(replies * 3)
+        return lambda prompt: next(pending)
+
+    review = consult(submitted(spark, {"brief": None}), load_model).first()
+    assert [review[step.output] for step in prompts.SPECIALISTS] == [None, answer, answer, answer]
+    assert (review.model_errors is None) == (answer == "fine")
+
+
+def test_a_batch_model_is_called_once_per_task_and_step_on_all_cores(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def complete(batch):
+        calls.add(1)
+        return [str(TaskContext.get().partitionId())] * len(batch)
+
+    latest = requests.latest_requests(submitted(spark, *({"collection_id": str(number)} for number in range(30))))
+    tasks = {review.narrative for review in consult(latest, lambda: BatchModel(complete)).collect()}
+    assert len(tasks) == spark.sparkContext.defaultParallelism and calls.value == 4 * len(tasks)
+
+
+def test_a_row_that_breaks_a_batch_fails_alone(spark):
+    model = BatchModel(lambda batch: [str(60 // int(text)) for text in batch], size=4)
+    results = infer(spark.range(30), F.col("id").cast("string"), lambda: model)
+    assert rows_of(results, "id", "output") == [(0, None), *((number, str(60 // number)) for number in range(1, 30))]

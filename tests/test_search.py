@@ -2,18 +2,22 @@
 
 import math
 import random
+import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from selvedge.operators.skew import HOT_KEY_ROWS
 from selvedge.plans import gold, indexing
+from selvedge.queries import advice, search
 from selvedge.search import exact, texts, vectors
-from selvedge.search.audit import audited_search
 from selvedge.search.encoding import embed, load_hashing_encoder
-from tests.helpers import assert_same_rows, evaluate, rows_of, table
+from selvedge.search.index import PROBE_TEXT
+from tests.helpers import assert_same_rows, duckdb_over, evaluate, rows_of, table
 
 
 def as_vectors(spark, matrix):
@@ -50,12 +54,45 @@ def assert_true_ranked_scores(hits, scores):
 
 
 def word_matrices(queries, documents):
-    counts = [Counter(text.lower().split()) for text in (*queries, *documents)]
+    counts = [Counter(re.findall(r"[^\W_]+", (text or "").lower())) for text in (*queries, *documents)]
     vocabulary = sorted(set().union(*counts))
     matrix = np.array([[count[word] for word in vocabulary] for count in counts])
     return matrix[: len(queries)], matrix[len(queries) :]
 
 
+def tf_idf_cosines(queries, documents):
+    asked, held = word_matrices(queries, documents)
+    holders = (held > 0).sum(axis=0)
+    rarity = np.where(holders > 0, np.log(len(documents) / np.maximum(holders, 1)), 0)
+    return cosines(asked * rarity, held * rarity)
+
+
+def assert_near_neighbours(hits, matrix, tolerance):
+    scores = cosines(matrix, matrix)
+    np.fill_diagonal(scores, -2)
+    assert len(hits) == 5 * len(matrix)
+    assert_true_ranked_scores(hits, scores)
+    assert np.sort(scores)[:, -5:].mean() - np.mean([hit[3] for hit in hits]) <= tolerance
+
+
+def assert_each_rank_within(hits, scores, share):
+    assert_true_ranked_scores(hits, scores)
+    found = np.zeros((len(scores), 5))
+    for query, rank, _, score in hits:
+        found[query, rank - 1] = score
+    assert (found >= share * -np.sort(-scores)[:, :5] - 2e-6).all()
+
+
+def columns_of(data_dir, statement):
+    return map(list, zip(*duckdb_over(data_dir).sql(statement).fetchall()))
+
+
+def archive_of(data_dir):
+    newest = "row_number() OVER (PARTITION BY document_id ORDER BY commit_version DESC) = 1"
+    current = f"FROM document_changes QUALIFY {newest} AND change_type <> 'delete' AND document_text <> ''"
+    return columns_of(data_dir, f"SELECT document_id, document_text {current} ORDER BY document_id")
+
+
 def themed_texts(count, length, seed):
     draw = random.Random(seed)
     common = [f"Écru{number}" for number in range(40)]
@@ -64,13 +101,13 @@ def themed_texts(count, length, seed):
 
 
 @pytest.mark.parametrize("block_bytes", [3000, 1 << 25])
-@pytest.mark.parametrize("search", [exact.search_small_index, exact.search_few_queries])
-def test_exact_search_is_the_same_by_broadcast_and_in_blocks(spark, setting, search, block_bytes):
+@pytest.mark.parametrize("method", [exact.search_small_index, exact.search_few_queries])
+def test_exact_search_is_the_same_by_broadcast_and_in_blocks(spark, setting, method, block_bytes):
     setting(exact.BLOCK_BYTES, block_bytes)
     generator = np.random.default_rng(0)
     queries = generator.normal(size=(60, 8)).astype("f4")
     entries = np.tile(generator.normal(size=(50, 8)).astype("f4"), (2, 1))
-    hits = search(as_vectors(spark, queries), as_vectors(spark, entries), 5)
+    hits = method(as_vectors(spark, queries), as_vectors(spark, entries), 5)
     assert_same_rows(hits.collect(), best_five(cosines(queries, entries)))
 
 
@@ -82,7 +119,7 @@ def test_unusable_vectors_are_ignored(spark):
 
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_a_tiny_index_gives_all_other_vectors(spark, count):
-    hits = vectors.nearest_neighbours(as_vectors(spark, np.eye(3)[:count] - 0.5), 3)
+    hits = vectors.nearest_neighbours(as_vectors(spark, np.eye(3)[:count] - 0.5))
     assert hits.count() == count * (count - 1)
 
 
@@ -92,33 +129,27 @@ def test_approximate_neighbours_stay_within_tolerance_despite_a_third_being_copi
     matrix[::3] = matrix[0]
     scores = cosines(matrix, matrix)
     np.fill_diagonal(scores, -2)
-    hits = vectors.nearest_neighbours(as_vectors(spark, matrix), 24, exact_up_to=0).collect()
+    hits = vectors.nearest_neighbours(as_vectors(spark, matrix)).collect()
     assert len(hits) == 5 * len(matrix)
     assert_true_ranked_scores(hits, scores)
     assert 0 < np.sort(scores)[:, -5:].mean() - np.mean([hit.score for hit in hits]) <= 0.03
 
 
-def test_vectors_in_cells_that_are_too_small_are_searched_exactly(spark, monkeypatch):
-    monkeypatch.setattr(vectors, "_assign_cells", lambda entries, *_: entries.selectExpr("*", "least(id, 3) AS cell"))
-    matrix = np.random.default_rng(2).normal(size=(1100, 4)).astype("f4")
-    scores = cosines(matrix, matrix)
-    np.fill_diagonal(scores, -2)
-    hits = rows_of(vectors.nearest_neighbours(as_vectors(spark, matrix), 4, exact_up_to=0))
-    assert len(hits) == 5 * len(matrix)
-    assert_same_rows(hits[:15], best_five(scores[:3]))
-
+def test_cells_are_split_again_and_widened_until_the_audit_passes(spark, monkeypatch, caplog):
+    monkeypatch.setattr(vectors, "_PIVOTS_PER_CELL", 12)
+    matrix = np.random.default_rng(2).normal(size=(900, 32)).astype("f4")
+    with caplog.at_level("INFO", vectors.__name__):
+        hits = vectors.nearest_neighbours(as_vectors(spark, matrix), tolerance=0.005).collect()
+    assert len(caplog.records) > 1
+    assert_near_neighbours(hits, matrix, 0.007)
 
-def test_an_audit_widens_a_poor_search_and_ends_in_an_exact_one(spark):
-    queries = spark.range(10)
 
-    def scoring(score, some=queries):
-        return some.selectExpr("id AS query_id", f"double({score}) AS score")
-
-    def outcome(*scores):
-        hits = audited_search(queries, map(scoring, scores), lambda some: scoring(1, some), lambda _: 0.1)
-        return hits.first().score
-
-    assert (outcome(0.5, 0.95, 0.99), outcome(0.5, 0.8)) == (0.95, 1.0)
+def test_the_sample_embeddings_get_near_neighbours(spark, data_dir):
+    usable = "len([x FOR x IN embedding IF isfinite(x)]) = 64 AND len(embedding) = 64 AND embedding <> repeat([0], 64)"
+    ids, matrix = columns_of(data_dir, f"SELECT vec_id, embedding FROM embeddings WHERE {usable} ORDER BY vec_id")
+    hits = search.vector_neighbours_approx(spark, data_dir).collect()
+    numbered = [(ids.index(own), rank, ids.index(other), score) for own, rank, other, score in hits]
+    assert_near_neighbours(numbered, np.array(matrix), 0.03)
 
 
 @pytest.mark.parametrize("block_bytes", [4000, 1 << 25])
@@ -130,18 +161,50 @@ def test_word_count_search_is_exact(spark, setting, block_bytes):
     assert_same_rows(hits.collect(), [hit for hit in expected if hit[3] > 0])
 
 
-@pytest.mark.parametrize(("exact_up_to", "share"), [(0, 0.9), (10_000, 0.999999)])
-def test_archive_search_finds_most_of_the_best_scores(spark, exact_up_to, share):
+@pytest.mark.parametrize("tolerance", [0.1, 0])
+def test_no_archive_hit_falls_short_by_more_than_the_tolerance(spark, setting, tolerance):
+    setting(HOT_KEY_ROWS, 400)
     queries, documents = [*themed_texts(400, 5, 3), "the", "unheard of"], themed_texts(1500, 20, 4)
-    asked, held = word_matrices(queries, documents)
-    holders = (held > 0).sum(axis=0)
-    rarity = np.where(holders > 0, np.log(len(documents) / np.maximum(holders, 1)), 0)
-    scores = cosines(asked * rarity, held * rarity)
-    sides = as_texts(spark, queries), as_texts(spark, documents)
-    hits = texts.search_by_rare_words(*sides, exact_up_to=exact_up_to).collect()
-    assert_true_ranked_scores(hits, scores)
+    hits = texts.search_by_rare_words(as_texts(spark, queries), as_texts(spark, documents), 5, tolerance).collect()
     assert {hit.query_id for hit in hits} == set(range(400))
-    assert sum(hit.score for hit in hits) >= share * np.sort(scores)[:, -5:].sum()
+    assert_each_rank_within(hits, tf_idf_cosines(queries, documents), 1 - tolerance)
+
+
+def test_the_sample_briefs_find_their_archive_documents(spark, data_dir):
+    names, documents = archive_of(data_dir)
+    ids, briefs = columns_of(data_dir, "SELECT request_id, brief FROM collection_requests")
+    hits = search.archive_search_approx(spark, data_dir).collect()
+    numbered = [(ids.index(own), rank, names.index(name), score) for own, rank, name, score in hits]
+    assert_each_rank_within(numbered, tf_idf_cosines(briefs, documents), 0.9)
+
+
+def test_the_sample_assessments_rest_on_the_best_archive_documents(spark, data_dir):
+    names, documents = archive_of(data_dir)
+    subject = "if(len(materials) > 0, array_to_string(list_concat([concept], materials, target_markets), ' '), '')"
+    ids, subjects = columns_of(data_dir, f"SELECT request_id, {subject} FROM collection_requests")
+    reviews = advice.sustainability_archive_review(spark, data_dir).collect()
+    numbered = [
+        (ids.index(review.request_id), rank, names.index(name), score)
+        for review in reviews
+        for rank, (name, score) in enumerate(zip(review.document_ids, review.scores), 1)
+    ]
+    assert len(reviews) == len(ids)
+    assert_each_rank_within(numbered, tf_idf_cosines(subjects, documents), 0.9)
+
+
+def test_the_stored_index_is_searched_exactly(spark, data_dir):
+    def embedded(values):
+        counts = np.zeros((len(values), 512))
+        for row, text in enumerate((value or "").strip().lower() for value in values):
+            for triple in zip(text, text[1:], text[2:]):
+                counts[row, zlib.crc32("".join(triple).encode()) % 512] += 1
+        return counts
+
+    names, documents = columns_of(data_dir, f"FROM ({search.VECTOR_INDEX_BUILD_SQL}) ORDER BY document_id")
+    ids, briefs = columns_of(data_dir, "SELECT request_id, brief FROM collection_requests")
+    best = best_five(cosines(embedded(briefs), embedded(documents)))
+    expected = [(ids[own], rank, names[entry], documents[entry], score) for own, rank, entry, score in best if score > 0]
+    assert_same_rows(search.vector_index_search(spark, data_dir).collect(), expected)
 
 
 def test_the_default_encoder_tells_similar_texts_apart(spark):
@@ -160,10 +223,10 @@ def encoded(spark):
 
 @pytest.fixture
 def load_length_encoder(encoded):
-    """Embeds a text as its length and counts the texts in ``encoded``. It cannot embed the word "poison"."""
+    """Embeds a text as its length and counts the documents in ``encoded``. It cannot embed the word "poison"."""
 
     def encode(batch):
-        encoded.add(len(batch))
+        encoded.add(sum(text != PROBE_TEXT for text in batch))
         return [[math.nan if text == "poison" else len(text)] for text in batch]
 
     return lambda: encode
@@ -202,3 +265,32 @@ def test_changes_apply_in_any_order_and_after_an_interruption(spark, lakehouse,
     assert apply(("a", 1, "insert", "a"), ("b", 4, "insert", "b")) == [("a", 2, [2.0])]
     assert apply(("a", 3, "update", "aa"), ("b", 6, "insert", "bbb")) == [("a", 3, [2.0]), ("b", 6, [3.0])]
     assert encoded.value == 2
+
+
+def test_the_encoder_decides_the_hits_and_cannot_be_exchanged(spark, lakehouse, encoded):
+    def load_counter(letters):
+        def encode(batch):
+            encoded.add(sum(text != PROBE_TEXT for text in batch))
+            return [[text.count(letter) for letter in letters] for text in batch]
+
+        return lambda: encode
+
+    documents = spark.createDataFrame([("1", "axy"), ("2", "abx"), ("3", "-")], "document_id string, document_text string")
+    queries = as_texts(spark, ["ax", "", None])
+    for open_index, letters, best in ((indexing.trend_index, "ab", "1"), (indexing.archive_index, "xy", "2")):
+        open_index(lakehouse, load_counter(letters)).sync_snapshot(documents)
+        hits = open_index(lakehouse, load_counter(letters)).search(queries, k=1)
+        assert rows_of(hits, "query_id", "document_id", "score") == [(0, best, 1.0)]
+    assert encoded.value == 2 * (3 + 2)
+    with pytest.raises(ValueError, match="another encoder"):
+        indexing.trend_index(lakehouse, load_counter("xy")).search(queries)
+    with pytest.raises(ValueError, match="2 dimensions"):
+        indexing.trend_index(lakehouse).sync_snapshot(documents.limit(1))
+    assert indexing.trend_index(lakehouse).read().where("size(embedding) = 2").count() == 3
+
+
+def test_documents_are_embedded_on_all_cores(spark, lakehouse):
+    index = indexing.archive_index(lakehouse, lambda: lambda batch: [[TaskContext.get().partitionId()]] * len(batch))
+    changes = ({"document_id": str(number)} for number in range(30))
+    index.apply_changes(table(spark, "document_changes", *changes, document_text="text", change_type="insert"))
+    assert index.read().select("embedding").distinct().count() == spark.sparkContext.defaultParallelism

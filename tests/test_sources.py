@@ -1,14 +1,14 @@
 """Feed files, lakehouse tables and scratch space."""
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
+from selvedge.sources import storage
 from selvedge.sources.files import read_feed, spread
-from selvedge.sources.keyed_table import TABLE_BUCKETS, KeyedTable
-from selvedge.sources.lakehouse import Lakehouse
+from selvedge.sources.keyed_table import COMPACTION_BYTES, KeyedTable
+from selvedge.sources.lakehouse import MAX_SMALL_FILES, Lakehouse, Table
 from selvedge.sources.schemas import FEED_COLUMNS
 from selvedge.sources.scratch import materialize
 from selvedge.sources.synthetic import generate_feeds
@@ -20,8 +20,16 @@ def reopened(lakehouse):
     return Lakehouse(lakehouse.spark, lakehouse.root, f"{lakehouse.name}_again")
 
 
-def stored_files(table):
-    return set(Path(table.location).glob("[!.]*/*.parquet"))
+def things(lakehouse, **options):
+    return KeyedTable(lakehouse, "gold", "things", ["id"], **options)
+
+
+def states(keyed):
+    return dict(rows_of(keyed.read().groupBy("state").count()))
+
+
+def stop(*_):
+    raise OSError("stopped")
 
 
 @pytest.mark.parametrize(
@@ -56,24 +64,70 @@ def test_a_root_may_hold_unusual_characters(spark, tmp_path):
         lakehouse.table("gold", "others").read()
 
 
-def test_an_upsert_rewrites_only_the_buckets_it_hits(spark, lakehouse, setting):
-    setting(TABLE_BUCKETS, 5)
-    keyed = KeyedTable(lakehouse.table("gold", "things"), ["id"])
-    keyed.upsert(spark.range(100).selectExpr("nullif(id, 0) AS id", "'old' AS state"))
-    before = stored_files(keyed.table)
-    setting(TABLE_BUCKETS, 64)
-    keyed = KeyedTable(reopened(lakehouse).table("gold", "things"), ["id"])
-    keyed.upsert(spark.sql("SELECT bigint(NULL) AS id, 'new' AS state"))
-    assert (len(before), len(before - stored_files(keyed.table))) == (5, 1)
-    assert rows_of(keyed.read().groupBy("state").count()) == [("new", 1), ("old", 99)]
+def test_a_failed_overwrite_keeps_the_old_rows(spark, lakehouse):
+    table = lakehouse.table("gold", "things").overwrite(spark.range(5)).overwrite(spark.range(100))
+    with pytest.raises(PySparkException):
+        table.overwrite(spark.range(50).selectExpr("IF(id = 13, bigint(raise_error('lost')), id) AS id"))
+    assert table.read().count() == reopened(lakehouse).table("gold", "things").read().count() == 100
+    assert rows_of(table.overwrite(table.read().where("id < 2")).read()) == [(0,), (1,)]
+
+
+def test_a_count_that_does_not_fit_its_column_is_refused(spark, lakehouse, setting):
+    setting("spark.sql.ansi.enabled", "false")
+    with pytest.raises(PySparkException, match="OVERFLOW"):
+        lakehouse.table("gold", "things").create("id int").overwrite(spark.range(2**31, 2**31 + 1))
+
+
+def test_a_catalog_that_missed_an_overwrite_catches_up(spark, lakehouse, monkeypatch):
+    table = lakehouse.table("gold", "things").overwrite(spark.range(5))
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Table, "_switch_to", stop)
+        table.overwrite(spark.range(7))
+    assert Lakehouse(spark, lakehouse.root).table("gold", "things").read().count() == 7
+    reopened(lakehouse).table("gold", "things").overwrite(spark.range(9))
+    assert table.refresh().read().count() == 9
+
+
+def test_twenty_changes_leave_the_files_of_a_large_table_untouched(spark, lakehouse):
+    keyed = things(lakehouse)
+    keyed.upsert(spark.range(200_000).selectExpr("nullif(id, 0) AS id", "'old' AS state"))
+    before = sorted(keyed.base.files())
+    keyed = things(reopened(lakehouse))
+    keyed.upsert(spark.range(20).selectExpr("nullif(id, 0) AS id", "'new' AS state"))
+    assert sorted(keyed.base.files()) == before and keyed.changes.read().count() == 20
+    assert states(keyed) == {"new": 20, "old": 199_980}
+    assert rows_of(keyed.read(spark.sql("VALUES (NULL), (50L) AS keys(id)"))) == [(None, "new"), (50, "old")]
+
+
+@pytest.mark.parametrize("finished_writes", [0, 1])
+def test_a_stop_during_compaction_loses_nothing(spark, lakehouse, monkeypatch, finished_writes):
+    keyed = things(lakehouse)
+    for size, state in ((9, "c"), (5, "b"), (2, "a")):
+        keyed.upsert(spark.range(size).selectExpr("id", f"'{state}' AS state"))
+    endings = iter([storage.touch] * finished_writes + [stop])
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(storage, "touch", lambda *arguments: next(endings)(*arguments))
+        keyed.compact()
+    assert states(things(reopened(lakehouse))) == {"a": 2, "b": 3, "c": 4}
+
+
+def test_changes_are_merged_when_fragmented_and_folded_in_when_large(spark, lakehouse, setting):
+    setting(MAX_SMALL_FILES, 2)
+    keyed = things(lakehouse)
+    for size, state in ((9, "e"), (8, "d"), (6, "c"), (3, "b"), (1, "a")):
+        keyed.upsert(spark.range(size, numPartitions=1).selectExpr("id", f"'{state}' AS state"))
+    assert len(keyed.changes.files()) == 2 and states(keyed) == {"a": 1, "b": 2, "c": 3, "d": 2, "e": 1}
+    setting(COMPACTION_BYTES, 0)
+    keyed.upsert(spark.range(1, 7).selectExpr("id", "'z' AS state"))
+    assert keyed.changes.read().isEmpty() and states(keyed) == {"a": 1, "z": 6, "d": 1, "e": 1}
 
 
 def test_stale_empty_and_failed_upserts_change_nothing(spark, lakehouse):
-    keyed = KeyedTable(lakehouse.table("gold", "things"), ["id"])
+    keyed = things(lakehouse, newest_by=["version"])
     rows = spark.range(20).selectExpr("id", "5 AS version")
     keyed.upsert(rows.limit(0))
     keyed.upsert(rows)
-    keyed.upsert(rows.selectExpr("id", "4 AS version"), newest_by=["version"])
+    keyed.upsert(rows.selectExpr("id", "4 AS version"))
     keyed.upsert(rows.limit(0))
     with pytest.raises(PySparkException):
         keyed.upsert(rows.selectExpr("id", "IF(id = 13, int(raise_error('lost')), 6) AS version"))

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from selvedge.operators.approvals import approval_state
 from selvedge.operators.skew import HOT_KEY_ROWS
+from selvedge.sources.lakehouse import MAX_SMALL_FILES
 from selvedge.streaming.reviews import ApprovalStages, RequestChecks
 from selvedge.streaming.social import DailySentiment, SocialIngest
 from selvedge.streaming.supply import CurrentStock, SupplyPosition
@@ -125,7 +126,8 @@ def test_shuffled_deliveries_end_in_the_same_stages_as_a_batch_replay(spark, lak
     assert rows_of(stages) == rows_of(approval_state(table(spark, "decisions_raw", *decisions)), *stages.columns)
 
 
-def test_late_lines_correct_and_withdraw_an_answer(lakehouse, deliver):
+def test_late_lines_correct_and_withdraw_an_answer_while_the_journal_is_compacted(lakehouse, deliver, setting):
+    setting(MAX_SMALL_FILES, 1)
     # The chat turns are made up for the test.
     draft, revised, naming, blank, closing = captured(
         "t", [event(turn("draft"), session="s"), event(turn("revised")), FINAL, "", event()]
@@ -135,3 +137,5 @@ def test_late_lines_correct_and_withdraw_an_answer(lakehouse, deliver):
     assert rows_of(deliver(job, naming, closing)) == [("t", 40, "s", "draft", False)]
     assert rows_of(deliver(job, revised, crash=True)) == [("t", 40, "s", "revised", False)]
     assert rows_of(deliver(job, blank)) == []
+    journal = lakehouse.table("chat", "line_journal")
+    assert (len(journal.files()), journal.read().count()) == (2, 6)
