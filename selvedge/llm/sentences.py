@@ -51,7 +51,8 @@ class Sentences:
         word = words.indices.to_numpy()[concatenated_ranges(running_offsets(counts)[codes], counts[codes])]
         pairs = np.sort(np.repeat(np.cumsum(opens) - 1, counts[codes]) << 32 | word)
         pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        return cls(words.dictionary.to_pylist(), pairs & 0xFFFFFFFF, pairs >> 32, owners[opens])
+        vocabulary = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        return cls(vocabulary, pairs & 0xFFFFFFFF, pairs >> 32, owners[opens])
 
     def sums(self, word_values: np.ndarray) -> np.ndarray:
         """For each sentence, the sum of its words' values."""

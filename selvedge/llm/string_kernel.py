@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 
-_LETTERS_PER_BLOCK = 1 << 14
+_LETTERS_PER_BLOCK = 1 << 12
 
 
 class SubsequenceKernel:
@@ -24,25 +25,27 @@ class SubsequenceKernel:
         self.landmarks = list(landmarks)
         self._decay, self._power = decay, power
         self._alphabet = np.unique(_code_points(["".join(landmarks)]))
-        parts = []
-        for members, points in _blocks(self.landmarks):
-            letters, left, right = self._contexts(points)
-            owners = np.repeat(members, points.shape[1] - 2)
-            parts.append((letters, left, right, np.eye(len(landmarks), dtype=np.float32)[owners]))
+        parts = [(*self._contexts(points), np.tile(members, len(points) - 2)) for members, points in _blocks(landmarks)]
         letters, *fields = map(np.concatenate, zip(*parts))
-        self._by_letter = {letter: [field[letters == letter] for field in fields] for letter in np.unique(letters)}
+        self._by_letter = {
+            letter: _MiddleLetter(*(field[letters == letter] for field in fields), len(landmarks))
+            for letter in np.unique(letters).tolist()
+        }
 
     def __call__(self, words: Sequence[str], weights: np.ndarray | None = None) -> np.ndarray:
         """A row per word with its kernel value for each landmark, or the sum of these under ``weights``."""
         result = np.zeros((len(words), len(self.landmarks)) if weights is None else len(words), np.float32)
+        # Row 0 stays zero, for letters that no landmark has. Reusing the rows spares most of the memory traffic.
+        shares = np.zeros((1 + _LETTERS_PER_BLOCK + max(map(len, words), default=0), len(self.landmarks)), np.float32)
         for members, points in _blocks(words):
             letters, left, right = self._contexts(points)
-            shares = np.zeros((len(letters), len(self.landmarks)), np.float32)
-            for letter in self._by_letter.keys() & np.unique(letters):
-                landmark_left, landmark_right, owners = self._by_letter[letter]
+            rows, used = np.zeros(len(letters), np.int64), 1
+            for letter in self._by_letter.keys() & letters.tolist():
                 here = np.flatnonzero(letters == letter)
-                shares[here] = ((left[here] @ landmark_left.T) * (right[here] @ landmark_right.T)) @ owners
-            values = shares.reshape(len(members), -1, len(self.landmarks)).sum(axis=1) ** self._power
+                self._by_letter[letter].compare(left[here], right[here], shares[used : used + len(here)])
+                rows[here] = np.arange(used, used + len(here))
+                used += len(here)
+            values = sum(shares[place] for place in rows.reshape(-1, len(members))) ** self._power
             result[members] = values if weights is None else values @ weights
         return result
 
@@ -54,13 +57,40 @@ class SubsequenceKernel:
 
     def _contexts(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every middle letter of equally long words, with its left and right counts, scaled to words of length one."""
-        places = np.arange(points.shape[1])
+        length, words = points.shape
+        places = np.arange(length)
         before = np.tril(self._decay ** (np.abs(places[:, None] - places) - 1.0), -1).astype(np.float32)
-        same = (points[:, :, None] == points[:, None, :]).astype(np.float32)
-        norms = np.sqrt(np.einsum("wij,wij,wij->w", same, before @ same @ before.T, before.T @ same @ before))
-        present = (points[:, :, None] == self._alphabet).astype(np.float32)
-        left, right = before[1:-1] @ present / norms[:, None, None], before.T[1:-1] @ present
-        return points[:, 1:-1].ravel(), left.reshape(-1, len(self._alphabet)), right.reshape(-1, len(self._alphabet))
+        sides = before[1:-1], before.T[1:-1]
+        same = (points[:, None] == points).astype(np.float32).reshape(length, -1)
+        own_left, own_right = (side @ (side @ same).reshape(-1, length, words) for side in sides)
+        norms = np.sqrt((same.reshape(length, length, words)[1:-1, 1:-1] * own_left * own_right).sum(axis=(0, 1)))
+        present = ((points[:, :, None] == self._alphabet) / np.sqrt(norms)[:, None]).reshape(length, -1)
+        return points[1:-1].ravel(), *((side @ present).reshape(-1, len(self._alphabet)) for side in sides)
+
+
+class _MiddleLetter:
+    """The contexts of one letter in the landmarks: first occurrences, then second ones, and so on.
+
+    Landmarks with more occurrences come first in each of these groups, so adding the groups up only takes slices.
+    """
+
+    def __init__(self, left: np.ndarray, right: np.ndarray, owners: np.ndarray, landmarks: int):
+        counts = np.bincount(owners)
+        earlier = np.tril(owners[:, None] == owners, -1).sum(axis=1)
+        order = np.lexsort([owners, -counts[owners], earlier])
+        # A last column of zeros stands for the landmarks without this letter.
+        self._left, self._right = (np.pad(side[order].T, [(0, 0), (0, 1)]) for side in (left, right))
+        self._group_ends = np.cumsum(np.bincount(earlier)).tolist()
+        self._columns = np.full(landmarks, len(owners))
+        self._columns[owners[order[: self._group_ends[0]]]] = np.arange(self._group_ends[0])
+
+    def compare(self, left: np.ndarray, right: np.ndarray, shares: np.ndarray) -> None:
+        """Write what each occurrence of the letter in these contexts adds to its word's cosine with each landmark."""
+        products = left @ self._left
+        products *= right @ self._right
+        for start, end in pairwise(self._group_ends):
+            products[:, : end - start] += products[:, start:end]
+        products.take(self._columns, axis=1, out=shares, mode="clip")
 
 
 def _blocks(words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -73,4 +103,5 @@ def _blocks(words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _code_points(words: list[str]) -> np.ndarray:
-    return np.frombuffer(f" {'  '.join(words)} ".encode("utf-32-le"), "<u4").reshape(len(words), -1)
+    """One column per word, with a space at both ends."""
+    return np.frombuffer(f" {'  '.join(words)} ".encode("utf-32-le"), "<u4").reshape(len(words), -1).T.copy()

@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from selvedge.llm.batches import byte_ranges, per_batch, per_text
+from selvedge.llm.batches import byte_ranges, concatenated_ranges, per_batch, per_text, running_offsets
 from selvedge.llm.frames import labelled_sample
 from selvedge.llm.linear import fit_logistic, fit_svm
 from selvedge.llm.sentences import Sentences, closed_up
@@ -26,8 +27,9 @@ from selvedge.llm.string_kernel import SubsequenceKernel
 from selvedge.sources.scratch import materialize
 
 _BYTES_PER_STEP = 4 << 20
-_TRAINING_BYTES_PER_STEP = 1 << 19
-_MAX_CACHED_WORDS = 400_000
+# How many evaluated words a model brings along, and how many a task remembers. Neither has an effect on scores.
+_COMMON_WORDS = 300_000
+_MAX_CACHED_WORDS = 800_000
 _SHINGLE_WORDS = 5
 _SKETCH_SIZE = 3
 _CANDIDATES_PER_LANDMARK = 20
@@ -47,12 +49,16 @@ _CALIBRATION_PENALTY = 0.05
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``weights`` and ``intercept`` give a sentence's margin, and ``calibration`` a document's log odds."""
+    """``weights`` and ``intercept`` give a sentence's margin, and ``calibration`` a document's log odds.
+
+    ``common_words`` saves every task from evaluating the same words: it has each ``word`` with its ``contribution``.
+    """
 
     kernel: SubsequenceKernel | None
     weights: np.ndarray
     intercept: float
     calibration: np.ndarray
+    common_words: pa.Table | None = None
 
 
 def train_toxicity_model(
@@ -81,12 +87,13 @@ def train_toxicity_model(
     if not suspects:
         return ToxicityModel(None, np.zeros(0), 0.0, np.array([np.log(toxic_share / (1 - toxic_share))]))
     suspects += _relatives(mostly_toxic, SubsequenceKernel(suspects, decay, power), max_landmarks // 2 - len(suspects))
-    harmless = _look_alikes(words, SubsequenceKernel(suspects, decay, power), max_landmarks // 2)
-    kernel = SubsequenceKernel(suspects + harmless, decay, power)
+    to_suspects = SubsequenceKernel(suspects, decay, power)
+    kernel = SubsequenceKernel(suspects + _look_alikes(words, to_suspects, max_landmarks // 2), decay, power)
     projection = kernel.nystrom_projection()
-    sentences, is_toxic = _collect(_labelled_sentences(examples, kernel, len(suspects)))
-    *weights, intercept = fit_svm(sentences @ projection.astype(np.float32), is_toxic, _SVM_PENALTY)
-    machine = ToxicityModel(kernel, (projection @ weights).astype(np.float32), intercept, np.zeros(1))
+    sentences, is_toxic = _collect(_labelled_sentences(examples, kernel, to_suspects))
+    *direction, intercept = fit_svm(sentences @ projection.astype(np.float32), is_toxic, _SVM_PENALTY)
+    weights = (projection @ direction).astype(np.float32)
+    machine = ToxicityModel(kernel, weights, intercept, np.zeros(1), _common_words(words, kernel, weights))
     summaries, is_toxic = _collect(examples.select(_summary(machine, F.col("text")).alias("features"), "label"))
     return replace(machine, calibration=fit_logistic(summaries, is_toxic, _CALIBRATION_PENALTY))
 
@@ -110,8 +117,9 @@ def _summary(model: ToxicityModel, text: Column) -> Column:
     known: dict[str, float] = {}
 
     def contributions(words: list[str]) -> np.ndarray:
-        if len(known) > _MAX_CACHED_WORDS:
+        if not 0 < len(known) <= _MAX_CACHED_WORDS:
             known.clear()
+            known.update(zip(*(column.to_numpy().tolist() for column in model.common_words.columns)))
         new = [word for word in words if word not in known]
         known.update(zip(new, model.kernel(new, model.weights).tolist()))
         return np.fromiter(map(known.get, words), np.float64, len(words))
@@ -204,27 +212,35 @@ def _look_alikes(words: DataFrame, suspects: SubsequenceKernel, count: int) -> l
     return [row.word for row in harmless.orderBy(F.desc(F.col("clean") * F.col("likeness") ** 3), "word").take(count)]
 
 
-def _labelled_sentences(examples: DataFrame, kernel: SubsequenceKernel, suspects: int) -> DataFrame:
-    """Kernel values and labels of each example's sentences that are most like the first ``suspects`` landmarks."""
+def _common_words(words: DataFrame, kernel: SubsequenceKernel, weights: np.ndarray) -> pa.Table:
+    contribution = per_batch(lambda batch: pa.array(kernel(batch.to_pylist(), weights)), "float")("word")
+    by_frequency = words.orderBy(F.desc(F.size("toxic") + F.col("clean")), F.length("word"), "word").select("word")
+    common = by_frequency.limit(_COMMON_WORDS).repartition(words.sparkSession.sparkContext.defaultParallelism)
+    return common.withColumn("contribution", contribution).toArrow()
+
+
+def _labelled_sentences(examples: DataFrame, kernel: SubsequenceKernel, suspects: SubsequenceKernel) -> DataFrame:
+    """Kernel values and labels of the sentences of each example whose words are most like a suspect."""
 
     def choose(texts: pa.Array, toxic: np.ndarray) -> pa.RecordBatch:
         split = Sentences.of(texts)
-        values = kernel(split.vocabulary)
         likeness = np.zeros(len(split.text))
-        np.maximum.at(likeness, split.sentence, values[:, :suspects].max(axis=1).round(3)[split.word])
+        np.maximum.at(likeness, split.sentence, suspects(split.vocabulary).max(axis=1).round(3)[split.word])
         order = np.lexsort([-likeness, split.text])
         rank = np.arange(len(order)) - np.searchsorted(split.text, split.text)
         # Further sentences of a toxic text are only known to be toxic if they have a suspect itself.
         is_known = (rank == 0) | (likeness[order] == 1) | ~toxic[split.text]
         chosen = order[is_known & (rank < _SENTENCES_PER_EXAMPLE)]
-        bounds = np.searchsorted(split.sentence, [chosen, chosen + 1])
-        sums = [values[split.word[first:end]].sum(axis=0) for first, end in bounds.T]
-        features = np.array(sums, np.float32).reshape(len(chosen), values.shape[1])
+        first, end = np.searchsorted(split.sentence, [chosen, chosen + 1])
+        used, rows = np.unique(split.word[concatenated_ranges(first, end - first)], return_inverse=True)
+        values = kernel([split.vocabulary[word] for word in used])
+        sums = [values[rows[start:stop]].sum(axis=0) for start, stop in pairwise(running_offsets(end - first))]
+        features = np.array(sums, np.float32).reshape(len(chosen), len(kernel.landmarks))
         return pa.record_batch({"features": _as_lists(features), "label": toxic[split.text[chosen]]})
 
     def choose_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for step in byte_ranges(batch["text"], _TRAINING_BYTES_PER_STEP):
+            for step in byte_ranges(batch["text"], _BYTES_PER_STEP):
                 yield choose(batch["text"][step], batch["label"][step].to_numpy(zero_copy_only=False))
 
     return examples.mapInArrow(choose_all, "features array<float>, label boolean")
