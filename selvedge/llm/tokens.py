@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
@@ -18,6 +19,8 @@ _WORDS_PER_CALL = 256
 # Whether a character that starts with this byte is surely not white space. Beyond ASCII, white space starts with
 # C2, E1, E2 or E3.
 _STARTS_VISIBLE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+_IS_STOP = np.array([byte in b".," for byte in range(256)])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -76,7 +79,7 @@ def _splits_before_words(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> bo
     rewrites = tokenizer.normalizer or tokenizer.truncation or tokenizer.padding or splitter.add_prefix_space
     marks_words = model.continuing_subword_prefix or model.end_of_word_suffix
     added_stay_in_words = all(
-        token.content.isascii() and token.content.split() == [token.content] and not (token.lstrip or token.rstrip)
+        re.fullmatch(r"[^\s.,]+", token.content) and token.content.isascii() and not (token.lstrip or token.rstrip)
         for token in tokenizer.get_added_tokens_decoder().values()
     )
     has_all_bytes = vocabulary.keys() >= set(splitter.alphabet())
@@ -87,7 +90,11 @@ def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts in pieces, mostly a space and a word, and the number of pieces before each text and in all."""
     data, offsets = _bytes_and_offsets(texts)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[_spaces_before_words(data)] = is_cut[offsets] = True
+    spaces = _spaces_before_words(data)
+    # A stop or comma behind a letter begins a token too, and without it fewer words are distinct.
+    last = spaces[spaces > 1] - 1
+    last = last[_IS_STOP[data[last]]]
+    is_cut[spaces] = is_cut[offsets] = is_cut[last[_IS_LETTER[data[last - 1]]]] = True
     cuts = np.flatnonzero(is_cut)
     pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
     return pieces, np.searchsorted(cuts, offsets)

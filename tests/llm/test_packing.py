@@ -15,7 +15,7 @@ from tests.helpers import physical_plan, rows_of
 from tests.llm.corpora import DOCUMENTS, documents, odd_rows, prose, with_clashing_columns
 
 FRAGMENTS = [" ", " ", "  ", "\n", "\t", " ", " ", "\x85", "\x1c", "\0", "a", "the", "'s", "'", "ll", "42", "!"]
-FRAGMENTS += ["é", "привет", "日本", "🙂", "…", "<|endoftext|>", "<|"]
+FRAGMENTS += ["é", "привет", "日本", "🙂", "…", "<|endoftext|>", "<|", ".", ","]
 
 
 @pytest.fixture(scope="module")
