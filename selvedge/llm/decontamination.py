@@ -76,7 +76,8 @@ def _item_windows(items: DataFrame) -> DataFrame:
 def _windows(texts: DataFrame) -> DataFrame:
     """Each run of ``width`` of the ``tokens``: its ``start`` from 1, and its part of ``template`` and ``values``."""
     tokens, width = F.col("tokens"), F.col("width")
-    templated = texts.withColumn("values", values_of(tokens)).withColumn("template", template_of(tokens, F.col("values")))
+    lowered = texts.withColumn("values", values_of(tokens))
+    templated = lowered.withColumn("template", template_of(tokens, F.col("values")))
     starts = F.when(F.size(tokens) >= width, F.sequence(F.lit(1), F.size(tokens) - width + 1))
     placed = templated.withColumn("start", F.explode(starts)).drop("tokens")
     return placed.withColumns({name: F.slice(name, F.col("start"), width) for name in ("template", "values")})
@@ -119,7 +120,7 @@ def _alignments(matches: DataFrame) -> DataFrame:
 
 
 def _coverage(alignments: DataFrame) -> DataFrame:
-    """Per document and item: the share covered, and the length of the longest ``passage`` and whether it was changed."""
+    """Per document and item: the share covered, the length of the longest ``passage``, and whether that differs."""
     longest = F.struct(F.size("places").alias("passage"), (~F.col("changed")).alias("verbatim")).alias("longest")
     places = alignments.select("key", "item", longest, F.explode("places").alias("place"))
     found = places.groupBy("key", "item").agg(F.collect_set("place").alias("places"), F.max("longest").alias("longest"))

@@ -45,7 +45,12 @@ _LICENSE_NAMES = {
     "CC0": r"cc0|creative commons zero",
 }
 # The conditions of the Creative Commons licences, abbreviated or in full, and the combinations that exist.
-_CC_TERMS = {"BY": "by|attribution", "NC": "nc|non ?commercial", "ND": "nd|no ?deriv(?:ative)?s", "SA": "sa|share ?alike"}
+_CC_TERMS = {
+    "BY": "by|attribution",
+    "NC": "nc|non ?commercial",
+    "ND": "nd|no ?deriv(?:ative)?s",
+    "SA": "sa|share ?alike",
+}
 _CC_KINDS = {
     "BY": "permissive",
     "BY-SA": "copyleft",

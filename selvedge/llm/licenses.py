@@ -95,7 +95,8 @@ def _matching_rules(identifiers: Column) -> Column:
     def attempt(state: Column, rule: Column) -> Column:
         applies = state["unused"].contains(rule["sequence"]) & ~(rule["alone"] & (F.size(state["matched"]) > 0))
         unused = F.replace(state["unused"], rule["sequence"], F.lit("<>")).alias("unused")
-        return F.when(applies, F.struct(unused, F.array_append(state["matched"], rule).alias("matched"))).otherwise(state)
+        matched = F.array_append(state["matched"], rule).alias("matched")
+        return F.when(applies, F.struct(unused, matched)).otherwise(state)
 
     sequence = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
     matched = F.aggregate(rules, F.struct(sequence.alias("unused"), none.alias("matched")), attempt)["matched"]

@@ -38,7 +38,7 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, as it is or with other numbers, names or units."""
-    flagged = flag_contamination(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+    flagged = flag_contamination(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
     return flagged.select("doc_id", "contaminated", "n_items", "item_id", "coverage", "reparameterised")
 
 
@@ -51,7 +51,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states, and how restrictive the strictest of them is."""
-    scanned = scan_licenses(_documents(spark, data_dir))
+    scanned = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
     return scanned.select("doc_id", "license", "category", "licenses", "license_sentences")
 
 

@@ -9,18 +9,26 @@ NUMBER, NAME, UNIT = PLACEHOLDERS = ("<number>", "<name>", "<unit>")
 
 # A number with any inner separators, a run of letters, or a percent or currency sign.
 _TOKEN = r"[\p{L}\p{M}]++|\p{Nd}++(?:[.,]\p{Nd}++)*+|[%\p{Sc}]"
-_NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
-    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million""".split()
+_NUMBER_WORDS = """
+    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
+    eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million
+""".split()
 # Units of length, mass, volume, time and money: those with a regular plural, then the others and abbreviations.
-_COUNTED_UNITS = """millimeter millimetre centimeter centimetre meter metre kilometer kilometre yard mile milligram gram
-    kilogram ounce pound ton tonne milliliter millilitre liter litre cup pint quart gallon second minute hour day week
-    month year cent dollar euro rupee degree""".split()
-_OTHER_UNITS = "inch inches foot feet yen percent mm cm m km ft mg g kg oz lb lbs ml sec min hr hrs mph % $ € £ ¥".split()
+_COUNTED_UNITS = """
+    millimeter millimetre centimeter centimetre meter metre kilometer kilometre yard mile milligram gram kilogram ounce
+    pound ton tonne milliliter millilitre liter litre cup pint quart gallon second minute hour day week month year cent
+    dollar euro rupee degree
+""".split()
+_OTHER_UNITS = """
+    inch inches foot feet yen percent mm cm m km ft mg g kg oz lb lbs ml sec min hr hrs mph % $ € £ ¥
+""".split()
 _UNITS = [*_COUNTED_UNITS, *(unit + "s" for unit in _COUNTED_UNITS), *_OTHER_UNITS]
 # Words that often begin a sentence, where their capital does not make them names.
-_SENTENCE_OPENERS = """a after all an and are as at be before but by calculate can compute did do does each every find for
-    from he her his how if in is it of on she since so solve suppose that the their then there these they this to was we
-    what when where which while who why with you""".split()
+_SENTENCE_OPENERS = """
+    a after all an and are as at be before but by calculate can compute did do does each every find for from he her his
+    how if in is it of on she since so solve suppose that the their then there these they this to was we what when where
+    which while who why with you
+""".split()
 
 
 def tokens_of(text: Column) -> Column:

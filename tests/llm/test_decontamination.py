@@ -14,7 +14,8 @@ QUESTION = "{} walks {} {} to meet {}, who lends {} a bike for {} more {}. How f
 ORIGINAL = QUESTION.format("Ana", 3, "miles", "Ben", "Ana", 12, "miles", "Ana")
 PASSAGE = prose("passage", 60)
 FIGURES = " ".join(str(number**2) for number in range(15))
-BENCHMARK = [(1, ORIGINAL), (9, ORIGINAL), (2, PASSAGE), (3, FIGURES), (None, "why is the sky blue"), (5, "yes"), (6, None)]
+BENCHMARK = [(1, ORIGINAL), (9, ORIGINAL), (2, PASSAGE), (3, FIGURES)]
+BENCHMARK += [(None, "why is the sky blue"), (5, "yes"), (6, None)]
 # Each text with its item and whether it is reparameterised.
 LEAKS = [
     (ORIGINAL, 1, False),

@@ -33,7 +33,8 @@ def test_only_the_article_stays(body):
 
 
 def test_references_white_space_and_unclosed_tags():
-    page = "<article><header><h1> R&amp;D\n&#x41;</h1></header><p><b>One <a href=x>t</a>wo\t3<br><p>&lt;p&gt; &copy<!-- c -->"
+    page = "<article><header><h1> R&amp;D\n&#x41;</h1></header>"
+    page += "<p><b>One <a href=x>t</a>wo\t3<br><p>&lt;p&gt; &copy<!-- c -->"
     assert main_text(page) == "R&D A\nOne two 3\n<p> ©"
 
 
@@ -44,7 +45,7 @@ def test_an_advert_does_not_end_the_article():
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from(["<", ">", "</", "<!", "<![", "p", "div", "a href", "=", "'", "&#", "9" * 5000, " x "])))
+@given(st.lists(st.sampled_from([*"< > </ <! <![ p div = ' &#".split(), "a href", "9" * 5000, " x "])))
 def test_any_markup_gives_clean_lines(fragments):
     assert all(line == " ".join(line.split()) != "" for line in main_text("".join(fragments)).splitlines())
 

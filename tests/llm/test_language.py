@@ -37,7 +37,8 @@ def plain_prediction(text):
             unseen = 0.1 / max(table.total() for table in tables)
             if known := [each for each in features_of(word, order) if any(table[each] for table in tables)]:
                 for language, table in zip(scores, tables):
-                    scores[language] += sum(math.log(table[each] / table.total() or unseen) for each in known) / len(known)
+                    frequencies = [table[each] / table.total() or unseen for each in known]
+                    scores[language] += sum(map(math.log, frequencies)) / len(known)
                 break
     best = max(scores, key=scores.get)
     return best, pytest.approx(1 / sum(math.exp(score - scores[best]) for score in scores.values()), abs=1e-5)
@@ -59,7 +60,8 @@ def test_known_words_count_first_and_others_back_off(spark, model):
 def test_only_texts_without_letters_are_undetermined(spark, model):
     rows = [*odd_rows(), (1, "12 + 30 = 42 ́"), (2, "日本語")]
     predicted = with_language(with_clashing_columns(documents(spark, rows, 12), "score", "lang"), model)
-    assert rows_of(predicted.where("lang_pred = 'und' AND score = 0"), "doc_id") == [(None,), (1,), (900,), (901,), (902,)]
+    undetermined = predicted.where("lang_pred = 'und' AND score = 0")
+    assert rows_of(undetermined, "doc_id") == [(None,), (1,), (900,), (901,), (902,)]
     assert predicted.where("lang_pred IN ('en', 'de', 'ru') AND score BETWEEN 0.33 AND 1").count() == len(rows) - 5
     assert_own_columns_kept(predicted)
 

@@ -52,7 +52,7 @@ def test_notices_are_recognised(spark):
 
 
 def test_sentences_are_listed_in_order_and_the_strictest_licence_leads(spark):
-    text = f"Released under the MIT License. {prose(1, 40_000)}. Ask about warranty. Photos: licensed under CC BY-ND 3.0"
+    text = f"Released under the MIT License. {prose(1, 40_000)}. Ask about warranty. Art: licensed under CC BY-ND 3.0"
     (row,) = scan_licenses(documents(spark, [text])).collect()
     assert row.license_sentences == ["MIT", "Unknown", "CC-BY-ND3"]
     assert (row.license, row.category) == ("CC-BY-ND-3.0", "no-derivatives")

@@ -44,7 +44,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_folder):
     assert kept[0] == kept[1] == [*clean, 41, 50, 903, 904, 904, 905, 905]
     assert kept[2:] == [[*clean, 50, 903, 904, 905, 905], [*clean, 903, 904, 905, 905]]
     assert rows_of(docs.where(docs.text.contains(FOOTER)), "doc_id") == [(32,)]
-    assert docs.where("n_chars != length(text) OR concat(kept, kept_text, original) != 'minemine' || contaminated").isEmpty()
+    assert docs.where("n_chars != length(text)").isEmpty()
+    assert set(rows_of(docs, "kept", "kept_text", "contaminated", "original")) == {("mine",) * 4}
     assert_own_columns_kept(docs)
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert rows_of(pieces.where("start = 0"), "doc_id") == rows_of(docs, "doc_id")

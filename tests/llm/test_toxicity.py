@@ -1,4 +1,4 @@
-"""The string kernel against its definition, and the classifier on unseen texts. The insults are made up for the tests."""
+"""The string kernel against its definition, and the classifier on unseen texts. All insults are made up."""
 
 import math
 import random
@@ -55,8 +55,9 @@ def test_the_kernel_equals_its_definition():
 
 
 def test_unseen_insults_are_caught_with_gaps_and_inserted_characters(spark, model):
-    disguises = ["DIMWIT!", "n.i.t.w.i.t", "d i m w i t", "block*head", "numbsskull", "blockxhead", "nitwiit", "dimmwit"]
-    texts = [*(remark(f"toxic {word}", word, word) for word in disguises), *(remark(f"clean {seed}") for seed in range(100))]
+    disguises = ["d i m w i t", *"DIMWIT! n.i.t.w.i.t block*head numbsskull blockxhead nitwiit dimmwit".split()]
+    texts = [remark(f"toxic {word}", word, word) for word in disguises]
+    texts += [remark(f"clean {seed}") for seed in range(100)]
     flagged = with_toxicity(documents(spark, texts), model).where("score >= 0.5")
     assert rows_of(flagged, "doc_id") == [(number,) for number in range(len(disguises))]
 
