@@ -22,7 +22,7 @@ from selvedge.search.retrieval import index_hits
 from selvedge.session import build_session
 from selvedge.sources.files import FEED_FORMATS, read_table, table_path
 from selvedge.sources.lakehouse import Lakehouse
-from selvedge.sources.scratch import materialize
+from selvedge.sources.scratch import materialize, scratch_scope
 from selvedge.sources.synthetic import generate_feeds
 from selvedge.streaming.reviews import ApprovalStages, RequestChecks
 from selvedge.streaming.social import DailySentiment, SocialIngest
@@ -49,9 +49,10 @@ _SHOWN_ROWS = 25
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session(args.master)
-    report = args.run(spark, args)
-    if report is not None:
-        report.show(_SHOWN_ROWS, truncate=60)
+    with scratch_scope(spark):
+        report = args.run(spark, args)
+        if report is not None:
+            report.show(_SHOWN_ROWS, truncate=60)
 
 
 def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,7 +103,8 @@ def _review(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Search the stored trend index for the brief of every request, and store the hits in gold."""
     lakehouse = _lakehouse(spark, args)
-    hits = index_hits(read_table(spark, args.data, "collection_requests"), indexing.trend_index(lakehouse, args.encoder))
+    index = indexing.trend_index(lakehouse, args.encoder)
+    hits = index_hits(read_table(spark, args.data, "collection_requests"), index)
     return lakehouse.table("gold", "trend_hits").overwrite(hits).read()
 
 

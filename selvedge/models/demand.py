@@ -128,7 +128,7 @@ def training_runs(registry: ModelRegistry) -> DataFrame:
 def scored_sales(
     sales: DataFrame, seasons: DataFrame, model: DemandModel | None, settings: ForestSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Each sale with its ``prediction``, and the ``split`` it had in a training run on this scan with these settings."""
+    """Each sale with its ``prediction``, and the ``split`` it had when training on this scan with these settings."""
     return _predicted(with_features(split_in_scan(sales, settings.test_share, settings.seed), seasons), model)
 
 
@@ -151,7 +151,8 @@ def _predicted(features: DataFrame, model: DemandModel | None) -> DataFrame:
 
 def _cells(marked: DataFrame) -> DataFrame:
     """Per cell, the training sums that the fit needs, and the held-out sums from which its errors follow."""
-    training, held_out = (F.when(F.col("split") == side, F.col("units_sold").cast("double")) for side in ("train", "test"))
+    units = F.col("units_sold").cast("double")
+    training, held_out = (F.when(F.col("split") == side, units) for side in ("train", "test"))
     return marked.groupBy(*FEATURES).agg(
         F.count(training).alias("orders"),
         F.sum(training).alias("units"),
@@ -173,7 +174,8 @@ def _with_inputs(rows: DataFrame, cells: DataFrame) -> DataFrame:
         means = cells.groupBy(F.struct(*group).alias("_group")).agg(mean.alias(name))
         rows = rows.withColumn("_group", F.struct(*group)).join(means, "_group", "left").drop("_group")
     market = F.coalesce("market_mean", "overall_mean")
-    inputs = F.array(market, F.coalesce("month_mean", market), *(F.coalesce(name, F.lit(-1)) for name in NUMERIC_FEATURES))
+    numbers = (F.coalesce(name, F.lit(-1)) for name in NUMERIC_FEATURES)
+    inputs = F.array(market, F.coalesce("month_mean", market), *numbers)
     return rows.withColumn("overall_mean", cells.agg(mean).scalar()).withColumn("features", array_to_vector(inputs))
 
 

@@ -43,7 +43,8 @@ def rework(modifications: DataFrame, requests: DataFrame, hits: DataFrame, load_
     ``hits`` are the trend documents retrieved for the requests. A decision without a request has no facts and no text.
     """
     names, specialists, facts_of = zip(*_STAGE_SPECIALISTS)
-    joined = lookup_join(modifications, prompts.with_signals(requests.drop("collection_id"), hits), ["request_id"], "left")
+    grounded = prompts.with_signals(requests.drop("collection_id"), hits)
+    joined = lookup_join(modifications, grounded, ["request_id"], "left")
     facts = lines(_by_stage([facts() for facts in facts_of]), labelled("Modification request", "comment"))
     stated = joined.select(
         *("collection_id", "step", "decision_id", "decided_at", "stage"),

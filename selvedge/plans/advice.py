@@ -1,4 +1,4 @@
-"""Jobs that consult the specialists. Each stores the answers in gold, with a column ``model_errors``, and returns them."""
+"""Jobs that consult the specialists. Each stores the answers in gold, with any ``model_errors``, and returns them."""
 
 from __future__ import annotations
 

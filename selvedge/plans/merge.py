@@ -63,7 +63,7 @@ def merge_trend_signals(lakehouse: Lakehouse, deliveries: DataFrame) -> None:
 
 def _corrected(stored: DataFrame, before: DataFrame, after: DataFrame, signals: MergedFeed) -> DataFrame:
     """``stored`` less ``before`` plus ``after``. Only a trend that lost its latest sighting is counted anew."""
-    withdrawn = before.withColumnRenamed("last_seen_at", "withdrawn_at").withColumn("signal_count", -F.col("signal_count"))
+    withdrawn = before.selectExpr("trend_id", *TREND, "-signal_count AS signal_count", "last_seen_at AS withdrawn_at")
     added = after.withColumn("added_at", F.col("last_seen_at"))
     parts = stored.unionByName(withdrawn, allowMissingColumns=True).unionByName(added, allowMissingColumns=True)
     summed = parts.groupBy("trend_id", *TREND).agg(

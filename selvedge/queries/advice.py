@@ -56,7 +56,8 @@ WITH decisions_raw AS (SELECT * REPLACE (comment AS persona) FROM main.decisions
         {CLEAN_COMMENT_SQL} AS remark
     FROM ({DECISION_TRAIL_SQL}) WHERE decision_type = 'modify' AND stage_before <> 'export'
 ), submissions AS (
-    SELECT collection_id, submitted_at AS decided_at, max(request_id) AS request_id FROM collection_requests GROUP BY ALL
+    SELECT collection_id, submitted_at AS decided_at, max(request_id) AS request_id
+    FROM collection_requests GROUP BY ALL
 ), stated AS (
     SELECT 'trend' AS specialist, request_id, facts FROM ({specialists.TREND_PROMPTS_SQL})
     UNION ALL SELECT 'buyer', request_id, facts FROM ({specialists.BUYER_PROMPTS_SQL})

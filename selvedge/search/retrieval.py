@@ -21,7 +21,8 @@ def trend_hits(requests: DataFrame, trend_documents: DataFrame) -> DataFrame:
     """The trend documents that share the most words with each brief."""
     documents = materialize(one_document_per_id(trend_documents))
     briefs = requests.selectExpr("request_id AS id", "brief AS text")
-    return _by_request(with_document_texts(search_by_word_counts(briefs, documents.toDF("id", "text"), HITS), documents))
+    hits = search_by_word_counts(briefs, documents.toDF("id", "text"), HITS)
+    return _by_request(with_document_texts(hits, documents))
 
 
 def index_hits(requests: DataFrame, index: VectorIndex) -> DataFrame:

@@ -9,6 +9,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from selvedge.sources import storage
+
+# For each open ``scratch_scope``, the folders that were made in it.
+_scopes: list[list[str]] = []
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new path inside the folder that ``spark.checkpoint.dir`` names."""
@@ -19,7 +24,25 @@ def scratch_folder(spark: SparkSession) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="selvedge-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/selvedge-{context.applicationId}/{uuid.uuid4().hex}"
+    folder = f"{shared.rstrip('/')}/selvedge-{context.applicationId}/{uuid.uuid4().hex}"
+    if _scopes:
+        _scopes[-1].append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this process makes during a block when the block ends.
+
+    Results must be written or collected inside it, because their DataFrames may read from these folders.
+    """
+    _scopes.append([])
+    try:
+        yield
+    finally:
+        for folder in _scopes.pop():
+            system, located = storage.locate(spark, folder)
+            system.delete(located, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -8,27 +8,28 @@ from pyspark.sql import SparkSession
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme, resolved as Spark's readers would resolve it."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     return system.makeQualified(located).toString().rstrip("/")
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the files and folders that match a glob pattern."""
-    system, located = _locate(spark, pattern)
+    system, located = locate(spark, pattern)
     return [status.getPath().getName() for status in system.globStatus(located) or ()]
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    system, located = _locate(spark, folder)
+    system, located = locate(spark, folder)
     return system.getContentSummary(located).getLength() if system.exists(located) else 0
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     system.create(located).close()
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system of a path, and the path as that system takes it."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

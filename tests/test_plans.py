@@ -102,7 +102,12 @@ def test_gold_is_corrected_from_the_batch_and_recounted_only_after_a_stop(spark,
         return table(spark, "trend_signals_raw", *records, season="Resort", colour="Ink", ingested_at=at(0))
 
     whole_reads, read = [], merge.MergedFeed.read
-    monkeypatch.setattr(merge.MergedFeed, "read", lambda feed, keys=None: whole_reads.append(keys is None) or read(feed, keys))
+
+    def counted_read(feed, keys=None):
+        whole_reads.append(keys is None)
+        return read(feed, keys)
+
+    monkeypatch.setattr(merge.MergedFeed, "read", counted_read)
     merge.merge_trend_signals(lakehouse, deliveries("1", "2"))
     merge.merge_trend_signals(lakehouse, deliveries("2", "3"))
     assert sum(whole_reads) == 1 and rows_of(gold.table(lakehouse, "trends").read(), "signal_count") == [(3,)]

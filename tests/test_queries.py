@@ -47,7 +47,8 @@ def test_ranked_sentiment_comes_in_order(spark, data_dir):
 
 def test_every_reply_holds_each_specialists_grounded_answer_or_its_question(spark, data_dir):
     replies = specialists.specialist_answers(spark, data_dir, load_echo_model).collect()
-    facts = dict(duckdb_over(data_dir).sql(f"SELECT request_id, facts FROM ({specialists.TREND_PROMPTS_SQL})").fetchall())
+    prompts = duckdb_over(data_dir).sql(f"SELECT request_id, facts FROM ({specialists.TREND_PROMPTS_SQL})")
+    facts = dict(prompts.fetchall())
     assert sorted(row.request_id for row in replies) == sorted(facts)
     for row in replies:
         assert row.model_errors is None and (row.trend_proposal is None or facts[row.request_id] in row.trend_proposal)

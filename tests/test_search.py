@@ -203,7 +203,7 @@ def test_the_stored_index_is_searched_exactly(spark, data_dir):
     names, documents = columns_of(data_dir, f"FROM ({search.VECTOR_INDEX_BUILD_SQL}) ORDER BY document_id")
     ids, briefs = columns_of(data_dir, "SELECT request_id, brief FROM collection_requests")
     best = best_five(cosines(embedded(briefs), embedded(documents)))
-    expected = [(ids[own], rank, names[entry], documents[entry], score) for own, rank, entry, score in best if score > 0]
+    expected = [(ids[own], rank, names[entry], documents[entry], score) for own, rank, entry, score in best if score]
     assert_same_rows(search.vector_index_search(spark, data_dir).collect(), expected)
 
 
@@ -275,7 +275,7 @@ def test_the_encoder_decides_the_hits_and_cannot_be_exchanged(spark, lakehouse,
 
         return lambda: encode
 
-    documents = spark.createDataFrame([("1", "axy"), ("2", "abx"), ("3", "-")], "document_id string, document_text string")
+    documents = spark.createDataFrame([("1", "axy"), ("2", "abx"), ("3", "-")], ["document_id", "document_text"])
     queries = as_texts(spark, ["ax", "", None])
     for open_index, letters, best in ((indexing.trend_index, "ab", "1"), (indexing.archive_index, "xy", "2")):
         open_index(lakehouse, load_counter(letters)).sync_snapshot(documents)

@@ -10,7 +10,7 @@ from selvedge.sources.files import read_feed, spread
 from selvedge.sources.keyed_table import COMPACTION_BYTES, KeyedTable
 from selvedge.sources.lakehouse import MAX_SMALL_FILES, Lakehouse, Table
 from selvedge.sources.schemas import FEED_COLUMNS
-from selvedge.sources.scratch import materialize
+from selvedge.sources.scratch import materialize, scratch_scope
 from selvedge.sources.synthetic import generate_feeds
 from tests.helpers import rows_of
 
@@ -140,6 +140,14 @@ def test_scratch_files_go_to_the_shared_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in path for path in files)
 
 
+def test_a_scope_removes_only_the_scratch_files_made_in_it(spark):
+    (earlier,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
+    with scratch_scope(spark):
+        (inside,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
+        assert storage.matching(spark, inside)
+    assert storage.matching(spark, earlier) and not storage.matching(spark, inside)
+
+
 def test_only_a_scan_with_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     wide = spark.range(100, numPartitions=cores)

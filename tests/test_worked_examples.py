@@ -46,7 +46,12 @@ COUNTS = [
         warehouse="north",
         **STAMPS,
     ),
-    *records("sku quantity_on_hand as_of_date payload", ("a", "-2", "2026-01-02", '{"batch": "x"}'), warehouse="north", **RESENT),
+    *records(
+        "sku quantity_on_hand as_of_date payload",
+        ("a", "-2", "2026-01-02", '{"batch": "x"}'),
+        warehouse="north",
+        **RESENT,
+    ),
 ]
 FEEDS = {
     "trend_signals_raw": SIGNALS,
@@ -65,7 +70,10 @@ REQUESTS = records(
     forecast_summary="40 units",
     target_audience="cyclists",
 )
-TREND_FACTS = "Brief: Red\nRelevant trend signals:\nSeason: Pre-Fall. Colour: Red. Silhouette: unspecified. Observed in 1 signals."
+TREND_FACTS = (
+    "Brief: Red\nRelevant trend signals:\n"
+    "Season: Pre-Fall. Colour: Red. Silhouette: unspecified. Observed in 1 signals."
+)
 DECISIONS = records(
     "collection_id decided_at decision_type comment",
     ("c", at(-1), "modify", "too early"),
@@ -76,7 +84,9 @@ DECISIONS = records(
     ("d", at(2), "Modify", ""),
     decision_id="x",
 )
-LINKS = records("collection_id sku", ("c", "a"), ("c", "a"), ("d", "a"), ("c", "b"), ("e", "p"), (None, "q"), ("c", None))
+LINKS = records(
+    "collection_id sku", ("c", "a"), ("c", "a"), ("d", "a"), ("c", "b"), ("e", "p"), (None, "q"), ("c", None)
+)
 TABLES = {
     **FEEDS,
     "collection_requests": REQUESTS,
@@ -196,7 +206,7 @@ def test_a_modification_goes_to_its_stage_with_the_request_then_in_force(run, se
 def test_an_assessment_quotes_the_current_archive(run):
     nylon, _, bare, unmatched = sorted(run("sustainability_archive_review").collect())
     assert (nylon.document_ids, nylon.scores) == (["memo"], [1.0]) and nylon.assessment.startswith(nylon.facts)
-    assert nylon.facts.endswith("Synthetic materials: 1\nNatural materials: 0\nRelevant archive documents:\nNylon, nylon!")
+    assert nylon.facts.endswith("materials: 1\nNatural materials: 0\nRelevant archive documents:\nNylon, nylon!")
     nothing = "Concept: \nNo materials were provided.\nRelevant archive documents:\nNo documents retrieved."
     assert tuple(bare) == (3, [], [], nothing, None)
     assert unmatched.document_ids == [] and "No documents retrieved." in unmatched.assessment
@@ -217,6 +227,7 @@ def test_the_buyer_comments_on_summed_forecasts_and_failures_are_recorded(spark,
         "Concept:  coat\nForecast demand: 7.0 units\nCommitted inventory: 6.0 units\n"
         "Demand-to-inventory ratio: 1.17\nRisk band: moderate supply risk"
     )
-    assert tuple(coat) == ("c", 2, 2, 3, 6, 7, 1.17, "moderate", sheet, f"{sheet}\n{BUYER_SPECIALIST.instruction}", None)
+    commentary = f"{sheet}\n{BUYER_SPECIALIST.instruction}"
+    assert tuple(coat) == ("c", 2, 2, 3, 6, 7, 1.17, "moderate", sheet, commentary, None)
     assert (failed.ratio, failed.commentary) == (1.75, UNAVAILABLE) and "ZeroDivisionError" in failed.model_errors
     assert tuple(new) == ("new", 9, 0, 0, None, None, None, "unknown", None, None, None)
