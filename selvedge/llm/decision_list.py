@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 from operator import and_
 
 import numpy as np
@@ -12,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 Examples = Mapping[str, np.ndarray]
+# The margins that rules are grown with, in the order tried, each with the precision that such a rule must exceed.
+_MARGINS = {1.0: 0.9, 0.0: 0.5}
 
 
 @dataclass(frozen=True)
@@ -52,14 +55,16 @@ def first_rule_met(rules: list[Rule], statistics: Mapping[str, Column]) -> Colum
 def learn_rules(examples: Examples, target: np.ndarray, min_support: int = 2) -> list[Rule]:
     """Rules that pick out the target examples, strongest first. The examples must be in random order.
 
-    Each rule is grown on two thirds of the examples that are still uncovered and pruned on the other third. Learning
-    ends when no choice of that third gives a rule that is mostly right, and right ``min_support`` times at least.
+    Each rule is grown on two thirds of the examples that are still uncovered and pruned on the other third. Rules
+    that keep well clear of the other examples are preferred. Learning ends when no choice of that third gives a rule
+    that is mostly right, and right ``min_support`` times at least.
     """
     rules: list[Rule] = []
     while target.any():
         # Each class is dealt to the thirds in turn, so that even a few target examples reach all of them.
         thirds = np.where(target, np.cumsum(target), np.cumsum(~target)) % 3
-        attempts = (_next_rule(examples, target, thirds == third, min_support) for third in range(3))
+        choices = product(_MARGINS, range(3))
+        attempts = (_next_rule(examples, target, thirds == third, margin, min_support) for margin, third in choices)
         rule = next(filter(None, attempts), None)
         if rule is None:
             break
@@ -68,8 +73,8 @@ def learn_rules(examples: Examples, target: np.ndarray, min_support: int = 2) ->
     return rules
 
 
-def _next_rule(examples: Examples, target: np.ndarray, held: np.ndarray, min_support: int) -> Rule | None:
-    grown = _grow(*_only(examples, target, ~held))
+def _next_rule(examples: Examples, target: np.ndarray, held: np.ndarray, margin: float, min_support: int) -> Rule | None:
+    grown = _grow(*_only(examples, target, ~held), margin)
     if not grown:
         return None
 
@@ -81,17 +86,19 @@ def _next_rule(examples: Examples, target: np.ndarray, held: np.ndarray, min_sup
         """Smoothed precision on the held examples, and for a tie on all."""
         return tuple((right + 1) / (right + wrong + 2) for right, wrong in (tally(rule, held), tally(rule, True)))
 
-    pruned = max((Rule(grown[:length]) for length in range(1, len(grown) + 1)), key=worth)
-    when_held, overall = worth(pruned)
-    return pruned if when_held >= 0.5 and overall > 0.5 and tally(pruned, True)[0] >= min_support else None
+    pruned = max((_without_redundant(grown[:length]) for length in range(1, len(grown) + 1)), key=worth)
+    right, wrong = tally(pruned, True)
+    is_good = worth(pruned)[0] >= 0.5 and right >= min_support and right > _MARGINS[margin] * (right + wrong)
+    return pruned if is_good else None
 
 
-def _grow(examples: Examples, target: np.ndarray) -> tuple[Threshold, ...]:
+def _grow(examples: Examples, target: np.ndarray, margin: float) -> tuple[Threshold, ...]:
     """Add the most informative threshold until only target examples are covered or none helps."""
     thresholds = []
     while target.any() and not target.all():
-        splits = [split for name, values in examples.items() for split in _best_splits(name, values, target)]
-        gain, _, threshold = max(splits, key=lambda split: split[:2], default=(0, 0, None))
+        sides = product(examples, (True, False))
+        splits = (_best_split(name, above, examples[name], target, margin) for name, above in sides)
+        gain, _, threshold = max(filter(None, splits), key=lambda split: split[:2], default=(0, 0, None))
         if gain <= 0:
             break
         thresholds.append(threshold)
@@ -99,19 +106,29 @@ def _grow(examples: Examples, target: np.ndarray) -> tuple[Threshold, ...]:
     return tuple(thresholds)
 
 
-def _best_splits(name: str, values: np.ndarray, target: np.ndarray) -> list[tuple[float, float, Threshold]]:
-    """In each direction, the threshold with the greatest FOIL gain, after that gain and the width of its margin."""
+def _best_split(
+    name: str, above: bool, values: np.ndarray, target: np.ndarray, margin: float
+) -> tuple[float, float, Threshold] | None:
+    """The greatest FOIL gain of a threshold in one direction, the width of the gap that it lies in, and the threshold.
+
+    Both classes are first moved towards each other by ``margin`` standard deviations of the other examples. A
+    threshold that only just clears those, and would catch some in unseen data, then gains little.
+    """
+    values = values + np.where(target == above, -margin, margin) * values[~target].std()
     levels, level_of = np.unique(values, return_inverse=True)
     if len(levels) < 2:
-        return []
-    below, right_below = np.cumsum(np.bincount(level_of))[:-1], np.cumsum(np.bincount(level_of, target))[:-1]
-    sides = {False: (below, right_below), True: (len(target) - below, target.sum() - right_below)}
-    splits = []
-    for above, (covered, right) in sides.items():
-        gains = right * np.log2(np.maximum(right, 1) / covered / target.mean())
-        low, high = levels[gains.argmax() :][:2]
-        splits.append((gains.max(), (high - low) / values.std(), Threshold(name, above, float((low + high) / 2))))
-    return splits
+        return None
+    covered, right = np.cumsum(np.bincount(level_of))[:-1], np.cumsum(np.bincount(level_of, target))[:-1]
+    if above:
+        covered, right = len(target) - covered, target.sum() - right
+    gains = right * np.log2(np.maximum(right, 1) / covered / target.mean())
+    low, high = levels[gains.argmax() :][:2]
+    return gains.max(), (high - low) / values.std(), Threshold(name, above, float((low + high) / 2))
+
+
+def _without_redundant(thresholds: tuple[Threshold, ...]) -> Rule:
+    """A later threshold on the same side of a statistic is always the stricter one."""
+    return Rule(tuple({(threshold.statistic, threshold.above): threshold for threshold in thresholds}.values()))
 
 
 def _only(examples: Examples, target: np.ndarray, chosen: np.ndarray) -> tuple[Examples, np.ndarray]:
