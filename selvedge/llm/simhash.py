@@ -38,10 +38,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """Exactly one row of each of the ``near_duplicate_groups``, with all its columns: one that has the least id."""
     keepers = _leaders(_fingerprinted(docs, shingle_words), max_distance).select("leader").distinct()
     key = unused_name(docs)
-    keyed = docs.withColumn(key, row_key())
+    # With exactly the type of the stored keys, the join can share the window's shuffle.
+    keyed = docs.withColumn(key, row_key().cast(keepers.schema["leader"].dataType))
     copy = unused_name(keyed)
     numbered = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(copy) == 1).join(keepers.toDF(key), key, "left_semi").drop(key, copy)
+    return numbered.where(F.col(copy) == 1).join(keepers.toDF(key), key).drop(key, copy)
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

@@ -10,7 +10,7 @@ from selvedge.llm.components import connected_components
 from selvedge.llm.hamming import colliding_links
 from selvedge.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from selvedge.operators.skew import HOT_KEY_ROWS
-from tests.helpers import in_order, rows_of
+from tests.helpers import in_order, physical_plan, rows_of
 from tests.llm.corpora import assert_own_columns_kept, documents, odd_rows, prose, with_clashing_columns
 
 
@@ -85,3 +85,10 @@ def test_groups_match_brute_force_when_a_third_are_copies(spark):
 
 def test_no_documents_make_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
+
+
+def test_dropping_shuffles_the_texts_once(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    kept = drop_near_duplicates(spark.range(4).selectExpr("id AS doc_id", "string(id % 2) AS text"))
+    # The other shuffle is that of the keys to keep.
+    assert physical_plan(kept).count("Exchange") == 2 and rows_of(kept) == [(0, "0"), (1, "1")]
