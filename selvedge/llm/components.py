@@ -12,7 +12,7 @@ from selvedge.sources.scratch import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """From links (``left``, ``right``) to (``node``, ``root``), where the root is the least node reachable.
 
-    Roots themselves get no row. The number of rounds grows with the logarithm of a component's size.
+    Roots themselves get no row. The number of passes grows about as the logarithm of a component's size.
     """
     ends = ("left", "right")
     downward = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))

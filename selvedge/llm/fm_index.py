@@ -62,7 +62,7 @@ class FMIndex:
 
 
 def _suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """Sorts by prefix doubling. Separators rank by position, so the longest text bounds the number of rounds."""
+    """Sorts by prefix doubling. Separators rank by position, so the longest text bounds the number of passes."""
     separators = np.cumsum(symbols == SEPARATOR)
     ranks = np.where(symbols == SEPARATOR, separators, symbols + separators[-1])
     width = 1

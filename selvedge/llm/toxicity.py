@@ -101,7 +101,7 @@ def train_toxicity_model(
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that a document would be labelled toxic, from all sentences of its ``text``.
 
-    A null or empty text scores like one without toxic words. Equal texts get equal scores, and nothing is shuffled.
+    A null or empty text scores like one without toxic words. Each row is scored by itself, without a shuffle.
     """
     *weights, intercept = model.calibration.tolist()
     log_odds = F.lit(intercept)
