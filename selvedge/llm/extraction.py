@@ -12,6 +12,9 @@ from selvedge.llm.batches import per_text
 from selvedge.llm.markup import Line, page_lines
 
 _MAX_CLUSTERING_STEPS = 50
+# How many times the dense text of a container counts if the title is in it, and that of an <article>.
+_TITLE_BONUS = 5
+_TITLED_ARTICLE_BONUS = 100
 
 
 def with_main_text(pages: DataFrame, smoothing: float = 1.0) -> DataFrame:
@@ -64,15 +67,16 @@ def _cluster_threshold(values: np.ndarray) -> float:
 
 def _content_region(lines: list[Line], dense: list[Line]) -> range:
     """The lines of the article or container with the most dense text. Containers that are marked up alike are one."""
-    homes = [line.element.article or line.element.container for line in dense]
     weights: Counter[int] = Counter()
-    for home, line in zip(homes, dense):
-        weights[home.path] += len(line.text) - line.link_chars
-    # An article with the page's title is the one to take, even if it is shorter than the talk below it.
-    titled = {line.element.article.path for line in lines if line.element.article and line.element.block == "h1"}
-    best = max(weights, key=lambda path: (path in titled, weights[path]))
-    chosen = [home for home in homes if home.path == best]
-    return range(chosen[0].first, chosen[-1].end)
+    for line in dense:
+        weights[line.home.path] += 0 if line.is_title else len(line.text) - line.link_chars
+    # The text under the page's title is the one to take, even if it is shorter than the talk below it.
+    titled = [line.home for line in lines if line.is_title]
+    bonus = {home.path: _TITLED_ARTICLE_BONUS if home.tag == "article" else _TITLE_BONUS for home in titled}
+    best = max(weights, key=lambda path: weights[path] * bonus.get(path, 1))
+    chosen = [line.home for line in dense if line.home.path == best]
+    first = chosen[0].first
+    return range(first - 1 if first and lines[first - 1].is_title else first, chosen[-1].end)
 
 
 def _is_content(line: Line, dense: bool) -> bool:
@@ -80,4 +84,4 @@ def _is_content(line: Line, dense: bool) -> bool:
     if line.element.furniture:
         return False
     link_share = line.link_chars / len(line.text)
-    return (dense and link_share < 0.8) or (line.is_prose and link_share <= 0.5) or line.element.block == "h1"
+    return (dense and link_share < 0.8) or (line.is_prose and link_share <= 0.5) or line.is_title

@@ -60,6 +60,15 @@ class Line:
     link_chars: int
     element: Element
 
+    @property
+    def home(self) -> Element:
+        """The article that the line is in, or else its innermost container."""
+        return self.element.article or self.element.container
+
+    @property
+    def is_title(self) -> bool:
+        return self.element.block == "h1" and not self.element.furniture
+
     @property
     def is_prose(self) -> bool:
         return self.element.block in _PROSE

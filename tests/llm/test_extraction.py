@@ -25,6 +25,8 @@ HEAD = '<!DOCTYPE html><html><head><title>Site</title><style>p{}</style><script>
         f"<form><main>{ARTICLE}<p hidden>Unseen</p><div style='display: none'><p>Unseen</p></div></main></form>",
         f"<table><tr><td class=l>{LINKS}<td class=r>{ARTICLE}</table>",
         f"<article>{ARTICLE}</article><section><article><p>{prose(8, 400)}</article></section>",
+        f'<div class="a">{ARTICLE}</div><div class="b"><p>{prose(9, 400)}</div>',
+        f'{LINKS}<div class="a">' + ARTICLE.replace("</h1>", '</h1></div><div class="b">') + f"</div>{LINKS}",
         f"{LINKS}{ARTICLE}{LINKS}<div><span><i></i></span><span>Top</span></div>",
     ],
 )
