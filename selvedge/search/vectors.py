@@ -43,7 +43,7 @@ def nearest_neighbours(vectors: DataFrame, k: int = 5, tolerance: float = 0.025)
     Sampled pivots divide the space into cells. Each vector joins the cells of its nearest pivots and is compared
     with their members only. Dense regions receive more pivots, which keeps the cells even. The loss is measured on
     a sample that is searched exactly. While it is too large, the vectors that fall short are searched again with
-    twice as many cells each, and keep their best hits of all rounds. Scores are always true cosines.
+    twice as many cells each, and keep their best hits of all passes. Scores are always true cosines.
     """
     vectors = vectors.select("id", "vector", F.xxhash64("vector").alias("hash"))
     # Beyond k + 1 copies of a vector, no further copy can improve anyone's neighbours.

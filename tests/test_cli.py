@@ -47,3 +47,13 @@ def test_decisions_are_applied_and_queried(spark, lakehouse, tmp_path):
 
     main(["query", "approval_state", "--data", str(tmp_path), "--output", str(tmp_path / "state")])
     assert spark.read.parquet(str(tmp_path / "state")).first().stage == "buyer_review"
+
+
+def test_the_price_model_and_rework_run_from_a_data_folder(spark, lakehouse, data_dir, capsys):
+    root = ["--root", lakehouse.root]
+    with pytest.raises(SystemExit, match="needs --data"):
+        main(["train", "price", *root])
+    main(["train", "price", "--data", data_dir, *root])
+    assert "price_sensitivity_model" in capsys.readouterr().out
+    main(["review", "--about", "modifications", "--data", data_dir, *root])
+    assert not lakehouse.table("gold", "reworks").read().where("revised_text LIKE '[Placeholder]%'").isEmpty()
