@@ -73,7 +73,9 @@ def learn_rules(examples: Examples, target: np.ndarray, min_support: int = 2) ->
     return rules
 
 
-def _next_rule(examples: Examples, target: np.ndarray, held: np.ndarray, margin: float, min_support: int) -> Rule | None:
+def _next_rule(
+    examples: Examples, target: np.ndarray, held: np.ndarray, margin: float, min_support: int
+) -> Rule | None:
     grown = _grow(*_only(examples, target, ~held), margin)
     if not grown:
         return None
