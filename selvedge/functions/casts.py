@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 _INTEGER = r"[+-]?\d++"
 _NUMBER = r"[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:nan|inf|infinity))"
 _DATE = r"\d{4}-\d\d-\d\d"
-_MINUTES = rf"{_DATE}[T ]\d\d:\d\d"
-_SECONDS = rf"{_MINUTES}:\d\d(?:\.\d++)?"
+_TIME = r"\d\d:\d\d(?::\d\d(?:\.\d++)?)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
@@ -39,14 +38,12 @@ def as_date(text: Column | str) -> Column:
 def as_timestamp(text: Column | str) -> Column:
     """An ISO 8601 date or time. Without an offset it is UTC, whatever the session's time zone."""
     bare = F.btrim(text, F.lit(" \t\n\v\f\r"))
-    with_offset = (
-        F.when(_is_shaped(text, _SECONDS), F.concat(bare, F.lit("Z")))
-        .when(_is_shaped(text, _SECONDS + _OFFSET), bare)
-        .when(_is_shaped(text, _DATE), F.concat(bare, F.lit("T00:00:00Z")))
-        .when(_is_shaped(text, _MINUTES), F.concat(bare, F.lit(":00Z")))
-        .when(_is_shaped(text, _MINUTES + _OFFSET), F.regexp_replace(bare, _MINUTES, "$0:00"))
-    )
-    return with_offset.try_cast("timestamp")
+    # The first 16 characters reach to the minute. Seconds and an offset may follow, and are filled in otherwise.
+    to_minute, rest = F.substring(F.concat(bare, F.lit("T00:00")), 1, 16), F.substr(bare, F.lit(17))
+    seconds = F.when(~rest.startswith(":"), ":00")
+    offset = F.when(~(rest.endswith("Z") | rest.contains("+") | rest.contains("-")), "Z")
+    completed = F.concat_ws("", to_minute, seconds, rest, offset)
+    return F.when(_is_shaped(text, rf"{_DATE}(?:[T ]{_TIME}{_OFFSET}?)?"), completed.try_cast("timestamp"))
 
 
 def _column(text: Column | str) -> Column:
