@@ -46,7 +46,7 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
 
 def _text_to_tag_ratio(line: Line) -> float:
     """Link text does not count, nor does text that the page itself marks as menu, advert, comment or the like."""
-    return 0.0 if line.element.furniture else max(len(line.text) - line.link_chars, 0) / max(line.tags, 1)
+    return 0.0 if line.element.furniture else line.unlinked_chars / max(line.tags, 1)
 
 
 def _smooth(values: np.ndarray, deviation: float) -> np.ndarray:
@@ -69,7 +69,7 @@ def _content_region(lines: list[Line], dense: list[Line]) -> range:
     """The lines of the article or container with the most dense text. Containers that are marked up alike are one."""
     weights: Counter[int] = Counter()
     for line in dense:
-        weights[line.home.path] += 0 if line.is_title else len(line.text) - line.link_chars
+        weights[line.home.path] += 0 if line.is_title else line.unlinked_chars
     # The text under the page's title is the one to take, even if it is shorter than the talk below it.
     titled = [line.home for line in lines if line.is_title]
     bonus = {home.path: _TITLED_ARTICLE_BONUS if home.tag == "article" else _TITLE_BONUS for home in titled}

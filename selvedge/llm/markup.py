@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import count
 
 # Element names by their role in HTML.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -33,11 +34,16 @@ _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NUMERIC_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _CHARACTERS_PER_FEED = 1 << 16
+# More than the motto under a site's name has.
+_MIN_ARTICLE_CHARS = 200
 
 
 @dataclass(slots=True)
 class Element:
-    """An element with what it inherits. ``first`` and ``end`` are the range of the page's lines inside it."""
+    """An element with what it inherits. ``first`` and ``end`` are the range of the page's lines inside it.
+
+    ``furniture`` numbers the innermost menu, sidebar, form or the like that it lies in, and is zero outside all.
+    """
 
     tag: str
     path: int = 0
@@ -47,7 +53,7 @@ class Element:
     container: Element | None = None
     article: Element | None = None
     invisible: bool = False
-    furniture: bool = False
+    furniture: int = 0
     linked: bool = False
 
 
@@ -65,6 +71,10 @@ class Line:
         """The article that the line is in, or else its innermost container."""
         return self.element.article or self.element.container
 
+    @property
+    def unlinked_chars(self) -> int:
+        return max(len(self.text) - self.link_chars, 0)
+
     @property
     def is_title(self) -> bool:
         return self.element.block == "h1" and not self.element.furniture
@@ -82,9 +92,28 @@ def page_lines(html: str) -> list[Line]:
     for start in range(0, len(html), _CHARACTERS_PER_FEED):
         reader.feed(html[start : start + _CHARACTERS_PER_FEED])
     reader.close()
+    _unmark_wrapper(reader.lines)
     return reader.lines
 
 
+def _unmark_wrapper(lines: list[Line]) -> None:
+    """Some pages put their article in a form, or under a class such as "sidebar-right" or "comments-open".
+
+    If no title stands outside the furniture, then a part with a title and more text than lies outside is content.
+    """
+    titled = {line.element.furniture for line in lines if line.element.block == "h1"}
+    if not titled or 0 in titled:
+        return
+    chars: Counter[int] = Counter()
+    for line in lines:
+        chars[line.element.furniture] += line.unlinked_chars
+    wrapper = max(titled, key=chars.get)
+    if chars[wrapper] > max(chars[0], _MIN_ARTICLE_CHARS):
+        for line in lines:
+            if line.element.furniture == wrapper:
+                line.element.furniture = 0
+
+
 class _LineReader(HTMLParser):
     """Keeps the open elements and the current line, and never a tree."""
 
@@ -98,6 +127,7 @@ class _LineReader(HTMLParser):
         self._chunks: list[str] = []
         self._owner = page
         self._tags = self._link_chars = 0
+        self._furniture_numbers = count(1)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _IN_HEAD and self._open[-1].tag == "head":
@@ -136,6 +166,7 @@ class _LineReader(HTMLParser):
         labelled = tag not in ("html", "body", "main") and _has_furniture_label(attributes)
         # The header of an article holds its title, and <main> is content whatever wraps it.
         by_name = tag in _FURNITURE and not (tag == "header" and parent.article)
+        inherited = 0 if tag == "main" else parent.furniture
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         unseen = hidden or tag in _INVISIBLE or tag in _CONTROLS or (labelled and tag not in _BLOCKS)
         element = Element(
@@ -144,7 +175,7 @@ class _LineReader(HTMLParser):
             first=len(self.lines),
             block=tag if tag in _BLOCKS else parent.block,
             invisible=parent.invisible or unseen,
-            furniture=(parent.furniture and tag != "main") or labelled or by_name,
+            furniture=next(self._furniture_numbers) if labelled or by_name else inherited,
             linked=parent.linked or (tag == "a" and "href" in attributes),
         )
         element.container = element if tag in _CONTAINERS else parent.container

@@ -28,6 +28,9 @@ HEAD = '<!DOCTYPE html><html><head><title>Site</title><style>p{}</style><script>
         f'<div class="a">{ARTICLE}</div><div class="b"><p>{prose(9, 400)}</div>',
         f'{LINKS}<div class="a">' + ARTICLE.replace("</h1>", '</h1></div><div class="b">') + f"</div>{LINKS}",
         f"{LINKS}{ARTICLE}{LINKS}<div><span><i></i></span><span>Top</span></div>",
+        f'<header><h1>Site</h1></header><div class="sidebar-right">{ARTICLE}<div class="sidebar">{prose(6, 300)}</div>',
+        f'<article class="post comments-open">{ARTICLE}</article><div id="comments"><p>{prose(7, 500)}</div>',
+        f"<form><nav>{LINKS}</nav><div>{ARTICLE}</div><footer>{prose(3, 200)}</footer></form>",
     ],
 )
 def test_only_the_article_stays(body):
@@ -40,6 +43,10 @@ def test_references_white_space_and_unclosed_tags():
     assert main_text(page) == "R&D A\nOne two 3\n<p> ©"
 
 
+def test_a_masthead_does_not_stand_in_for_a_missing_article():
+    assert main_text(f'<div class="masthead"><h1>Site</h1><p>News of the day</div><nav>{LINKS}</nav>') == ""
+
+
 def test_an_advert_does_not_end_the_article():
     first, second = prose(1, 50), prose(2, 30)
     page = f'<div class="part"><p>{first}</div><div class="ad">Buy now</div><div class="part"><p>{second}</div>'
