@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from selvedge.llm.frames import broadcast_if_small, row_key, with_findings
-from selvedge.llm.templates import PLACEHOLDERS, template_of, tokens_of, values_of
+from selvedge.llm.templates import PLACEHOLDERS, readings_of, template_of, tokens_of, values_of
 
 
 def flag_contamination(
@@ -25,9 +25,10 @@ def flag_contamination(
 ) -> DataFrame:
     """Add ``contaminated`` and ``n_items``, and the best match's ``item_id``, ``coverage`` and ``reparameterised``.
 
-    Case, spacing and punctuation do not matter, and texts of any length are searched whole. A null or empty text is
-    clean, as all are if the benchmark is empty; clean rows have a null ``item_id`` and coverage 0. Repeated documents
-    get equal results. Items with equal text are one, and ties in coverage go to the least ``item_id``.
+    Spacing and punctuation do not matter, a copy may be all in upper or lower case, and a name or number of several
+    words may stand for one of a single word. Texts of any length are searched whole. A null or empty text is clean, as
+    all are if the benchmark is empty; clean rows have a null ``item_id`` and coverage 0. Repeated documents get equal
+    results. Items with equal text are one, and ties in coverage go to the least ``item_id``.
 
     Args:
         docs: Documents with ``doc_id`` and ``text``.
@@ -40,7 +41,8 @@ def flag_contamination(
     """
     if not 1 <= min_item_tokens <= window:
         raise ValueError("min_item_tokens must lie between 1 and the window's length.")
-    items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id")).withColumn("tokens", _tokens())
+    items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
+    items = _tokenised(items, "item_id", F.xxhash64("text").alias("text_hash"))
     items = items.withColumn("length", F.size("tokens")).where(F.col("length") >= min_item_tokens)
     items = items.withColumn("width", F.least("length", F.lit(window)))
     widths = sorted({window, *(row.width for row in items.select("width").distinct().collect())})
@@ -48,7 +50,7 @@ def flag_contamination(
     found = _coverage(alignments.where(F.col("consistency") >= min_consistency))
     leaks = found.where((F.col("passage") >= min_passage_tokens) | (F.col("coverage") >= min_coverage))
     best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "reparameterised")).alias("best")
-    per_document = leaks.groupBy("key").agg(F.count("*").alias("n_items"), best)
+    per_document = leaks.groupBy("key").agg(F.count_distinct("item.text_hash").alias("n_items"), best)
 
     def verdict(leak: Column) -> Column:
         return F.struct(
@@ -62,14 +64,16 @@ def flag_contamination(
     return with_findings(docs, broadcast_if_small(per_document, row_bytes=128), verdict)
 
 
-def _tokens() -> Column:
-    return tokens_of(F.col("text"))
+def _tokenised(texts: DataFrame, *keep: Column | str) -> DataFrame:
+    """One row for each ``reading`` of a text, with its ``tokens``."""
+    readings = texts.select(*keep, F.posexplode(readings_of(F.col("text"))).alias("reading", "wording"))
+    return readings.withColumn("tokens", tokens_of(F.col("wording"))).drop("wording")
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
     # A copy in one case has no names, so each item is also listed with all its tokens in lower case.
     spellings = F.explode(F.array("tokens", values_of(F.col("tokens")))).alias("tokens")
-    item = F.struct("item_id", F.xxhash64("text").alias("text_hash"), "length").alias("item")
+    item = F.struct("item_id", "text_hash", "length").alias("item")
     return _windows(items.select(item, "width", spellings))
 
 
@@ -93,24 +97,25 @@ def _matching_windows(docs: DataFrame, item_windows: DataFrame, widths: list[int
     slots = F.transform("template", lambda token: token.isin(*PLACEHOLDERS)).alias("slots")
     listed = item_windows.select(signature, "item", F.col("start").alias("place"), slots, hashes.alias("expected"))
     known_shapes = broadcast_if_small(item_windows.select(shape.alias("shape")).distinct(), row_bytes=16)
-    texts = docs.select(row_key().alias("key"), _tokens().alias("tokens")).withColumn("width", F.explode(F.lit(widths)))
+    texts = _tokenised(docs, row_key().alias("key")).withColumn("width", F.explode(F.lit(widths)))
     # Nearly all windows end at this probe, before anything but their template's hash has been computed.
     candidates = _windows(texts).join(known_shapes, shape == F.col("shape"), "left_semi")
-    probes = candidates.select(signature, "key", "start", hashes.alias("found"))
+    probes = candidates.select(signature, "key", "reading", "start", hashes.alias("found"))
     return probes.join(broadcast_if_small(listed.distinct(), row_bytes=128 + 9 * max(widths)), "signature")
 
 
 def _alignments(matches: DataFrame) -> DataFrame:
-    """Per document, item and shift: the item's ``places`` that are covered, and how the slots among them are filled."""
+    """Per reading of a document, item and shift: the item's covered ``places``, and how their slots are filled."""
     tokens = matches.select(
         "key",
+        "reading",
         "item",
         "place",
         (F.col("start") - F.col("place")).alias("shift"),
         F.posexplode(F.arrays_zip("slots", "expected", "found")).alias("step", "token"),
     )
     filling = F.when(F.col("token.slots"), F.struct("token.expected", "token.found"))
-    aligned = tokens.groupBy("key", "item", "shift").agg(
+    aligned = tokens.groupBy("key", "reading", "item", "shift").agg(
         F.collect_set(F.col("place") + F.col("step")).alias("places"),
         F.collect_set(filling).alias("fillings"),
         F.bool_or(F.col("token.expected") != F.col("token.found")).alias("changed"),

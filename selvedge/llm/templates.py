@@ -9,10 +9,11 @@ NUMBER, NAME, UNIT = PLACEHOLDERS = ("<number>", "<name>", "<unit>")
 
 # A number with any inner separators, a run of letters, or a percent or currency sign.
 _TOKEN = r"[\p{L}\p{M}]++|\p{Nd}++(?:[.,]\p{Nd}++)*+|[%\p{Sc}]"
-_NUMBER_WORDS = """
-    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
-    eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million
-""".split()
+_ONES = "one two three four five six seven eight nine".split()
+_TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+_TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+_COMPOUND_NUMBERS = [tens + ones for tens in _TENS for ones in _ONES]
+_NUMBER_WORDS = ["zero", *_ONES, *_TEENS, *_TENS, *_COMPOUND_NUMBERS, "hundred", "thousand", "million"]
 # Units of length, mass, volume, time and money: those with a regular plural, then the others and abbreviations.
 _COUNTED_UNITS = """
     millimeter millimetre centimeter centimetre meter metre kilometer kilometre yard mile milligram gram kilogram ounce
@@ -29,6 +30,18 @@ _SENTENCE_OPENERS = """
     how if in is it of on she since so solve suppose that the their then there these they this to was we what when where
     which while who why with you
 """.split()
+# A space or hyphen between the words of one name or one number. The cheapest test of each kind comes first.
+_IN_NAME = rf"(?=\p{{Lu}}\p{{Ll}})(?<=\p{{Lu}}\p{{Ll}}{{1,30}}.)(?<!\b(?i:{'|'.join(_SENTENCE_OPENERS)}).)"
+_IN_NUMBER = rf"(?<=ty.)(?<=\b(?i:{'|'.join(_TENS)}).)(?=(?:{'|'.join(_ONES)})\b)"
+_GAP_IN_VALUE = rf"[ -](?:{_IN_NAME}|{_IN_NUMBER})"
+
+
+def readings_of(text: Column) -> Column:
+    """The text, and if it has values of several words, like "Mary Ann" or "forty-two", the text with each as one.
+
+    Both are needed, since two names may also just happen to stand side by side.
+    """
+    return F.array_distinct(F.array(text, F.regexp_replace(text, _GAP_IN_VALUE, "")))
 
 
 def tokens_of(text: Column) -> Column:

@@ -26,6 +26,8 @@ LEAKS = [
     (f"{prose('long', 40_000)} {PASSAGE}", 2, False),
     (FIGURES, 3, False),
     ("Why is the sky blue?", None, False),
+    (QUESTION.format("Mary Ann", "forty-two", "km", "Jean-Luc Roy", "Mary Ann", 9, "km", "Mary Ann"), 1, True),
+    (f"Exercise {ORIGINAL}", 1, False),
 ]
 CLEAN = [
     QUESTION.format("Zoë", 5, "km", "Li", "Omar", 5, "hours", "Kim"),
@@ -52,6 +54,13 @@ def test_leaks_are_found_and_look_alikes_are_not(spark, setting, broadcast_bytes
     assert_own_columns_kept(flagged)
 
 
+def test_an_item_with_long_names_is_found_once(spark):
+    item = QUESTION.format("Mary Ann", "sixty five", "miles", "Li Wei", "Mary Ann", 2, "miles", "Mary Ann")
+    docs = documents(spark, [(1, item), (2, ORIGINAL)])
+    flagged = flag_contamination(docs, spark.createDataFrame([(7, item)], ITEMS))
+    assert rows_of(flagged, "doc_id", "n_items", "coverage", "reparameterised") == [(1, 1, 1, False), (2, 1, 1, True)]
+
+
 def test_either_table_may_be_empty(spark):
     assert flag_contamination(documents(spark, []), spark.createDataFrame(BENCHMARK, ITEMS)).isEmpty()
     flagged = flag_contamination(documents(spark, [ORIGINAL]), spark.createDataFrame([], ITEMS))
