@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +17,7 @@ from selvedge.sources.lakehouse import Lakehouse, Table
 
 BATCH_ID = "batch_id"
 _MERGED_FILE_BYTES = 128 << 20
+_MAX_NAMED_KEYS = 256
 
 
 class StreamJob(ABC):
@@ -77,3 +80,22 @@ def append_once(table: Table, rows: DataFrame, batch_id: int, cluster_by: Sequen
         merged = earlier.repartitionByRange(files, *cluster_by) if cluster_by else earlier.repartition(files)
         table.overwrite(merged.sortWithinPartitions(BATCH_ID, *cluster_by), [BATCH_ID])
     return table.replace_partitions(rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long")), BATCH_ID)
+
+
+def journal_since(journal: DataFrame, starts: DataFrame, *clocks: str) -> DataFrame:
+    """At least those rows of a journal whose ``clocks`` are not before the start of their key.
+
+    ``starts`` has two columns: the journal's key and its start. The filter is made of constants, so that the scan can
+    skip files and pages. The keys that reach furthest back are named in it, and do not take the others along.
+    """
+    key, start = starts.columns
+    earliest = starts.where(F.col(start).isNotNull()).orderBy(start).take(_MAX_NAMED_KEYS + 1)
+    if not earliest:
+        return journal.limit(0)
+
+    def from_on(value: object) -> Column:
+        return reduce(and_, (F.col(clock) >= F.lit(value) for clock in clocks))
+
+    oldest, usual = earliest[0][start], earliest[-1][start]
+    late = [row[key] for row in earliest if row[start] < usual]
+    return journal.where(from_on(usual) | (from_on(oldest) & F.col(key).isin(late)))

@@ -11,7 +11,7 @@ from selvedge.operators.requests import triage
 from selvedge.operators.skew import lookup_join
 from selvedge.sources.keyed_table import KeyedTable
 from selvedge.sources.lakehouse import Lakehouse
-from selvedge.streaming.job import BATCH_ID, StreamJob, append_once
+from selvedge.streaming.job import BATCH_ID, StreamJob, append_once, journal_since
 
 
 class RequestChecks(StreamJob):
@@ -67,7 +67,7 @@ class ApprovalStages(StreamJob):
 
     def _reopened_by(self, arrived: DataFrame) -> DataFrame:
         """Per collection with new decisions: the week to replay it ``since``, and the ``settled`` weeks before."""
-        stored = self._stages.read_or_empty(f"collection_id string, weeks {MILESTONES_TYPE}")
+        stored = self._stages.read_or_empty(f"collection_id string, weeks {MILESTONES_TYPE}", keys=arrived)
         return (
             arrived.groupBy("collection_id")
             .agg(F.min("week").alias("since"))
@@ -79,8 +79,7 @@ class ApprovalStages(StreamJob):
     @staticmethod
     def _unsettled(journal: DataFrame, reopened: DataFrame) -> DataFrame:
         """The decisions to replay, each with the stage that its collection's settled weeks ended in."""
-        # A constant date lets the scan skip older files by their statistics, which timestamps do not have.
-        earliest = reopened.agg(F.min("since")).first()[0]
-        recent = journal.where(F.col("week") >= F.lit(earliest))
+        # Files have statistics for dates, but not for timestamps.
+        recent = journal_since(journal, reopened.select("collection_id", "since"), "week")
         resumption = reopened.selectExpr("collection_id", "since", "try_element_at(settled.stage, -1) AS from_stage")
         return lookup_join(recent, resumption, ["collection_id"]).where("week >= since")

@@ -9,7 +9,7 @@ from selvedge.operators.skew import lookup_join
 from selvedge.operators.tasks import FINAL_EVENT, interpret_lines, task_outcomes
 from selvedge.sources.keyed_table import KeyedTable
 from selvedge.sources.lakehouse import Lakehouse
-from selvedge.streaming.job import BATCH_ID, StreamJob, append_once
+from selvedge.streaming.job import BATCH_ID, StreamJob, append_once, journal_since
 
 _ANSWER_COLUMNS = ("task_id", "final_line_no", "context_id", "answer", "used_fallback")
 _PROGRESS_SCHEMA = "task_id string, first_batch bigint, announced boolean, final_line_no bigint"
@@ -40,8 +40,7 @@ class TaskAnswers(StreamJob):
         journal = append_once(self._journal, numbered, batch_id, cluster_by=["arrived_in", "task_id"]).read()
         affected = self.set_aside("affected", self._affected_by(journal.where(F.col(BATCH_ID) == batch_id)))
         due = affected.where("announced")
-        since = due.agg(F.coalesce(F.min("first_batch"), F.lit(batch_id))).first()[0]
-        recent = journal.where((F.col(BATCH_ID) >= since) & (F.col("arrived_in") >= since))
+        recent = journal_since(journal, due.select("task_id", "first_batch"), BATCH_ID, "arrived_in")
         outcomes = task_outcomes(lookup_join(recent, due.select("task_id"), ["task_id"], "left_semi"))
         self._tasks.upsert(affected.join(outcomes.select(*_ANSWER_COLUMNS), "task_id", "left"))
 
@@ -50,7 +49,7 @@ class TaskAnswers(StreamJob):
 
     def _affected_by(self, arrived: DataFrame) -> DataFrame:
         """The tasks that new lines may change: their first batch, and whether they have announced their end."""
-        stored = self._tasks.read_or_empty(_PROGRESS_SCHEMA)
+        stored = self._tasks.read_or_empty(_PROGRESS_SCHEMA, keys=arrived)
         news = arrived.groupBy("task_id", BATCH_ID).agg(
             F.min("line_no").alias("first_new_line"), F.bool_or(F.col("name") == FINAL_EVENT).alias("announces")
         )
