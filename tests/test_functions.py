@@ -43,6 +43,9 @@ def test_timestamps_are_utc_unless_they_have_an_offset(spark):
         "2025-07-06T10:30:15.25": datetime(2025, 7, 6, 10, 30, 15, 250000),
         " 2025-07-06T10:30:15.123456789Z ": datetime(2025, 7, 6, 10, 30, 15, 123456),
         "2025-07-06T23:30:15-0500": datetime(2025, 7, 7, 4, 30, 15),
+        "2025-07-06T10:30Z": datetime(2025, 7, 6, 10, 30),
+        "2025-07-06 10:30-03\n": datetime(2025, 7, 6, 13, 30),
+        **dict.fromkeys(["2025-07-06Z", "2025-07-06T10", "2025-07-06T10:30.5", "2025-07-06T10:30:15 UTC"]),
         **dict.fromkeys([None, "", "10:30", "2025", "now", "2026-02-30", "2025-07-06T25:00:00"]),
     }
     check(spark, casts.as_timestamp, cases)
