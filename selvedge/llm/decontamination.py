@@ -7,11 +7,12 @@ in the document, and different values stay different. Everything runs as DataFra
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from selvedge.llm.frames import broadcast_if_small, row_key, with_findings
 from selvedge.llm.templates import PLACEHOLDERS, readings_of, template_of, tokens_of, values_of
+from selvedge.sources.scratch import materialize
 
 
 def flag_contamination(
@@ -30,6 +31,10 @@ def flag_contamination(
     all are if the benchmark is empty; clean rows have a null ``item_id`` and coverage 0. Repeated documents get equal
     results. Items with equal text are one, and ties in coverage go to the least ``item_id``.
 
+    A copy with other values is known by the item's own words, those that are no slots. It must have as many as fill
+    half a window, however far apart, or all if there are fewer. An item without any, like a row of figures, is only
+    found with its values.
+
     Args:
         docs: Documents with ``doc_id`` and ``text``.
         benchmark: Items with an integer ``item_id`` and a ``text``.
@@ -46,8 +51,8 @@ def flag_contamination(
     items = items.withColumn("length", F.size("tokens")).where(F.col("length") >= min_item_tokens)
     items = items.withColumn("width", F.least("length", F.lit(window)))
     widths = sorted({window, *(row.width for row in items.select("width").distinct().collect())})
-    alignments = _alignments(_matching_windows(docs, _item_windows(items), widths))
-    found = _coverage(alignments.where(F.col("consistency") >= min_consistency))
+    alignments = _alignments(_matching_windows(docs, _item_windows(items, (window + 1) // 2), widths))
+    found = _coverage(_evidence(alignments, min_consistency))
     leaks = found.where((F.col("passage") >= min_passage_tokens) | (F.col("coverage") >= min_coverage))
     best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "reparameterised")).alias("best")
     per_document = leaks.groupBy("key").agg(F.count_distinct("item.text_hash").alias("n_items"), best)
@@ -70,11 +75,15 @@ def _tokenised(texts: DataFrame, *keep: Column | str) -> DataFrame:
     return readings.withColumn("tokens", tokens_of(F.col("wording"))).drop("wording")
 
 
-def _item_windows(items: DataFrame) -> DataFrame:
+def _item_windows(items: DataFrame, enough_words: int) -> DataFrame:
+    """The items' windows, with how many own words are ``needed`` in a changed copy: null if the item has none."""
     # A copy in one case has no names, so each item is also listed with all its tokens in lower case.
-    spellings = F.explode(F.array("tokens", values_of(F.col("tokens")))).alias("tokens")
+    tokens = F.col("tokens")
+    spellings = F.explode(F.array(tokens, values_of(tokens))).alias("tokens")
     item = F.struct("item_id", "text_hash", "length").alias("item")
-    return _windows(items.select(item, "width", spellings))
+    own_words = F.size(F.filter(template_of(tokens, values_of(tokens)), lambda token: ~token.isin(*PLACEHOLDERS)))
+    needed = F.nullif(F.least(own_words, F.lit(enough_words)), F.lit(0))
+    return _windows(items.select(item, "width", spellings).withColumn("needed", needed))
 
 
 def _windows(texts: DataFrame) -> DataFrame:
@@ -90,33 +99,55 @@ def _windows(texts: DataFrame) -> DataFrame:
 def _matching_windows(docs: DataFrame, item_windows: DataFrame, widths: list[int]) -> DataFrame:
     """Pairs of a document's window and an item's, with the hashes of the values ``found`` and ``expected``."""
     shape = F.xxhash64("template")
-    # A window with few words of its own, like a row of figures, fits too much as a template and must match exactly.
-    own_words = F.size(F.array_except("template", F.lit(list(PLACEHOLDERS))))
-    signature = F.when(2 * own_words >= F.col("width"), shape).otherwise(F.xxhash64("values")).alias("signature")
+    worded = F.exists("template", lambda token: ~token.isin(*PLACEHOLDERS))
+    # Every row of figures has the template of every other, so slots alone only begin an alignment by their values.
+    signature = F.when(worded, shape).otherwise(F.xxhash64("values"))
+    keys = signature.alias("signature"), F.when(~worded, shape).alias("slot_run")
     hashes = F.transform("values", lambda value: F.xxhash64(value))
     slots = F.transform("template", lambda token: token.isin(*PLACEHOLDERS)).alias("slots")
-    listed = item_windows.select(signature, "item", F.col("start").alias("place"), slots, hashes.alias("expected"))
+    place = F.col("start").alias("place")
+    listed = item_windows.select(*keys, "item", "needed", place, slots, hashes.alias("expected"))
+    listed = broadcast_if_small(listed.distinct(), row_bytes=144 + 9 * max(widths))
     known_shapes = broadcast_if_small(item_windows.select(shape.alias("shape")).distinct(), row_bytes=16)
     texts = _tokenised(docs, row_key().alias("key")).withColumn("width", F.explode(F.lit(widths)))
     # Nearly all windows end at this probe, before anything but their template's hash has been computed.
     candidates = _windows(texts).join(known_shapes, shape == F.col("shape"), "left_semi")
-    probes = candidates.select(signature, "key", "reading", "start", hashes.alias("found"))
-    return probes.join(broadcast_if_small(listed.distinct(), row_bytes=128 + 9 * max(widths)), "signature")
+    probes = materialize(candidates.select(*keys, "key", "reading", "start", hashes.alias("found")))
+    seeds = probes.join(listed.drop("slot_run"), "signature").drop("signature")
+    return seeds.unionByName(_slot_runs(seeds, probes, listed))
+
+
+def _slot_runs(seeds: DataFrame, probes: DataFrame, listed: DataFrame) -> DataFrame:
+    """Extend the matches along their items: the windows of nothing but slots whose templates agree at those shifts."""
+    is_run = F.col("slot_run").isNotNull()
+    shifts = seeds.where(~is_run).select("key", "reading", "item", (F.col("start") - F.col("place")).alias("shift"))
+    wanted = shifts.distinct().join(listed.where(is_run).drop("signature"), "item")
+    placed = wanted.withColumn("start", F.col("place") + F.col("shift")).drop("shift")
+    return placed.join(probes.where(is_run).drop("signature"), ["key", "reading", "start", "slot_run"])
 
 
 def _alignments(matches: DataFrame) -> DataFrame:
-    """Per reading of a document, item and shift: the item's covered ``places``, and how their slots are filled."""
+    """Per reading of a document, item and shift: the item's covered ``places``, and how their slots are filled.
+
+    Of these places, ``words`` are those that are no slots, and ``copied`` those in windows with unchanged values.
+    """
     tokens = matches.select(
         "key",
         "reading",
         "item",
         "place",
+        "needed",
+        (F.col("expected") == F.col("found")).alias("unchanged"),
         (F.col("start") - F.col("place")).alias("shift"),
         F.posexplode(F.arrays_zip("slots", "expected", "found")).alias("step", "token"),
     )
     filling = F.when(F.col("token.slots"), F.struct("token.expected", "token.found"))
+    place = F.col("place") + F.col("step")
     aligned = tokens.groupBy("key", "reading", "item", "shift").agg(
-        F.collect_set(F.col("place") + F.col("step")).alias("places"),
+        F.collect_set(place).alias("places"),
+        F.sort_array(F.collect_set(F.when(~F.col("token.slots"), place))).alias("words"),
+        F.collect_set(F.when(F.col("unchanged"), place)).alias("copied"),
+        F.min("needed").alias("needed"),
         F.collect_set(filling).alias("fillings"),
         F.bool_or(F.col("token.expected") != F.col("token.found")).alias("changed"),
     )
@@ -124,6 +155,17 @@ def _alignments(matches: DataFrame) -> DataFrame:
     return aligned.withColumn("consistency", F.coalesce(F.try_divide(values, F.size("fillings")), F.lit(1.0)))
 
 
+def _evidence(alignments: DataFrame, min_consistency: float) -> DataFrame:
+    """Consistent alignments count whole if together they have enough own words. Of others, what is copied counts."""
+    pair = Window.partitionBy("key", "item")
+    consistent = F.col("consistency") >= min_consistency
+    words = F.array_distinct(F.flatten(F.collect_set(F.when(consistent, F.col("words"))).over(pair)))
+    enough = F.coalesce(F.size(words) >= F.min("needed").over(pair), F.lit(False))
+    judged, whole = alignments.withColumn("whole", consistent & enough), F.col("whole")
+    places = F.when(whole, F.col("places")).otherwise(F.col("copied")).alias("places")
+    return judged.select("key", "item", places, (whole & F.col("changed")).alias("changed"))
+
+
 def _coverage(alignments: DataFrame) -> DataFrame:
     """Per document and item: the share covered, the length of the longest ``passage``, and whether that differs."""
     longest = F.struct(F.size("places").alias("passage"), (~F.col("changed")).alias("verbatim")).alias("longest")

@@ -61,6 +61,32 @@ def test_an_item_with_long_names_is_found_once(spark):
     assert rows_of(flagged, "doc_id", "n_items", "coverage", "reparameterised") == [(1, 1, 1, False), (2, 1, 1, True)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_items_dense_in_slots_are_found_with_other_values(spark, setting, broadcast_bytes):
+    setting(BROADCAST_BYTES, broadcast_bytes)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    race = "{} ran {} km in {} minutes and {} ran {} km in {} minutes. Who is faster?"
+    loads = "{} has {} kg, {} has {} kg, {} has {} kg."
+    mean, order = "Find the mean of {}.", "{}: put these in order."
+    others = " ".join(str(number) for number in range(500, 515))
+    items = [race.format("Tom", 5, 30, "Ann", 8, 50), loads.format("Tom", 5, "Ann", 8, "Li", 3)]
+    items += [mean.format(FIGURES), order.format(" ".join(str(number) for number in range(300, 315)))]
+    cases = {
+        race.format("Bob", 6, 35, "Eve", 9, 55): (0, 1.0, True),
+        race.format("Bob", 6, 35, "then Eve", 9, 55): (0, 1.0, True),
+        loads.format("Bob", 6, "Eve", 9, "Kim", 4): (1, 1.0, True),
+        mean.format(others): (2, 1.0, True),
+        order.format(others): (3, 1.0, True),
+        f"a row of {FIGURES.removesuffix('169 196')} 7 7": (2, 14 / 19, False),
+        race.format("Bob", 6, 6, "Bob", 6, 6): (None, 0.0, False),
+        f"a row of {others}": (None, 0.0, False),
+    }
+    docs = documents(spark, [f"{prose(1, 30)} {text} {prose(2, 30)}" for text in cases])
+    flagged = flag_contamination(docs, spark.createDataFrame(list(enumerate(items)), ITEMS))
+    expected = [(number, *verdict) for number, verdict in enumerate(cases.values())]
+    assert rows_of(flagged, "doc_id", "item_id", "coverage", "reparameterised") == expected
+
+
 def test_either_table_may_be_empty(spark):
     assert flag_contamination(documents(spark, []), spark.createDataFrame(BENCHMARK, ITEMS)).isEmpty()
     flagged = flag_contamination(documents(spark, [ORIGINAL]), spark.createDataFrame([], ITEMS))
