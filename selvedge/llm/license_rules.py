@@ -12,17 +12,24 @@ from typing import NamedTuple
 CATEGORIES = ("public-domain", "permissive", "copyleft", "unknown", "no-derivatives", "non-commercial", "proprietary")
 UNKNOWN_SENTENCE = "Unknown"
 
-# A sentence without one of these, in lower case, is not about licensing.
+# A sentence with one of these is about licensing, even if it is not a known one.
 LEGAL_WORDS = (
     "licen", "copyright", "©", "rights reserved", "permission", "redistribut", "warrant", "liable", "public domain",
-    "creative commons", "cc by", "cc-by", "cc0", "gpl", "under the terms", "released under", "endorse",
+    "creative commons", "cc by", "cc0", "gpl", "under the terms", "released under", "endorse",
     "advertising materials", "misrepresented", "source distribution",
 )
+GRANT_PHRASES = (
+    "licensed under", "released under", "distributed under", "published under", "available under", "provided under",
+    "modify it under", "governed by", "covered by", "subject to the terms of", "spdx license identifier",
+)
+# Whatever a pattern below matches has one of these in it, so that all other text can be skipped.
+CUES = tuple(dict.fromkeys((*LEGAL_WORDS, *GRANT_PHRASES, "plainly marked", "unencumbered", "copy of the gnu")))
+# The one pattern without a cue. It only adds to a sentence about licensing, which "sooner or later" is not.
+QUALIFIER = "OrLater"
 
 # How a sentence says that what follows is its licence: as a grant, in a tag, or as a title.
 _GRANT = (
-    r"(?:(?<!not |never |no longer )\b(?:(?:licensed|released|distributed|published|available|provided|modify it) under"
-    r"|(?:governed|covered) by|subject to the terms of|spdx license identifier) .{0,100}?"
+    rf"(?:(?<!not |never |no longer )\b(?:{'|'.join(GRANT_PHRASES)}) .{{0,100}}?"
     r"|^license |^(?:the )?(?=(?:\S+ ){1,4}license(?: version| v?\d| copyright| mit|$)))\b"
 )
 _VERSION = r"(?: licenses?)?(?: as published by the free software foundation)?(?: either)?(?: version | ?v ?| )"

@@ -13,9 +13,11 @@ from selvedge.functions.binding import let
 from selvedge.llm.frames import with_fields
 from selvedge.llm.license_rules import (
     CATEGORIES,
+    CUES,
     LAST_RESORT,
     LEGAL_WORDS,
     NAMING_SENTENCES,
+    QUALIFIER,
     RULES,
     UNKNOWN_SENTENCE,
     WORDED_SENTENCES,
@@ -50,14 +52,21 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
 
 def _sentence_identifiers(lowered: Column) -> Column:
-    legal = F.transform(F.filter(F.split(lowered, _SENTENCE_END), _has_legal_word), _normalised)
-    identifiers = F.flatten(F.transform(legal, _identify))
-    # Most texts have no legal word at all, and are never split.
-    return F.when(_has_legal_word(lowered), identifiers).otherwise(F.array().cast("array<string>"))
+    candidates = F.transform(F.filter(F.split(lowered, _SENTENCE_END), _has_cue), _normalised)
+    identifiers = F.flatten(F.transform(candidates, _identify))
+    # Most texts have no cue at all, and are never split.
+    return F.when(_has_cue(lowered), identifiers).otherwise(F.array().cast("array<string>"))
 
 
-def _has_legal_word(lowered: Column) -> Column:
-    return reduce(or_, map(lowered.contains, LEGAL_WORDS))
+def _has_cue(lowered: Column) -> Column:
+    """Between the words of a cue may stand anything that normalising turns into a space."""
+
+    def has(cue: str) -> Column:
+        words = cue.split()
+        has_longest = lowered.contains(max(words, key=len))
+        return has_longest & lowered.rlike(r"[^\p{L}\d+]++".join(words)) if len(words) > 1 else has_longest
+
+    return reduce(or_, map(has, CUES))
 
 
 def _normalised(sentence: Column) -> Column:
@@ -66,7 +75,7 @@ def _normalised(sentence: Column) -> Column:
 
 
 def _identify(sentence: Column) -> Column:
-    """The identifiers of a sentence. It has several, in the order of their ends, if it makes several statements."""
+    """The identifiers of a sentence's statements in the order of their ends, and none if it is not about licensing."""
     statements = []
     for name, pattern in (NAMING_SENTENCES | WORDED_SENTENCES).items():
         version = F.regexp_extract(sentence, pattern, 1) if name in NAMING_SENTENCES else F.lit("")
@@ -74,7 +83,13 @@ def _identify(sentence: Column) -> Column:
         statement = F.struct(end.alias("end"), F.concat(F.lit(name), version).alias("identifier"))
         statements.append(F.when(sentence.rlike(pattern), statement))
     known = F.array_sort(F.array_compact(F.array(*statements)))["identifier"]
-    return let(known, lambda found: F.when(F.size(found) > 0, found).otherwise(F.lit([UNKNOWN_SENTENCE])))
+
+    def identifiers(found: Column) -> Column:
+        legal = F.exists(found, lambda name: name != QUALIFIER) | reduce(or_, map(sentence.contains, LEGAL_WORDS))
+        none = F.array().cast("array<string>")
+        return F.when(~legal, none).when(F.size(found) > 0, found).otherwise(F.lit([UNKNOWN_SENTENCE]))
+
+    return let(known, identifiers)
 
 
 def _matching_rules(identifiers: Column) -> Column:

@@ -2,7 +2,7 @@
 
 import re
 
-from selvedge.llm.license_rules import LAST_RESORT, NAMING_SENTENCES, RULES, WORDED_SENTENCES
+from selvedge.llm.license_rules import CUES, LAST_RESORT, NAMING_SENTENCES, QUALIFIER, RULES, WORDED_SENTENCES
 from selvedge.llm.licenses import scan_licenses
 from tests.helpers import physical_plan, rows_of
 from tests.llm.corpora import DOCUMENTS, assert_own_columns_kept, documents, odd_rows, prose, with_clashing_columns
@@ -51,6 +51,35 @@ def test_notices_are_recognised(spark):
     assert dict(rows_of(scanned, "text", "licenses")) == NOTICES
 
 
+def test_skipping_text_without_cues_changes_no_result(spark, monkeypatch):
+    grants = [f"{verb} under" for verb in "Licensed Released Distributed Published Available Provided".split()]
+    grants += ["You may modify it under", "Governed by", "Covered by", "Subject to the terms of"]
+    plain = {f"{grant} MIT.": ["MIT"] for grant in grants} | {
+        "Distributed under Apache 2.0.": ["Apache2"],
+        "Available under BSD-3-Clause.": ["BSD3"],
+        "Published under MPL 2.0.": ["MPL2"],
+        "All rights reserved.": ["AllRightsReserved"],
+        "It was placed in the public domain.": ["PublicDomain"],
+        "Altered source versions must be plainly marked.": ["ZlibAltered"],
+        "This is free and unencumbered software released to all.": ["UnlicenseRelease"],
+        "You should have received a copy of the GNU text.": ["GNUCopy"],
+        "Ask Creative Commons.": ["Unknown"],
+        "Provided under GPL 2. Sooner or later the hill is covered by snow.": ["GPL2"],
+    }
+    expected = {text.replace(" ", gap): found for text, found in plain.items() for gap in (" ", "\n", "\r\n * ", "  ")}
+    docs = documents(spark, [*expected, *NOTICES])
+    scanned = {row.text: row for row in scan_licenses(docs).collect()}
+    assert {text: scanned[text].license_sentences for text in expected} == expected
+    assert scanned["Distributed under Apache 2.0."].license == "Apache-2.0"
+    monkeypatch.setattr("selvedge.llm.licenses._has_cue", lambda lowered: lowered.isNotNull())
+    assert {row.text: row for row in scan_licenses(docs).collect()} == scanned
+
+
+def test_every_worded_sentence_has_a_cue():
+    without = [name for name, pattern in WORDED_SENTENCES.items() if not any(cue in pattern for cue in CUES)]
+    assert without == [QUALIFIER]
+
+
 def test_sentences_are_listed_in_order_and_the_strictest_licence_leads(spark):
     text = f"Released under the MIT License. {prose(1, 40_000)}. Ask about warranty. Art: licensed under CC BY-ND 3.0"
     (row,) = scan_licenses(documents(spark, [text])).collect()
