@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from itertools import compress
+from collections import Counter, defaultdict
+from itertools import compress, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from selvedge.llm.batches import per_text
-from selvedge.llm.markup import Line, page_lines
+from selvedge.llm.markup import Element, Line, page_lines
 
 _MAX_CLUSTERING_STEPS = 50
 # How many times the dense text of a container counts if the title is in it, and that of an <article>.
 _TITLE_BONUS = 5
 _TITLED_ARTICLE_BONUS = 100
+# A shorter line is a name, a label or a sign-off, and no paragraph.
+_MIN_PARAGRAPH_CHARS = 25
+_MIN_MENU_LINKS = 3
+# Up to this length, even several paragraphs may be just the lead of an article.
+_MAX_LEAD_CHARS = 800
 
 
 def with_main_text(pages: DataFrame, smoothing: float = 1.0) -> DataFrame:
     """Add ``text``: the article in the column ``html``, one block per line, without what surrounds it.
 
     Each line of a page gets the ratio of its text to its tags. The ratios are smoothed with a Gaussian whose standard
-    deviation is ``smoothing`` lines, and clustered into dense and sparse. The dense lines select the content region.
+    deviation is ``smoothing`` lines, and clustered into dense and sparse. The dense lines select the content region,
+    which grows through the dense lines around it, whatever containers they are in.
 
     A null or empty page, or one with nothing but menus and the like, gives an empty text. Broken markup is read
     as far as it goes, pages of any length are read whole, and each row is handled by itself.
@@ -39,8 +45,9 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
         return ""
     # On a log scale, one very long paragraph does not make all others look sparse.
     smoothed = _smooth(np.log1p(ratios), smoothing) * (ratios > 0)
-    dense = smoothed >= _cluster_threshold(smoothed)
-    region = _content_region(lines, list(compress(lines, dense)))
+    threshold = _cluster_threshold(smoothed)
+    dense = smoothed >= threshold
+    region = _content_region(lines, dense, solid=dense & (np.log1p(ratios) >= threshold))
     return "\n".join(lines[number].text for number in region if _is_content(lines[number], dense[number]))
 
 
@@ -65,8 +72,22 @@ def _cluster_threshold(values: np.ndarray) -> float:
     return threshold
 
 
-def _content_region(lines: list[Line], dense: list[Line]) -> range:
-    """The lines of the article or container with the most dense text. Containers that are marked up alike are one."""
+def _content_region(lines: list[Line], dense: np.ndarray, solid: np.ndarray) -> range:
+    """The main containers, grown through the ``solid`` lines: those that are dense without their neighbours' help."""
+    homes = _main_containers(lines, list(compress(lines, dense)))
+    first, end = homes[0].first, homes[-1].end
+    # An <article> says itself where it ends, and also where it begins unless its title stands above it.
+    is_article = homes[0].tag == "article"
+    titles = [number for number in range(end) if lines[number].is_title]
+    if not is_article or (titles and titles[-1] < first):
+        first = _grow_up(lines, solid, first, end)
+    if not is_article:
+        end = _grow_down(lines, solid, first, end)
+    return range(first - 1 if first and lines[first - 1].is_title else first, end)
+
+
+def _main_containers(lines: list[Line], dense: list[Line]) -> list[Element]:
+    """The article or container with the most dense text. Containers that are marked up alike are one."""
     weights: Counter[int] = Counter()
     for line in dense:
         weights[line.home.path] += 0 if line.is_title else line.unlinked_chars
@@ -74,9 +95,79 @@ def _content_region(lines: list[Line], dense: list[Line]) -> range:
     titled = [line.home for line in lines if line.is_title]
     bonus = {home.path: _TITLED_ARTICLE_BONUS if home.tag == "article" else _TITLE_BONUS for home in titled}
     best = max(weights, key=lambda path: weights[path] * bonus.get(path, 1))
-    chosen = [line.home for line in dense if line.home.path == best]
-    first = chosen[0].first
-    return range(first - 1 if first and lines[first - 1].is_title else first, chosen[-1].end)
+    return [line.home for line in dense if line.home.path == best]
+
+
+def _grow_up(lines: list[Line], solid: np.ndarray, first: int, end: int) -> int:
+    """Where the article begins: below a menu, or below any furniture that stands above its title."""
+    heads = {line.home.path for line in lines if line.is_title}
+    titled = any(line.is_title for line in lines[first:end])
+    for number in reversed(range(first)):
+        line = lines[number]
+        if solid[number] or (line.is_title and not titled) or (number == first - 1 and _goes_with(line, lines[first])):
+            between = lines[number + 1 : first]
+            # Links between a lead and its body are a table of contents.
+            is_lead = not titled and not line.is_title and line.home.path in heads
+            if (_has_menu(between) and not is_lead) or (titled and any(each.element.furniture for each in between)):
+                break
+            first, titled = number, titled or line.is_title
+    return first
+
+
+def _grow_down(lines: list[Line], solid: np.ndarray, first: int, end: int) -> int:
+    """Where the article ends. Once it is more than a lead, that is at a menu, posts, a sign-off or another article."""
+    paths = {line.home.path for line in compress(lines[first:end], solid[first:end])}
+    paragraphs = sum(map(_is_paragraph, lines[first:end]))
+    chars_before = np.cumsum([0, *(solid * [line.unlinked_chars for line in lines])])
+    posts = _post_paths(lines)
+    for number in range(end, len(lines)):
+        line, last = lines[number], lines[end - 1]
+        if not (solid[number] or (number == end and _goes_with(line, last))):
+            continue
+        if line.home.path not in paths:
+            taken, ahead = chars_before[end] - chars_before[first], chars_before[-1] - chars_before[end]
+            may_be_lead = paragraphs <= 1 or taken <= _MAX_LEAD_CHARS
+            signed_off = number == end and _is_sign_off(last) and line.element.block == "p"
+            if (signed_off or line.element.article) and not may_be_lead:
+                break
+            if (line.home.path in posts or _has_menu(lines[end:number])) and not (may_be_lead and ahead > taken):
+                break
+        paths.add(line.home.path)
+        paragraphs += _is_paragraph(line)
+        end = number + 1
+    return end
+
+
+def _post_paths(lines: list[Line]) -> set[int]:
+    """The paths of repeated containers whose text always comes after a short label, such as its author's name."""
+    labelled: dict[int, dict[int, bool]] = defaultdict(dict)
+    for previous, line in pairwise(lines):
+        if _is_paragraph(line):
+            is_label = not (previous.is_prose or previous.element.furniture or _is_paragraph(previous))
+            labelled[line.home.path].setdefault(line.home.first, is_label)
+    return {path for path, homes in labelled.items() if len(homes) > 1 and all(homes.values())}
+
+
+def _is_paragraph(line: Line) -> bool:
+    return line.unlinked_chars >= _MIN_PARAGRAPH_CHARS and not (line.is_title or line.element.furniture)
+
+
+def _is_sign_off(line: Line) -> bool:
+    return line.element.block == "p" and len(line.text) < _MIN_PARAGRAPH_CHARS and line.text.endswith(".")
+
+
+def _is_link(line: Line) -> bool:
+    return line.link_chars > line.unlinked_chars
+
+
+def _has_menu(lines: list[Line]) -> bool:
+    """Marked furniture does not count, since adverts and share buttons also stand in the middle of articles."""
+    return sum(_is_link(line) and not line.element.furniture for line in lines) >= _MIN_MENU_LINKS
+
+
+def _goes_with(line: Line, neighbour: Line) -> bool:
+    """A heading or short paragraph belongs to the text next to it in its container."""
+    return line.home is neighbour.home and not (line.element.furniture or _is_link(line))
 
 
 def _is_content(line: Line, dense: bool) -> bool:

@@ -53,6 +53,44 @@ def test_an_advert_does_not_end_the_article():
     assert main_text(page) == f"{first}\n{second}"
 
 
+@pytest.mark.parametrize("body_words", [30, 200, 600])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=head>{head}</div><div class=body>{body}{rest}</div>",
+        "<div class=head>{head}</div><div class=body>{body}</div><section><div>{rest}</div></section>",
+        "<div class=post><div class=head>{head}</div>{body}<div class=more>{rest}</div></div>",
+        "<div class=head>{head}</div><aside>{links}</aside><div>{body}</div><p class=ad>Buy<div class=z>{rest}</div>",
+        "<div class=head>{head}</div><div class=toc>{links}</div><div class=body>{body}{rest}</div>",
+        "<div class=head>{head}</div><article>{body}{rest}</article>",
+    ],
+)
+def test_an_article_in_unlike_containers_stays_whole(layout, body_words):
+    lead, body, rest = prose(1, 45), prose(2, body_words), prose(3, 20)
+    parts = {"head": f"<h1>Title</h1><p>{lead}</p>", "body": f"<p>{body}</p>", "rest": f"<h2>More</h2><p>{rest}<p>Bye"}
+    page = f"{LINKS}{layout.format(links=LINKS, **parts)}{LINKS}<div class=about><p>{prose(4, 25)}</div>"
+    assert main_text(page).split("\n") == ["Title", lead, body, "More", rest, "Bye"]
+
+
+@pytest.mark.parametrize("leads", [[prose(1, 45)], [prose(1, 15), prose(2, 30), "By Al."]])
+def test_a_lead_does_not_stand_in_for_its_body(leads):
+    body = prose(3, 190)
+    page = f"<div class=head><h1>Title</h1><p>{'<p>'.join(leads)}</div><div class=body><p>{body}</div>"
+    assert main_text(page).split("\n") == ["Title", *leads, body]
+
+
+def test_a_menu_ends_an_article_of_one_paragraph():
+    page = f"<div class=a><h1>Title</h1><p>{prose(1, 60)}</div>{LINKS}<div class=b><p>{prose(2, 25)}</div>"
+    assert main_text(page) == f"Title\n{prose(1, 60)}"
+
+
+def test_unmarked_posts_do_not_continue_an_article():
+    lead, body = prose(1, 45), prose(2, 200)
+    posts = "".join(f"<div><b>Al</b><p>{prose(number, 20)}</p></div>" for number in range(3))
+    page = f"<div class=head><h1>Title</h1><p>{lead}</div><div class=body><p>{body}</div><div class=b>{posts}</div>"
+    assert main_text(page).split("\n") == ["Title", lead, body]
+
+
 @settings(deadline=None, database=None, max_examples=500)
 @given(st.lists(st.sampled_from([*"< > </ <! <![ p div = ' &#".split(), "a href", "9" * 5000, " x "])))
 def test_any_markup_gives_clean_lines(fragments):
