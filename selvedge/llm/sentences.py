@@ -33,6 +33,8 @@ class Sentences:
     sentence: np.ndarray
     # For each sentence, the index of its text.
     text: np.ndarray
+    # Every word in the order of the texts, with its sentence in the upper 32 bits.
+    running: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> Sentences:
@@ -49,10 +51,19 @@ class Sentences:
         pieces = pc.split_pattern(spaced, " ")
         words, counts = pieces.flatten().dictionary_encode(), pieces.value_lengths().to_numpy()
         word = words.indices.to_numpy()[concatenated_ranges(running_offsets(counts)[codes], counts[codes])]
-        pairs = np.sort(np.repeat(np.cumsum(opens) - 1, counts[codes]) << 32 | word)
+        running = np.repeat(np.cumsum(opens) - 1, counts[codes]) << 32 | word
+        pairs = np.sort(running)
         pairs = pairs[np.diff(pairs, prepend=-1) > 0]
         vocabulary = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return cls(vocabulary, pairs & 0xFFFFFFFF, pairs >> 32, owners[opens])
+        return cls(vocabulary, pairs & 0xFFFFFFFF, pairs >> 32, owners[opens], running)
+
+    def neighbours(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first word, the second word and the sentence of every two words that stand side by side."""
+        spelled = np.fromiter(map(bool, self.vocabulary), bool, len(self.vocabulary))
+        running = self.running[spelled[self.running & 0xFFFFFFFF]]
+        word, sentence = running & 0xFFFFFFFF, running >> 32
+        firsts = np.flatnonzero(np.diff(sentence) == 0)
+        return word[firsts], word[firsts + 1], sentence[firsts]
 
     def sums(self, word_values: np.ndarray) -> np.ndarray:
         """For each sentence, the sum of its words' values."""

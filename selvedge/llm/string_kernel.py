@@ -7,6 +7,8 @@ from itertools import pairwise
 
 import numpy as np
 
+from selvedge.llm.sentences import Sentences
+
 _LETTERS_PER_BLOCK = 1 << 12
 
 
@@ -51,9 +53,7 @@ class SubsequenceKernel:
 
     def nystrom_projection(self) -> np.ndarray:
         """Turns kernel values for the landmarks into coordinates whose inner products approximate the kernel."""
-        strengths, directions = np.linalg.eigh(self(self.landmarks).astype(np.float64))
-        usable = strengths > 1e-5 * strengths.max()
-        return directions[:, usable] / np.sqrt(strengths[usable])
+        return _projection(self(self.landmarks))
 
     def _contexts(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every middle letter of equally long words, with its left and right counts, scaled to words of length one."""
@@ -68,6 +68,32 @@ class SubsequenceKernel:
         return points[1:-1].ravel(), *((side @ present).reshape(-1, len(self._alphabet)) for side in sides)
 
 
+class PairKernel:
+    """Compares adjacent words with landmarks of two words, by the product of the kernels of the first and second."""
+
+    def __init__(self, landmarks: Sequence[str], decay: float, power: int):
+        self.landmarks = list(landmarks)
+        self._sides = [SubsequenceKernel(side, decay, power) for side in zip(*map(str.split, landmarks))]
+
+    def __call__(self, split: Sentences) -> Iterator[np.ndarray]:
+        """For each landmark, every sentence's sum of kernel values."""
+        if self.landmarks:
+            first, second, sentence = split.neighbours()
+            for left, right in zip(*(side(split.vocabulary).T.copy() for side in self._sides)):
+                yield np.bincount(sentence, left[first] * right[second], minlength=len(split.text))
+
+    def nystrom_projection(self) -> np.ndarray:
+        if not self.landmarks:
+            return np.zeros((0, 0))
+        return _projection(np.multiply(*(side(side.landmarks) for side in self._sides)))
+
+
+def _projection(between_landmarks: np.ndarray) -> np.ndarray:
+    strengths, directions = np.linalg.eigh(between_landmarks.astype(np.float64))
+    usable = strengths > 1e-5 * strengths.max()
+    return directions[:, usable] / np.sqrt(strengths[usable])
+
+
 class _MiddleLetter:
     """The contexts of one letter in the landmarks: first occurrences, then second ones, and so on.
 

@@ -2,8 +2,8 @@
 
 Two sentences are as alike as their words, pair by pair, under a subsequence kernel that tolerates gaps and inserted
 characters. With Nyström landmarks the machine is linear in a sentence's kernel values for a few hundred words, so a
-sentence's margin is a sum over its words and each distinct word is evaluated once. A logistic step turns the margins
-of a document's sentences into its score.
+sentence's margin is a sum over its words and each distinct word is evaluated once. Landmarks of two adjacent words add
+the insults whose words are harmless alone. A logistic step turns the margins of a document's sentences into its score.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from selvedge.llm.batches import byte_ranges, concatenated_ranges, per_batch, pe
 from selvedge.llm.frames import labelled_sample
 from selvedge.llm.linear import fit_logistic, fit_svm
 from selvedge.llm.sentences import Sentences, closed_up
-from selvedge.llm.string_kernel import SubsequenceKernel
+from selvedge.llm.string_kernel import PairKernel, SubsequenceKernel
 from selvedge.sources.scratch import materialize
 
 _BYTES_PER_STEP = 4 << 20
@@ -36,6 +37,8 @@ _CANDIDATES_PER_LANDMARK = 20
 _SENTENCES_PER_EXAMPLE = 3
 # The log likelihood ratio from which a word's counts are beyond chance, even among a hundred thousand words.
 _MIN_SURPRISE = 10
+# The same among ten million pairs of words.
+_MIN_PAIR_SURPRISE = 15
 # What is left of a toxic example's weight each time a landmark is chosen from it, and the least weight for a choice.
 _DISCOUNT = 0.3
 _MIN_EVIDENCE = 1.2
@@ -52,6 +55,7 @@ class ToxicityModel:
     """``weights`` and ``intercept`` give a sentence's margin, and ``calibration`` a document's log odds.
 
     ``common_words`` saves every task from evaluating the same words: it has each ``word`` with its ``contribution``.
+    ``pair_weights`` add the values of ``pair_kernel`` to the margin.
     """
 
     kernel: SubsequenceKernel | None
@@ -59,6 +63,8 @@ class ToxicityModel:
     intercept: float
     calibration: np.ndarray
     common_words: pa.Table | None = None
+    pair_kernel: PairKernel | None = None
+    pair_weights: np.ndarray | None = None
 
 
 def train_toxicity_model(
@@ -73,8 +79,9 @@ def train_toxicity_model(
     """Fit on at most ``max_examples`` labelled texts, single sentences or whole documents. Near copies count once.
 
     Every sentence of a clean text is clean; those that look most toxic are trained on. In a toxic text, the label
-    goes to the sentences with the words that set toxic texts apart. These words are also half of the landmarks, and
-    their common harmless look-alikes are the rest. If no word does so, every score is the share of toxic labels.
+    goes to the sentences with the words, or pairs of adjacent words, that set toxic texts apart. These are also half
+    of the landmarks, and common harmless look-alikes are the rest. If nothing does so, every score is the share of
+    toxic labels.
     """
     chosen = labelled_sample(docs, labels, label, max_examples).withColumn("text", closed_up(F.col("text")))
     bounded = chosen.distinct().orderBy(F.xxhash64("text"), "label").limit(max_examples)
@@ -82,18 +89,28 @@ def train_toxicity_model(
     total, toxic = examples.agg(F.count("*"), F.count_if("label")).first()
     words = materialize(_word_counts(examples))
     toxic_share = (toxic + 0.5) / (total + 1.5)
-    mostly_toxic = words.where(F.col("precision") > (1 + toxic_share) / 2)
-    suspects = _telling_words(mostly_toxic, toxic_share, max_landmarks // 2)
-    if not suspects:
+    is_mostly_toxic = F.col("precision") > (1 + toxic_share) / 2
+    mostly_toxic = words.where(is_mostly_toxic)
+    toxic_pairs = _pair_counts(examples).where(is_mostly_toxic & (_surprise(toxic_share) >= _MIN_PAIR_SURPRISE))
+    candidates = mostly_toxic.unionByName(_harmless_apart(materialize(toxic_pairs), mostly_toxic))
+    telling = _telling_words(candidates, toxic_share, max_landmarks // 2)
+    if not telling:
         return ToxicityModel(None, np.zeros(0), 0.0, np.array([np.log(toxic_share / (1 - toxic_share))]))
-    suspects += _relatives(mostly_toxic, SubsequenceKernel(suspects, decay, power), max_landmarks // 2 - len(suspects))
-    to_suspects = SubsequenceKernel(suspects, decay, power)
-    kernel = SubsequenceKernel(suspects + _look_alikes(words, to_suspects, max_landmarks // 2), decay, power)
-    projection = kernel.nystrom_projection()
-    sentences, is_toxic = _collect(_labelled_sentences(examples, kernel, to_suspects))
+    pairs = PairKernel([term for term in telling if " " in term], decay, power)
+    if suspects := [term for term in telling if " " not in term]:
+        room = max_landmarks // 2 - len(telling)
+        suspects += _relatives(mostly_toxic, SubsequenceKernel(suspects, decay, power), room)
+    # If only pairs tell, their words are the landmarks by which the machine learns that each is harmless.
+    singles = SubsequenceKernel(suspects or sorted(set(" ".join(pairs.landmarks).split())), decay, power)
+    kernel = SubsequenceKernel(singles.landmarks + _look_alikes(words, singles, max_landmarks // 2), decay, power)
+    by_word, by_pair = kernel.nystrom_projection(), pairs.nystrom_projection()
+    projection = np.pad(by_word, [(0, size) for size in by_pair.shape])
+    projection[len(by_word) :, by_word.shape[1] :] = by_pair
+    sentences, is_toxic = _collect(_labelled_sentences(examples, kernel, singles if suspects else None, pairs))
     *direction, intercept = fit_svm(sentences @ projection.astype(np.float32), is_toxic, _SVM_PENALTY)
-    weights = (projection @ direction).astype(np.float32)
-    machine = ToxicityModel(kernel, weights, intercept, np.zeros(1), _common_words(words, kernel, weights))
+    weights, pair_weights = np.split((projection @ direction).astype(np.float32), [len(by_word)])
+    common = _common_words(words, kernel, weights)
+    machine = ToxicityModel(kernel, weights, intercept, np.zeros(1), common, pairs, pair_weights)
     summaries, is_toxic = _collect(examples.select(_summary(machine, F.col("text")).alias("features"), "label"))
     return replace(machine, calibration=fit_logistic(summaries, is_toxic, _CALIBRATION_PENALTY))
 
@@ -128,7 +145,8 @@ def _summary(model: ToxicityModel, text: Column) -> Column:
         strongest, amount, words = np.full(len(texts), -1.0), np.zeros(len(texts)), np.zeros(len(texts))
         for step in byte_ranges(texts, _BYTES_PER_STEP):
             split = Sentences.of(texts[step])
-            margins = np.minimum(split.sums(contributions(split.vocabulary)) + model.intercept, 1)
+            of_pairs = sum(weight * values for weight, values in zip(model.pair_weights, model.pair_kernel(split)))
+            margins = np.minimum(split.sums(contributions(split.vocabulary)) + of_pairs + model.intercept, 1)
             np.maximum.at(strongest[step], split.text, margins)
             np.add.at(amount[step], split.text, (np.maximum(margins - _CLEAN_MARGIN, 0) / (1 - _CLEAN_MARGIN)) ** 2)
             np.add.at(words[step], split.text, np.bincount(split.sentence))
@@ -167,19 +185,47 @@ def _word_counts(examples: DataFrame) -> DataFrame:
         return pa.ListArray.from_arrays(offsets, pa.array(split.vocabulary, pa.string()).take(pairs & 0xFFFFFFFF))
 
     word = F.explode(per_batch(distinct_words, "array<string>")("text")).alias("word")
-    held = examples.select("example", "label", word).where("word != ''")
+    return _counts(examples.select("example", "label", word).where("word != ''"))
+
+
+def _pair_counts(examples: DataFrame) -> DataFrame:
+    """The same counts for adjacent words, which stand in ``word`` with a space between them."""
+
+    def pairs(texts: pa.Array) -> pa.Array:
+        split = Sentences.of(texts)
+        first, second, sentence = split.neighbours()
+        words = pa.array(split.vocabulary, pa.string())
+        offsets = np.searchsorted(split.text[sentence], np.arange(len(texts) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pc.binary_join_element_wise(*map(words.take, (first, second)), " "))
+
+    pair = F.explode(F.array_distinct(per_batch(pairs, "array<string>")("text"))).alias("word")
+    return _counts(examples.select("example", "label", pair))
+
+
+def _harmless_apart(pairs: DataFrame, mostly_toxic: DataFrame) -> DataFrame:
+    """The pairs in which neither word is mostly toxic by itself."""
+    singles = mostly_toxic.select(F.col("word").alias("single"))
+    for side in (1, -1):
+        pairs = pairs.join(singles, F.substring_index("word", " ", side) == F.col("single"), "left_anti")
+    return pairs
+
+
+def _counts(held: DataFrame) -> DataFrame:
     toxic = F.collect_list(F.when(F.col("label"), F.col("example"))).alias("toxic")
     counted = held.groupBy("word").agg(toxic, F.count_if(~F.col("label")).alias("clean"))
     return counted.withColumn("precision", F.size("toxic") / (F.size("toxic") + F.col("clean")))
 
 
-def _telling_words(mostly_toxic: DataFrame, toxic_share: float, count: int) -> list[str]:
-    """The words whose counts are beyond chance, and then rarer ones, as long as they explain further toxic examples."""
+def _surprise(toxic_share: float) -> Column:
     precision = F.col("precision")
-    surprise = F.size("toxic") * F.log(precision / toxic_share) + F.coalesce(
+    return F.size("toxic") * F.log(precision / toxic_share) + F.coalesce(
         F.col("clean") * F.log((1 - precision) / (1 - toxic_share)), F.lit(0)
     )
-    repeated = mostly_toxic.where(F.size("toxic") > 1).withColumn("surprise", surprise)
+
+
+def _telling_words(mostly_toxic: DataFrame, toxic_share: float, count: int) -> list[str]:
+    """The words whose counts are beyond chance, and then rarer ones, as long as they explain further toxic examples."""
+    repeated = mostly_toxic.where(F.size("toxic") > 1).withColumn("surprise", _surprise(toxic_share))
     candidates = repeated.orderBy(F.desc("surprise"), "word").limit(_CANDIDATES_PER_LANDMARK * count).toArrow()
     holders = candidates["toxic"].combine_chunks()
     word, example = holders.value_parent_indices().to_numpy(), holders.flatten().dictionary_encode().indices.to_numpy()
@@ -219,13 +265,18 @@ def _common_words(words: DataFrame, kernel: SubsequenceKernel, weights: np.ndarr
     return common.withColumn("contribution", contribution).toArrow()
 
 
-def _labelled_sentences(examples: DataFrame, kernel: SubsequenceKernel, suspects: SubsequenceKernel) -> DataFrame:
+def _labelled_sentences(
+    examples: DataFrame, kernel: SubsequenceKernel, suspects: SubsequenceKernel | None, pairs: PairKernel
+) -> DataFrame:
     """Kernel values and labels of the sentences of each example whose words are most like a suspect."""
 
     def choose(texts: pa.Array, toxic: np.ndarray) -> pa.RecordBatch:
         split = Sentences.of(texts)
         likeness = np.zeros(len(split.text))
-        np.maximum.at(likeness, split.sentence, suspects(split.vocabulary).max(axis=1).round(3)[split.word])
+        if suspects:
+            np.maximum.at(likeness, split.sentence, suspects(split.vocabulary).max(axis=1).round(3)[split.word])
+        for values in pairs(split):
+            likeness = np.maximum(likeness, np.minimum(values, 1).round(3))
         order = np.lexsort([-likeness, split.text])
         rank = np.arange(len(order)) - np.searchsorted(split.text, split.text)
         # Further sentences of a toxic text are only known to be toxic if they have a suspect itself.
@@ -236,6 +287,7 @@ def _labelled_sentences(examples: DataFrame, kernel: SubsequenceKernel, suspects
         values = kernel([split.vocabulary[word] for word in used])
         sums = [values[rows[start:stop]].sum(axis=0) for start, stop in pairwise(running_offsets(end - first))]
         features = np.array(sums, np.float32).reshape(len(chosen), len(kernel.landmarks))
+        features = np.column_stack([features, *(values[chosen] for values in pairs(split))]).astype(np.float32)
         return pa.record_batch({"features": _as_lists(features), "label": toxic[split.text[chosen]]})
 
     def choose_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

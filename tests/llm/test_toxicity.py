@@ -10,7 +10,7 @@ import pytest
 
 from selvedge.llm.string_kernel import SubsequenceKernel
 from selvedge.llm.toxicity import train_toxicity_model, with_toxicity
-from tests.helpers import rows_of
+from tests.helpers import in_order, rows_of
 from tests.llm.corpora import assert_own_columns_kept, documents, odd_rows, prose, with_clashing_columns
 
 LABELS = "doc_id long, toxic int"
@@ -62,6 +62,15 @@ def test_unseen_insults_are_caught_with_gaps_and_inserted_characters(spark, mode
     assert rows_of(flagged, "doc_id") == [(number,) for number in range(len(disguises))]
 
 
+def test_an_insult_of_words_that_are_harmless_alone_is_caught(spark):
+    uses = [["wet blanket"], ["wet"], ["blanket"], ["wet", "blanket"], ["blanket wet"]]
+    docs = documents(spark, [remark(seed, *uses[seed % 5]) for seed in range(400)])
+    labels = spark.createDataFrame([(number, int(number % 5 == 0)) for number in range(400)], LABELS)
+    unseen = documents(spark, [remark(f"unseen {seed}", *uses[seed % 5]) for seed in range(50)] + [None, ""])
+    flagged = with_toxicity(unseen, train_toxicity_model(docs, labels)).where("score >= 0.5")
+    assert rows_of(flagged, "doc_id") == in_order((number,) for number in range(0, 50, 5))
+
+
 def test_odd_rows_are_scored_and_the_end_of_a_long_text_counts(spark, model):
     rows = [*odd_rows(), (1, "x" * 100_000), (2, prose("long", 5000) + ". you dimwit." * 200)]
     scored = with_toxicity(with_clashing_columns(documents(spark, rows, 12), "score"), model).cache()
