@@ -57,7 +57,8 @@ def search_few_queries(queries: DataFrame, entries: DataFrame, k: int) -> DataFr
 def search_cells(queries: DataFrame, entries: DataFrame, k: int) -> DataFrame:
     """Each query's best entries among those with which it shares a ``cell``; both may be in several cells.
 
-    A cell that is too large for one task is cut into a grid of blocks, so none of its pairs is skipped.
+    A cell that is too large for one task is cut into a grid of blocks, so none of its pairs is skipped. If the
+    queries have a column ``floor``, hits that score below it are left out.
     """
 
     def search(own_queries: pa.Table, own_entries: pa.Table) -> pa.Table:
@@ -72,7 +73,9 @@ def search_cells(queries: DataFrame, entries: DataFrame, k: int) -> DataFrame:
 
 def merge_hits(hits: DataFrame, k: int) -> DataFrame:
     """Each query's ``k`` best among hits that may name an entry more than once."""
-    return rank_hits(hits.groupBy("query_id", "entry_id").agg(F.max("score").alias("score")), k)
+    # One shuffle by query serves both the merging and the ranking.
+    by_query = hits.repartition("query_id")
+    return rank_hits(by_query.groupBy("query_id", "entry_id").agg(F.max("score").alias("score")), k)
 
 
 def rank_hits(scored: DataFrame, k: int) -> DataFrame:
@@ -96,7 +99,7 @@ def _in_blocks(vectors: DataFrame, cuts: DataFrame, side: str, other_side: str)
     """Put each vector in one slice of its own side, once for every slice of the other side."""
     placed = vectors.join(cuts, "cell", "left").selectExpr(
         # New aliases let Spark tell the two sides apart when a table is searched with itself.
-        *(f"{column} AS {column}" for column in ("id", "vector", "cell")),
+        *(f"{column} AS {column}" for column in ("id", "vector", "cell", "floor") if column in vectors.columns),
         f"pmod(xxhash64(id), nvl({side}_slices, 1)) AS {side}_slice",
         f"explode(sequence(0L, nvl({other_side}_slices, 1) - 1)) AS {other_side}_slice",
     )

@@ -23,7 +23,7 @@ _SCORES_PER_STRIP = 1 << 17
 
 
 def best_matches(queries: pa.Table, entries: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
-    """Each query's ``k`` best entries by cosine, ties to the smaller id."""
+    """Each query's ``k`` best entries by cosine, ties to the smaller id, and none below its ``floor``, if any."""
     if not (len(queries) and len(entries)):
         return
     entries = entries.sort_by("id")
@@ -32,7 +32,7 @@ def best_matches(queries: pa.Table, entries: pa.Table, k: int) -> Iterator[pa.Re
     strips = (_sparse_cosines if is_sparse else _dense_cosines)(queries["vector"], entries["vector"])
     best = [_best_packed(cosines, k) for cosines in strips]
     scores, preferences = np.divmod(np.concatenate(best).ravel(), count)
-    yield pa.record_batch(
+    hits = pa.record_batch(
         {
             "query_id": queries["id"].take(np.repeat(np.arange(len(queries)), k)).combine_chunks(),
             "rank": np.tile(np.arange(1, k + 1, dtype=np.int32), len(queries)),
@@ -40,6 +40,9 @@ def best_matches(queries: pa.Table, entries: pa.Table, k: int) -> Iterator[pa.Re
             "score": scores / _SCALE,
         }
     )
+    if "floor" in queries.column_names:
+        hits = hits.filter(scores / _SCALE >= np.repeat(queries["floor"].to_numpy(), k))
+    yield hits
 
 
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

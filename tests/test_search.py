@@ -170,6 +170,45 @@ def test_no_archive_hit_falls_short_by_more_than_the_tolerance(spark, setting, t
     assert_each_rank_within(hits, tf_idf_cosines(queries, documents), 1 - tolerance)
 
 
+@pytest.fixture
+def compared_pairs(monkeypatch):
+    """How many pairs of a query and a document each pass of the archive search scores."""
+    pairs = []
+
+    def counted(queries, entries, k):
+        pairs.append(queries.select("cell").join(entries.select("cell"), "cell").count())
+        return exact.search_cells(queries, entries, k)
+
+    monkeypatch.setattr(texts, "search_cells", counted)
+    return pairs
+
+
+def assert_archive_total_within(spark, queries, documents, share):
+    hits = texts.search_by_rare_words(as_texts(spark, queries), as_texts(spark, documents)).collect()
+    scores = tf_idf_cosines(queries, documents)
+    assert_true_ranked_scores(hits, scores)
+    assert sum(hit.score for hit in hits) >= share * np.sort(scores)[:, -5:].sum()
+
+
+def test_a_query_of_common_words_costs_no_more_in_a_larger_archive(spark, compared_pairs):
+    draw = random.Random(5)
+    fibres = [f"fibre{number}" for number in range(16)]
+    queries = [" ".join(draw.sample(fibres, 4)) for _ in range(40)]
+    work = []
+    for size in (4000, 16_000):
+        documents = [" ".join(draw.choices(fibres, k=draw.randint(3, 9))) for _ in range(size)]
+        assert_archive_total_within(spark, queries, documents, 0.9)
+        work.append(sum(compared_pairs))
+        compared_pairs.clear()
+    assert work[1] < 1.25 * work[0]
+
+
+def test_lists_are_read_deeper_when_the_best_documents_lead_none_of_them(spark):
+    documents = ["silk", "wool", "linen"] * 1500 + ["silk wool"] * 5
+    hits = texts.search_by_rare_words(as_texts(spark, ["wool silk"]), as_texts(spark, documents))
+    assert rows_of(hits, "entry_id", "score") == [(entry, 1.0) for entry in range(4500, 4505)]
+
+
 def test_the_sample_briefs_find_their_archive_documents(spark, data_dir):
     names, documents = archive_of(data_dir)
     ids, briefs = columns_of(data_dir, "SELECT request_id, brief FROM collection_requests")
