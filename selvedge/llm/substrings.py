@@ -5,6 +5,9 @@ window is the least hash among its short word sequences, and consecutive windows
 Equal windows have equal anchors, so a passage can only repeat within the shard of its anchor, and not at all if that
 anchor occurs nowhere else. Each shard indexes its passages and streams them past the index, which reports the
 intervals whose matching statistics reach the window's length.
+
+A stock phrase can anchor more passages than a shard holds. These are searched as a corpus of their own, with anchors
+of more words, which take in what surrounds the phrase.
 """
 
 from __future__ import annotations
@@ -44,12 +47,36 @@ def drop_repeated_spans(docs: DataFrame, window: int = 35, shard_words: int = 50
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    max_passages = max(1, int(_MAX_ANCHOR_SHARE * shard_words / (2 * window)))
-    passages = _split_crowded(_shared_passages(docs, window), docs, window, max_passages)
+    repeats = _repeated_spans(docs, window, max(1, window // 4), shard_words)
+    spans = repeats.groupBy("key").agg(F.collect_set(F.array("first", "end")).alias("spans"))
+    return with_findings(docs, spans, lambda found: per_text(_without_spans, _RESULT)("text", found["spans"]))
+
+
+def _repeated_spans(docs: DataFrame, window: int, anchor_words: int, shard_words: int) -> DataFrame:
+    """Ranges of words, from ``first`` to ``end`` in the document ``key``, that together cover the repeated windows."""
+    passages = _shared_passages(docs, window, anchor_words)
     # Copies of a passage enter the index once, with a mark, however many there are.
     first = F.min(F.struct("key", "start", "words"))
     folded = passages.groupBy("anchor", "digest").agg((F.count("*") > 1).alias("doubled"), first.alias("first"))
     distinct = materialize(folded.select("anchor", "digest", "doubled", "first.*"))
+    max_passages = max(1, int(_MAX_ANCHOR_SHARE * shard_words / (2 * window)))
+    too_varied = distinct.groupBy("anchor").agg(F.count("*").alias("variety")).where(F.col("variety") > max_passages)
+    # The passages of an anchor that is a whole window differ in length only, so they are few.
+    if anchor_words == window or (crowded := materialize(too_varied)).isEmpty():
+        intervals = _search_shards(distinct, docs, window, shard_words)
+    else:
+        marked = materialize(lookup_join(distinct, crowded, ["anchor"], "left"))
+        longer = window - anchor_words if 2 * anchor_words < window else window
+        intervals = _search_shards(marked.where("variety IS NULL").drop("variety"), docs, window, shard_words).union(
+            _search_crowded(marked.where("variety IS NOT NULL").drop("variety"), docs, window, longer, shard_words)
+        )
+    # What follows does not need this join's partitioning, so adaptive execution splits a passage with many copies.
+    located = passages.join(intervals, ["anchor", "digest"])
+    return located.select("key", *((F.col("start") + F.col(edge)).alias(edge) for edge in ("first", "end")))
+
+
+def _search_shards(distinct: DataFrame, docs: DataFrame, window: int, shard_words: int) -> DataFrame:
+    """The repeated interval of each distinct passage that has one, from the index of its anchor's shard."""
     total_words = distinct.agg(F.sum("words")).first()[0] or 0
     shards = max(shuffle_partitions(docs.sparkSession), math.ceil(total_words / shard_words))
 
@@ -60,19 +87,26 @@ def drop_repeated_spans(docs: DataFrame, window: int = 35, shard_words: int = 50
     read = _beside_words(_per_document(distinct), docs)
     sharded = read.select(shard, "anchor", "digest", "doubled", _text().alias("text"))
     by_shard = sharded.repartitionById(shards, "shard").groupBy("shard")
-    intervals = by_shard.applyInArrow(search, "anchor long, digest long, first int, end int")
-    span = F.array(F.col("start") + F.col("first"), F.col("start") + F.col("end"))
-    # What follows does not need this join's partitioning, so adaptive execution splits a passage with many copies.
-    located = passages.join(intervals, ["anchor", "digest"])
-    spans = located.groupBy("key").agg(F.collect_set(span).alias("spans"))
-    return with_findings(docs, spans, lambda found: per_text(_without_spans, _RESULT)("text", found["spans"]))
+    return by_shard.applyInArrow(search, "anchor long, digest long, first int, end int")
 
 
-def _shared_passages(docs: DataFrame, window: int) -> DataFrame:
+def _search_crowded(crowded: DataFrame, docs: DataFrame, window: int, anchor_words: int, shard_words: int) -> DataFrame:
+    """The same for the passages of crowded anchors: one copy of each is a document that is cut at longer anchors."""
+    wanted = _per_document(crowded)
+    if crowded.count() * _WANTED_PASSAGE_BYTES <= broadcast_limit(docs.sparkSession):
+        wanted = F.broadcast(wanted)
+    excerpts = _beside_words(wanted, docs).select(F.struct("anchor", "digest").alias("doc_id"), _text().alias("text"))
+    shared = _repeated_spans(materialize(excerpts), window, anchor_words, shard_words)
+    copied = crowded.where("doubled").select("anchor", "digest", F.lit(0), "words")
+    spans = shared.select("key.doc_id.*", "first", "end").union(copied)
+    return spans.groupBy("anchor", "digest").agg(F.min("first").alias("first"), F.max("end").alias("end"))
+
+
+def _shared_passages(docs: DataFrame, window: int, anchor_words: int) -> DataFrame:
     """The place (``key``, ``start``, ``words``), ``anchor`` and ``digest`` of the passages whose anchor repeats."""
 
     def cut(texts: pa.Array) -> pa.Array:
-        per_document = [_cut_passages(text.split(), window) for text in utf8(texts)]
+        per_document = [_cut_passages(text.split(), window, anchor_words) for text in utf8(texts)]
         fields = pa.StructArray.from_arrays(list(map(np.concatenate, zip(*per_document))), list(_PASSAGE_FIELDS))
         offsets = running_offsets([len(anchors) for anchors, *_ in per_document])
         return pa.ListArray.from_arrays(offsets.astype(np.int32), fields)
@@ -84,15 +118,16 @@ def _shared_passages(docs: DataFrame, window: int) -> DataFrame:
     return materialize(lookup_join(stored.drop("recurs"), shared, ["anchor"]))
 
 
-def _cut_passages(words: list[bytes], window: int) -> tuple[np.ndarray, ...]:
+def _cut_passages(words: list[bytes], window: int, anchor_words: int) -> tuple[np.ndarray, ...]:
     """The fields of a document's passages. All windows of a passage overlap, since it has ``window`` at most."""
     if len(words) < window:
         return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int32, np.int32, bool))
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
-    # The sequences double in length up to about a quarter of the window.
+    # The sequences double in length up to that of an anchor.
     grams, covered = hashes, 1
-    while 8 * covered <= window:
-        grams, covered = (grams ^ grams >> 29)[:-covered] * 0x2545F4914F6CDD1D + grams[covered:], 2 * covered
+    while covered < anchor_words:
+        step = min(covered, anchor_words - covered)
+        grams, covered = (grams ^ grams >> 29)[:-step] * 0x2545F4914F6CDD1D + grams[step:], covered + step
     least = grams
     while covered < window:
         step = min(len(grams) - len(least) + 1, window - covered)
@@ -109,27 +144,6 @@ def _cut_passages(words: list[bytes], window: int) -> tuple[np.ndarray, ...]:
     return anchors, np.array(digests, np.uint64).view(np.int64), *places, recurs
 
 
-def _split_crowded(passages: DataFrame, docs: DataFrame, window: int, max_passages: int) -> DataFrame:
-    """Where an anchor has too many distinct passages for one shard, let each window be its own anchor."""
-    variety = passages.groupBy("anchor").agg(F.count_distinct("digest").alias("variety"))
-    crowded = materialize(variety.where(F.col("variety") > max_passages))
-    if crowded.isEmpty():
-        return passages
-    marked = lookup_join(passages, crowded, ["anchor"], "left")
-    # The passages of a repeated row are read once, and two of them stand for all.
-    times = F.least(F.count("*"), F.lit(2)).alias("times")
-    counted = materialize(marked.where("variety IS NOT NULL").groupBy("key", "start", "words").agg(times))
-    wanted = _per_document(counted)
-    if counted.count() * _WANTED_PASSAGE_BYTES <= broadcast_limit(docs.sparkSession):
-        wanted = F.broadcast(wanted)
-    starts = F.explode(F.sequence("start", F.col("start") + F.col("words") - window))
-    windows = _beside_words(wanted, docs).withColumn("start", starts).withColumn("words", F.lit(window))
-    anchored = windows.withColumns({"anchor": F.xxhash64(_text()), "digest": F.xxhash64(F.lit(1), _text())})
-    restored = anchored.withColumn("times", F.explode(F.sequence(F.lit(1), "times")))
-    whole = marked.where("variety IS NULL")
-    return materialize(whole.select(*passages.columns).unionByName(restored.select(*passages.columns)))
-
-
 def _per_document(passages: DataFrame) -> DataFrame:
     fields = [column for column in passages.columns if column != "key"]
     return passages.groupBy("key").agg(F.collect_list(F.struct(*fields)).alias("passages"))

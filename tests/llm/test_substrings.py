@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from selvedge.llm import substrings
 from selvedge.llm.fm_index import SEPARATOR, FMIndex
 from selvedge.llm.substrings import drop_repeated_spans
 from selvedge.operators.skew import HOT_KEY_ROWS
@@ -70,6 +71,22 @@ def test_crowded_anchors_are_split_without_losing_a_repeat(spark, setting, windo
     assert_matches_brute_force(drop_repeated_spans(documents(spark, rows), window, shard_words=300), rows, window)
 
 
+def test_a_stock_phrase_is_not_expanded_into_a_row_per_window(spark, monkeypatch):
+    sizes, store = [], substrings.materialize
+
+    def counted(frame):
+        stored = store(frame)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(substrings, "materialize", counted)
+    texts = [f"{prose(f'a{seed}', 20)} {prose('stock', 40)} {prose(f'b{seed}', 20)}" for seed in range(40)]
+    rows = list(enumerate(texts + texts[:1] * 200))
+    assert_matches_brute_force(drop_repeated_spans(documents(spark, rows), shard_words=5000), rows, 35)
+    windows = sum(len(words_of(text)) - 34 for _, text in rows)
+    assert max(sizes) < windows / 5
+
+
 def test_the_spacing_of_kept_words_stays(spark):
     cleaned = drop_repeated_spans(documents(spark, [" one\n\ntwo x y\tz  three\n", "x y z"]), window=3)
     assert rows_of(cleaned, "kept_text", "removed_spans") == [("", [(0, 3)]), (" one\n\ntwo three\n", [(2, 5)])]
