@@ -27,12 +27,15 @@ class MergedFeed:
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The valid records, or only those whose key is among ``keys``."""
-        return self.rows.read(keys).where("NOT deleted").drop("recency", "deleted")
+        return _valid(self.rows.read(keys))
 
-    def merge(self, deliveries: DataFrame) -> None:
-        """Insert, update and delete records."""
+    def merge(self, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Insert, update and delete records. Returns the valid records that were withdrawn, and those that were added.
+
+        Stale and replayed deliveries are in neither, and are not stored.
+        """
         feed = self._feed
-        changes = feed.latest(deliveries.drop("payload", "ingestion_run_id")).withColumns(
+        latest = feed.latest(deliveries.drop("payload", "ingestion_run_id")).withColumns(
             {
                 # Ties are settled on the raw text, which typing would lose.
                 "recency": F.struct(*feed.recency),
@@ -40,20 +43,21 @@ class MergedFeed:
                 **feed.typed_columns,
             }
         )
-        self.rows.upsert(changes)
+        changes = materialize(self.rows.superseding(materialize(latest)))
+        self.rows.upsert(changes.drop("replaced"))
+        return _valid(changes.select("replaced.*")), _valid(changes.drop("replaced"))
 
 
 def merge_trend_signals(lakehouse: Lakehouse, deliveries: DataFrame) -> None:
     """Merge trend deliveries into silver and bring ``gold.trends`` in step.
 
-    The stored tallies are corrected by what the delivered signals counted for before the merge and after it. They
-    note the state of silver that they belong to, so after an interrupted merge everything is counted once more.
+    The stored tallies are corrected by the signals that the merge withdrew and added. They note the state of silver
+    that they belong to, so after an interrupted merge everything is counted once more.
     """
     signals, tallies = MergedFeed(lakehouse, TREND_SIGNALS), lakehouse.table("silver", "trend_tallies")
     if tallies.exists() and not tallies.read().where(F.col("silver_state") == signals.rows.state()).isEmpty():
-        before = materialize(trend_strength(signals.read(deliveries)))
-        signals.merge(deliveries)
-        totals = _corrected(tallies.read(), before, trend_strength(signals.read(deliveries)), signals)
+        withdrawn, added = signals.merge(deliveries)
+        totals = _corrected(tallies.read(), trend_strength(withdrawn), trend_strength(added), signals)
     else:
         signals.merge(deliveries)
         totals = trend_strength(signals.read())
@@ -61,6 +65,10 @@ def merge_trend_signals(lakehouse: Lakehouse, deliveries: DataFrame) -> None:
     gold.publish(lakehouse, "trends", tallies.read())
 
 
+def _valid(records: DataFrame) -> DataFrame:
+    return records.where("NOT deleted").drop("recency", "deleted")
+
+
 def _corrected(stored: DataFrame, before: DataFrame, after: DataFrame, signals: MergedFeed) -> DataFrame:
     """``stored`` less ``before`` plus ``after``. Only a trend that lost its latest sighting is counted anew."""
     withdrawn = before.selectExpr("trend_id", *TREND, "-signal_count AS signal_count", "last_seen_at AS withdrawn_at")

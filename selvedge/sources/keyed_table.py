@@ -53,10 +53,32 @@ class KeyedTable:
             return stored(self.base)
         base, changes, order = stored(self.base), stored(self.changes), [*self._newest_by, _UPSERT]
         if self._newest_by:
+            # Compaction leaves an empty file behind.
+            if self.changes.read().isEmpty():
+                return base
             return latest_per_key(base.unionByName(changes, allowMissingColumns=True), self._key, order).drop(_UPSERT)
         newest = latest_per_key(changes, self._key, order).drop(_UPSERT)
         return self._compared(base, self.changes.read(), "left_anti").unionByName(newest, allowMissingColumns=True)
 
+    def superseding(self, rows: DataFrame) -> DataFrame:
+        """Of rows with distinct keys, those that are new or greater in ``newest_by`` than what is stored.
+
+        The struct ``replaced`` holds the stored row, and is null for a new key.
+        """
+        if not self.exists():
+            return rows.withColumn("replaced", F.lit(None).cast(rows.schema))
+        offered = rows.withColumn("_key", self._whole_key())
+        stored = self.base.read()
+        if self.changes.files():
+            stored = stored.unionByName(self.changes.read().drop(_UPSERT), allowMissingColumns=True)
+        # Both joins and the aggregation go by the same column, so a stored row is shuffled once at most.
+        versions = stored.withColumn("_key", self._whole_key()).join(offered.select("_key"), "_key", "left_semi")
+        current = latest_per_key(versions, ["_key"], self._newest_by)
+        compared = offered.join(current.select("_key", F.struct(*stored.columns).alias("replaced")), "_key", "left")
+        replaced = F.col("replaced")
+        stored_order = F.struct(*(replaced[column].alias(column) for column in self._newest_by))
+        return compared.where(replaced.isNull() | (F.struct(*self._newest_by) > stored_order)).drop("_key")
+
     def read_or_empty(self, schema: str, keys: DataFrame | None = None) -> DataFrame:
         """Like ``read``, for the columns that the schema lists; no rows before the first upsert."""
         empty = self.base.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
@@ -78,7 +100,9 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Fold the changes into the base. A stop between the two writes only leaves them to be applied again."""
-        self.base.overwrite(self.read().hint("rebalance").sortWithinPartitions(*self._key))
+        # With ``newest_by``, reading has already dealt the rows out evenly.
+        rows = self.read() if self._newest_by else self.read().hint("rebalance")
+        self.base.overwrite(rows.sortWithinPartitions(*self._key))
         if self.changes.exists():
             self.changes.overwrite(self.changes.read().limit(0))
 

@@ -13,7 +13,7 @@ from selvedge.plans import audit, bronze, flow, gold, merge
 from selvedge.plans.refresh import refresh
 from selvedge.sources.files import table_path
 from selvedge.sources.synthetic import generate_feeds
-from tests.helpers import at, rows_of, table
+from tests.helpers import at, physical_plan, rows_of, table
 
 
 def write_feeds(spark, folder, scale=1, **extra_columns):
@@ -114,3 +114,18 @@ def test_gold_is_corrected_from_the_batch_and_recounted_only_after_a_stop(spark,
     merge.MergedFeed(lakehouse, TREND_SIGNALS).merge(deliveries("4"))
     merge.merge_trend_signals(lakehouse, deliveries("4"))
     assert rows_of(gold.table(lakehouse, "trends").read(), "signal_count", "last_seen_at") == [(4, at(72))]
+
+
+def test_stale_and_replayed_deliveries_are_not_stored(spark, lakehouse):
+    def deliver(hour, colour, *names):
+        records = ({"signal_id": name} for name in names)
+        batch = table(spark, "trend_signals_raw", *records, season="Resort", colour=colour, ingested_at=at(hour))
+        merge.merge_trend_signals(lakehouse, batch)
+        return rows_of(gold.table(lakehouse, "trends").read(), "colour", "signal_count")
+
+    signals = merge.MergedFeed(lakehouse, TREND_SIGNALS)
+    assert deliver(5, "Ink", "a", "b", None) == deliver(5, "Ink", "a", "b", None) == [("Ink", 3)]
+    assert deliver(1, "Neon", "a", None, "c") == [("Ink", 3), ("Neon", 1)]
+    assert rows_of(signals.rows.changes.read(), "signal_id") == [("c",)]
+    signals.rows.compact()
+    assert signals.read().count() == 4 and "Exchange" not in physical_plan(signals.read())
