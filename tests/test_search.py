@@ -203,6 +203,15 @@ def test_a_query_of_common_words_costs_no_more_in_a_larger_archive(spark, compar
     assert work[1] < 1.25 * work[0]
 
 
+def test_a_brief_whose_theme_has_few_documents_does_not_meet_the_whole_archive(spark, compared_pairs):
+    seasons, cuts = ["resort", "winter"], ["boxy", "draped", "cropped"]
+    documents = [f"{seasons[number % 2]} {cuts[number % 3]} batch{number % 101}" for number in range(12_000)]
+    documents += [f"theme{number} resort" for number in range(20)]
+    briefs = [f"Theme{number} capsule for {seasons[number % 2]}, {cuts[number % 3]}" for number in range(20)]
+    assert_archive_total_within(spark, briefs, documents, 0.9)
+    assert sum(compared_pairs) < len(briefs) * len(documents) / 4
+
+
 def test_lists_are_read_deeper_when_the_best_documents_lead_none_of_them(spark):
     documents = ["silk", "wool", "linen"] * 1500 + ["silk wool"] * 5
     hits = texts.search_by_rare_words(as_texts(spark, ["wool silk"]), as_texts(spark, documents))
