@@ -19,7 +19,7 @@ from selvedge.search.scoring import best_matches
 from selvedge.session import shuffle_partitions
 from selvedge.sources.scratch import materialize
 
-# Session setting: the most bytes of vectors that are broadcast, or that one side of a block may hold.
+# Session setting: the most bytes of vectors or words that are broadcast, or that one side of a block may hold.
 BLOCK_BYTES = "spark.selvedge.searchBlockBytes"
 _DEFAULT_BLOCK_BYTES = 32 << 20
 # Bounds the time that a block takes, as the bytes bound its memory.
@@ -84,14 +84,14 @@ def rank_hits(scored: DataFrame, k: int) -> DataFrame:
 
 
 def _broadcast_if_small(vectors: DataFrame) -> Broadcast | None:
-    if (vectors.agg(_total_bytes()).first()[0] or 0) > _block_bytes(vectors):
+    if (vectors.agg(_total_bytes()).first()[0] or 0) > block_bytes(vectors):
         return None
     return vectors.sparkSession.sparkContext.broadcast(vectors.select("id", "vector").toArrow())
 
 
 def _cuts(vectors: DataFrame, side: str) -> DataFrame:
     """The cells in which this side exceeds one block, each with the number of slices it needs."""
-    slices = F.ceil(F.greatest(_total_bytes() / _block_bytes(vectors), F.count("*") / _BLOCK_ROWS))
+    slices = F.ceil(F.greatest(_total_bytes() / block_bytes(vectors), F.count("*") / _BLOCK_ROWS))
     return vectors.groupBy("cell").agg(slices.alias(f"{side}_slices")).where(f"{side}_slices > 1")
 
 
@@ -111,7 +111,7 @@ def _total_bytes() -> Column:
     return F.expr("sum(16L * size(vector) + octet_length(string(id)))")
 
 
-def _block_bytes(vectors: DataFrame) -> int:
+def block_bytes(vectors: DataFrame) -> int:
     return int(vectors.sparkSession.conf.get(BLOCK_BYTES, str(_DEFAULT_BLOCK_BYTES)))
 
 

@@ -20,6 +20,10 @@ ship_with_tasks(__name__)
 _SCALE = 1e6
 # Scores held at a time; small enough to stay in the processor's cache.
 _SCORES_PER_STRIP = 1 << 17
+# A term that this share of a block's pairs have in common costs less in a matrix product than in a posting list.
+_COMMON_SHARE = 1 / 128
+# The most numbers that either side's matrix of common terms may hold.
+_MATRIX_SIZE = 1 << 22
 
 
 def best_matches(queries: pa.Table, entries: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
@@ -68,31 +72,55 @@ def _best_packed(cosines: np.ndarray, k: int) -> np.ndarray:
 
 def _dense_cosines(queries: pa.ChunkedArray, entries: pa.ChunkedArray) -> Iterator[np.ndarray]:
     left, right = _unit_rows(queries), np.ascontiguousarray(_unit_rows(entries).T)
-    for strip in _strips(len(queries), len(entries)):
+    for strip in _strips(np.zeros(len(queries)), len(entries)):
         yield left[strip] @ right
 
 
 def _sparse_cosines(queries: pa.ChunkedArray, entries: pa.ChunkedArray) -> Iterator[np.ndarray]:
-    """Sorts the entries' terms into posting lists, and adds up the lists of each query's terms."""
+    """Multiplies the common terms as matrices, and adds up the posting lists of the others, a strip at a time."""
     owners, terms, weights = _triples(entries)
-    by_term = np.argsort(terms)
-    owners, terms, weights = owners[by_term], terms[by_term], weights[by_term]
     askers, asked_terms, asked_weights = _triples(queries)
-    starts = np.searchsorted(terms, asked_terms, "left")
-    lengths = np.searchsorted(terms, asked_terms, "right") - starts
-    bounds = np.searchsorted(askers, np.arange(len(queries) + 1))
     entry_squares = np.bincount(owners, weights**2, len(entries))
     query_squares = np.bincount(askers, asked_weights**2, len(queries))
-
-    def dot_products(query: int) -> np.ndarray:
-        own = slice(bounds[query], bounds[query + 1])
-        sizes = lengths[own]
-        postings = np.repeat(starts[own] + sizes - sizes.cumsum(), sizes) + np.arange(sizes.sum())
-        return np.bincount(owners[postings], weights[postings] * np.repeat(asked_weights[own], sizes), len(entries))
-
-    for strip in _strips(len(queries), len(entries)):
-        dots = np.array([dot_products(query) for query in range(strip.start, strip.stop)])
-        yield dots / np.sqrt(np.outer(query_squares[strip], entry_squares))
+    numbered = pa.array(np.concatenate([terms, asked_terms])).dictionary_encode()
+    terms, asked_terms = np.split(numbered.indices.to_numpy(), [len(terms)])
+    holders = np.bincount(terms, minlength=len(numbered.dictionary))
+    pairs = holders * np.bincount(asked_terms, minlength=len(holders))
+
+    columns = _common_columns(pairs, len(queries), len(entries))
+    left = _matrix(askers, columns[asked_terms], asked_weights, (len(queries), columns.max() + 1))
+    right = _matrix(owners, columns[terms], weights, (len(entries), columns.max() + 1)).T
+
+    lengths = np.where((pairs > 0) & (columns < 0), holders, 0)
+    ends = lengths.cumsum()
+    listed = np.flatnonzero(lengths[terms])
+    listed = listed[np.argsort(terms[listed])]
+    owners, weights = owners[listed], weights[listed]
+
+    for strip in _strips(np.bincount(askers, lengths[asked_terms], len(queries)), len(entries)):
+        own = slice(*np.searchsorted(askers, [strip.start, strip.stop]))
+        sizes = lengths[asked_terms[own]]
+        postings = np.repeat(ends[asked_terms[own]] - sizes.cumsum(), sizes) + np.arange(sizes.sum())
+        places = np.repeat((askers[own] - strip.start) * len(entries), sizes) + owners[postings]
+        dots = left[strip] @ right
+        np.add.at(dots.reshape(-1), places, weights[postings] * np.repeat(asked_weights[own], sizes))
+        squares = np.outer(query_squares[strip], entry_squares)
+        yield np.divide(dots, np.sqrt(squares, out=squares), out=dots)
+
+
+def _common_columns(pairs: np.ndarray, queries: int, entries: int) -> np.ndarray:
+    """A matrix column for each of the terms that the most ``pairs`` share, and -1 for the others."""
+    common = np.flatnonzero(pairs >= _COMMON_SHARE * queries * entries)
+    common = common[np.argsort(-pairs[common])[: _MATRIX_SIZE // max(queries, entries)]]
+    columns = np.full(len(pairs), -1)
+    columns[common] = np.arange(len(common))
+    return columns
+
+
+def _matrix(rows: np.ndarray, columns: np.ndarray, weights: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    matrix, placed = np.zeros(shape), columns >= 0
+    np.add.at(matrix.reshape(-1), (rows * shape[1] + columns)[placed], weights[placed])
+    return matrix
 
 
 def _triples(vectors: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -102,6 +130,8 @@ def _triples(vectors: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return rows, pc.struct_field(items, "term").to_numpy(), pc.struct_field(items, "weight").to_numpy()
 
 
-def _strips(rows: int, columns: int) -> Iterator[slice]:
-    height = max(32, _SCORES_PER_STRIP // columns)
-    return (slice(start, min(start + height, rows)) for start in range(0, rows, height))
+def _strips(postings: np.ndarray, columns: int) -> Iterator[slice]:
+    """Runs of rows of about equal size, where a row holds ``columns`` scores and its number of ``postings``."""
+    numbers = (postings + columns).cumsum() // max(32 * columns, _SCORES_PER_STRIP)
+    edges = [0, *(np.flatnonzero(np.diff(numbers)) + 1), len(postings)]
+    return map(slice, edges, edges[1:])

@@ -1,12 +1,15 @@
 """Exact and approximate search against brute force, and the upkeep of the vector index."""
 
+import cProfile
 import math
+import pstats
 import random
 import re
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
@@ -14,9 +17,10 @@ from pyspark.errors import PySparkException
 from selvedge.operators.skew import HOT_KEY_ROWS
 from selvedge.plans import gold, indexing
 from selvedge.queries import advice, search
-from selvedge.search import exact, texts, vectors
+from selvedge.search import exact, scoring, texts, vectors
 from selvedge.search.encoding import embed, load_hashing_encoder
 from selvedge.search.index import PROBE_TEXT
+from selvedge.sources.scratch import materialize
 from tests.helpers import assert_same_rows, duckdb_over, evaluate, rows_of, table
 
 
@@ -218,6 +222,74 @@ def test_lists_are_read_deeper_when_the_best_documents_lead_none_of_them(spark):
     assert rows_of(hits, "entry_id", "score") == [(entry, 1.0) for entry in range(4500, 4505)]
 
 
+def test_a_brief_that_its_theme_settles_is_stored_once_and_not_ranked_again(spark, monkeypatch):
+    stored, merged = [], []
+
+    def store(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    def merge(hits, k):
+        merged.append(hits.count())
+        return exact.merge_hits(hits, k)
+
+    monkeypatch.setattr(texts, "materialize", store)
+    monkeypatch.setattr(texts, "merge_hits", merge)
+    details = " ".join(f"detail{number}" for number in range(30))
+    documents = [*(f"theme{number % 10} {details}" for number in range(60)), "plain"]
+    written = []
+    for size in (100, 300):
+        assert_archive_total_within(spark, [documents[number % 10] for number in range(size)], documents, 1)
+        written.append(sum(rows.count() for rows in stored))
+        stored.clear()
+    assert written[1] - written[0] <= 200 * (1 + 5)
+    assert merged == [0, 0]
+
+
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_hits(spark, setting, monkeypatch):
+    queries = as_texts(spark, [*themed_texts(80, 8, 6), "unheard of", "?!", None])
+    documents = as_texts(spark, [*themed_texts(200, 20, 7), "…", None])
+    expected = rows_of(texts.search_by_rare_words(queries, documents))
+    setting(exact.BLOCK_BYTES, 600)
+    monkeypatch.delattr(texts, "_weigh_in_place")
+    assert len(expected) == 5 * 80
+    assert rows_of(texts.search_by_rare_words(queries, documents)) == expected
+
+
+@pytest.mark.parametrize("documents", [[], ["silk"], ["silk wool", "silk linen"]])
+def test_briefs_without_a_weighted_word_find_nothing(spark, documents):
+    assert texts.search_by_rare_words(as_texts(spark, ["silk", "hemp", None]), as_texts(spark, documents)).isEmpty()
+
+
+def sparse_block(matrix):
+    items = [[{"term": term, "weight": weight} for term, weight in enumerate(row) if weight] for row in matrix.tolist()]
+    return pa.table({"id": range(len(matrix)), "vector": items})
+
+
+def common_and_rare_counts(rows, seed):
+    counts = np.random.default_rng(seed).poisson(2 / np.arange(1, 301), (rows, 300)).astype(float)
+    counts[:, 0] += 1
+    return counts
+
+
+@pytest.mark.parametrize("matrix_size", [0, 3000, 1 << 22])
+def test_sparse_scores_are_exact_however_many_terms_fit_the_matrices(monkeypatch, matrix_size):
+    monkeypatch.setattr(scoring, "_MATRIX_SIZE", matrix_size)
+    queries, entries = common_and_rare_counts(700, 0), common_and_rare_counts(500, 1)
+    (hits,) = scoring.best_matches(sparse_block(queries), sparse_block(entries), 5)
+    assert_same_rows([tuple(hit.values()) for hit in hits.to_pylist()], best_five(cosines(queries, entries)))
+
+
+def test_a_block_is_scored_without_a_python_call_per_query():
+    queries, entries = sparse_block(common_and_rare_counts(3000, 2)), sparse_block(common_and_rare_counts(30, 3))
+    # The first use also loads parts of Arrow.
+    list(scoring.best_matches(queries, entries, 5))
+    with cProfile.Profile() as profile:
+        (hits,) = scoring.best_matches(queries, entries, 5)
+    assert len(hits) == 5 * len(queries)
+    assert pstats.Stats(profile).total_calls < len(queries)
+
+
 def test_the_sample_briefs_find_their_archive_documents(spark, data_dir):
     names, documents = archive_of(data_dir)
     ids, briefs = columns_of(data_dir, "SELECT request_id, brief FROM collection_requests")
